@@ -1,0 +1,229 @@
+"""Independent statements of what the read-only queries return, in DuckDB SQL over the
+stored tables registered as views under their names (``transactions``, ``loads``,
+``served_totals``, ``feed_records``). The tests run them next to the Spark queries.
+"""
+
+from __future__ import annotations
+
+_TIME_REGEX = "[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z"
+
+
+def _views(version: str = "NULL") -> str:
+    """CTEs: commits, the view as of ``version`` (NULL = latest), parsed, dedup,
+    cleaned and clean_totals."""
+    return f"""
+WITH commits AS (
+  SELECT version, committed_at, list_filter(parameters, lambda p: p.name = 'mode')[1].value AS mode
+  FROM loads
+), target AS (
+  SELECT coalesce({version}, (SELECT max(version) FROM commits)) AS v
+), bounds AS (
+  SELECT (SELECT v FROM target) AS l,
+         coalesce(max(version) FILTER (WHERE mode = 'Overwrite'), min(version)) AS b
+  FROM commits WHERE version <= (SELECT v FROM target)
+), cur AS (
+  SELECT t.transaction_id, t.customer_id, t.amount, t.timestamp, t.merchant
+  FROM transactions t, bounds
+  WHERE t.load_version BETWEEN bounds.b AND bounds.l
+    AND t.load_version IN (SELECT version FROM commits)
+    AND (SELECT v FROM target) IN (SELECT version FROM commits)
+), parsed AS (
+  SELECT transaction_id, customer_id, amount,
+         CASE WHEN regexp_full_match(timestamp, '{_TIME_REGEX}')
+              THEN try_strptime(timestamp, '%Y-%m-%dT%H:%M:%SZ') END AS timestamp,
+         merchant
+  FROM cur
+), dedup AS (
+  SELECT transaction_id, customer_id, amount, timestamp, merchant FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id
+      ORDER BY timestamp DESC NULLS LAST, amount DESC NULLS LAST,
+               customer_id ASC NULLS LAST, merchant ASC NULLS LAST) AS rn
+    FROM parsed) WHERE rn = 1
+), cleaned AS (
+  SELECT *, CAST(timestamp AS DATE) AS transaction_date FROM dedup WHERE amount > 0
+), clean_totals AS (
+  SELECT customer_id, transaction_date, round(sum(CAST(amount AS DOUBLE)), 2) AS daily_total
+  FROM cleaned GROUP BY customer_id, transaction_date
+)
+"""
+
+
+SCAN_LATEST_SQL = _views() + "SELECT * FROM cur"
+
+SCAN_AS_OF_5_SQL = _views("5") + "SELECT * FROM cur"
+
+PARSE_TIMESTAMP_SQL = _views() + "SELECT * FROM parsed"
+
+DEDUP_LATEST_SQL = _views() + "SELECT * FROM dedup"
+
+FILTER_VALID_AMOUNTS_SQL = _views() + "SELECT * FROM cur WHERE amount > 0"
+
+DERIVE_DATE_SQL = _views() + "SELECT *, CAST(timestamp AS DATE) AS transaction_date FROM parsed"
+
+CLEANED_TRANSACTIONS_SQL = _views() + "SELECT * FROM cleaned"
+
+RAW_DAILY_TOTALS_SQL = _views() + """
+SELECT customer_id, CAST(timestamp AS DATE) AS transaction_date,
+       round(sum(CAST(amount AS DOUBLE)), 2) AS daily_total
+FROM parsed GROUP BY 1, 2"""
+
+CLEAN_DAILY_TOTALS_SQL = _views() + "SELECT * FROM clean_totals"
+
+SORTED_TOTALS_SQL = _views() + """
+SELECT * FROM clean_totals ORDER BY customer_id ASC NULLS FIRST, transaction_date ASC NULLS FIRST"""
+
+PREVIEW_TOTALS_SQL = SORTED_TOTALS_SQL + " LIMIT 10"
+
+CLEANING_FUNNEL_SQL = _views() + """
+SELECT (SELECT count(*) FROM cur)::BIGINT AS rows_read,
+       ((SELECT count(*) FROM cur) - (SELECT count(*) FROM dedup))::BIGINT AS duplicates_removed,
+       ((SELECT count(*) FROM dedup) - (SELECT count(*) FROM cleaned))::BIGINT AS invalid_removed,
+       (SELECT count(*) FROM cleaned)::BIGINT AS valid_rows,
+       (SELECT count(*) FROM clean_totals)::BIGINT AS total_groups"""
+
+BATCH_PROFILE_SQL = """
+SELECT load_version, count(*)::BIGINT AS rows, count(*) FILTER (WHERE amount <= 0)::BIGINT AS non_positive
+FROM transactions GROUP BY load_version"""
+
+UNCOMMITTED_ROWS_SQL = """
+SELECT load_version, count(*)::BIGINT AS rows FROM transactions
+WHERE load_version NOT IN (SELECT version FROM loads) GROUP BY load_version"""
+
+SINK_PROJECTION_SQL = _views() + """
+SELECT customer_id, strftime(transaction_date, '%Y-%m-%d') AS transaction_date,
+       CAST(daily_total AS FLOAT) AS daily_total FROM clean_totals"""
+
+FLOAT_NARROWING_LOSS_SQL = _views() + """
+SELECT customer_id, transaction_date, daily_total, CAST(daily_total AS FLOAT) AS stored_total
+FROM clean_totals
+WHERE NOT isnan(daily_total)
+  AND round(CAST(CAST(daily_total AS FLOAT) AS DOUBLE), 2) <> daily_total"""
+
+DUPLICATE_GROUPS_SQL = _views() + """
+SELECT transaction_id, sum(n)::BIGINT AS rows, count(*)::BIGINT AS distinct_rows,
+       CASE WHEN count(*) = 1 THEN 'exact' ELSE 'conflicting' END AS kind
+FROM (SELECT transaction_id, customer_id, amount, timestamp, merchant, count(*) AS n
+      FROM cur WHERE transaction_id IS NOT NULL GROUP BY ALL)
+GROUP BY transaction_id HAVING sum(n) >= 2"""
+
+VOIDED_TRANSACTIONS_SQL = _views() + """
+SELECT d.transaction_id, d.customer_id, d.amount AS winning_amount, v.valid_rows
+FROM dedup d JOIN (SELECT transaction_id, count(*)::BIGINT AS valid_rows FROM cur
+                   WHERE amount > 0 AND transaction_id IS NOT NULL GROUP BY 1) v
+  ON d.transaction_id = v.transaction_id
+WHERE NOT coalesce(d.amount > 0, false)"""
+
+TIMESTAMP_TIES_SQL = _views() + """
+, p AS (
+  SELECT c.*, CASE WHEN regexp_full_match(c.timestamp, '""" + _TIME_REGEX + """')
+              THEN try_strptime(c.timestamp, '%Y-%m-%dT%H:%M:%SZ') END AS t
+  FROM cur c WHERE c.transaction_id IS NOT NULL
+), latest AS (SELECT transaction_id, max(t) AS mt FROM p WHERE t IS NOT NULL GROUP BY 1)
+SELECT p.transaction_id, count(*)::BIGINT AS tied_rows,
+       count(DISTINCT (p.customer_id, p.amount, p.timestamp, p.merchant))::BIGINT AS distinct_rows,
+       max(p.amount) AS winning_amount
+FROM p JOIN latest l ON p.transaction_id = l.transaction_id AND p.t = l.mt
+GROUP BY 1 HAVING count(DISTINCT (p.customer_id, p.amount, p.timestamp, p.merchant)) >= 2"""
+
+UNPARSEABLE_TIMESTAMPS_SQL = _views() + """
+SELECT timestamp, count(*)::BIGINT AS rows FROM cur
+WHERE timestamp IS NOT NULL AND NOT (regexp_full_match(timestamp, '""" + _TIME_REGEX + """')
+      AND try_strptime(timestamp, '%Y-%m-%dT%H:%M:%SZ') IS NOT NULL)
+GROUP BY 1"""
+
+REJECTED_AMOUNT_ROWS_SQL = _views() + """
+SELECT reason, count(*)::BIGINT AS rows FROM (
+  SELECT CASE WHEN amount IS NULL THEN 'null' WHEN amount = 0 THEN 'zero'
+              WHEN amount < 0 THEN 'negative' END AS reason FROM dedup)
+WHERE reason IS NOT NULL GROUP BY 1"""
+
+LATE_ROWS_PER_VERSION_SQL = """
+WITH c AS (SELECT version, lag(committed_at) OVER (ORDER BY version) AS prev FROM loads),
+p AS (SELECT load_version,
+        CASE WHEN regexp_full_match(timestamp, '""" + _TIME_REGEX + """')
+             THEN try_strptime(timestamp || '+00', '%Y-%m-%dT%H:%M:%SZ%z') END AS t
+      FROM transactions)
+SELECT c.version, count(p.t)::BIGINT AS late_rows, min(p.t) AS earliest
+FROM c LEFT JOIN p ON p.load_version = c.version AND p.t < c.prev
+WHERE c.prev IS NOT NULL GROUP BY c.version"""
+
+MIN_ROWS_CHECK_SQL = _views() + """
+SELECT count(*)::BIGINT AS rows, 100::BIGINT AS min_rows, count(*) >= 100 AS passed FROM cur"""
+
+QUALITY_REPORT_SQL = _views() + """
+SELECT rule, violations::BIGINT AS violations, violations = 0 AS passed FROM (VALUES
+  ('null_customer_id', (SELECT count(*) FROM clean_totals WHERE customer_id IS NULL)),
+  ('null_transaction_date', (SELECT count(*) FROM clean_totals WHERE transaction_date IS NULL)),
+  ('non_positive_total', (SELECT count(*) FROM clean_totals WHERE daily_total <= 0)),
+  ('non_finite_total', (SELECT count(*) FROM clean_totals WHERE isnan(daily_total) OR isinf(daily_total)))
+) r(rule, violations)"""
+
+TOTALS_AS_OF_5_SQL = _views("5") + "SELECT * FROM clean_totals"
+
+CUSTOMER_TOTALS_AS_OF_5_SQL = _views("5") + """
+SELECT * FROM clean_totals WHERE customer_id = 'C00000001' ORDER BY transaction_date DESC NULLS LAST"""
+
+LOOKUP_CUSTOMER_SQL = """
+SELECT * FROM served_totals WHERE customer_id = 'C00000001' ORDER BY transaction_date DESC"""
+
+LOOKUP_CUSTOMER_SINCE_SQL = """
+SELECT * FROM served_totals WHERE customer_id = 'C00000001' AND transaction_date >= DATE '2026-02-15'
+ORDER BY transaction_date DESC"""
+
+STALE_SERVING_KEYS_SQL = _views() + """
+SELECT s.* FROM served_totals s ANTI JOIN clean_totals c
+  ON s.customer_id = c.customer_id AND s.transaction_date = c.transaction_date"""
+
+SERVING_REFRESH_DIFF_SQL = _views() + """
+SELECT s.customer_id, s.transaction_date, s.daily_total AS stored_total, c.daily_total AS new_total
+FROM served_totals s JOIN clean_totals c
+  ON s.customer_id = c.customer_id AND s.transaction_date = c.transaction_date
+WHERE s.daily_total IS NULL OR s.daily_total IS DISTINCT FROM CAST(c.daily_total AS FLOAT)"""
+
+ROW_COUNT_SQL = _views() + """
+SELECT 'current' AS target, (SELECT count(*) FROM cur)::BIGINT AS rows
+UNION ALL SELECT 'serving', (SELECT count(*) FROM served_totals)::BIGINT"""
+
+INCREMENTAL_TOTALS_LATEST_APPEND_SQL = _views() + """
+, touched AS (
+  SELECT DISTINCT customer_id, CAST(CASE WHEN regexp_full_match(timestamp, '""" + _TIME_REGEX + """')
+      THEN try_strptime(timestamp, '%Y-%m-%dT%H:%M:%SZ') END AS DATE) AS transaction_date
+  FROM transactions WHERE load_version = (SELECT max(version) FROM loads)
+)
+SELECT c.* FROM clean_totals c SEMI JOIN touched t
+  ON c.customer_id = t.customer_id AND c.transaction_date = t.transaction_date"""
+
+
+TOTALS_DIFF_6_11_SQL = (
+    "WITH b AS (" + _views("6") + "SELECT * FROM clean_totals), "
+    "a AS (" + _views("11") + "SELECT * FROM clean_totals)\n" + """
+SELECT coalesce(b.customer_id, a.customer_id) AS customer_id,
+       CASE WHEN b.daily_total IS NOT NULL OR b.customer_id IS NOT NULL OR b.transaction_date IS NOT NULL
+            THEN b.transaction_date ELSE a.transaction_date END AS transaction_date,
+       CASE WHEN b.transaction_date IS NULL AND b.customer_id IS NULL AND b.daily_total IS NULL THEN 'added'
+            WHEN a.transaction_date IS NULL AND a.customer_id IS NULL AND a.daily_total IS NULL THEN 'removed'
+            ELSE 'changed' END AS change,
+       b.daily_total AS before_total, a.daily_total AS after_total
+FROM b FULL OUTER JOIN a
+  ON b.customer_id IS NOT DISTINCT FROM a.customer_id
+ AND b.transaction_date IS NOT DISTINCT FROM a.transaction_date
+WHERE b.daily_total IS DISTINCT FROM a.daily_total""")
+
+VIEW_ROW_DIFF_5_9_SQL = (
+    "WITH b AS (" + _views("5") + "SELECT * FROM cur), "
+    "a AS (" + _views("9") + "SELECT * FROM cur)\n" + """
+, bc AS (SELECT transaction_id, customer_id, amount, timestamp, merchant, count(*) AS n FROM b GROUP BY ALL)
+, ac AS (SELECT transaction_id, customer_id, amount, timestamp, merchant, count(*) AS n FROM a GROUP BY ALL)
+SELECT coalesce(bc.transaction_id, ac.transaction_id) AS transaction_id,
+       coalesce(bc.customer_id, ac.customer_id) AS customer_id,
+       coalesce(bc.amount, ac.amount) AS amount,
+       coalesce(bc.timestamp, ac.timestamp) AS timestamp,
+       coalesce(bc.merchant, ac.merchant) AS merchant,
+       coalesce(bc.n, 0)::BIGINT AS before, coalesce(ac.n, 0)::BIGINT AS after
+FROM bc FULL OUTER JOIN ac
+  ON bc.transaction_id IS NOT DISTINCT FROM ac.transaction_id
+ AND bc.customer_id IS NOT DISTINCT FROM ac.customer_id
+ AND bc.amount IS NOT DISTINCT FROM ac.amount
+ AND bc.timestamp IS NOT DISTINCT FROM ac.timestamp
+ AND bc.merchant IS NOT DISTINCT FROM ac.merchant
+WHERE coalesce(bc.n, 0) <> coalesce(ac.n, 0)""")
