@@ -22,7 +22,7 @@ from ledgerloom.operators.cleaning import (
     parse_timestamp,
 )
 from ledgerloom.schemas import TOTALS_KEY
-from ledgerloom.sources import tables
+from ledgerloom.sources import feed, tables
 
 DEFAULT_CUSTOMER = "C00000001"
 
@@ -284,3 +284,25 @@ def serving_refresh_diff(spark: SparkSession, root: str) -> DataFrame:
     changed = F.col("stored_total").isNull() | ~F.col("stored_total").eqNullSafe(to_float32("new_total"))
     return j.where(changed).select(*TOTALS_KEY, "stored_total", "new_total")
 
+
+
+# ---- landing feed -------------------------------------------------------------------
+def conform_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted landing records in the transaction schema, with their record_id."""
+    return feed.conform_schema(tables.feed_records(spark, root))
+
+
+def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected landing records, unchanged, with the first reason each fails."""
+    return feed.feed_quarantine(tables.feed_records(spark, root))
+
+
+def feed_reject_summary(spark: SparkSession, root: str) -> DataFrame:
+    return feed.reject_summary(feed.feed_quarantine(tables.feed_records(spark, root)))
+
+
+def feed_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Clean daily totals computed from the accepted landing records: redeliveries
+    count once and a correction with a later time replaces its original."""
+    accepted = feed.conform_schema(tables.feed_records(spark, root)).drop("record_id")
+    return totals.clean_daily_totals(accepted, ordered=False)

@@ -27,6 +27,7 @@ def build_session(app_name: str = "ledgerloom", master: str | None = None,
         builder = builder.master(master)
     builder = (
         builder.config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -115,3 +116,44 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (needed by the pandas-based
+    streaming state function), as ``--py-files`` would: zip it once per application
+    into the shared folder and register the zip with ``addPyFile``."""
+    import io
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    try:
+        import importlib
+
+        probe = sc.parallelize([0], 1).map(
+            lambda _: importlib.util.find_spec("ledgerloom") is not None).collect()
+        if probe and probe[0]:
+            _SHIPPED.add(app)
+            return
+    except Exception:
+        pass
+    package_dir = Path(__file__).resolve().parent
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for f in sorted(package_dir.rglob("*.py")):
+            zf.write(f, f"{package_dir.name}/{f.relative_to(package_dir)}")
+    target = f"{new_work_dir(spark, 'pyfiles')}/{package_dir.name}.zip"
+    fs, p = _path(spark, target)
+    out = fs.create(p, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(target)
+    _SHIPPED.add(app)

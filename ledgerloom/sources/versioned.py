@@ -52,12 +52,18 @@ class Commit:
     committed_at: dt.datetime
     mode: str
     owner: str  # "base" or "own": which location holds the version's rows
+    txn: str | None = None  # idempotency token of the writer, when it gave one
+
+
+def parameter(name: str, parameters_col: str = "parameters"):
+    """The value of one write parameter (NULL when absent)."""
+    return F.try_element_at(
+        F.filter(F.col(parameters_col), lambda p: p["name"] == F.lit(name)), F.lit(1))["value"]
 
 
 def mode_of(parameters_col: str = "parameters"):
     """The value of the ``mode`` write parameter."""
-    return F.element_at(
-        F.filter(F.col(parameters_col), lambda p: p["name"] == F.lit("mode")), 1)["value"]
+    return parameter("mode", parameters_col)
 
 
 class VersionedTable:
@@ -115,12 +121,12 @@ class VersionedTable:
                 continue
             rows = (log.select(F.col("version").cast("long").alias("v"),
                                F.col("committed_at").alias("t"),
-                               mode_of().alias("m"))
+                               mode_of().alias("m"), parameter("txnId").alias("x"))
                     .limit(MAX_COMMITS + 1).collect())
             if len(rows) > MAX_COMMITS:
                 raise RuntimeError("commit log is larger than expected")
             for r in rows:
-                found[int(r.v)] = Commit(int(r.v), r.t, r.m, owner)
+                found[int(r.v)] = Commit(int(r.v), r.t, r.m, owner, r.x)
         self._commits = [found[v] for v in sorted(found)]
         return self._commits
 
@@ -212,7 +218,15 @@ class VersionedTable:
         return self._rows_of(self.commits(), with_version=True)
 
     # ---- writes ----------------------------------------------------------------------
-    def write(self, batch: DataFrame, mode: str, check_schema: bool = True) -> int:
+    def committed_txn(self, txn: str) -> int | None:
+        """The version committed under idempotency token ``txn``, if any."""
+        for c in self.commits(refresh=True):
+            if c.txn == txn:
+                return c.version
+        return None
+
+    def write(self, batch: DataFrame, mode: str, check_schema: bool = True,
+              txn: str | None = None) -> int:
         """Store ``batch`` as a new version and commit it; returns the new version.
 
         The rows go to their own folder first (overwritten on retry); the commit row is
@@ -237,18 +251,19 @@ class VersionedTable:
             if prev.tzinfo is None:
                 prev = prev.replace(tzinfo=dt.timezone.utc)
             now = max(now, prev + dt.timedelta(microseconds=1))
-        row = (version, now, "WRITE", [("mode", mode), ("partitionBy", "[]")],
+        params = [("mode", mode), ("partitionBy", "[]")] + ([("txnId", txn)] if txn else [])
+        row = (version, now, "WRITE", params,
                last.version if last else None, mode == APPEND)
         (self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1)
          .write.mode("overwrite").parquet(f"{self._own_commits}/{version:020d}.parquet"))
         self._commits = None
         return version
 
-    def overwrite(self, batch: DataFrame) -> int:
-        return self.write(batch, OVERWRITE)
+    def overwrite(self, batch: DataFrame, txn: str | None = None) -> int:
+        return self.write(batch, OVERWRITE, txn=txn)
 
-    def append(self, batch: DataFrame) -> int:
-        return self.write(batch, APPEND)
+    def append(self, batch: DataFrame, txn: str | None = None) -> int:
+        return self.write(batch, APPEND, txn=txn)
 
 
 def open_transactions(spark: SparkSession, root: str, write_root: str | None = None) -> VersionedTable:
