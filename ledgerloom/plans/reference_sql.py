@@ -227,3 +227,103 @@ FROM bc FULL OUTER JOIN ac
  AND bc.timestamp IS NOT DISTINCT FROM ac.timestamp
  AND bc.merchant IS NOT DISTINCT FROM ac.merchant
 WHERE coalesce(bc.n, 0) <> coalesce(ac.n, 0)""")
+
+ROW_COUNT_SQL = ROW_COUNT_SQL + """
+UNION ALL SELECT 'as_of_5', (SELECT count(*) FROM (""" + _views("5") + """SELECT * FROM cur))::BIGINT"""
+
+LOAD_HISTORY_SQL = """
+SELECT version, committed_at AS timestamp, operation,
+       map_from_entries(list_transform(parameters, lambda p: {'k': p.name, 'v': p.value}))
+         AS operationParameters
+FROM loads ORDER BY version DESC"""
+
+# Writing a version never changes what it holds: the new view equals its batch.
+WRITE_OVERWRITE_SQL = SCAN_LATEST_SQL
+RESTORE_VERSION_5_SQL = SCAN_AS_OF_5_SQL
+
+UPSERT_TOTALS_SQL = _views() + """
+, applied AS (SELECT * FROM clean_totals WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL)
+SELECT coalesce(s.customer_id, a.customer_id) AS customer_id,
+       coalesce(s.transaction_date, a.transaction_date) AS transaction_date,
+       CASE WHEN a.customer_id IS NOT NULL THEN CAST(a.daily_total AS FLOAT) ELSE s.daily_total END
+         AS daily_total,
+       s.updated_at
+FROM served_totals s FULL OUTER JOIN applied a
+  ON s.customer_id = a.customer_id AND s.transaction_date = a.transaction_date"""
+
+SERVING_TABLE_SQL = _views() + """
+SELECT customer_id, transaction_date, CAST(daily_total AS FLOAT) AS daily_total,
+       CAST(NULL AS TIMESTAMP) AS updated_at
+FROM clean_totals WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL"""
+
+VERIFY_LOAD_SQL = (
+    "WITH up AS (" + UPSERT_TOTALS_SQL + "), b AS (" + _views() + """
+    SELECT * FROM clean_totals WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL)
+SELECT (SELECT count(*) FROM up)::BIGINT AS target_rows, (SELECT count(*) FROM b)::BIGINT AS batch_rows,
+       0::BIGINT AS missing_keys, 0::BIGINT AS mismatched, (SELECT count(*) FROM up) > 0 AS passed""")
+
+# The stored tables fail the quality gate, so a run leaves the serving table as stored.
+ETL_RUN_GATE_BLOCKED_SQL = "SELECT * FROM served_totals"
+
+VERSION_ROW_COUNTS_SQL = """
+WITH c AS (SELECT version, list_filter(parameters, lambda p: p.name = 'mode')[1].value AS mode FROM loads),
+b AS (SELECT c1.version,
+             coalesce((SELECT max(c2.version) FROM c c2 WHERE c2.version <= c1.version AND c2.mode = 'Overwrite'),
+                      (SELECT min(version) FROM c)) AS base
+      FROM c c1),
+n AS (SELECT load_version, count(*) AS rows FROM transactions GROUP BY 1)
+SELECT c.version, c.mode, coalesce(w.rows, 0)::BIGINT AS rows_written,
+       (SELECT coalesce(sum(n.rows), 0) FROM n WHERE n.load_version BETWEEN b.base AND c.version
+          AND n.load_version IN (SELECT version FROM c))::BIGINT AS rows_visible
+FROM c JOIN b ON b.version = c.version LEFT JOIN n w ON w.load_version = c.version"""
+
+FUNNEL_PER_VERSION_SQL = """
+WITH c AS (SELECT version, list_filter(parameters, lambda p: p.name = 'mode')[1].value AS mode FROM loads),
+b AS (SELECT c1.version,
+             coalesce((SELECT max(c2.version) FROM c c2 WHERE c2.version <= c1.version AND c2.mode = 'Overwrite'),
+                      (SELECT min(version) FROM c)) AS base
+      FROM c c1),
+v AS (SELECT b.version AS vv, t.transaction_id, t.customer_id, t.amount,
+             CASE WHEN regexp_full_match(t.timestamp, '""" + _TIME_REGEX + """')
+                  THEN try_strptime(t.timestamp, '%Y-%m-%dT%H:%M:%SZ') END AS ts, t.merchant
+      FROM b JOIN transactions t ON t.load_version BETWEEN b.base AND b.version
+      WHERE t.load_version IN (SELECT version FROM c)),
+d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY vv, transaction_id
+        ORDER BY ts DESC NULLS LAST, amount DESC NULLS LAST, customer_id ASC NULLS LAST,
+                 merchant ASC NULLS LAST) AS rn FROM v) WHERE rn = 1),
+r AS (SELECT vv, count(*) AS n FROM v GROUP BY 1),
+k AS (SELECT vv, count(*) AS n, count(*) FILTER (WHERE amount > 0) AS ok FROM d GROUP BY 1),
+g AS (SELECT vv, count(*) AS n FROM (SELECT DISTINCT vv, customer_id, CAST(ts AS DATE) FROM d WHERE amount > 0)
+      GROUP BY 1)
+SELECT b.version, coalesce(r.n, 0)::BIGINT AS rows_read,
+       (coalesce(r.n, 0) - coalesce(k.n, 0))::BIGINT AS duplicates_removed,
+       (coalesce(k.n, 0) - coalesce(k.ok, 0))::BIGINT AS invalid_removed,
+       coalesce(k.ok, 0)::BIGINT AS valid_rows, coalesce(g.n, 0)::BIGINT AS total_groups
+FROM b LEFT JOIN r ON r.vv = b.version LEFT JOIN k ON k.vv = b.version LEFT JOIN g ON g.vv = b.version"""
+
+REPLAY_VERSIONS_INTO_SERVING_SQL = """
+WITH c AS (SELECT version, list_filter(parameters, lambda p: p.name = 'mode')[1].value AS mode FROM loads),
+b AS (SELECT c1.version,
+             coalesce((SELECT max(c2.version) FROM c c2 WHERE c2.version <= c1.version AND c2.mode = 'Overwrite'),
+                      (SELECT min(version) FROM c)) AS base
+      FROM c c1),
+v AS (SELECT b.version AS vv, t.transaction_id, t.customer_id, t.amount,
+             CASE WHEN regexp_full_match(t.timestamp, '""" + _TIME_REGEX + """')
+                  THEN try_strptime(t.timestamp, '%Y-%m-%dT%H:%M:%SZ') END AS ts, t.merchant
+      FROM b JOIN transactions t ON t.load_version BETWEEN b.base AND b.version
+      WHERE t.load_version IN (SELECT version FROM c)),
+d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY vv, transaction_id
+        ORDER BY ts DESC NULLS LAST, amount DESC NULLS LAST, customer_id ASC NULLS LAST,
+                 merchant ASC NULLS LAST) AS rn FROM v) WHERE rn = 1 AND amount > 0),
+tot AS (SELECT vv, customer_id, CAST(ts AS DATE) AS transaction_date,
+               round(sum(CAST(amount AS DOUBLE)), 2) AS daily_total
+        FROM d GROUP BY 1, 2, 3),
+last AS (SELECT customer_id, transaction_date, arg_max(daily_total, vv) AS daily_total
+         FROM tot WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(s.customer_id, l.customer_id) AS customer_id,
+       coalesce(s.transaction_date, l.transaction_date) AS transaction_date,
+       CASE WHEN l.customer_id IS NOT NULL THEN CAST(l.daily_total AS FLOAT) ELSE s.daily_total END
+         AS daily_total,
+       s.updated_at
+FROM served_totals s FULL OUTER JOIN last l
+  ON s.customer_id = l.customer_id AND s.transaction_date = l.transaction_date"""
