@@ -61,24 +61,25 @@ def _one_row(parts: list[DataFrame]) -> DataFrame:
 def cleaning_funnel(view: DataFrame) -> DataFrame:
     """Rows read, removed as duplicates, removed as invalid, kept, and total groups.
 
+    One window pass keeps the latest row per transaction; its rows are folded per
+    (customer, day) and then into one row, so the day groups need no separate distinct.
     rows_read = duplicates_removed + invalid_removed + valid_rows by construction.
     """
     read = view.agg(F.count(F.lit(1)).alias("rows_read"))
-    deduped = (dedup_latest(parse_timestamp(view))
-               .select("customer_id", "amount", "timestamp", valid_amount("amount").alias("ok")))
-    kept = deduped.agg(F.count(F.lit(1)).alias("deduped_rows"),
-                       F.count_if("ok").alias("valid_rows"))
-    groups = (deduped.where("ok")
-              .select("customer_id", utc_date("timestamp").alias("transaction_date"))
-              .distinct()
-              .agg(F.count(F.lit(1)).alias("total_groups")))
-    row = _one_row([read, kept, groups])
+    kept = (dedup_latest(parse_timestamp(view))
+            .select("customer_id", utc_date("timestamp").alias("d"), valid_amount("amount").alias("ok")))
+    folded = (kept.groupBy("customer_id", "d")
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if("ok").alias("v"))
+              .agg(F.sum("n").alias("deduped_rows"), F.sum("v").alias("valid_rows"),
+                   F.count_if(F.col("v") > 0).alias("total_groups")))
+    row = _one_row([read, folded])
+    z = {c: F.coalesce(F.col(c), F.lit(0)) for c in ("rows_read", "deduped_rows", "valid_rows", "total_groups")}
     return row.select(
-        F.col("rows_read").cast("long"),
-        (F.col("rows_read") - F.col("deduped_rows")).cast("long").alias("duplicates_removed"),
-        (F.col("deduped_rows") - F.col("valid_rows")).cast("long").alias("invalid_removed"),
-        F.col("valid_rows").cast("long"),
-        F.coalesce(F.col("total_groups"), F.lit(0)).cast("long").alias("total_groups"),
+        z["rows_read"].cast("long").alias("rows_read"),
+        (z["rows_read"] - z["deduped_rows"]).cast("long").alias("duplicates_removed"),
+        (z["deduped_rows"] - z["valid_rows"]).cast("long").alias("invalid_removed"),
+        z["valid_rows"].cast("long").alias("valid_rows"),
+        z["total_groups"].cast("long").alias("total_groups"),
     )
 
 

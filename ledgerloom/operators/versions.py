@@ -9,7 +9,7 @@ are processed together with the version as an extra grouping key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,12 +48,17 @@ def commits_frame(spark: SparkSession, commits: list[Commit]) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def rows_per_view(table: VersionedTable) -> DataFrame:
-    """Committed stored rows, one copy per view that contains them, tagged ``view_version``."""
+def rows_per_view(table: VersionedTable, parse_times: bool = False) -> DataFrame:
+    """Committed stored rows, one copy per view that contains them, tagged ``view_version``.
+
+    With ``parse_times`` the time text is parsed once per stored row, before the copies.
+    """
     commits = table.commits()
     mapping = F.broadcast(commits_frame(table.spark, commits).select(
         F.col("version").alias("_u"), "in_views"))
     rows = table.committed_rows()
+    if parse_times:
+        rows = rows.withColumn("timestamp", parse_event_time("timestamp"))
     return (rows.join(mapping, rows["load_version"] == mapping["_u"])
             .select(*[c for c in rows.columns], F.explode("in_views").alias("view_version")))
 
@@ -77,25 +82,96 @@ def _zero_if_null(c: str):
     return F.coalesce(F.col(c), F.lit(0)).cast("long")
 
 
+def segment_of(commits: list[Commit]) -> dict[int, int]:
+    """For each committed version, the replacing write that starts its views."""
+    out: dict[int, int] = {}
+    base = commits[0].version if commits else 0
+    for c in commits:
+        if c.mode == OVERWRITE:
+            base = c.version
+        out[c.version] = base
+    return out
+
+
+def _rank_struct() -> Column:
+    """A struct whose minimum is the kept row under :func:`latest_first_order`, followed
+    by the fields the funnel needs. Leading NULL flags make NULLs lose; NaN amounts
+    come first among amounts."""
+    ts, amount = F.col("timestamp"), F.col("amount")
+    return F.struct(
+        ts.isNull().alias("t_null"), (-F.unix_micros(ts)).alias("t"),
+        amount.isNull().alias("a_null"), (~F.isnan(amount)).alias("a_num"), (-amount).alias("a"),
+        F.col("customer_id").isNull().alias("c_null"), F.col("customer_id").alias("c"),
+        F.col("merchant").isNull().alias("m_null"), F.col("merchant").alias("m"),
+        valid_amount(amount).alias("ok"), utc_date(ts).alias("d"))
+
+
 def funnel_per_version(table: VersionedTable) -> DataFrame:
-    """The cleaning funnel of the view as of every committed version, in one job."""
+    """The cleaning funnel of the view as of every committed version, with work that
+    grows with the stored rows, not with rows times views.
+
+    Within a segment (a replacing write and the appends after it) the view of a later
+    version holds every row of an earlier one, so a transaction's kept row can change
+    only at versions where it has rows. Per (segment, id, version) the best row is kept
+    (a top-1 window, partial before the shuffle); a running minimum over the id's
+    versions gives its kept row as of each of them; every change of kept row becomes
+    +1/-1 events for deduplicated rows, valid rows and (customer, day) groups; and
+    prefix sums of the events over the segment's versions give every view's counts.
+    """
+    spark = table.spark
     commits = table.commits()
-    tagged = rows_per_view(table).withColumn("timestamp", parse_event_time("timestamp"))
-    read = tagged.groupBy("view_version").agg(F.count(F.lit(1)).alias("rows_read"))
-    w = Window.partitionBy("view_version", "transaction_id").orderBy(*latest_first_order())
-    kept = (tagged.withColumn("_keep_rank", F.row_number().over(w))
+    segments = segment_of(commits)
+    seg_map = F.broadcast(spark.createDataFrame(
+        [(v, b) for v, b in segments.items()], "_v bigint, segment bigint"))
+    rows = table.committed_rows().withColumn("timestamp", parse_event_time("timestamp"))
+    rows = rows.join(seg_map, rows["load_version"] == seg_map["_v"]).drop("_v")
+
+    per_version = Window.partitionBy("segment", "transaction_id", "load_version").orderBy(*latest_first_order())
+    best = (rows.withColumn("_keep_rank", F.row_number().over(per_version))
             .where(F.col("_keep_rank") == 1)
-            .select("view_version", "customer_id", "timestamp", valid_amount("amount").alias("ok")))
-    dedup = kept.groupBy("view_version").agg(F.count(F.lit(1)).alias("deduped"),
-                                             F.count_if("ok").alias("valid_rows"))
-    groups = (kept.where("ok")
-              .select("view_version", "customer_id", utc_date("timestamp").alias("d"))
-              .distinct().groupBy("view_version").agg(F.count(F.lit(1)).alias("total_groups")))
-    versions = commits_frame(table.spark, commits).select("version")
-    out = (versions
-           .join(read, versions["version"] == read["view_version"], "left").drop("view_version")
-           .join(dedup, versions["version"] == dedup["view_version"], "left").drop("view_version")
-           .join(groups, versions["version"] == groups["view_version"], "left").drop("view_version"))
+            .select("segment", "transaction_id", "load_version", _rank_struct().alias("r")))
+    by_id = Window.partitionBy("segment", "transaction_id").orderBy("load_version")
+    running = (best.withColumn("cur", F.min("r").over(by_id.rowsBetween(Window.unboundedPreceding, 0)))
+               .withColumn("prev", F.lag("cur").over(by_id))
+               .where(F.col("prev").isNull() | (F.col("prev") != F.col("cur"))))
+    ok_cur = F.col("cur.ok").cast("int")
+    ok_prev = F.coalesce(F.col("prev.ok").cast("int"), F.lit(0))
+    id_events = (running.groupBy("segment", "load_version")
+                 .agg(F.count_if(F.col("prev").isNull()).alias("d_dedup"),
+                      F.sum(ok_cur - ok_prev).alias("d_valid")))
+
+    key_changes = running.select(
+        "segment", "load_version",
+        F.explode(F.array(
+            F.struct(F.col("prev.c").alias("c"), F.col("prev.d").alias("d"),
+                     F.when(F.col("prev.ok"), F.lit(-1)).otherwise(F.lit(0)).alias("delta")),
+            F.struct(F.col("cur.c").alias("c"), F.col("cur.d").alias("d"),
+                     F.when(F.col("cur.ok"), F.lit(1)).otherwise(F.lit(0)).alias("delta")))).alias("e"))
+    per_key = (key_changes.where(F.col("e.delta") != 0)
+               .groupBy("segment", F.col("e.c").alias("c"), F.col("e.d").alias("d"), "load_version")
+               .agg(F.sum("e.delta").alias("delta")))
+    by_key = Window.partitionBy("segment", "c", "d").orderBy("load_version")
+    present = (per_key.withColumn("n", F.sum("delta").over(by_key.rowsBetween(Window.unboundedPreceding, 0)))
+               .withColumn("p", (F.col("n") > 0).cast("int")))
+    group_events = (present.withColumn("dp", F.col("p") - F.coalesce(F.lag("p").over(by_key), F.lit(0)))
+                    .groupBy("segment", "load_version").agg(F.sum("dp").alias("d_groups")))
+
+    info = commits_frame(spark, commits).select("version").join(
+        seg_map, F.col("version") == F.col("_v")).drop("_v")
+    events = (info.join(id_events, (info["version"] == id_events["load_version"])
+                        & (info["segment"] == id_events["segment"]), "left")
+              .select(info["version"], info["segment"], "d_dedup", "d_valid"))
+    events = (events.join(group_events, (events["version"] == group_events["load_version"])
+                          & (events["segment"] == group_events["segment"]), "left")
+              .select(events["version"], events["segment"], "d_dedup", "d_valid", "d_groups"))
+    upto = Window.partitionBy("segment").orderBy("version").rowsBetween(Window.unboundedPreceding, 0)
+    cumulative = events.select(
+        "version",
+        F.sum(F.coalesce("d_dedup", F.lit(0))).over(upto).alias("deduped"),
+        F.sum(F.coalesce("d_valid", F.lit(0))).over(upto).alias("valid_rows"),
+        F.sum(F.coalesce("d_groups", F.lit(0))).over(upto).alias("total_groups"))
+    read = version_row_counts(table).select(F.col("version").alias("_rv"), F.col("rows_visible").alias("rows_read"))
+    out = cumulative.join(read, cumulative["version"] == read["_rv"]).drop("_rv")
     return out.select(
         F.col("version"),
         _zero_if_null("rows_read").alias("rows_read"),
@@ -108,7 +184,7 @@ def funnel_per_version(table: VersionedTable) -> DataFrame:
 def totals_per_view(table: VersionedTable) -> DataFrame:
     """Clean daily totals of the view as of every committed version, tagged
     ``view_version``, in one job."""
-    tagged = rows_per_view(table).withColumn("timestamp", parse_event_time("timestamp"))
+    tagged = rows_per_view(table, parse_times=True)
     w = Window.partitionBy("view_version", "transaction_id").orderBy(*latest_first_order())
     kept = (tagged.withColumn("_keep_rank", F.row_number().over(w))
             .where((F.col("_keep_rank") == 1) & valid_amount("amount")))

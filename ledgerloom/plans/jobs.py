@@ -85,6 +85,33 @@ def ingest_feed(spark: SparkSession, root: str, work_dir: str | None = None) ->
     return table.view(version)
 
 
+def ingest_feed_resume(spark: SparkSession, root: str, work_dir: str | None = None,
+                       stop_at: str = "rows_written") -> DataFrame:
+    """Ingest the landing feed as a restartable stream, stop it at ``stop_at`` of its
+    first batch (by default after the rows are stored but before the commit), start it
+    again from its checkpoint, and return every row the ingest added over all attempts."""
+    from pyspark.errors import StreamingQueryException
+
+    from ledgerloom.streaming.ingest import run_ingest
+
+    work = _work(spark, work_dir, "ingest-stream")
+    table = tables.transactions(spark, root, work)
+    source = f"{root.rstrip('/')}/feed_records.parquet"
+    stopped = []
+
+    def stop(batch_id: int, name: str) -> None:
+        if name == stop_at and not stopped:
+            stopped.append(batch_id)
+            raise RunStopped(f"stopped at {name} of batch {batch_id}")
+
+    try:
+        run_ingest(spark, source, table, f"{work}/ingest", on_step=stop)
+    except (RunStopped, StreamingQueryException):
+        pass
+    run_ingest(spark, source, table, f"{work}/ingest")
+    return table.rows_written_here()
+
+
 # ---- serving table ------------------------------------------------------------------
 def upsert_totals(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Load the clean daily totals into the serving table (insert or replace by key,

@@ -226,7 +226,7 @@ class VersionedTable:
         return None
 
     def write(self, batch: DataFrame, mode: str, check_schema: bool = True,
-              txn: str | None = None) -> int:
+              txn: str | None = None, before_commit=None) -> int:
         """Store ``batch`` as a new version and commit it; returns the new version.
 
         The rows go to their own folder first (overwritten on retry); the commit row is
@@ -245,6 +245,8 @@ class VersionedTable:
         version = last.version + 1 if last else 0
         batch.select(*RAW_COLUMNS).write.mode("overwrite").parquet(
             f"{self._own_data}/{VERSION_COLUMN}={version}")
+        if before_commit is not None:
+            before_commit()
         now = dt.datetime.now(dt.timezone.utc)
         if last and last.committed_at is not None:
             prev = last.committed_at
@@ -262,8 +264,12 @@ class VersionedTable:
     def overwrite(self, batch: DataFrame, txn: str | None = None) -> int:
         return self.write(batch, OVERWRITE, txn=txn)
 
-    def append(self, batch: DataFrame, txn: str | None = None) -> int:
-        return self.write(batch, APPEND, txn=txn)
+    def append(self, batch: DataFrame, txn: str | None = None, before_commit=None) -> int:
+        return self.write(batch, APPEND, txn=txn, before_commit=before_commit)
+
+    def rows_written_here(self) -> DataFrame:
+        """The rows of every version this table's own folder committed."""
+        return self._rows_of([c for c in self.commits(refresh=True) if c.owner == "own"])
 
 
 def open_transactions(spark: SparkSession, root: str, write_root: str | None = None) -> VersionedTable:

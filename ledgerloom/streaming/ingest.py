@@ -1,0 +1,61 @@
+"""Restartable ingestion of the landing feed into the versioned transaction table.
+
+A Structured Streaming query reads the landing folder; each micro-batch is conformed,
+its rejects are written to the quarantine table under the batch id, and its accepted
+rows are appended as one new version whose commit carries the idempotency token
+``<stream>:<batch id>``. A batch whose token is already committed is skipped, so when
+a stopped query restarts from its checkpoint and replays the last batch, nothing is
+written twice and nothing is lost.
+"""
+
+from __future__ import annotations
+
+import hashlib
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from ledgerloom.sources import feed
+from ledgerloom.sources.versioned import VersionedTable
+from ledgerloom.streaming.feed import read_feed_stream
+
+BatchHook = Callable[[int, str], None]
+
+
+def start_ingest(spark: SparkSession, source: str, table: VersionedTable, work_dir: str,
+                 max_files_per_trigger: int | None = None, on_step: BatchHook | None = None,
+                 available_now: bool = True) -> StreamingQuery:
+    """Start the ingest query; ``on_step(batch_id, step)`` is called at each step
+    (``quarantined``, ``rows_written``, ``committed``) and may raise to stop it."""
+    work = work_dir.rstrip("/")
+    checkpoint = f"{work}/checkpoint"
+    stream_name = hashlib.sha1(checkpoint.encode("utf-8")).hexdigest()[:16]
+    step = on_step or (lambda batch_id, name: None)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        token = f"{stream_name}:{batch_id}"
+        if table.committed_txn(token) is not None:
+            return
+        conformed = feed.conform(batch).persist()
+        try:
+            feed.quarantined_rows(conformed).write.mode("overwrite").parquet(
+                f"{work}/quarantine/batch={batch_id:012d}")
+            step(batch_id, "quarantined")
+            accepted = feed.accepted_rows(conformed).drop("record_id")
+            table.append(accepted, txn=token, before_commit=lambda: step(batch_id, "rows_written"))
+            step(batch_id, "committed")
+        finally:
+            conformed.unpersist()
+
+    writer = (read_feed_stream(spark, source, max_files_per_trigger).writeStream
+              .foreachBatch(handle).option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def run_ingest(spark: SparkSession, source: str, table: VersionedTable, work_dir: str,
+               max_files_per_trigger: int | None = None, on_step: BatchHook | None = None) -> None:
+    """Ingest everything that has arrived; raises if the query stops with an error."""
+    query = start_ingest(spark, source, table, work_dir, max_files_per_trigger, on_step)
+    query.awaitTermination()
