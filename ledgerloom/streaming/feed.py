@@ -34,7 +34,7 @@ from ledgerloom.sources import feed
 _ROW_FIELDS = ["customer_id", "amount", "timestamp", "merchant"]
 STATE_SCHEMA = "customer_id string, amount float, timestamp timestamp, merchant string"
 CHANGE_SCHEMA = ("sign int, transaction_id string, customer_id string, amount float, "
-                 "timestamp timestamp, merchant string")
+                 "timestamp timestamp, merchant string, amount_missing boolean")
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
@@ -84,21 +84,32 @@ def _clean(v):
     return v
 
 
+_OUT_COLUMNS = ["sign", "transaction_id"] + _ROW_FIELDS + ["amount_missing"]
+
+
 def _rows(pdf: pd.DataFrame) -> list[tuple]:
-    """Rows as plain tuples. Arrow turns a NULL float into NaN, so the separate
-    ``amount_missing`` flag tells a missing amount from a NaN one."""
-    out = []
-    cols = _ROW_FIELDS + ["amount_missing"]
-    for customer, amount, ts, merchant, missing in pdf[cols].itertuples(index=False, name=None):
-        out.append((_clean(customer), None if missing else float(amount), _clean(ts),
-                    _clean(merchant)))
-    return out
+    """Rows as (customer_id, amount, timestamp, merchant) tuples. Arrow turns a NULL
+    float into NaN, so the ``amount_missing`` flag tells a missing amount from NaN."""
+    cols = list(pdf.columns)
+    ci, ai, ti, mi, xi = (cols.index(c) for c in _ROW_FIELDS + ["amount_missing"])
+    return [(_clean(r[ci]), None if r[xi] else float(r[ai]), _clean(r[ti]), _clean(r[mi]))
+            for r in pdf.values.tolist()]
 
 
 def _latest_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the best row of one transaction_id; emit (-1 old, +1 new) when it changes.
+
+    Input rows arrive already shaped as change rows with sign +1, so the common case,
+    the first sighting of an id in a single row, passes its input frame through.
+    """
     tid = key[0]
+    frames = list(batches)
+    if not state.exists and len(frames) == 1 and len(frames[0]) == 1:
+        state.update(_rows(frames[0])[0])
+        yield frames[0]
+        return
     candidates: list[tuple] = []
-    for pdf in batches:
+    for pdf in frames:
         candidates.extend(_rows(pdf))
     previous = tuple(state.get) if state.exists else None
     if previous is not None:
@@ -106,22 +117,26 @@ def _latest_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     best = min(candidates, key=_rank)
     if previous is not None and _rank(best) == _rank(previous):
         return
-    changes = []
-    if previous is not None:
-        changes.append((-1, tid) + previous)
-    changes.append((1, tid) + best)
+    rows = ([(-1, tid) + previous] if previous is not None else []) + [(1, tid) + best]
     state.update(best)
-    yield pd.DataFrame(changes, columns=["sign", "transaction_id"] + _ROW_FIELDS)
+    out = {name: [r[i] for r in rows] for i, name in enumerate(_OUT_COLUMNS[:-1])}
+    out["amount_missing"] = [r[3] is None for r in rows]
+    yield pd.DataFrame(out)
 
 
 def latest_changes(accepted: DataFrame) -> DataFrame:
     """Streaming changes of the best row per transaction_id (sign -1 / +1)."""
     ship_package(accepted.sparkSession)
-    parsed = accepted.select("transaction_id", "customer_id", "amount",
+    shaped = accepted.select(F.lit(1).alias("sign"), "transaction_id", "customer_id", "amount",
                              parse_event_time("timestamp").alias("timestamp"), "merchant",
                              F.col("amount").isNull().alias("amount_missing"))
-    return parsed.groupBy("transaction_id").applyInPandasWithState(
+    changes = shaped.groupBy("transaction_id").applyInPandasWithState(
         _latest_step, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    amount = (F.when(F.col("amount_missing"), F.lit(None).cast("float"))
+              .when(F.col("amount").isNull(), F.lit(float("nan")).cast("float"))
+              .otherwise(F.col("amount")))
+    return changes.select("sign", "transaction_id", "customer_id", amount.alias("amount"),
+                          "timestamp", "merchant")
 
 
 def change_deltas(changes: DataFrame) -> DataFrame:
@@ -200,7 +215,7 @@ class FeedStreams:
 
     def latest_rows(self) -> DataFrame:
         """The current best row of every transaction seen."""
-        changes = self._read("changes", CHANGE_SCHEMA)
+        changes = self._read("changes", CHANGE_SCHEMA).drop("amount_missing")
         keys = ["transaction_id"] + _ROW_FIELDS
         return (changes.groupBy(*keys).agg(F.sum("sign").alias("net"))
                 .where(F.col("net") > 0).select(*keys))

@@ -98,3 +98,34 @@ def test_watermark_leaves_out_late_records(spark, scratch):
     days = {r.transaction_date for r in spark.sql("SELECT * FROM wm_totals").collect()}
     assert dt.date(2026, 2, 1) not in days
     assert dt.date(2026, 3, 1) in days
+
+
+@pytest.mark.parametrize("stop_at", ["quarantined", "rows_written", "committed"])
+def test_ingest_restart_lands_every_record_once(spark, data_dir, scratch, stop_at):
+    from pyspark.errors import StreamingQueryException
+
+    from ledgerloom.plans.jobs import RunStopped
+    from ledgerloom.sources.versioned import VersionedTable
+    from ledgerloom.streaming.ingest import run_ingest
+
+    root = str(data_dir / "sf0.001")
+    records = tables.feed_records(spark, root)
+    landing = f"{scratch}/landing"
+    _land(spark, records, landing, 3)
+    table = VersionedTable(spark, f"{root}/transactions.parquet", f"{root}/loads.parquet", f"{scratch}/own")
+    before = table.view().count()
+
+    def stop(batch_id, name):
+        if batch_id == 1 and name == stop_at:
+            raise RunStopped(name)
+
+    with pytest.raises((RunStopped, StreamingQueryException)):
+        run_ingest(spark, f"{landing}/arrival-*", table, f"{scratch}/ingest", 1, on_step=stop)
+    run_ingest(spark, f"{landing}/arrival-*", table, f"{scratch}/ingest", 1)
+
+    added = Counter(normalize(table.rows_written_here().collect()))
+    expected = Counter(normalize(feed.conform_schema(records).drop("record_id").collect()))
+    assert added == expected
+    assert table.view().count() == before + sum(expected.values())
+    own = [c for c in table.commits(refresh=True) if c.owner == "own"]
+    assert len(own) == 3 and len({c.txn for c in own}) == 3
