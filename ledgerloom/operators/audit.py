@@ -3,7 +3,7 @@ amounts, late rows, float narrowing and differences between views or versions.""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import parse_event_time, round_cents, to_float32, utc_date, valid_amount
@@ -41,15 +41,19 @@ def voided_transactions(view: DataFrame) -> DataFrame:
 def timestamp_ties(view: DataFrame) -> DataFrame:
     """Ids whose latest time is shared by rows that differ, so only the tie rule picks
     the kept row. The kept row's amount is the largest among the tied rows, because
-    amount is the first tie-breaker."""
-    parsed = (view.where(F.col("transaction_id").isNotNull())
-              .select(*RAW_COLUMNS, parse_event_time("timestamp").alias("event_time"))
-              .where(F.col("event_time").isNotNull()))
-    latest = parsed.groupBy("transaction_id").agg(F.max("event_time").alias("latest_time"))
-    at_latest = (parsed.join(latest, "transaction_id")
-                 .where(F.col("event_time") == F.col("latest_time")))
-    per_value = at_latest.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
-    return (per_value.groupBy("transaction_id")
+    amount is the first tie-breaker.
+
+    Distinct row values are counted first (exact copies collapse inside each input
+    partition), so the per-id window that finds the latest time sees only a few rows
+    per id, however often an id repeats.
+    """
+    per_value = (view.where(F.col("transaction_id").isNotNull())
+                 .select(*RAW_COLUMNS, parse_event_time("timestamp").alias("event_time"))
+                 .where(F.col("event_time").isNotNull())
+                 .groupBy(*RAW_COLUMNS, "event_time").agg(F.count(F.lit(1)).alias("n")))
+    latest = F.max("event_time").over(Window.partitionBy("transaction_id"))
+    at_latest = per_value.withColumn("_latest", latest).where(F.col("event_time") == F.col("_latest"))
+    return (at_latest.groupBy("transaction_id")
             .agg(F.sum("n").cast("long").alias("tied_rows"),
                  F.count(F.lit(1)).cast("long").alias("distinct_rows"),
                  F.max("amount").alias("winning_amount"))
