@@ -7,7 +7,7 @@ import pytest
 from oracle import assert_same_bag
 
 from ledgerloom.plans import jobs, reports
-from ledgerloom.plans import reference_sql as ref
+from ledgerloom.plans import duckdb_sql as ref
 
 CASES = [
     (reports.scan_latest, ref.SCAN_LATEST_SQL),
@@ -65,10 +65,10 @@ def root(request, data_dir) -> str:
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[f.__name__ for f, _ in CASES])
-def test_matches_reference_sql(spark, root, query, sql):
+def test_matches_duckdb_sql(spark, root, query, sql):
     assert_same_bag(query(spark, root), root, sql)
 
 
 @pytest.mark.parametrize("query,sql", ORDERED, ids=[f.__name__ for f, _ in ORDERED])
-def test_matches_reference_sql_in_order(spark, root, query, sql):
+def test_matches_duckdb_sql_in_order(spark, root, query, sql):
     assert_same_bag(query(spark, root), root, sql, ordered=True)
