@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import quality, synthetic, totals, versions
 from ledgerloom.operators.quality import QualityGateError
-from ledgerloom.session import new_work_dir, path_exists
+from ledgerloom.session import new_work_dir
 from ledgerloom.sources import feed, tables
 from ledgerloom.sources.serving import ServingTable
 from ledgerloom.schemas import RAW_COLUMNS
-from ledgerloom.sources.versioned import SchemaMismatchError, VersionedTable
+from ledgerloom.sources.versioned import SchemaMismatchError
 
 StepHook = Callable[[str], None]
 _log = logging.getLogger("ledgerloom.jobs")
@@ -249,19 +249,6 @@ def replay_versions_into_serving(spark: SparkSession, root: str, work_dir: str |
     return result
 
 
-def quality_gate_or_raise(spark: SparkSession, root: str) -> dict:
-    """Run the gate on the current clean totals; raises with the report on failure."""
-    return quality.enforce_gate(totals.clean_daily_totals(tables.transactions(spark, root).view(),
-                                                          ordered=False))
-
-
-def table_at(spark: SparkSession, root: str, work_dir: str) -> VersionedTable:
-    """Re-open the transaction table with versions previously written to ``work_dir``."""
-    if not path_exists(spark, work_dir):
-        raise FileNotFoundError(work_dir)
-    return tables.transactions(spark, root, work_dir)
-
-
 # ---- synthetic batches --------------------------------------------------------------
 def _check_raw_schema(spark: SparkSession, root: str) -> None:
     """The batch fills the stored table's five data columns (no rows are read)."""

@@ -9,9 +9,10 @@ checkpoint: only new records are processed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from ledgerloom.session import new_work_dir
+from ledgerloom.session import list_children, new_work_dir
 
 from ledgerloom.streaming.feed import FeedStreams, read_feed_stream, watermarked_totals
 
@@ -50,17 +51,26 @@ def streaming_feed_funnel(spark: SparkSession, root: str, work_dir: str | None =
 
 def watermarked_feed_totals(spark: SparkSession, root: str, work_dir: str | None = None,
                             delay: str = "2 days") -> DataFrame:
-    """Daily totals per customer that leave out records later than the watermark."""
-    work = work_dir or new_work_dir(spark, "watermarked")
-    stream = read_feed_stream(spark, _feed_path(root))
-    query = (watermarked_totals(stream, delay).writeStream.outputMode("append").format("parquet")
-             .option("path", f"{work}/totals").option("checkpointLocation", f"{work}/checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(f"{work}/totals")
-
+    """Daily totals per customer that leave out records later than the watermark.
 
-def quarantine_of(spark: SparkSession, root: str, work_dir: str) -> DataFrame:
-    return FeedStreams(spark, _feed_path(root), work_dir).quarantine()
+    The aggregation runs in update mode: each micro-batch writes the days it changed
+    under its batch id, and the result keeps, per (customer, day), the value of the
+    latest batch. Days still open at the end of the run are included with their current
+    total; state of days behind the watermark is dropped by Spark.
+    """
+    work = work_dir or new_work_dir(spark, "watermarked")
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .parquet(f"{work}/updates/batch={batch_id:012d}"))
 
+    stream = read_feed_stream(spark, _feed_path(root))
+    query = (watermarked_totals(stream, delay).writeStream.outputMode("update").foreachBatch(handle)
+             .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    if not list_children(spark, f"{work}/updates"):
+        return spark.createDataFrame([], "customer_id string, transaction_date date, daily_total double")
+    updates = spark.read.parquet(f"{work}/updates").drop("batch")
+    latest = Window.partitionBy("customer_id", "transaction_date").orderBy(F.desc("batch_id"))
+    return (updates.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1)
+            .select("customer_id", "transaction_date", "daily_total"))
