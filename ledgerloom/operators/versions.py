@@ -103,7 +103,48 @@ def _rank_struct() -> Column:
         amount.isNull().alias("a_null"), (~F.isnan(amount)).alias("a_num"), (-amount).alias("a"),
         F.col("customer_id").isNull().alias("c_null"), F.col("customer_id").alias("c"),
         F.col("merchant").isNull().alias("m_null"), F.col("merchant").alias("m"),
-        valid_amount(amount).alias("ok"), utc_date(ts).alias("d"))
+        valid_amount(amount).alias("ok"), utc_date(ts).alias("d"), amount.alias("amount"))
+
+
+def kept_row_changes(table: VersionedTable) -> DataFrame:
+    """Every change of a transaction's kept row across the versions of its segment.
+
+    Columns: segment, transaction_id, load_version, cur (the kept row as of that
+    version) and prev (the kept row before it, NULL at the id's first version). Within
+    a segment the view of a later version holds every row of an earlier one, so the kept
+    row can change only at versions where the id has rows. The best row per (segment,
+    id, version) comes from a top-1 window, partial before the shuffle, so an id with
+    many rows sends few of them; a running minimum over the id's versions then follows
+    its kept row.
+    """
+    spark = table.spark
+    segments = segment_of(table.commits())
+    seg_map = F.broadcast(spark.createDataFrame(
+        [(v, b) for v, b in segments.items()], "_v bigint, segment bigint"))
+    rows = table.committed_rows().withColumn("timestamp", parse_event_time("timestamp"))
+    rows = rows.join(seg_map, rows["load_version"] == seg_map["_v"]).drop("_v")
+    per_version = Window.partitionBy("segment", "transaction_id", "load_version").orderBy(*latest_first_order())
+    best = (rows.withColumn("_keep_rank", F.row_number().over(per_version))
+            .where(F.col("_keep_rank") == 1)
+            .select("segment", "transaction_id", "load_version", _rank_struct().alias("r")))
+    by_id = Window.partitionBy("segment", "transaction_id").orderBy("load_version")
+    return (best.withColumn("cur", F.min("r").over(by_id.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("prev", F.lag("cur").over(by_id))
+            .where(F.col("prev").isNull() | (F.col("prev") != F.col("cur")))
+            .drop("r"))
+
+
+def _key_events(changes: DataFrame) -> DataFrame:
+    """Per change, the -1 of the old kept row's (customer, day) and the +1 of the new
+    one, for valid rows only: columns segment, load_version, c, d, delta, amount."""
+    def side(row: str, sign: int):
+        return F.struct(F.col(f"{row}.c").alias("c"), F.col(f"{row}.d").alias("d"),
+                        F.when(F.col(f"{row}.ok"), F.lit(sign)).otherwise(F.lit(0)).alias("delta"),
+                        F.col(f"{row}.amount").cast("double").alias("amount"))
+
+    return (changes.select("segment", "load_version", F.explode(F.array(side("prev", -1), side("cur", 1))).alias("e"))
+            .where(F.col("e.delta") != 0)
+            .select("segment", "load_version", "e.c", "e.d", "e.delta", "e.amount"))
 
 
 def funnel_per_version(table: VersionedTable) -> DataFrame:
@@ -120,36 +161,17 @@ def funnel_per_version(table: VersionedTable) -> DataFrame:
     """
     spark = table.spark
     commits = table.commits()
-    segments = segment_of(commits)
-    seg_map = F.broadcast(spark.createDataFrame(
-        [(v, b) for v, b in segments.items()], "_v bigint, segment bigint"))
-    rows = table.committed_rows().withColumn("timestamp", parse_event_time("timestamp"))
-    rows = rows.join(seg_map, rows["load_version"] == seg_map["_v"]).drop("_v")
-
-    per_version = Window.partitionBy("segment", "transaction_id", "load_version").orderBy(*latest_first_order())
-    best = (rows.withColumn("_keep_rank", F.row_number().over(per_version))
-            .where(F.col("_keep_rank") == 1)
-            .select("segment", "transaction_id", "load_version", _rank_struct().alias("r")))
-    by_id = Window.partitionBy("segment", "transaction_id").orderBy("load_version")
-    running = (best.withColumn("cur", F.min("r").over(by_id.rowsBetween(Window.unboundedPreceding, 0)))
-               .withColumn("prev", F.lag("cur").over(by_id))
-               .where(F.col("prev").isNull() | (F.col("prev") != F.col("cur"))))
+    seg_map = spark.createDataFrame([(v, b) for v, b in segment_of(commits).items()],
+                                    "_v bigint, segment bigint")
+    running = kept_row_changes(table)
     ok_cur = F.col("cur.ok").cast("int")
     ok_prev = F.coalesce(F.col("prev.ok").cast("int"), F.lit(0))
     id_events = (running.groupBy("segment", "load_version")
                  .agg(F.count_if(F.col("prev").isNull()).alias("d_dedup"),
                       F.sum(ok_cur - ok_prev).alias("d_valid")))
 
-    key_changes = running.select(
-        "segment", "load_version",
-        F.explode(F.array(
-            F.struct(F.col("prev.c").alias("c"), F.col("prev.d").alias("d"),
-                     F.when(F.col("prev.ok"), F.lit(-1)).otherwise(F.lit(0)).alias("delta")),
-            F.struct(F.col("cur.c").alias("c"), F.col("cur.d").alias("d"),
-                     F.when(F.col("cur.ok"), F.lit(1)).otherwise(F.lit(0)).alias("delta")))).alias("e"))
-    per_key = (key_changes.where(F.col("e.delta") != 0)
-               .groupBy("segment", F.col("e.c").alias("c"), F.col("e.d").alias("d"), "load_version")
-               .agg(F.sum("e.delta").alias("delta")))
+    per_key = (_key_events(running).groupBy("segment", "c", "d", "load_version")
+               .agg(F.sum("delta").alias("delta")))
     by_key = Window.partitionBy("segment", "c", "d").orderBy("load_version")
     present = (per_key.withColumn("n", F.sum("delta").over(by_key.rowsBetween(Window.unboundedPreceding, 0)))
                .withColumn("p", (F.col("n") > 0).cast("int")))
@@ -157,7 +179,7 @@ def funnel_per_version(table: VersionedTable) -> DataFrame:
                     .groupBy("segment", "load_version").agg(F.sum("dp").alias("d_groups")))
 
     info = commits_frame(spark, commits).select("version").join(
-        seg_map, F.col("version") == F.col("_v")).drop("_v")
+        F.broadcast(seg_map), F.col("version") == F.col("_v")).drop("_v")
     events = (info.join(id_events, (info["version"] == id_events["load_version"])
                         & (info["segment"] == id_events["segment"]), "left")
               .select(info["version"], info["segment"], "d_dedup", "d_valid"))
@@ -192,6 +214,32 @@ def totals_per_view(table: VersionedTable) -> DataFrame:
             .agg(round_cents(F.sum(F.col("amount").cast("double"))).alias("daily_total")))
 
 
+def totals_changes_per_version(table: VersionedTable) -> DataFrame:
+    """For every committed version, the clean daily totals of the keys whose total
+    changed in the view as of that version (new keys included; keys that lost all their
+    rows are left out). Applying these in version order gives the same keyed table as
+    applying every version's full totals, because an unchanged total rewrites the same
+    value. Work grows with the stored rows, not with rows times views.
+
+    Columns: view_version, customer_id, transaction_date, daily_total.
+    """
+    events = _key_events(kept_row_changes(table))
+    amount = F.col("amount")
+    per_key = (events.groupBy("segment", "c", "d", "load_version")
+               .agg(F.sum("delta").alias("dn"),
+                    F.sum(F.when(~F.isnan(amount), amount * F.col("delta"))).alias("ds"),
+                    F.sum(F.when(F.isnan(amount), F.col("delta"))).alias("dnan")))
+    by_key = Window.partitionBy("segment", "c", "d").orderBy("load_version").rowsBetween(
+        Window.unboundedPreceding, 0)
+    running = (per_key.withColumn("n", F.sum("dn").over(by_key))
+               .withColumn("s", F.sum(F.coalesce("ds", F.lit(0.0))).over(by_key))
+               .withColumn("nan", F.sum(F.coalesce("dnan", F.lit(0))).over(by_key)))
+    total = F.when(F.col("nan") > 0, F.lit(float("nan"))).otherwise(round_cents("s"))
+    return (running.where(F.col("n") > 0)
+            .select(F.col("load_version").alias("view_version"), F.col("c").alias("customer_id"),
+                    F.col("d").alias("transaction_date"), total.alias("daily_total")))
+
+
 def late_rows_per_version(table: VersionedTable) -> DataFrame:
     """Rows of each write (after the first) whose time is before the previous commit."""
     commits = table.commits()
