@@ -2,9 +2,10 @@
 
 The commit list is small (one entry per write) and known on the driver; it becomes a
 small table that is broadcast, never the data rows. Work that needs the view as of
-every version runs as one job: each stored row is tagged with the versions whose view
-contains it (those from its own version up to the next replacing write), so all views
-are processed together with the version as an extra grouping key.
+every version runs as one job whose cost grows with the stored rows: within a segment
+(a replacing write and the appends after it) each view contains the previous one, so
+counts and totals of every view follow from the changes of each transaction's kept row
+and prefix sums over the segment's versions.
 """
 
 from __future__ import annotations
@@ -48,21 +49,6 @@ def commits_frame(spark: SparkSession, commits: list[Commit]) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def rows_per_view(table: VersionedTable, parse_times: bool = False) -> DataFrame:
-    """Committed stored rows, one copy per view that contains them, tagged ``view_version``.
-
-    With ``parse_times`` the time text is parsed once per stored row, before the copies.
-    """
-    commits = table.commits()
-    mapping = F.broadcast(commits_frame(table.spark, commits).select(
-        F.col("version").alias("_u"), "in_views"))
-    rows = table.committed_rows()
-    if parse_times:
-        rows = rows.withColumn("timestamp", parse_event_time("timestamp"))
-    return (rows.join(mapping, rows["load_version"] == mapping["_u"])
-            .select(*[c for c in rows.columns], F.explode("in_views").alias("view_version")))
-
-
 def version_row_counts(table: VersionedTable) -> DataFrame:
     commits = table.commits()
     per_version = (table.committed_rows().groupBy("load_version")
@@ -203,17 +189,6 @@ def funnel_per_version(table: VersionedTable) -> DataFrame:
         _zero_if_null("total_groups").alias("total_groups"))
 
 
-def totals_per_view(table: VersionedTable) -> DataFrame:
-    """Clean daily totals of the view as of every committed version, tagged
-    ``view_version``, in one job."""
-    tagged = rows_per_view(table, parse_times=True)
-    w = Window.partitionBy("view_version", "transaction_id").orderBy(*latest_first_order())
-    kept = (tagged.withColumn("_keep_rank", F.row_number().over(w))
-            .where((F.col("_keep_rank") == 1) & valid_amount("amount")))
-    return (kept.groupBy("view_version", "customer_id", utc_date("timestamp").alias("transaction_date"))
-            .agg(round_cents(F.sum(F.col("amount").cast("double"))).alias("daily_total")))
-
-
 def totals_changes_per_version(table: VersionedTable) -> DataFrame:
     """For every committed version, the clean daily totals of the keys whose total
     changed in the view as of that version (new keys included; keys that lost all their
