@@ -10,19 +10,22 @@ commit records only.
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Callable
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import quality, synthetic, totals, versions
 from ledgerloom.operators.quality import QualityGateError
-from ledgerloom.session import new_work_dir
+from ledgerloom.schemas import RAW_COLUMNS
+from ledgerloom.session import new_work_dir, write_marker
 from ledgerloom.sources import feed, tables
 from ledgerloom.sources.serving import ServingTable
-from ledgerloom.schemas import RAW_COLUMNS
 from ledgerloom.sources.versioned import SchemaMismatchError
+from ledgerloom.streaming.ingest import run_ingest
 
 StepHook = Callable[[str], None]
 _log = logging.getLogger("ledgerloom.jobs")
@@ -90,10 +93,6 @@ def ingest_feed_resume(spark: SparkSession, root: str, work_dir: str | None = No
     """Ingest the landing feed as a restartable stream, stop it at ``stop_at`` of its
     first batch (by default after the rows are stored but before the commit), start it
     again from its checkpoint, and return every row the ingest added over all attempts."""
-    from pyspark.errors import StreamingQueryException
-
-    from ledgerloom.streaming.ingest import run_ingest
-
     work = _work(spark, work_dir, "ingest-stream")
     table = tables.transactions(spark, root, work)
     source = f"{root.rstrip('/')}/feed_records.parquet"
@@ -201,12 +200,7 @@ def serving_after_etl_run(spark: SparkSession, root: str, work_dir: str | None =
 
 
 def _record_failure(spark: SparkSession, work: str, failure: QualityGateError) -> None:
-    import json
-    import logging
-
-    from ledgerloom.session import write_marker
-
-    logging.getLogger("ledgerloom.etl").error("ETL run failed: %s", failure)
+    _log.error("ETL run failed: %s", failure)
     write_marker(spark, f"{work}/status/last_failure.json",
                  json.dumps({"error": str(failure), "report": failure.report}, default=str))
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import to_float32
+from ledgerloom.functions import parse_event_time, to_float32
 from ledgerloom.operators import audit, quality, totals, versions
 from ledgerloom.operators.cleaning import (
     clean_transactions,
@@ -306,3 +306,25 @@ def feed_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     count once and a correction with a later time replaces its original."""
     accepted = feed.conform_schema(tables.feed_records(spark, root)).drop("record_id")
     return totals.clean_daily_totals(accepted, ordered=False)
+
+
+def feed_lateness_by_source(spark: SparkSession, root: str, late_after_hours: int = 24) -> DataFrame:
+    """How late accepted landing records arrive, per source: records with a parsed time,
+    how many arrived more than ``late_after_hours`` after their transaction time, how
+    many arrived before it, and the median, 99th percentile and largest delay in
+    minutes. It tells how long a streaming watermark must wait to keep late records."""
+    conformed = feed.conform(tables.feed_records(spark, root))
+    timed = (conformed.where(F.col("reason").isNull())
+             .select("source", "received_at", parse_event_time("timestamp").alias("event_time"))
+             .where(F.col("event_time").isNotNull())
+             .withColumn("delay_minutes",
+                         (F.unix_micros("received_at") - F.unix_micros("event_time")) / F.lit(60_000_000.0)))
+    q = F.percentile_approx("delay_minutes", [0.5, 0.99], 10000)
+    return (timed.groupBy("source")
+            .agg(F.count(F.lit(1)).alias("records"),
+                 F.count_if(F.col("delay_minutes") > late_after_hours * 60).alias("late_records"),
+                 F.count_if(F.col("delay_minutes") < 0).alias("early_records"),
+                 q.alias("q"), F.max("delay_minutes").alias("max_delay_minutes"))
+            .select("source", "records", "late_records", "early_records",
+                    F.col("q")[0].alias("median_delay_minutes"), F.col("q")[1].alias("p99_delay_minutes"),
+                    "max_delay_minutes"))
