@@ -206,7 +206,7 @@ def view_row_diff(spark: SparkSession, root: str, before: int = 5, after: int =
     table = tables.transactions(spark, root)
     b = [c.version for c in table.visible_versions(before)]
     a = [c.version for c in table.visible_versions(after)]
-    rows = table._rows_of([c for c in table.commits() if c.version in set(a) | set(b)],
+    rows = table.rows_of([c for c in table.commits() if c.version in set(a) | set(b)],
                           with_version=True)
     return audit.view_row_diff(rows, b, a)
 

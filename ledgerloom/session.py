@@ -133,16 +133,6 @@ def ship_package(spark: SparkSession) -> None:
     app = sc.applicationId
     if app in _SHIPPED:
         return
-    try:
-        import importlib
-
-        probe = sc.parallelize([0], 1).map(
-            lambda _: importlib.util.find_spec("ledgerloom") is not None).collect()
-        if probe and probe[0]:
-            _SHIPPED.add(app)
-            return
-    except Exception:
-        pass
     package_dir = Path(__file__).resolve().parent
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:

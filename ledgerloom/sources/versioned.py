@@ -178,7 +178,7 @@ class VersionedTable:
             cols.append(F.col("_metadata.file_path").alias("file_path"))
         return df.select(*cols)
 
-    def _rows_of(self, commits: list[Commit], with_version: bool = False,
+    def rows_of(self, commits: list[Commit], with_version: bool = False,
                  with_file: bool = False) -> DataFrame:
         parts = []
         for owner, reader in (("base", self._base_rows), ("own", self._own_rows)):
@@ -202,7 +202,7 @@ class VersionedTable:
     def view(self, version: int | None = None, with_version: bool = False,
              with_file: bool = False) -> DataFrame:
         """The five data columns of the view as of ``version`` (default: latest)."""
-        return self._rows_of(self.visible_versions(version), with_version, with_file)
+        return self.rows_of(self.visible_versions(version), with_version, with_file)
 
     def stored_rows(self) -> DataFrame:
         """Every stored row with its version, committed or not."""
@@ -215,7 +215,7 @@ class VersionedTable:
 
     def committed_rows(self) -> DataFrame:
         """Every stored row of a committed write, with its version."""
-        return self._rows_of(self.commits(), with_version=True)
+        return self.rows_of(self.commits(), with_version=True)
 
     # ---- writes ----------------------------------------------------------------------
     def committed_txn(self, txn: str) -> int | None:
@@ -269,7 +269,7 @@ class VersionedTable:
 
     def rows_written_here(self) -> DataFrame:
         """The rows of every version this table's own folder committed."""
-        return self._rows_of([c for c in self.commits(refresh=True) if c.owner == "own"])
+        return self.rows_of([c for c in self.commits(refresh=True) if c.owner == "own"])
 
 
 def open_transactions(spark: SparkSession, root: str, write_root: str | None = None) -> VersionedTable:
