@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import quality, synthetic, totals, versions
 from ledgerloom.operators.quality import QualityGateError
+from ledgerloom.plans import reports
 from ledgerloom.schemas import RAW_COLUMNS
 from ledgerloom.session import new_work_dir, write_marker
 from ledgerloom.sources import feed, tables
@@ -225,6 +226,33 @@ def etl_rerun_after_stop(spark: SparkSession, root: str, work_dir: str | None =
     return serving_after_etl_run(spark, root, work)
 
 
+def refresh_serving_incremental(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Cheaper refresh after an append: recompute only the daily totals touched by the
+    newest write, gate them, and upsert them into the serving table. Returns the
+    serving table after the load; raises like :func:`etl_run` when the gate fails."""
+    work = _work(spark, work_dir, "refresh")
+    batch = _stage(spark, reports.incremental_totals_latest_append(spark, root),
+                   f"{work}/staging/touched_totals")
+    quality.enforce_gate(batch)
+    result = _serving(spark, root, work).upsert(batch)
+    check = quality.verify_load(batch, result).collect()[0]
+    if not check["passed"]:
+        raise QualityGateError("load verification failed", [check.asDict()])
+    return result
+
+
+def serving_after_incremental_refresh(spark: SparkSession, root: str,
+                                      work_dir: str | None = None) -> DataFrame:
+    """The serving table after :func:`refresh_serving_incremental`; exactly the stored
+    table when the gate blocks the refresh (the failure is logged and recorded)."""
+    work = _work(spark, work_dir, "refresh")
+    try:
+        return refresh_serving_incremental(spark, root, work)
+    except QualityGateError as failure:
+        _record_failure(spark, work, failure)
+        return _serving(spark, root, work).read()
+
+
 def replay_versions_into_serving(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Rebuild the serving table by upserting the totals as of every committed version,
     in version order, starting from the stored serving table.
@@ -284,11 +312,12 @@ def generate_and_load(spark: SparkSession, root: str, work_dir: str | None = Non
     extra = synthetic.inject_defects(spark, extra_rows, seed, anchor, first_id=first_rows)
     written = []
     for batch, mode in ((first, "Overwrite"), (extra, "Append")):
-        staged = _stage(spark, batch, f"{work}/staging/batch-{len(written)}")
-        profile = totals.batch_profile(staged.withColumn("load_version", F.lit(len(written)))).collect()[0]
+        # A generated batch is a pure function of its row ids, so recomputing it for the
+        # write after profiling gives the same rows; no staging is needed.
+        profile = totals.batch_profile(batch.withColumn("load_version", F.lit(len(written)))).collect()[0]
         _log.info("batch %d: %d rows, %d with amount at or below zero",
                   len(written), profile["rows"], profile["non_positive"])
-        written.append(table.write(staged, mode))
+        written.append(table.write(batch, mode))
     history = versions.version_row_counts(table)
     return history.where(F.col("version").isin(written)).orderBy("version")
 
