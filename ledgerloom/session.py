@@ -90,6 +90,11 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def make_dirs(spark: SparkSession, path: str) -> None:
+    fs, p = _path(spark, path)
+    fs.mkdirs(p)
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     """Create a small file in one step (used as a commit marker)."""
     fs, p = _path(spark, path)

@@ -3,12 +3,16 @@
 Two queries read the landing folder; both write each micro-batch idempotently under its
 batch id, so a restart from the checkpoint neither loses nor double-counts a batch:
 
-* the **intake** query conforms every record and writes rejects to a quarantine table
-  and per-batch record counts;
-* the **latest** query keeps, in Spark's state store, the current best row of every
-  transaction_id (same rules as batch deduplication) and emits a change whenever it
-  changes: the old best row with sign -1 and the new one with sign +1. Per batch it
-  writes those changes and their per-(customer, day) deltas.
+* the **intake** query conforms every record and writes rejects to a quarantine table,
+  per-batch record counts, and the micro-batch's best row per transaction_id (reduced
+  with a top-1 window inside each partition before any shuffle, so a heavily repeated
+  id costs little);
+* the **latest** query reads those reduced rows and keeps, in Spark's state store, the
+  current best row of every transaction_id (same rules as batch deduplication), emitting
+  a change whenever it changes: the old best row with sign -1 and the new one with sign
+  +1. Per batch it writes those changes and their per-(customer, day) deltas. Replaying
+  a reduced file changes nothing, because a row that is not better leaves the state as
+  it is.
 
 Current results are folds of what was written: the latest row per transaction is the
 change rows with a net sign of +1; daily totals sum the deltas. Sums of 32-bit amounts
@@ -28,11 +32,14 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerloom.functions import parse_event_time, round_cents, utc_date, valid_amount
 from ledgerloom.schemas import FEED_SCHEMA
-from ledgerloom.session import list_children, path_exists, ship_package
+from ledgerloom.operators.cleaning import dedup_latest, parse_timestamp
+from ledgerloom.session import list_children, make_dirs, path_exists, ship_package
 from ledgerloom.sources import feed
 
 _ROW_FIELDS = ["customer_id", "amount", "timestamp", "merchant"]
 STATE_SCHEMA = "customer_id string, amount float, timestamp timestamp, merchant string"
+PARSED_SCHEMA = ("transaction_id string, customer_id string, amount float, timestamp timestamp, "
+                 "merchant string")
 CHANGE_SCHEMA = ("sign int, transaction_id string, customer_id string, amount float, "
                  "timestamp timestamp, merchant string, amount_missing boolean")
 
@@ -124,12 +131,12 @@ def _latest_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     yield pd.DataFrame(out)
 
 
-def latest_changes(accepted: DataFrame) -> DataFrame:
-    """Streaming changes of the best row per transaction_id (sign -1 / +1)."""
-    ship_package(accepted.sparkSession)
-    shaped = accepted.select(F.lit(1).alias("sign"), "transaction_id", "customer_id", "amount",
-                             parse_event_time("timestamp").alias("timestamp"), "merchant",
-                             F.col("amount").isNull().alias("amount_missing"))
+def latest_changes(parsed: DataFrame) -> DataFrame:
+    """Streaming changes of the best row per transaction_id (sign -1 / +1), from rows
+    whose time is already parsed."""
+    ship_package(parsed.sparkSession)
+    shaped = parsed.select(F.lit(1).alias("sign"), "transaction_id", "customer_id", "amount",
+                           "timestamp", "merchant", F.col("amount").isNull().alias("amount_missing"))
     changes = shaped.groupBy("transaction_id").applyInPandasWithState(
         _latest_step, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     amount = (F.when(F.col("amount_missing"), F.lit(None).cast("float"))
@@ -167,6 +174,9 @@ class FeedStreams:
         df.write.mode("overwrite").parquet(self._path(f"{table}/batch={batch_id:012d}"))
 
     def start_intake(self, trigger_once: bool = True):
+        """Conform each micro-batch; write rejects, counts and the micro-batch's best row
+        per transaction_id (a top-1 window, reduced inside each partition before the
+        shuffle), which is what the stateful query reads."""
         def handle(batch: DataFrame, batch_id: int) -> None:
             conformed = feed.conform(batch).persist()
             try:
@@ -176,6 +186,8 @@ class FeedStreams:
                     F.count_if(F.col("reason").isNotNull()).cast("long").alias("rejected"),
                     F.count_if(F.col("reason").isNull()).cast("long").alias("accepted")),
                     "counts", batch_id)
+                accepted = feed.accepted_rows(conformed).drop("record_id")
+                self._write_batch(dedup_latest(parse_timestamp(accepted)), "reduced", batch_id)
             finally:
                 conformed.unpersist()
 
@@ -183,6 +195,8 @@ class FeedStreams:
         return self._start(stream.writeStream.foreachBatch(handle), "intake", trigger_once)
 
     def start_latest(self, trigger_once: bool = True):
+        """Track the kept row of every transaction_id over the reduced micro-batches, so
+        one state call sees at most one row per id per reduced batch."""
         def handle(batch: DataFrame, batch_id: int) -> None:
             changes = batch.persist()
             try:
@@ -191,8 +205,10 @@ class FeedStreams:
             finally:
                 changes.unpersist()
 
-        accepted = feed.accepted_rows(feed.conform(read_feed_stream(self.spark, self.source, self.max_files)))
-        return self._start(latest_changes(accepted).writeStream.foreachBatch(handle), "latest", trigger_once)
+        reduced_dir = self._path("reduced")
+        make_dirs(self.spark, reduced_dir)
+        reduced = self.spark.readStream.schema(PARSED_SCHEMA).parquet(reduced_dir)
+        return self._start(latest_changes(reduced).writeStream.foreachBatch(handle), "latest", trigger_once)
 
     def _start(self, writer, name: str, trigger_once: bool):
         writer = writer.option("checkpointLocation", self._path(f"checkpoints/{name}"))
@@ -200,8 +216,10 @@ class FeedStreams:
         return writer.start()
 
     def run_to_end(self) -> None:
-        """Process everything currently in the landing folder with both queries."""
-        for query in (self.start_intake(), self.start_latest()):
+        """Process everything currently in the landing folder: the intake query first,
+        then the stateful query over what the intake reduced."""
+        for start in (self.start_intake, self.start_latest):
+            query = start()
             query.awaitTermination()
             if query.exception() is not None:
                 raise query.exception()
