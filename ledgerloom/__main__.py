@@ -30,7 +30,7 @@ def _parser() -> argparse.ArgumentParser:
     r = sub.add_parser("report")
     r.add_argument("name", help="a function of ledgerloom.plans.reports, e.g. clean_daily_totals")
     r.add_argument("--root", required=True)
-    r.add_argument("--out", help="write the result as Parquet here instead of showing it")
+    r.add_argument("--out", help="write the result as Parquet to this new folder instead of showing it")
     r.add_argument("--master", help="Spark master, when not set by spark-submit")
     return p
 
@@ -55,7 +55,7 @@ def main(argv: list[str] | None = None) -> int:
                 return 2
             result = query(spark, args.root)
             if args.out:
-                result.write.mode("overwrite").parquet(args.out)
+                result.write.mode("errorifexists").parquet(args.out)
                 return 0
         result.show(20, truncate=False)
         return 0

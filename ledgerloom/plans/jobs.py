@@ -22,7 +22,7 @@ from ledgerloom.operators import quality, synthetic, totals, versions
 from ledgerloom.operators.quality import QualityGateError
 from ledgerloom.plans import reports
 from ledgerloom.schemas import RAW_COLUMNS
-from ledgerloom.session import new_work_dir, write_marker
+from ledgerloom.session import new_work_dir, unique_name, write_marker
 from ledgerloom.sources import feed, tables
 from ledgerloom.sources.serving import ServingTable
 from ledgerloom.sources.versioned import SchemaMismatchError
@@ -41,10 +41,12 @@ def _work(spark: SparkSession, work_dir: str | None, label: str) -> str:
 
 
 def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and read it back: a reliable cut of the lineage, so a
-    lost executor re-reads files instead of recomputing the whole plan."""
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    """Write ``df`` to a fresh folder named after ``path`` and read it back: a reliable
+    cut of the lineage in the shared folder, so a lost executor re-reads files instead of
+    recomputing the whole plan."""
+    target = unique_name(path)
+    df.write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
 
 
 def _serving(spark: SparkSession, root: str, work: str) -> ServingTable:
@@ -84,7 +86,7 @@ def ingest_feed(spark: SparkSession, root: str, work_dir: str | None = None) ->
     work = _work(spark, work_dir, "ingest")
     table = tables.transactions(spark, root, work)
     conformed = _stage(spark, feed.conform(tables.feed_records(spark, root)), f"{work}/staging/conformed")
-    feed.quarantined_rows(conformed).write.mode("overwrite").parquet(f"{work}/quarantine")
+    feed.quarantined_rows(conformed).write.mode("errorifexists").parquet(unique_name(f"{work}/quarantine/run"))
     version = table.append(feed.accepted_rows(conformed).drop("record_id"))
     return table.view(version)
 
@@ -189,7 +191,7 @@ def serving_after_etl_run(spark: SparkSession, root: str, work_dir: str | None =
     """The serving table after one ETL run: the loaded table when every check passes,
     else exactly the stored table, because a failed check blocks the whole load.
 
-    A failure is logged and written to ``work_dir``/status/last_failure.json with its
+    A failure is logged and written to ``work_dir``/status/failure-<id>.json with its
     full report; callers that must stop on failure use :func:`etl_run`, which raises.
     """
     work = _work(spark, work_dir, "etl")
@@ -202,7 +204,7 @@ def serving_after_etl_run(spark: SparkSession, root: str, work_dir: str | None =
 
 def _record_failure(spark: SparkSession, work: str, failure: QualityGateError) -> None:
     _log.error("ETL run failed: %s", failure)
-    write_marker(spark, f"{work}/status/last_failure.json",
+    write_marker(spark, unique_name(f"{work}/status/failure") + ".json",
                  json.dumps({"error": str(failure), "report": failure.report}, default=str))
 
 

@@ -12,7 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.session import list_children, new_work_dir
+from ledgerloom.session import (
+    list_children,
+    new_work_dir,
+    path_exists,
+    read_marker,
+    unique_name,
+    write_marker,
+)
 
 from ledgerloom.streaming.feed import FeedStreams, read_feed_stream, watermarked_totals
 
@@ -61,16 +68,23 @@ def watermarked_feed_totals(spark: SparkSession, root: str, work_dir: str | None
     work = work_dir or new_work_dir(spark, "watermarked")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .parquet(f"{work}/updates/batch={batch_id:012d}"))
+        marker = f"{work}/committed/{batch_id:012d}"
+        if path_exists(spark, marker):
+            return
+        attempt = unique_name(f"{batch_id:012d}")
+        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("errorifexists")
+         .parquet(f"{work}/updates/{attempt}"))
+        write_marker(spark, marker, attempt)
 
     stream = read_feed_stream(spark, _feed_path(root))
     query = (watermarked_totals(stream, delay).writeStream.outputMode("update").foreachBatch(handle)
              .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
-    if not list_children(spark, f"{work}/updates"):
+    attempts = [read_marker(spark, f"{work}/committed/{m}").strip()
+                for m in list_children(spark, f"{work}/committed") if ".pending" not in m]
+    if not attempts:
         return spark.createDataFrame([], "customer_id string, transaction_date date, daily_total double")
-    updates = spark.read.parquet(f"{work}/updates").drop("batch")
+    updates = spark.read.parquet(*[f"{work}/updates/{a}" for a in attempts])
     latest = Window.partitionBy("customer_id", "transaction_date").orderBy(F.desc("batch_id"))
     return (updates.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1)
             .select("customer_id", "transaction_date", "daily_total"))

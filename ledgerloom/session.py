@@ -95,14 +95,28 @@ def make_dirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file in one step (used as a commit marker)."""
+def unique_name(prefix: str) -> str:
+    """``prefix`` plus a fresh random suffix: every attempt writes a folder of its own,
+    so nothing an earlier attempt wrote has to be removed."""
+    return f"{prefix}-{uuid.uuid4().hex[:12]}"
+
+
+def write_marker(spark: SparkSession, path: str, text: str = "") -> bool:
+    """Create a small file once (a commit marker). Returns False, and leaves the file as
+    it is, when it already exists."""
     fs, p = _path(spark, path)
-    out = fs.create(p, True)
+    if fs.exists(p):
+        return False
+    staging = _path(spark, unique_name(path + ".pending"))[1]
+    out = fs.create(staging, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    if fs.rename(staging, p):
+        return True
+    fs.delete(staging, False)
+    return False
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:

@@ -1,10 +1,11 @@
 """The keyed serving table of daily totals.
 
 Key: (customer_id, transaction_date). The table is stored as whole snapshots under one
-folder: ``snapshots/N/`` holds the rows and ``snapshots/N.committed`` marks it complete.
-Readers take the newest committed snapshot (or the seed table when none exists yet), so
-a load is visible as one unit: a writer stopped at any point leaves the table exactly
-as before, and the next attempt rewrites the same snapshot number without cleanup.
+folder: each attempt writes its rows to a fresh ``snapshots/N-<id>/`` and then creates
+the marker ``snapshots/N.committed`` naming that folder. Readers take the newest marker
+(or the seed table when none exists yet), so a load is visible as one unit: a writer
+stopped at any point leaves the table exactly as before, and the next attempt writes a
+new folder without removing anything.
 
 Rows are laid out by customer with the newest date first: range partitioning on
 customer_id gives every file a narrow customer range, so a lookup of one customer
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions import to_float32
 from ledgerloom.schemas import SERVING_SCHEMA, TOTALS_KEY
-from ledgerloom.session import list_children, path_exists, write_marker
+from ledgerloom.session import list_children, path_exists, read_marker, unique_name, write_marker
 
 
 def upsert_frame(target: DataFrame, batch: DataFrame) -> DataFrame:
@@ -60,6 +61,10 @@ class ServingTable:
         names = list_children(self.spark, self._snapshots_dir)
         return sorted(int(n.split(".")[0]) for n in names if n.endswith(".committed"))
 
+    def _snapshot_path(self, number: int) -> str:
+        folder = read_marker(self.spark, f"{self._snapshots_dir}/{number:012d}.committed")
+        return f"{self._snapshots_dir}/{folder.strip()}"
+
     def _seed(self) -> DataFrame | None:
         if self.seed_path and path_exists(self.spark, self.seed_path):
             return self.spark.read.parquet(self.seed_path)
@@ -71,7 +76,7 @@ class ServingTable:
     def read(self) -> DataFrame:
         snaps = self.committed_snapshots()
         if snaps:
-            df = self.spark.read.parquet(f"{self._snapshots_dir}/{snaps[-1]:012d}")
+            df = self.spark.read.parquet(self._snapshot_path(snaps[-1]))
         else:
             df = self._seed()
             if df is None:
@@ -93,10 +98,12 @@ class ServingTable:
                                   for f in SERVING_SCHEMA.fields])
                     .repartitionByRange("customer_id")
                     .sortWithinPartitions("customer_id", F.desc("transaction_date")))
-        laid_out.write.mode("overwrite").parquet(f"{self._snapshots_dir}/{number:012d}")
+        folder = unique_name(f"{number:012d}")
+        laid_out.write.mode("errorifexists").parquet(f"{self._snapshots_dir}/{folder}")
         if before_commit is not None:
             before_commit()
-        write_marker(self.spark, f"{self._snapshots_dir}/{number:012d}.committed")
+        if not write_marker(self.spark, f"{self._snapshots_dir}/{number:012d}.committed", folder):
+            raise RuntimeError(f"snapshot {number} was committed by another writer")
         return number
 
     def upsert(self, batch: DataFrame, before_commit: Callable[[], None] | None = None) -> DataFrame:

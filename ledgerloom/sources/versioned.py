@@ -8,11 +8,13 @@ are never visible, so a failed write needs no cleanup and its retry simply rewri
 same folder.
 
 A table is opened over an existing data location and commit log (which may be
-read-only) and, optionally, a folder of its own where new versions are written:
-``data/load_version=N/`` for the rows and ``commits/N.parquet`` for the commit row,
-written only after the rows are complete. Each commit is owned by the location that
-holds its rows, so rows a failed writer left behind under a version number that is later
-reused never become visible.
+read-only) and, optionally, a folder of its own where new versions are written: every
+attempt writes its rows to a fresh folder ``data/vN-<id>/`` and then one commit row to a
+fresh ``commits/N-<id>.parquet`` that names that folder. Nothing is overwritten or
+removed: rows of an attempt that never committed stay in a folder no commit names, and
+rows a failed writer left in the stored table under a version number that is later
+reused never become visible, because each commit is owned by the location that holds
+its rows.
 
 The commit log is collected to the driver: it has one row per write, not per data row,
 and a reader needs it to know which versions exist, as any table format does.
@@ -28,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.schemas import COMMIT_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, VERSION_COLUMN, same_types
-from ledgerloom.session import list_children, path_exists
+from ledgerloom.session import list_children, path_exists, unique_name
 
 OVERWRITE = "Overwrite"
 APPEND = "Append"
@@ -53,6 +55,7 @@ class Commit:
     mode: str
     owner: str  # "base" or "own": which location holds the version's rows
     txn: str | None = None  # idempotency token of the writer, when it gave one
+    data_path: str | None = None  # folder of the version's rows, for versions written here
 
 
 def parameter(name: str, parameters_col: str = "parameters"):
@@ -121,12 +124,13 @@ class VersionedTable:
                 continue
             rows = (log.select(F.col("version").cast("long").alias("v"),
                                F.col("committed_at").alias("t"),
-                               mode_of().alias("m"), parameter("txnId").alias("x"))
+                               mode_of().alias("m"), parameter("txnId").alias("x"),
+                               parameter("dataPath").alias("p"))
                     .limit(MAX_COMMITS + 1).collect())
             if len(rows) > MAX_COMMITS:
                 raise RuntimeError("commit log is larger than expected")
             for r in rows:
-                found[int(r.v)] = Commit(int(r.v), r.t, r.m, owner, r.x)
+                found[int(r.v)] = Commit(int(r.v), r.t, r.m, owner, r.x, r.p)
         self._commits = [found[v] for v in sorted(found)]
         return self._commits
 
@@ -154,12 +158,19 @@ class VersionedTable:
             return self.spark.read.parquet(self.data_path)
         return None
 
-    def _own_rows(self) -> DataFrame | None:
+    def _own_rows(self, commits: list[Commit] | None = None) -> DataFrame | None:
+        """Rows of versions written here, read from the folders their commits name (all
+        own commits by default); the version comes from the folder name."""
         if not self.write_root:
             return None
-        if not any(n.startswith(f"{VERSION_COLUMN}=") for n in list_children(self.spark, self._own_data)):
+        chosen = [c for c in (commits if commits is not None else self.commits()) if c.owner == "own"]
+        paths = [c.data_path for c in chosen if c.data_path]
+        if not paths:
             return None
-        return self.spark.read.parquet(self._own_data)
+        version = F.regexp_extract(F.col("_metadata.file_path"),
+                                   r"/data/v([0-9]{12})-[0-9a-f]{12}/[^/]+$", 1).cast("long")
+        return (self.spark.read.schema(RAW_SCHEMA).parquet(*paths)
+                .select(*RAW_COLUMNS, version.alias(VERSION_COLUMN), F.col("_metadata.file_path").alias("_file")))
 
     @staticmethod
     def _version_filter(versions: list[int]):
@@ -175,21 +186,21 @@ class VersionedTable:
         if with_version:
             cols.append(F.col(VERSION_COLUMN).cast("long").alias(VERSION_COLUMN))
         if with_file:
-            cols.append(F.col("_metadata.file_path").alias("file_path"))
+            source = F.col("_file") if "_file" in df.columns else F.col("_metadata.file_path")
+            cols.append(source.alias("file_path"))
         return df.select(*cols)
 
     def rows_of(self, commits: list[Commit], with_version: bool = False,
                  with_file: bool = False) -> DataFrame:
         parts = []
-        for owner, reader in (("base", self._base_rows), ("own", self._own_rows)):
-            versions = [c.version for c in commits if c.owner == owner]
-            if not versions:
-                continue
-            df = reader()
-            if df is None:
-                continue
-            parts.append(self._select(df.where(self._version_filter(versions)),
+        base_versions = [c.version for c in commits if c.owner == "base"]
+        base = self._base_rows() if base_versions else None
+        if base is not None:
+            parts.append(self._select(base.where(self._version_filter(base_versions)),
                                       with_version, with_file))
+        own = self._own_rows(commits)
+        if own is not None:
+            parts.append(self._select(own, with_version, with_file))
         if not parts:
             empty = self.spark.createDataFrame([], RAW_SCHEMA)
             if with_version:
@@ -205,7 +216,9 @@ class VersionedTable:
         return self.rows_of(self.visible_versions(version), with_version, with_file)
 
     def stored_rows(self) -> DataFrame:
-        """Every stored row with its version, committed or not."""
+        """Every stored row with its version: all rows of the stored table, committed or
+        not, and the committed versions written here (an attempt that never committed
+        left a folder no commit names, which is not a stored version of this table)."""
         parts = [self._select(df, True, False)
                  for df in (self._base_rows(), self._own_rows()) if df is not None]
         if not parts:
@@ -226,7 +239,8 @@ class VersionedTable:
         return None
 
     def write(self, batch: DataFrame, mode: str, check_schema: bool = True,
-              txn: str | None = None, before_commit=None) -> int:
+              txn: str | None = None, before_commit=None,
+              extra_params: list[tuple[str, str]] | None = None) -> int:
         """Store ``batch`` as a new version and commit it; returns the new version.
 
         The rows go to their own folder first (overwritten on retry); the commit row is
@@ -243,8 +257,8 @@ class VersionedTable:
         commits = self.commits(refresh=True)
         last = commits[-1] if commits else None
         version = last.version + 1 if last else 0
-        batch.select(*RAW_COLUMNS).write.mode("overwrite").parquet(
-            f"{self._own_data}/{VERSION_COLUMN}={version}")
+        data_path = unique_name(f"{self._own_data}/v{version:012d}")
+        batch.select(*RAW_COLUMNS).write.mode("errorifexists").parquet(data_path)
         if before_commit is not None:
             before_commit()
         now = dt.datetime.now(dt.timezone.utc)
@@ -253,19 +267,21 @@ class VersionedTable:
             if prev.tzinfo is None:
                 prev = prev.replace(tzinfo=dt.timezone.utc)
             now = max(now, prev + dt.timedelta(microseconds=1))
-        params = [("mode", mode), ("partitionBy", "[]")] + ([("txnId", txn)] if txn else [])
+        params = ([("mode", mode), ("partitionBy", "[]"), ("dataPath", data_path)]
+                  + ([("txnId", txn)] if txn else []) + list(extra_params or []))
         row = (version, now, "WRITE", params,
                last.version if last else None, mode == APPEND)
         (self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1)
-         .write.mode("overwrite").parquet(f"{self._own_commits}/{version:020d}.parquet"))
+         .write.mode("errorifexists").parquet(unique_name(f"{self._own_commits}/{version:020d}") + ".parquet"))
         self._commits = None
         return version
 
     def overwrite(self, batch: DataFrame, txn: str | None = None) -> int:
         return self.write(batch, OVERWRITE, txn=txn)
 
-    def append(self, batch: DataFrame, txn: str | None = None, before_commit=None) -> int:
-        return self.write(batch, APPEND, txn=txn, before_commit=before_commit)
+    def append(self, batch: DataFrame, txn: str | None = None, before_commit=None,
+               extra_params: list[tuple[str, str]] | None = None) -> int:
+        return self.write(batch, APPEND, txn=txn, before_commit=before_commit, extra_params=extra_params)
 
     def rows_written_here(self) -> DataFrame:
         """The rows of every version this table's own folder committed."""

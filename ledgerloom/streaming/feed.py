@@ -33,7 +33,15 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from ledgerloom.functions import parse_event_time, round_cents, utc_date, valid_amount
 from ledgerloom.schemas import FEED_SCHEMA
 from ledgerloom.operators.cleaning import dedup_latest, parse_timestamp
-from ledgerloom.session import list_children, make_dirs, path_exists, ship_package
+from ledgerloom.session import (
+    list_children,
+    make_dirs,
+    path_exists,
+    read_marker,
+    ship_package,
+    unique_name,
+    write_marker,
+)
 from ledgerloom.sources import feed
 
 _ROW_FIELDS = ["customer_id", "amount", "timestamp", "merchant"]
@@ -170,8 +178,20 @@ class FeedStreams:
     def _path(self, name: str) -> str:
         return f"{self.out}/{name}"
 
-    def _write_batch(self, df: DataFrame, table: str, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(self._path(f"{table}/batch={batch_id:012d}"))
+    def _marker(self, query: str, batch_id: int) -> str:
+        return self._path(f"committed/{query}-{batch_id:012d}")
+
+    def _write_batch(self, query: str, batch_id: int, outputs: dict[str, DataFrame]) -> None:
+        """Write one micro-batch's outputs to fresh attempt folders, then create the
+        batch marker naming the attempt. A batch whose marker exists was done before
+        (a replay after a restart) and is skipped; nothing is overwritten."""
+        marker = self._marker(query, batch_id)
+        if path_exists(self.spark, marker):
+            return
+        attempt = unique_name(f"{query}-{batch_id:012d}")
+        for table, df in outputs.items():
+            df.write.mode("errorifexists").parquet(self._path(f"{table}/{attempt}"))
+        write_marker(self.spark, marker, attempt)
 
     def start_intake(self, trigger_once: bool = True):
         """Conform each micro-batch; write rejects, counts and the micro-batch's best row
@@ -180,14 +200,16 @@ class FeedStreams:
         def handle(batch: DataFrame, batch_id: int) -> None:
             conformed = feed.conform(batch).persist()
             try:
-                self._write_batch(feed.quarantined_rows(conformed), "quarantine", batch_id)
-                self._write_batch(conformed.agg(
+                counts = conformed.agg(
                     F.count(F.lit(1)).cast("long").alias("records_read"),
                     F.count_if(F.col("reason").isNotNull()).cast("long").alias("rejected"),
-                    F.count_if(F.col("reason").isNull()).cast("long").alias("accepted")),
-                    "counts", batch_id)
+                    F.count_if(F.col("reason").isNull()).cast("long").alias("accepted"))
                 accepted = feed.accepted_rows(conformed).drop("record_id")
-                self._write_batch(dedup_latest(parse_timestamp(accepted)), "reduced", batch_id)
+                self._write_batch("intake", batch_id, {
+                    "quarantine": feed.quarantined_rows(conformed),
+                    "counts": counts,
+                    "reduced": dedup_latest(parse_timestamp(accepted)),
+                })
             finally:
                 conformed.unpersist()
 
@@ -196,18 +218,20 @@ class FeedStreams:
 
     def start_latest(self, trigger_once: bool = True):
         """Track the kept row of every transaction_id over the reduced micro-batches, so
-        one state call sees at most one row per id per reduced batch."""
+        one state call sees at most one row per id per reduced batch. The reduced folder
+        may also hold attempts of intake batches that were replayed; their rows are
+        the same rows again, which leave the state unchanged."""
         def handle(batch: DataFrame, batch_id: int) -> None:
             changes = batch.persist()
             try:
-                self._write_batch(changes, "changes", batch_id)
-                self._write_batch(change_deltas(changes), "deltas", batch_id)
+                self._write_batch("latest", batch_id, {"changes": changes, "deltas": change_deltas(changes)})
             finally:
                 changes.unpersist()
 
         reduced_dir = self._path("reduced")
         make_dirs(self.spark, reduced_dir)
-        reduced = self.spark.readStream.schema(PARSED_SCHEMA).parquet(reduced_dir)
+        reduced = (self.spark.readStream.schema(PARSED_SCHEMA)
+                   .option("recursiveFileLookup", "true").parquet(reduced_dir))
         return self._start(latest_changes(reduced).writeStream.foreachBatch(handle), "latest", trigger_once)
 
     def _start(self, writer, name: str, trigger_once: bool):
@@ -226,10 +250,15 @@ class FeedStreams:
 
     # ---- current results -------------------------------------------------------------
     def _read(self, name: str, schema: str) -> DataFrame:
-        path = self._path(name)
-        if not path_exists(self.spark, path) or not list_children(self.spark, path):
+        """The committed attempts of one output table, named by the batch markers."""
+        query = "latest" if name in ("changes", "deltas") else "intake"
+        attempts = [read_marker(self.spark, self._path(f"committed/{m}")).strip()
+                    for m in list_children(self.spark, self._path("committed"))
+                    if m.startswith(f"{query}-") and ".pending" not in m]
+        paths = [self._path(f"{name}/{a}") for a in attempts]
+        if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(path).drop("batch")
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def latest_rows(self) -> DataFrame:
         """The current best row of every transaction seen."""

@@ -1,9 +1,9 @@
 """Restartable ingestion of the landing feed into the versioned transaction table.
 
 A Structured Streaming query reads the landing folder; each micro-batch is conformed,
-its rejects are written to the quarantine table under the batch id, and its accepted
-rows are appended as one new version whose commit carries the idempotency token
-``<stream>:<batch id>``. A batch whose token is already committed is skipped, so when
+its rejects are written to a fresh quarantine folder, and its accepted rows are
+appended as one new version whose commit carries the idempotency token
+``<stream>:<batch id>`` and names that quarantine folder. A batch whose token is already committed is skipped, so when
 a stopped query restarts from its checkpoint and replays the last batch, nothing is
 written twice and nothing is lost.
 """
@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerloom.session import unique_name
 from ledgerloom.sources import feed
 from ledgerloom.sources.versioned import VersionedTable
 from ledgerloom.streaming.feed import read_feed_stream
@@ -39,11 +40,12 @@ def start_ingest(spark: SparkSession, source: str, table: VersionedTable, work_d
             return
         conformed = feed.conform(batch).persist()
         try:
-            feed.quarantined_rows(conformed).write.mode("overwrite").parquet(
-                f"{work}/quarantine/batch={batch_id:012d}")
+            quarantine = unique_name(f"{work}/quarantine/{batch_id:012d}")
+            feed.quarantined_rows(conformed).write.mode("errorifexists").parquet(quarantine)
             step(batch_id, "quarantined")
             accepted = feed.accepted_rows(conformed).drop("record_id")
-            table.append(accepted, txn=token, before_commit=lambda: step(batch_id, "rows_written"))
+            table.append(accepted, txn=token, before_commit=lambda: step(batch_id, "rows_written"),
+                         extra_params=[("quarantinePath", quarantine)])
             step(batch_id, "committed")
         finally:
             conformed.unpersist()
