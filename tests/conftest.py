@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import sys
-import tempfile
 from pathlib import Path
 
 import pytest
@@ -15,10 +14,10 @@ sys.path.insert(0, str(Path(__file__).resolve().parent.parent))
 
 @pytest.fixture(scope="session")
 def spark():
-    from ledgerloom.session import build_session
+    from ledgerloom.session import build_session, shared_dir
 
     session = build_session("ledgerloom-tests", master="local[8]", shuffle_partitions=8)
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerloom-test-ckpt-"))
+    shared_dir(session)
     yield session
     session.stop()
 
