@@ -16,7 +16,7 @@ import sys
 
 from ledgerloom.operators.quality import QualityGateError
 from ledgerloom.plans import jobs, reports, streams
-from ledgerloom.session import build_session
+from ledgerloom.session import build_session, size_shuffle_partitions
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -39,6 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s %(message)s")
     args = _parser().parse_args(argv)
     spark = build_session("ledgerloom-" + args.command, master=args.master)
+    size_shuffle_partitions(spark, f"{args.root.rstrip('/')}/transactions.parquet")
     try:
         if args.command == "etl":
             result = jobs.etl_run(spark, args.root, args.work_dir)

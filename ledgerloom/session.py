@@ -166,3 +166,24 @@ def ship_package(spark: SparkSession) -> None:
         out.close()
     sc.addPyFile(target)
     _SHIPPED.add(app)
+
+
+# Bytes of stored input per shuffle partition the jobs are sized for; AQE coalesces
+# partitions that turn out smaller.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    fs, p = _path(spark, path)
+    return int(fs.getContentSummary(p).getLength()) if fs.exists(p) else 0
+
+
+def size_shuffle_partitions(spark: SparkSession, input_path: str,
+                            target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Set ``spark.sql.shuffle.partitions`` so a full shuffle of the input gets about
+    ``target_bytes`` of stored data per partition (never fewer than the cores), and
+    return it. For callers that own their session, such as the command line."""
+    cores = spark.sparkContext.defaultParallelism
+    n = max(cores, -(-stored_bytes(spark, input_path) // target_bytes))
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    return n
