@@ -55,22 +55,27 @@ def load_history(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- cleaning steps ----------------------------------------------------------------
 def parse_timestamp_query(spark: SparkSession, root: str) -> DataFrame:
+    """The current view with its time text parsed; malformed text becomes NULL."""
     return parse_timestamp(_current(spark, root))
 
 
 def dedup_latest_query(spark: SparkSession, root: str) -> DataFrame:
+    """The kept row of every transaction_id in the current view (latest time, tie rules)."""
     return dedup_latest(parse_timestamp(_current(spark, root)))
 
 
 def filter_valid_amounts_query(spark: SparkSession, root: str) -> DataFrame:
+    """Current-view rows with an amount above zero (NaN kept), columns unchanged."""
     return filter_valid_amounts(_current(spark, root))
 
 
 def derive_date_query(spark: SparkSession, root: str) -> DataFrame:
+    """The parsed current view with the UTC calendar day of each transaction."""
     return derive_date(parse_timestamp(_current(spark, root)))
 
 
 def cleaned_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """The rows behind the clean totals: kept row per transaction, valid amount, its day."""
     return clean_transactions(_current(spark, root))
 
 
@@ -87,14 +92,17 @@ def clean_daily_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sorted_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Clean daily totals ordered by customer, then day, NULLs first."""
     return totals.sorted_totals(totals.clean_daily_totals(_current(spark, root), ordered=False))
 
 
 def preview_totals(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
+    """The first ``n`` clean daily totals in customer and day order."""
     return totals.preview_totals(totals.clean_daily_totals(_current(spark, root), ordered=False), n)
 
 
 def cleaning_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Rows read, removed as duplicates, removed as invalid, kept, and total groups."""
     return totals.cleaning_funnel(_current(spark, root))
 
 
@@ -111,6 +119,7 @@ def sink_projection(spark: SparkSession, root: str) -> DataFrame:
 
 
 def float_narrowing_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Clean daily totals that lose cents when stored as a 32-bit float."""
     return audit.float_narrowing_loss(totals.clean_daily_totals(_current(spark, root), ordered=False))
 
 
@@ -137,22 +146,27 @@ def approx_amount_quantiles(spark: SparkSession, root: str, accuracy: int = 1000
 
 # ---- audits ------------------------------------------------------------------------
 def duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Transaction ids with several rows in the current view: exact copies or conflicts."""
     return audit.duplicate_groups(_current(spark, root))
 
 
 def voided_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions dropped because their latest row is invalid though an earlier one was valid."""
     return audit.voided_transactions(_current(spark, root))
 
 
 def timestamp_ties(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions whose latest time is shared by differing rows, with the winning amount."""
     return audit.timestamp_ties(_current(spark, root))
 
 
 def unparseable_timestamps(spark: SparkSession, root: str) -> DataFrame:
+    """Time texts of the current view that do not parse, with their row counts."""
     return audit.unparseable_timestamps(_current(spark, root))
 
 
 def rejected_amount_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Deduplicated rows the amount filter removes, counted by reason."""
     return audit.rejected_amount_rows(dedup_latest(parse_timestamp(_current(spark, root))))
 
 
@@ -167,18 +181,22 @@ def uncommitted_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_rows_per_version(spark: SparkSession, root: str) -> DataFrame:
+    """Per write, rows whose time is before the previous commit, and the earliest such time."""
     return versions.late_rows_per_version(tables.transactions(spark, root))
 
 
 def version_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per committed version: its mode, rows written and rows visible as of it."""
     return versions.version_row_counts(tables.transactions(spark, root))
 
 
 def funnel_per_version(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaning funnel of the view as of every committed version."""
     return versions.funnel_per_version(tables.transactions(spark, root))
 
 
 def totals_as_of_version(spark: SparkSession, root: str, version: int = 5) -> DataFrame:
+    """Clean daily totals of the view as of ``version``; an unknown version raises."""
     return totals.clean_daily_totals(tables.transactions(spark, root).view(version), ordered=False)
 
 
@@ -197,12 +215,14 @@ def customer_totals_as_of_version(spark: SparkSession, root: str, version: int =
 
 def totals_diff_between_versions(spark: SparkSession, root: str, before: int = 6,
                                  after: int = 11) -> DataFrame:
+    """Daily totals added, removed or changed between two versions."""
     table = tables.transactions(spark, root)
     return audit.totals_diff(totals.clean_daily_totals(table.view(before), ordered=False),
                              totals.clean_daily_totals(table.view(after), ordered=False))
 
 
 def view_row_diff(spark: SparkSession, root: str, before: int = 5, after: int = 9) -> DataFrame:
+    """Raw row values whose count differs between the views as of two versions."""
     table = tables.transactions(spark, root)
     b = [c.version for c in table.visible_versions(before)]
     a = [c.version for c in table.visible_versions(after)]
@@ -221,6 +241,7 @@ def incremental_totals_latest_append(spark: SparkSession, root: str) -> DataFram
 
 
 def row_count(spark: SparkSession, root: str, version: int = 5) -> DataFrame:
+    """Rows of the current view, of the view as of ``version`` and of the serving table."""
     table = tables.transactions(spark, root)
     parts = [
         table.view().agg(F.count(F.lit(1)).alias("rows")).select(F.lit("current").alias("target"), "rows"),
@@ -235,6 +256,7 @@ def row_count(spark: SparkSession, root: str, version: int = 5) -> DataFrame:
 
 # ---- checks ------------------------------------------------------------------------
 def min_rows_check(spark: SparkSession, root: str, min_rows: int = 100) -> DataFrame:
+    """Whether the current view holds at least ``min_rows`` rows."""
     return quality.min_rows_check(_current(spark, root), min_rows)
 
 
@@ -248,10 +270,12 @@ def source_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Violations of each quality rule over the clean daily totals."""
     return quality.quality_report(totals.clean_daily_totals(_current(spark, root), ordered=False))
 
 
 def quality_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the clean daily totals may be loaded, with the failing rules."""
     return quality.quality_gate(totals.clean_daily_totals(_current(spark, root), ordered=False))
 
 
@@ -264,6 +288,7 @@ def lookup_customer(spark: SparkSession, root: str, customer: str = DEFAULT_CUST
 
 def lookup_customer_since(spark: SparkSession, root: str, customer: str = DEFAULT_CUSTOMER,
                           since: dt.date = dt.date(2026, 2, 15)) -> DataFrame:
+    """One customer's stored totals from ``since`` onward (inclusive), newest first."""
     return (tables.served_totals(spark, root)
             .where((F.col("customer_id") == customer) & (F.col("transaction_date") >= F.lit(since)))
             .orderBy(F.desc("transaction_date")))
@@ -298,6 +323,7 @@ def feed_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_reject_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected landing records counted per reason and source."""
     return feed.reject_summary(feed.feed_quarantine(tables.feed_records(spark, root)))
 
 

@@ -30,6 +30,7 @@ def _feed_path(root: str) -> str:
 
 def feed_streams(spark: SparkSession, root: str, work_dir: str | None = None,
                  max_files_per_trigger: int | None = None) -> FeedStreams:
+    """The streaming jobs of the stored landing feed, with state and output in ``work_dir``."""
     work = work_dir or new_work_dir(spark, "feed-stream")
     return FeedStreams(spark, _feed_path(root), work, max_files_per_trigger)
 
