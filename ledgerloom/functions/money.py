@@ -17,12 +17,8 @@ def valid_amount(amount: Column | str) -> Column:
 
 
 def round_cents(x: Column | str) -> Column:
-    """Round half away from zero to two places (NaN and infinities pass through).
-
-    Sums of 32-bit amounts widened to double are exact binary fractions, so they never
-    sit next to a decimal half-cent boundary and the decimal rounding Spark applies
-    gives the exact half-away-from-zero result.
-    """
+    """Round one value half away from zero to two places (NaN and infinities pass
+    through). Totals are rounded exactly by :mod:`ledgerloom.functions.exact_sum`."""
     return F.round(_c(x), 2)
 
 

@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import round_cents, utc_date, valid_amount
+from ledgerloom.functions import utc_date, valid_amount
+from ledgerloom.functions.exact_sum import parts_total, sum_parts
 from ledgerloom.operators.cleaning import (
     clean_transactions,
     dedup_latest,
@@ -18,15 +19,17 @@ from ledgerloom.schemas import TOTALS_KEY
 
 
 def daily_totals(rows: DataFrame, amount: str = "amount") -> DataFrame:
-    """Sum of amounts per (customer_id, transaction_date), rounded to cents.
-
-    Amounts are widened to double before summing; NULL amounts are ignored, a group of
-    only NULLs gives NULL and any NaN gives NaN. NULL customer or date form their own
-    groups. Spark aggregates partially inside each input partition first, so a customer
-    with a large share of the rows costs one row per partition in the shuffle.
+    """Exact sum of amounts per (customer_id, transaction_date), rounded half away from
+    zero to cents.
+
+    The sum is exact and independent of row order and partitioning (see
+    :mod:`ledgerloom.functions.exact_sum`); NULL amounts are ignored, a group of only
+    NULLs gives NULL and any NaN gives NaN. NULL customer or date form their own groups.
+    Spark aggregates partially inside each input partition first, so a customer with a
+    large share of the rows costs one row per partition in the shuffle.
     """
-    return (rows.groupBy(*TOTALS_KEY)
-            .agg(round_cents(F.sum(F.col(amount).cast("double"))).alias("daily_total")))
+    return (rows.groupBy(*TOTALS_KEY).agg(*sum_parts(amount))
+            .select(*TOTALS_KEY, parts_total().alias("daily_total")))
 
 
 def raw_daily_totals(view: DataFrame) -> DataFrame:

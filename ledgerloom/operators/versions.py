@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerloom.functions import parse_event_time, round_cents, utc_date, valid_amount
+from ledgerloom.functions import parse_event_time, utc_date, valid_amount
+from ledgerloom.functions.exact_sum import PARTS, parts_total, sum_parts
 from ledgerloom.operators.cleaning import latest_first_order
 from ledgerloom.sources.versioned import OVERWRITE, Commit, VersionedTable
 
@@ -199,20 +200,15 @@ def totals_changes_per_version(table: VersionedTable) -> DataFrame:
     Columns: view_version, customer_id, transaction_date, daily_total.
     """
     events = _key_events(kept_row_changes(table))
-    amount = F.col("amount")
     per_key = (events.groupBy("segment", "c", "d", "load_version")
-               .agg(F.sum("delta").alias("dn"),
-                    F.sum(F.when(~F.isnan(amount), amount * F.col("delta"))).alias("ds"),
-                    F.sum(F.when(F.isnan(amount), F.col("delta"))).alias("dnan")))
+               .agg(*sum_parts("amount", prefix="_d_", weight=F.col("delta"))))
     by_key = Window.partitionBy("segment", "c", "d").orderBy("load_version").rowsBetween(
         Window.unboundedPreceding, 0)
-    running = (per_key.withColumn("n", F.sum("dn").over(by_key))
-               .withColumn("s", F.sum(F.coalesce("ds", F.lit(0.0))).over(by_key))
-               .withColumn("nan", F.sum(F.coalesce("dnan", F.lit(0))).over(by_key)))
-    total = F.when(F.col("nan") > 0, F.lit(float("nan"))).otherwise(round_cents("s"))
-    return (running.where(F.col("n") > 0)
+    running = per_key.select("segment", "c", "d", "load_version", *[
+        F.sum(F.coalesce(F.col("_d_" + p), F.lit(0))).over(by_key).alias("_s_" + p) for p in PARTS])
+    return (running.where(F.col("_s_n") > 0)
             .select(F.col("load_version").alias("view_version"), F.col("c").alias("customer_id"),
-                    F.col("d").alias("transaction_date"), total.alias("daily_total")))
+                    F.col("d").alias("transaction_date"), parts_total().alias("daily_total")))
 
 
 def late_rows_per_version(table: VersionedTable) -> DataFrame:

@@ -15,9 +15,9 @@ batch id, so a restart from the checkpoint neither loses nor double-counts a bat
   it is.
 
 Current results are folds of what was written: the latest row per transaction is the
-change rows with a net sign of +1; daily totals sum the deltas. Sums of 32-bit amounts
-widened to double are exact, so a retraction cancels its earlier addition exactly; NaN
-amounts are counted separately so they can be retracted too.
+change rows with a net sign of +1; daily totals sum the deltas. Deltas hold the integer
+parts of an exact fixed-point sum, so a retraction cancels its earlier addition exactly,
+NaN amounts included.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ledgerloom.functions import parse_event_time, round_cents, utc_date, valid_amount
+from ledgerloom.functions import parse_event_time, utc_date, valid_amount
+from ledgerloom.functions.exact_sum import part_columns, parts_total, sum_parts
 from ledgerloom.schemas import FEED_SCHEMA
 from ledgerloom.operators.cleaning import dedup_latest, parse_timestamp
 from ledgerloom.session import (
@@ -154,14 +155,16 @@ def latest_changes(parsed: DataFrame) -> DataFrame:
                           "timestamp", "merchant")
 
 
+DELTA_SCHEMA = ("customer_id string, transaction_date date, "
+                + ", ".join(f"{c} {'double' if c.endswith('big') else 'bigint'}" for c in part_columns()))
+
+
 def change_deltas(changes: DataFrame) -> DataFrame:
-    """Per (customer, day) contribution of a set of changes to the clean totals."""
+    """Per (customer, day) contribution of a set of changes to the clean totals, as the
+    parts of an exact sum, so later retractions cancel earlier additions exactly."""
     valid = changes.where(valid_amount("amount"))
-    amount = F.col("amount").cast("double")
     return (valid.groupBy("customer_id", utc_date("timestamp").alias("transaction_date"))
-            .agg(F.sum("sign").cast("long").alias("rows"),
-                 F.sum(F.when(~F.isnan(amount), amount * F.col("sign"))).alias("amount_sum"),
-                 F.sum(F.when(F.isnan(amount), F.col("sign"))).cast("long").alias("nan_rows")))
+            .agg(*sum_parts("amount", weight=F.col("sign"))))
 
 
 # ---- the jobs ---------------------------------------------------------------------------
@@ -268,15 +271,11 @@ class FeedStreams:
                 .where(F.col("net") > 0).select(*keys))
 
     def daily_totals(self) -> DataFrame:
-        deltas = self._read("deltas", "customer_id string, transaction_date date, rows bigint, "
-                                      "amount_sum double, nan_rows bigint")
+        deltas = self._read("deltas", DELTA_SCHEMA)
         folded = (deltas.groupBy("customer_id", "transaction_date")
-                  .agg(F.sum("rows").alias("rows"), F.sum("amount_sum").alias("amount_sum"),
-                       F.sum("nan_rows").alias("nan_rows")))
-        total = F.when(F.coalesce(F.col("nan_rows"), F.lit(0)) > 0, F.lit(float("nan"))).otherwise(
-            round_cents(F.col("amount_sum")))
-        return folded.where(F.col("rows") > 0).select("customer_id", "transaction_date",
-                                                      total.alias("daily_total"))
+                  .agg(*[F.sum(c).alias(c) for c in part_columns()]))
+        return (folded.where(F.col("_s_n") > 0)
+                .select("customer_id", "transaction_date", parts_total().alias("daily_total")))
 
     def quarantine(self) -> DataFrame:
         return self._read("quarantine", "record_id bigint, received_at timestamp, source string, "
@@ -320,6 +319,6 @@ def watermarked_totals(records: DataFrame, delay: str = "2 days") -> DataFrame:
                                              "merchant"]))
     valid = timed.where(valid_amount("amount"))
     return (valid.groupBy(F.window("event_time", "1 day").alias("day"), "customer_id")
-            .agg(round_cents(F.sum(F.col("amount").cast("double"))).alias("daily_total"))
+            .agg(*sum_parts("amount"))
             .select("customer_id", utc_date(F.col("day.start")).alias("transaction_date"),
-                    "daily_total"))
+                    parts_total().alias("daily_total")))
