@@ -121,7 +121,7 @@ def upsert_totals(spark: SparkSession, root: str, work_dir: str | None = None) -
     work = _work(spark, work_dir, "upsert")
     batch = _stage(spark, totals.clean_daily_totals(tables.transactions(spark, root).view(), ordered=False),
                    f"{work}/staging/totals")
-    return _serving(spark, root, work).upsert(batch)
+    return _serving(spark, root, work).upsert(batch, check_keys=False)
 
 
 def serving_table(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
@@ -131,7 +131,7 @@ def serving_table(spark: SparkSession, root: str, work_dir: str | None = None) -
     table = ServingTable(spark, f"{work}/serving")
     table.create_if_missing()
     batch = totals.clean_daily_totals(tables.transactions(spark, root).view(), ordered=False)
-    return table.upsert(batch)
+    return table.upsert(batch, check_keys=False)
 
 
 def verify_load(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
@@ -140,7 +140,7 @@ def verify_load(spark: SparkSession, root: str, work_dir: str | None = None) ->
     work = _work(spark, work_dir, "verify")
     batch = _stage(spark, totals.clean_daily_totals(tables.transactions(spark, root).view(), ordered=False),
                    f"{work}/staging/totals")
-    result = _serving(spark, root, work).upsert(batch)
+    result = _serving(spark, root, work).upsert(batch, check_keys=False)
     return quality.verify_load(batch, result)
 
 
@@ -178,7 +178,7 @@ def etl_run(spark: SparkSession, root: str, work_dir: str | None = None, min_row
     step("gated")
 
     serving = _serving(spark, root, work)
-    result = serving.upsert(staged, before_commit=lambda: step("serving_written"))
+    result = serving.upsert(staged, before_commit=lambda: step("serving_written"), check_keys=False)
     step("committed")
     check = quality.verify_load(staged, result).collect()[0]
     if not check["passed"]:
@@ -236,7 +236,7 @@ def refresh_serving_incremental(spark: SparkSession, root: str, work_dir: str |
     batch = _stage(spark, reports.incremental_totals_latest_append(spark, root),
                    f"{work}/staging/touched_totals")
     quality.enforce_gate(batch)
-    result = _serving(spark, root, work).upsert(batch)
+    result = _serving(spark, root, work).upsert(batch, check_keys=False)
     check = quality.verify_load(batch, result).collect()[0]
     if not check["passed"]:
         raise QualityGateError("load verification failed", [check.asDict()])
@@ -271,7 +271,7 @@ def replay_versions_into_serving(spark: SparkSession, root: str, work_dir: str |
     result = serving.read()
     for commit in table.commits():
         batch = per_view.where(F.col("view_version") == commit.version).drop("view_version")
-        result = serving.upsert(batch)
+        result = serving.upsert(batch, check_keys=False)
     return result
 
 

@@ -106,8 +106,19 @@ class ServingTable:
             raise RuntimeError(f"snapshot {number} was committed by another writer")
         return number
 
-    def upsert(self, batch: DataFrame, before_commit: Callable[[], None] | None = None) -> DataFrame:
-        """Apply :func:`upsert_frame` and store the result as one new snapshot."""
+    def upsert(self, batch: DataFrame, before_commit: Callable[[], None] | None = None,
+               check_keys: bool = True) -> DataFrame:
+        """Apply :func:`upsert_frame` and store the result as one new snapshot.
+
+        With ``check_keys`` a batch that repeats a (customer_id, transaction_date) key is
+        rejected before anything is written; callers whose batch comes from a grouping
+        on the key skip that extra pass.
+        """
+        if check_keys:
+            repeated = (batch.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
+                        .groupBy(*TOTALS_KEY).count().where(F.col("count") > 1).limit(1).collect())
+            if repeated:
+                raise ValueError(f"the batch repeats key {tuple(repeated[0])[:2]}")
         if not self.exists():
             self.create_if_missing()
         self.replace(upsert_frame(self.read(), batch), before_commit)
