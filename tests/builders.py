@@ -29,7 +29,7 @@ def write_root(spark: SparkSession, root: str, transactions: list[tuple], commit
     return root
 
 
-# Rows that each exercise one cleaning rule; all pass the quality gate.
+# Rows made up for the tests: each exercises one cleaning rule, and all pass the quality gate.
 EDGE_ROWS = [
     ("t1", "C00001", 10.00, "2024-01-01T10:00:00Z", "A"),
     ("t1", "C00001", 10.00, "2024-01-01T10:00:00Z", "A"),
@@ -56,7 +56,7 @@ EDGE_TOTALS = [
     ("C00006", dt.date(2024, 1, 4), 8.00),
 ]
 
-# Rows that each break exactly one quality rule.
+# Rows made up for the tests: each breaks exactly one quality rule.
 GATE_FAILING_ROWS = [
     ("g1", None, 5.00, "2024-01-05T00:00:00Z", "A"),
     ("g2", "C00007", 5.00, "2024-02-30T00:00:00Z", "A"),
