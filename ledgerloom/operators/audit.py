@@ -150,3 +150,26 @@ def totals_for_keys(view: DataFrame, keys: DataFrame) -> DataFrame:
                .transform(filter_valid_amounts).transform(derive_date)
                .join(keys, TOTALS_KEY, "left_semi"))
     return daily_totals(cleaned)
+
+
+def customer_day_anomalies(totals: DataFrame, threshold: float = 3.5, accuracy: int = 10000) -> DataFrame:
+    """Customer-days whose total is far above that customer's usual day.
+
+    Per customer, the median m of its daily totals and the median absolute deviation
+    d = median(|total - m|) come from mergeable quantile sketches (the lower median:
+    the smallest total whose rank reaches half the days). A day is reported when
+    d > 0 and its robust score (total - m) / (1.4826 d) exceeds ``threshold``. Only
+    finite totals of known customers and days take part.
+    """
+    known = totals.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull()
+                         & ~F.isnan("daily_total") & (F.abs("daily_total") != F.lit(float("inf"))))
+    medians = known.groupBy("customer_id").agg(
+        F.percentile_approx("daily_total", 0.5, accuracy).alias("median_total"))
+    with_median = known.join(medians, "customer_id")
+    spread = (with_median.groupBy("customer_id")
+              .agg(F.percentile_approx(F.abs(F.col("daily_total") - F.col("median_total")), 0.5, accuracy)
+                   .alias("mad")))
+    scored = (with_median.join(spread, "customer_id")
+              .withColumn("score", (F.col("daily_total") - F.col("median_total")) / (F.lit(1.4826) * F.col("mad"))))
+    return (scored.where((F.col("mad") > 0) & (F.col("score") > F.lit(threshold)))
+            .select("customer_id", "transaction_date", "daily_total", "median_total", "mad", "score"))

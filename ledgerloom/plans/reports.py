@@ -123,6 +123,13 @@ def float_narrowing_loss(spark: SparkSession, root: str) -> DataFrame:
     return audit.float_narrowing_loss(totals.clean_daily_totals(_current(spark, root), ordered=False))
 
 
+def customer_day_anomalies(spark: SparkSession, root: str, threshold: float = 3.5) -> DataFrame:
+    """Clean daily totals far above the customer's usual day (robust z-score over the
+    customer's own days), for review before a load."""
+    return audit.customer_day_anomalies(totals.clean_daily_totals(_current(spark, root), ordered=False),
+                                        threshold)
+
+
 def approx_distinct_customers_per_day(spark: SparkSession, root: str,
                                       relative_error: float = 0.01) -> DataFrame:
     """Distinct customers with a valid transaction per day, by HyperLogLog++ sketches

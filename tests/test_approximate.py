@@ -38,3 +38,27 @@ def test_quantiles_within_one_percent_of_rank(spark, sf001):
             lo, hi = bisect.bisect_left(values, v), bisect.bisect_right(values, v)
             target = q * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1, (version, col, v, lo, hi, n)
+
+
+def _lower_median(values):
+    values = sorted(values)
+    return values[(len(values) + 1) // 2 - 1]
+
+
+def test_customer_day_anomalies_match_plain_python(spark, sf001):
+    from ledgerloom.operators.totals import clean_daily_totals
+
+    totals = clean_daily_totals(tables.transactions(spark, sf001).view(), ordered=False).collect()
+    by_customer = {}
+    for r in totals:
+        if r.customer_id is not None and r.transaction_date is not None and r.daily_total == r.daily_total:
+            by_customer.setdefault(r.customer_id, []).append(r)
+    expected = set()
+    for customer, rows in by_customer.items():
+        m = _lower_median([r.daily_total for r in rows])
+        d = _lower_median([abs(r.daily_total - m) for r in rows])
+        for r in rows:
+            if d > 0 and (r.daily_total - m) / (1.4826 * d) > 3.5:
+                expected.add((customer, r.transaction_date))
+    got = {(r.customer_id, r.transaction_date) for r in reports.customer_day_anomalies(spark, sf001).collect()}
+    assert got == expected and got
