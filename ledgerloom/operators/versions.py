@@ -50,19 +50,31 @@ def commits_frame(spark: SparkSession, commits: list[Commit]) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def version_row_counts(table: VersionedTable) -> DataFrame:
+def version_row_counts(table: VersionedTable, only: list[int] | None = None) -> DataFrame:
+    """Per committed version: its mode, the rows it wrote and the rows visible as of it.
+
+    One aggregation counts the stored rows per version; its result has one row per
+    commit, like the commit log, so the visible counts (sums over each view's
+    versions) are derived from it on the driver. ``only`` limits the report to some
+    versions; then only the versions their views contain are scanned.
+    """
     commits = table.commits()
-    per_version = (table.committed_rows().groupBy("load_version")
-                   .agg(F.count(F.lit(1)).alias("n")))
-    info = commits_frame(table.spark, commits)
-    written = (info.join(F.broadcast(per_version), info["version"] == per_version["load_version"], "left")
-               .select("version", "mode", "in_views",
-                       F.coalesce("n", F.lit(0)).cast("long").alias("rows_written")))
-    visible = (written.select(F.explode("in_views").alias("version"), "rows_written")
-               .groupBy("version").agg(F.sum("rows_written").cast("long").alias("rows_visible")))
-    return (written.join(visible, "version", "left")
-            .select("version", "mode", "rows_written",
-                    F.coalesce("rows_visible", F.lit(0)).cast("long").alias("rows_visible")))
+    holders = views_containing(commits)
+    wanted = set(only) if only is not None else {c.version for c in commits}
+    needed = [c for c in commits if wanted & set(holders[c.version])]
+    counts: dict[int, int] = {}
+    if needed:
+        rows = (table.rows_of(needed, with_version=True).groupBy("load_version")
+                .agg(F.count(F.lit(1)).alias("n")).collect())
+        counts = {int(r.load_version): int(r.n) for r in rows}
+    visible = {c.version: 0 for c in commits}
+    for c in needed:
+        for v in holders[c.version]:
+            visible[v] += counts.get(c.version, 0)
+    out = [(c.version, c.mode, counts.get(c.version, 0), visible[c.version])
+           for c in commits if c.version in wanted]
+    return table.spark.createDataFrame(
+        out, "version bigint, mode string, rows_written bigint, rows_visible bigint")
 
 
 def _zero_if_null(c: str):

@@ -320,8 +320,7 @@ def generate_and_load(spark: SparkSession, root: str, work_dir: str | None = Non
         _log.info("batch %d: %d rows, %d with amount at or below zero",
                   len(written), profile["rows"], profile["non_positive"])
         written.append(table.write(batch, mode))
-    history = versions.version_row_counts(table)
-    return history.where(F.col("version").isin(written)).orderBy("version")
+    return versions.version_row_counts(table, only=written).orderBy("version")
 
 
 def daily_run(spark: SparkSession, root: str, work_dir: str | None = None, seed: int = 42,
