@@ -2,7 +2,7 @@
 
     python -m ledgerloom etl --root /data/ledger --work-dir /shared/ledger-run
     python -m ledgerloom report clean_daily_totals --root /data/ledger --out /shared/totals
-    spark-submit --py-files ledgerloom.zip -m ledgerloom daily-run --root ... --work-dir ...
+    spark-submit --py-files ledgerloom.zip ledgerloom/__main__.py daily-run --root ... --work-dir ...
 
 The ETL and daily run exit with status 1 when a check or the quality gate fails, after
 logging the full report; nothing is loaded then.
