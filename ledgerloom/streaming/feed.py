@@ -1,7 +1,9 @@
 """Structured Streaming jobs over the landing feed.
 
-Two queries read the landing folder; both write each micro-batch idempotently under its
-batch id, so a restart from the checkpoint neither loses nor double-counts a batch:
+Two queries run over the landing folder. Each writes a micro-batch's outputs to fresh
+folders and then a create-once marker for that batch id; a batch replayed after a
+restart finds its marker and is skipped, so a restart from the checkpoint neither loses
+nor double-counts a batch, and nothing is overwritten:
 
 * the **intake** query conforms every record and writes rejects to a quarantine table,
   per-batch record counts, and the micro-batch's best row per transaction_id (reduced
@@ -32,8 +34,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ledgerloom.functions import parse_event_time, utc_date, valid_amount
 from ledgerloom.functions.exact_sum import part_columns, parts_total, sum_parts
-from ledgerloom.schemas import FEED_SCHEMA
 from ledgerloom.operators.cleaning import dedup_latest, parse_timestamp
+from ledgerloom.schemas import FEED_SCHEMA
 from ledgerloom.session import (
     list_children,
     make_dirs,
