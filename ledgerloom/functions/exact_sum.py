@@ -40,8 +40,8 @@ def sum_parts(amount: Column | str, prefix: str = "_s_", weight: Column | None =
     w = weight if weight is not None else F.lit(1)
     finite = ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
     small = finite & (F.abs(x) < F.lit(_SAFE_INTEGER))
-    whole = x.cast("long")
-    fraction = F.rint((x - whole.cast("double")) * F.lit(float(2 ** _FRACTION_BITS))).cast("long")
+    whole = x.try_cast("long")
+    fraction = F.rint((x - whole.cast("double")) * F.lit(float(2 ** _FRACTION_BITS))).try_cast("long")
     return [
         F.sum(F.when(small, whole * w)).alias(prefix + "whole"),
         F.sum(F.when(small, F.shiftright(fraction, _LOW_BITS) * w)).alias(prefix + "frac_hi"),
