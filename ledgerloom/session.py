@@ -16,7 +16,8 @@ from pyspark.sql import SparkSession
 
 
 def build_session(app_name: str = "ledgerloom", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for.
 
     AQE re-plans joins and coalesces shuffle partitions at run time and splits skewed
@@ -35,6 +36,8 @@ def build_session(app_name: str = "ledgerloom", master: str | None = None,
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
