@@ -327,3 +327,72 @@ SELECT coalesce(s.customer_id, l.customer_id) AS customer_id,
        s.updated_at
 FROM served_totals s FULL OUTER JOIN last l
   ON s.customer_id = l.customer_id AND s.transaction_date = l.transaction_date"""
+
+_FEED_REASONS = r"""
+WITH r AS (
+  SELECT record_id, received_at, source, body,
+    CASE WHEN body IS NULL THEN 'null_body'
+         WHEN NOT json_valid(body) THEN 'malformed_json'
+         WHEN json_type(body) <> 'OBJECT' THEN 'malformed_json'
+         WHEN coalesce(json_type(body, '$.transaction_id'), 'NULL') = 'NULL' THEN 'missing_transaction_id'
+         WHEN coalesce(json_type(body, '$.customer_id'), 'NULL') = 'NULL' THEN 'missing_customer_id'
+         WHEN coalesce(json_type(body, '$.amount'), 'NULL') = 'NULL' THEN 'missing_amount'
+         WHEN NOT (json_type(body, '$.amount') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
+                   OR (json_type(body, '$.amount') = 'VARCHAR'
+                       AND regexp_full_match(json_extract_string(body, '$.amount'), '-?[0-9]+(\.[0-9]+)?')))
+              THEN 'bad_amount'
+         WHEN coalesce(json_type(body, '$.timestamp'), 'NULL') = 'NULL' THEN 'missing_timestamp'
+    END AS reason
+  FROM feed_records
+)
+"""
+
+CONFORM_SCHEMA_SQL = _FEED_REASONS + """
+SELECT record_id, json_extract_string(body, '$.transaction_id') AS transaction_id,
+       json_extract_string(body, '$.customer_id') AS customer_id,
+       CAST(json_extract_string(body, '$.amount') AS FLOAT) AS amount,
+       json_extract_string(body, '$.timestamp') AS timestamp,
+       json_extract_string(body, '$.merchant') AS merchant
+FROM r WHERE reason IS NULL"""
+
+FEED_QUARANTINE_SQL = _FEED_REASONS + """
+SELECT record_id, received_at, source, body, reason FROM r WHERE reason IS NOT NULL"""
+
+FEED_REJECT_SUMMARY_SQL = _FEED_REASONS + """
+SELECT reason, source, count(*)::BIGINT AS records FROM r WHERE reason IS NOT NULL GROUP BY 1, 2"""
+
+_ACCEPTED_FEED = _FEED_REASONS + """
+, accepted AS (
+  SELECT json_extract_string(body, '$.transaction_id') AS transaction_id,
+         json_extract_string(body, '$.customer_id') AS customer_id,
+         CAST(json_extract_string(body, '$.amount') AS FLOAT) AS amount,
+         json_extract_string(body, '$.timestamp') AS timestamp,
+         json_extract_string(body, '$.merchant') AS merchant
+  FROM r WHERE reason IS NULL
+), fparsed AS (
+  SELECT transaction_id, customer_id, amount,
+         CASE WHEN regexp_full_match(timestamp, '""" + _TIME_REGEX + """')
+              THEN try_strptime(timestamp, '%Y-%m-%dT%H:%M:%SZ') END AS timestamp,
+         merchant
+  FROM accepted
+), fdedup AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY transaction_id
+      ORDER BY timestamp DESC NULLS LAST, amount DESC NULLS LAST,
+               customer_id ASC NULLS LAST, merchant ASC NULLS LAST) AS rn
+    FROM fparsed) WHERE rn = 1
+)
+"""
+
+FEED_DAILY_TOTALS_SQL = _ACCEPTED_FEED + """
+SELECT customer_id, CAST(timestamp AS DATE) AS transaction_date,
+       round(sum(CAST(amount AS DOUBLE)), 2) AS daily_total
+FROM fdedup WHERE amount > 0 GROUP BY 1, 2"""
+
+# Appending the accepted landing records: the new view is the current one plus them.
+WRITE_APPEND_FEED_SQL = (
+    "WITH cur_rows AS (" + _views() + "SELECT * FROM cur), acc_rows AS (" + _ACCEPTED_FEED
+    + "SELECT * FROM accepted)\nSELECT * FROM cur_rows UNION ALL SELECT * FROM acc_rows")
+
+# Every row an ingest adds over all its attempts: the accepted records, once each.
+CONFORM_SCHEMA_ROWS_SQL = _ACCEPTED_FEED + "SELECT * FROM accepted"

@@ -48,6 +48,13 @@ CASES = [
     (jobs.serving_table, ref.SERVING_TABLE_SQL),
     (jobs.verify_load, ref.VERIFY_LOAD_SQL),
     (jobs.replay_versions_into_serving, ref.REPLAY_VERSIONS_INTO_SERVING_SQL),
+    (reports.conform_schema, ref.CONFORM_SCHEMA_SQL),
+    (reports.feed_quarantine, ref.FEED_QUARANTINE_SQL),
+    (reports.feed_reject_summary, ref.FEED_REJECT_SUMMARY_SQL),
+    (reports.feed_daily_totals, ref.FEED_DAILY_TOTALS_SQL),
+    (jobs.write_append, ref.WRITE_APPEND_FEED_SQL),
+    (jobs.ingest_feed, ref.WRITE_APPEND_FEED_SQL),
+    (jobs.ingest_feed_resume, ref.CONFORM_SCHEMA_ROWS_SQL),
 ]
 
 ORDERED = [
