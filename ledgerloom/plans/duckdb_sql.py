@@ -396,3 +396,15 @@ WRITE_APPEND_FEED_SQL = (
 
 # Every row an ingest adds over all its attempts: the accepted records, once each.
 CONFORM_SCHEMA_ROWS_SQL = _ACCEPTED_FEED + "SELECT * FROM accepted"
+
+# Streaming results once the whole feed is consumed equal their batch statements.
+STREAMING_FEED_DEDUP_SQL = _ACCEPTED_FEED + """
+SELECT transaction_id, customer_id, amount, timestamp, merchant FROM fdedup"""
+
+STREAMING_FEED_FUNNEL_SQL = _ACCEPTED_FEED + """
+SELECT (SELECT count(*) FROM r)::BIGINT AS records_read,
+       (SELECT count(*) FROM r WHERE reason IS NOT NULL)::BIGINT AS rejected,
+       (SELECT count(*) FROM accepted)::BIGINT AS accepted,
+       ((SELECT count(*) FROM accepted) - (SELECT count(*) FROM fdedup))::BIGINT AS duplicates_removed,
+       (SELECT count(*) FROM fdedup WHERE NOT coalesce(amount > 0, false))::BIGINT AS invalid_removed,
+       (SELECT count(*) FROM fdedup WHERE amount > 0)::BIGINT AS valid_rows"""

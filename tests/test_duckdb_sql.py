@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 from oracle import assert_same_bag
 
-from ledgerloom.plans import jobs, reports
+from ledgerloom.plans import jobs, reports, streams
 from ledgerloom.plans import duckdb_sql as ref
 
 CASES = [
@@ -55,6 +55,9 @@ CASES = [
     (jobs.write_append, ref.WRITE_APPEND_FEED_SQL),
     (jobs.ingest_feed, ref.WRITE_APPEND_FEED_SQL),
     (jobs.ingest_feed_resume, ref.CONFORM_SCHEMA_ROWS_SQL),
+    (streams.streaming_feed_daily_totals, ref.FEED_DAILY_TOTALS_SQL),
+    (streams.streaming_feed_dedup, ref.STREAMING_FEED_DEDUP_SQL),
+    (streams.streaming_feed_funnel, ref.STREAMING_FEED_FUNNEL_SQL),
 ]
 
 ORDERED = [
