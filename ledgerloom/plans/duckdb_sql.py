@@ -408,3 +408,19 @@ SELECT (SELECT count(*) FROM r)::BIGINT AS records_read,
        ((SELECT count(*) FROM accepted) - (SELECT count(*) FROM fdedup))::BIGINT AS duplicates_removed,
        (SELECT count(*) FROM fdedup WHERE NOT coalesce(amount > 0, false))::BIGINT AS invalid_removed,
        (SELECT count(*) FROM fdedup WHERE amount > 0)::BIGINT AS valid_rows"""
+
+CUSTOMER_DAY_ANOMALIES_SQL = _views() + """
+, known AS (
+  SELECT * FROM clean_totals
+  WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL AND NOT isnan(daily_total)
+    AND NOT isinf(daily_total)
+), med AS (
+  SELECT customer_id, quantile_disc(daily_total, 0.5) AS median_total FROM known GROUP BY 1
+), spread AS (
+  SELECT k.customer_id, quantile_disc(abs(k.daily_total - m.median_total), 0.5) AS mad
+  FROM known k JOIN med m USING (customer_id) GROUP BY 1
+)
+SELECT k.customer_id, k.transaction_date, k.daily_total, m.median_total, s.mad,
+       (k.daily_total - m.median_total) / (1.4826 * s.mad) AS score
+FROM known k JOIN med m USING (customer_id) JOIN spread s USING (customer_id)
+WHERE s.mad > 0 AND (k.daily_total - m.median_total) / (1.4826 * s.mad) > 3.5"""

@@ -58,6 +58,7 @@ CASES = [
     (streams.streaming_feed_daily_totals, ref.FEED_DAILY_TOTALS_SQL),
     (streams.streaming_feed_dedup, ref.STREAMING_FEED_DEDUP_SQL),
     (streams.streaming_feed_funnel, ref.STREAMING_FEED_FUNNEL_SQL),
+    (reports.customer_day_anomalies, ref.CUSTOMER_DAY_ANOMALIES_SQL),
 ]
 
 ORDERED = [
