@@ -424,3 +424,21 @@ SELECT k.customer_id, k.transaction_date, k.daily_total, m.median_total, s.mad,
        (k.daily_total - m.median_total) / (1.4826 * s.mad) AS score
 FROM known k JOIN med m USING (customer_id) JOIN spread s USING (customer_id)
 WHERE s.mad > 0 AND (k.daily_total - m.median_total) / (1.4826 * s.mad) > 3.5"""
+
+REFRESH_SERVING_INCREMENTAL_SQL = (
+    "WITH t AS (" + INCREMENTAL_TOTALS_LATEST_APPEND_SQL + """),
+gate AS (
+  SELECT count(*) FILTER (WHERE daily_total <= 0 OR isnan(daily_total) OR isinf(daily_total)
+                          OR customer_id IS NULL OR transaction_date IS NULL) = 0 AS pass FROM t
+), merged AS (
+  SELECT coalesce(s.customer_id, t.customer_id) AS customer_id,
+         coalesce(s.transaction_date, t.transaction_date) AS transaction_date,
+         CASE WHEN t.customer_id IS NOT NULL THEN CAST(t.daily_total AS FLOAT) ELSE s.daily_total END
+           AS daily_total,
+         s.updated_at
+  FROM served_totals s FULL OUTER JOIN t
+    ON s.customer_id = t.customer_id AND s.transaction_date = t.transaction_date
+)
+SELECT * FROM merged WHERE (SELECT pass FROM gate)
+UNION ALL
+SELECT * FROM served_totals WHERE NOT (SELECT pass FROM gate)""")
