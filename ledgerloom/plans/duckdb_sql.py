@@ -442,3 +442,10 @@ gate AS (
 SELECT * FROM merged WHERE (SELECT pass FROM gate)
 UNION ALL
 SELECT * FROM served_totals WHERE NOT (SELECT pass FROM gate)""")
+
+# A dirty batch of 1,100 rows replaces the table and 100 more are appended after it.
+GENERATE_AND_LOAD_SQL = """
+SELECT (SELECT max(version) FROM loads) + 1 AS version, 'Overwrite' AS mode,
+       1100::BIGINT AS rows_written, 1100::BIGINT AS rows_visible
+UNION ALL
+SELECT (SELECT max(version) FROM loads) + 2, 'Append', 100::BIGINT, 1200::BIGINT"""

@@ -60,6 +60,7 @@ CASES = [
     (streams.streaming_feed_funnel, ref.STREAMING_FEED_FUNNEL_SQL),
     (reports.customer_day_anomalies, ref.CUSTOMER_DAY_ANOMALIES_SQL),
     (jobs.serving_after_incremental_refresh, ref.REFRESH_SERVING_INCREMENTAL_SQL),
+    (jobs.generate_and_load, ref.GENERATE_AND_LOAD_SQL),
 ]
 
 ORDERED = [
