@@ -459,3 +459,21 @@ FROM (SELECT DISTINCT transaction_id, customer_id, amount, timestamp, merchant F
       WHERE timestamp IS NOT NULL)
 WHERE amount > 0
 GROUP BY 1, 2"""
+
+QUALITY_GATE_SQL = _views() + """
+, q AS (
+  SELECT count(*) FILTER (WHERE isnan(daily_total) OR isinf(daily_total)) AS nf,
+         count(*) FILTER (WHERE daily_total <= 0) AS np,
+         count(*) FILTER (WHERE customer_id IS NULL) AS nc,
+         count(*) FILTER (WHERE transaction_date IS NULL) AS nd,
+         count(*) AS n
+  FROM clean_totals
+)
+SELECT nf + np + nc + nd = 0 AS passed,
+       list_filter([CASE WHEN nf > 0 THEN 'non_finite_total' END,
+                    CASE WHEN np > 0 THEN 'non_positive_total' END,
+                    CASE WHEN nc > 0 THEN 'null_customer_id' END,
+                    CASE WHEN nd > 0 THEN 'null_transaction_date' END], lambda x: x IS NOT NULL)
+         AS failed_rules,
+       n::BIGINT AS rows_checked
+FROM q"""
