@@ -1,6 +1,8 @@
-"""Independent statements of what the read-only queries return, in DuckDB SQL over the
-stored tables registered as views under their names (``transactions``, ``loads``,
-``served_totals``, ``feed_records``). The tests run them next to the Spark queries.
+"""Independent statements of what the queries return, in DuckDB SQL over the stored
+tables registered as views under their names (``transactions``, ``loads``,
+``served_totals``, ``feed_records``). For jobs that write, the statement gives the table
+the job must leave; for streams, the result once the whole feed is consumed. The tests
+run them next to the Spark queries.
 """
 
 from __future__ import annotations
