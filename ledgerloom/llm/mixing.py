@@ -50,13 +50,19 @@ def _constant(values: list[float]) -> Column:
     return F.split(F.lit(",".join(map(repr, values))), ",").cast("array<double>")
 
 
-def learn_domains(labelled: DataFrame, text_col: str = "text", domain_col: str = "domain",
-                  ) -> dict[str, tuple[float, list[float]]]:
-    """Per domain the log prior and the log probability of every feature, from a sample of
-    at most about ``SAMPLE_ROWS`` rows. Rows with a null text or domain are not used."""
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(domain_col).alias("domain")).dropna()
-    share = min(1.0, SAMPLE_ROWS / max(1, rows.count()))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
+def learn_domains(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
+                  text_col: str = "text") -> dict[str, tuple[float, list[float]]]:
+    """Per domain the log prior and the log probability of every feature.
+
+    ``labels`` names the ``domain`` of documents by id. At most about ``SAMPLE_ROWS`` of its
+    rows are used, drawn by a hash of the id before any text is read; so few ids can be
+    sent to all tasks. Rows with a null id, text or domain are not used.
+    """
+    labels = labels.select(F.col(id_col).alias("id"), "domain").dropna()
+    share = min(1.0, SAMPLE_ROWS / max(1, labels.count()))
+    drawn = labels.where(F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < share * (1 << 20))
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).dropna()
+    sample = texts.join(F.broadcast(drawn), "id")
     features = sample.select("domain", F.explode(F.concat(F.array(F.lit(-1)), _features(_tokens("text")))).alias("f"))
     counts: dict[str, dict[int, int]] = {}
     for row in features.groupBy("domain", "f").count().collect():
@@ -123,22 +129,22 @@ def fit_rates(members: DataFrame, shares: list[float], tokens: float | None = No
     return rate
 
 
-def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], id_col: str = "doc_id",
+def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float], id_col: str = "doc_id",
                   text_col: str = "text", keep: list[str] | None = None, tokens: float | None = None,
                   max_rate: float = 1.0) -> DataFrame:
     """The columns ``keep`` of ``docs`` (default: all) and a struct ``mix``: ``tokens``, the
     posterior ``p`` by domain, the fitted ``rate`` and ``copies``, how often the document is
     taken.
 
-    ``labelled`` has the columns ``text_col`` and ``domain``; ``targets`` the token share of
-    each domain, 0 for those it does not name. ``copies`` rounds the rate up or down by a
+    ``labels`` has the ``domain`` of some documents by id; ``targets`` the token share of each
+    domain, 0 for those it does not name. ``copies`` rounds the rate up or down by a
     hash of the id, so sums over many documents follow the rates. A null text has no tokens
     and the prior as its posterior. A column named ``mix`` is replaced. Without labelled
     rows no domain can be told apart, and every document is taken once.
     """
     columns = [F.col(c).alias(f"doc_{c}") for c in keep or docs.columns if c != "mix"]
     rows = docs.select(*columns, F.col(text_col).alias("text"), F.col(id_col).alias("id"))
-    model = learn_domains(labelled, text_col) or {"all": (0.0, [0.0] * FEATURES)}
+    model = learn_domains(docs, labels, id_col, text_col) or {"all": (0.0, [0.0] * FEATURES)}
     members = stored(with_posteriors(rows, model).drop("text"), "members")
     shares = [targets.get(d, 0.0) for d in model] if len(model) > 1 else [1.0]
     rate = fit_rates(members, shares, tokens, max_rate)
@@ -150,17 +156,17 @@ def mix_documents(docs: DataFrame, labelled: DataFrame, targets: dict[str, float
         .alias("mix"))
 
 
-def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` and ``domain`` of the labelled documents: toxic ones, junk, and clean ones."""
+def domains(labels: DataFrame) -> DataFrame:
+    """The domain of every labelled document: toxic, junk or clean."""
     domain = (F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "junk")
               .when(F.col("quality") == 1, "clean"))
-    return docs.select("doc_id", "text").join(labels.select("doc_id", domain.alias("domain")), "doc_id")
+    return labels.select("doc_id", domain.alias("domain"))
 
 
 def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """For every document its ``tokens``, posterior of each domain, ``rate`` and ``copies`` in
     a mix with the token shares of ``TARGETS``."""
     docs = read_table(spark, root, "documents")
-    mixed = mix_documents(docs, labelled_domains(docs, read_table(spark, root, "labels")), TARGETS, keep=["doc_id"])
+    mixed = mix_documents(docs, domains(read_table(spark, root, "labels")), TARGETS, keep=["doc_id"])
     return mixed.select("doc_id", "mix.tokens", *[F.col("mix.p")[d].alias(f"p_{d}") for d in TARGETS],
                         "mix.rate", "mix.copies")
