@@ -195,8 +195,8 @@ def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text
 def model_of_documents(docs: DataFrame) -> LanguageModel:
     """Learn from a bounded sample of the documents with a known language, leaving out
     the fifth of all ids that is held out for measuring accuracy."""
-    return learn_languages(class_sample(docs.where(id_remainder("doc_id", 5) != 0), "doc_id", "text", "lang",
-                                        SAMPLE_ROWS, SAMPLE_CHARS))
+    known = docs.where(id_remainder("doc_id", 5) != 0)
+    return learn_languages(class_sample(known, known, "doc_id", "text", "lang", SAMPLE_ROWS, SAMPLE_CHARS))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -29,23 +29,24 @@ def id_remainder(id_col: str, divisor: int) -> Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % divisor
 
 
-def class_sample(rows: DataFrame, id_col: str, text_col: str, label_col: str,
-                 per_class: int, chars: int) -> list[tuple[str, str]]:
+def class_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str,
+                 per_class: int, chars: int) -> list[tuple]:
     """(label, text) pairs to learn from: up to ``per_class`` rows of every label, picked
     by a hash of their id, with up to ``chars`` characters of each text.
 
-    This is what bounds the memory of learning; ids are ranked first, without reading
-    texts. Rows with a null id, text or label are not used, and rows that repeat an id
-    count once.
+    This is what bounds the memory of learning. The ids are picked from ``labels`` before
+    any text is read. Rows with a null id, text or label are not used, and rows that repeat
+    an id count once.
     """
-    rows = rows.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                       F.col(label_col).alias("label")).dropna()
+    labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).dropna()
     rank = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id"))
-    picked = [r.id for r in rows.select("id", "label", rank.alias("rank"))
-              .where(F.col("rank") <= per_class).select("id").collect()]
-    texts = (rows.where(F.col("id").isin(picked))
-             .groupBy("id", "label").agg(F.min(F.substring("text", 1, chars)).alias("text")))
-    return [(r.label, r.text) for r in texts.orderBy("id", "label").collect()] if picked else []
+    picked = dict(map(tuple, labels.withColumn("rank", rank).where(F.col("rank") <= per_class)
+                      .select("id", "label").collect()))
+    if not picked:
+        return []
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("id").isin(list(picked)))
+    texts = texts.dropna().groupBy("id").agg(F.min(F.substring("text", 1, chars)).alias("text"))
+    return [(picked[row["id"]], row["text"]) for row in texts.orderBy("id").collect()]
 
 
 def map_batches(df: DataFrame, schema: str,
