@@ -452,16 +452,6 @@ SELECT (SELECT max(version) FROM loads) + 1 AS version, 'Overwrite' AS mode,
 UNION ALL
 SELECT (SELECT max(version) FROM loads) + 2, 'Append', 100::BIGINT, 1200::BIGINT"""
 
-# With the feed stored as one file there is one micro-batch, so nothing is late: the
-# watermarked totals sum the valid amounts of the distinct accepted rows with a parsed time.
-WATERMARKED_FEED_TOTALS_ONE_BATCH_SQL = _ACCEPTED_FEED + """
-SELECT customer_id, CAST(timestamp AS DATE) AS transaction_date,
-       round(sum(CAST(amount AS DOUBLE)), 2) AS daily_total
-FROM (SELECT DISTINCT transaction_id, customer_id, amount, timestamp, merchant FROM fparsed
-      WHERE timestamp IS NOT NULL)
-WHERE amount > 0
-GROUP BY 1, 2"""
-
 QUALITY_GATE_SQL = _views() + """
 , q AS (
   SELECT count(*) FILTER (WHERE isnan(daily_total) OR isinf(daily_total)) AS nf,

@@ -9,9 +9,11 @@ checkpoint: only new records are processed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.cleaning import dedup_latest
+from ledgerloom.schemas import FEED_SCHEMA
 from ledgerloom.session import (
     list_children,
     new_work_dir,
@@ -20,8 +22,7 @@ from ledgerloom.session import (
     unique_name,
     write_marker,
 )
-
-from ledgerloom.streaming.feed import FeedStreams, read_feed_stream, watermarked_totals
+from ledgerloom.streaming.feed import FeedStreams, read_feed_stream, totals_of, watermarked_rows
 
 
 def _feed_path(root: str) -> str:
@@ -58,34 +59,36 @@ def streaming_feed_funnel(spark: SparkSession, root: str, work_dir: str | None =
 
 
 def watermarked_feed_totals(spark: SparkSession, root: str, work_dir: str | None = None,
-                            delay: str = "2 days") -> DataFrame:
+                            delay: str = "2 days", arrivals: int = 6) -> DataFrame:
     """Daily totals per customer that leave out records later than the watermark.
 
-    The aggregation runs in update mode: each micro-batch writes the days it changed
-    under its batch id, and the result keeps, per (customer, day), the value of the
-    latest batch. Days still open at the end of the run are included with their current
-    total; state of days behind the watermark is dropped by Spark.
+    The stored feed is landed again in ``arrivals`` parts by time of arrival, and the job
+    takes each part as it lands, so what is late is what was late then. A correction
+    within the watermark replaces the row it corrects.
     """
     work = work_dir or new_work_dir(spark, "watermarked")
+    records = spark.read.schema(FEED_SCHEMA).parquet(_feed_path(root))
+    arrival = F.unix_micros("received_at")
+    first, last = records.agg(F.min(arrival), F.max(arrival)).first()
+    schema = "transaction_id string, customer_id string, amount float, timestamp timestamp, merchant string"
+    if first is None:
+        return totals_of(spark.createDataFrame([], schema))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         marker = f"{work}/committed/{batch_id:012d}"
         if path_exists(spark, marker):
             return
         attempt = unique_name(f"{batch_id:012d}")
-        (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("errorifexists")
-         .parquet(f"{work}/updates/{attempt}"))
+        batch.write.mode("errorifexists").parquet(f"{work}/updates/{attempt}")
         write_marker(spark, marker, attempt)
 
-    stream = read_feed_stream(spark, _feed_path(root))
-    query = (watermarked_totals(stream, delay).writeStream.outputMode("update").foreachBatch(handle)
-             .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
+    part = F.least(F.lit(arrivals - 1), F.floor((arrival - first) * arrivals / (last - first + 1)))
+    for i in range(arrivals):
+        records.where(part == i).write.parquet(unique_name(f"{work}/landing/{i:04d}"))
+        stream = read_feed_stream(spark, f"{work}/landing/*")
+        query = (watermarked_rows(stream, delay).writeStream.outputMode("update").foreachBatch(handle)
+                 .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+        query.awaitTermination()
     attempts = [read_marker(spark, f"{work}/committed/{m}").strip()
                 for m in list_children(spark, f"{work}/committed") if ".pending" not in m]
-    if not attempts:
-        return spark.createDataFrame([], "customer_id string, transaction_date date, daily_total double")
-    updates = spark.read.parquet(*[f"{work}/updates/{a}" for a in attempts])
-    latest = Window.partitionBy("customer_id", "transaction_date").orderBy(F.desc("batch_id"))
-    return (updates.withColumn("_rank", F.row_number().over(latest)).where(F.col("_rank") == 1)
-            .select("customer_id", "transaction_date", "daily_total"))
+    return totals_of(dedup_latest(spark.read.schema(schema).parquet(*[f"{work}/updates/{a}" for a in attempts])))

@@ -25,8 +25,7 @@ REJECT_REASONS = [
 ]
 
 _FIELDS = ["transaction_id", "customer_id", "amount", "timestamp", "merchant"]
-_CORRUPT = "_corrupt_record"
-_BODY_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) for n in _FIELDS + [_CORRUPT]])
+_BODY_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) for n in _FIELDS])
 
 # A JSON number as the parser renders it, and a plain decimal held in a string.
 _JSON_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
@@ -39,8 +38,7 @@ def _reason(body: Column, parsed: Column) -> Column:
     amount = parsed["amount"]
     quoted = body.rlike(_QUOTED_AMOUNT)
     good_amount = F.when(quoted, amount.rlike(_PLAIN_DECIMAL)).otherwise(amount.rlike(_JSON_NUMBER))
-    malformed = (body.startswith(_BYTE_ORDER_MARK) | parsed.isNull() | parsed[_CORRUPT].isNotNull()
-                 | ~F.ltrim(body).startswith("{"))
+    malformed = body.startswith(_BYTE_ORDER_MARK) | parsed.isNull() | ~body.rlike(r"^\s*\{")
     return (F.when(body.isNull(), F.lit("null_body"))
             .when(malformed, F.lit("malformed_json"))
             .when(parsed["transaction_id"].isNull(), F.lit("missing_transaction_id"))
@@ -52,9 +50,11 @@ def _reason(body: Column, parsed: Column) -> Column:
 
 def conform(records: DataFrame) -> DataFrame:
     """Every record with its typed fields and ``reason`` (NULL when accepted)."""
-    parsed = F.from_json("body", _BODY_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    staged = records.withColumn("_parsed", parsed)
+    # Inside brackets the whole body has to parse: anything after the object, or a second
+    # object, no longer goes unnoticed.
+    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(_BODY_SCHEMA),
+                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    staged = records.withColumn("_parsed", F.when(F.size(parsed) == 1, parsed[0]))
     p = F.col("_parsed")
     return staged.select(
         *records.columns,

@@ -6,53 +6,38 @@ restart finds its marker and is skipped, so a restart from the checkpoint neithe
 nor double-counts a batch, and nothing is overwritten:
 
 * the **intake** query conforms every record and writes rejects to a quarantine table,
-  per-batch record counts, and the micro-batch's best row per transaction_id (reduced
-  with a top-1 window inside each partition before any shuffle, so a heavily repeated
-  id costs little);
-* the **latest** query reads those reduced rows and keeps, in Spark's state store, the
-  current best row of every transaction_id (same rules as batch deduplication), emitting
-  a change whenever it changes: the old best row with sign -1 and the new one with sign
-  +1. Per batch it writes those changes and their per-(customer, day) deltas. Replaying
-  a reduced file changes nothing, because a row that is not better leaves the state as
-  it is.
-
-Current results are folds of what was written: the latest row per transaction is the
-change rows with a net sign of +1; daily totals sum the deltas. Deltas hold the integer
-parts of an exact fixed-point sum, so a retraction cancels its earlier addition exactly,
-NaN amounts included.
+  per-batch record counts, and the micro-batch's best row per transaction_id;
+* the **latest** query keeps the best row of every transaction_id in a streaming
+  aggregate and writes the rows of the ids that a micro-batch touched.
+
+The best row can only get better, so the current rows are the best among all written
+ones, in any order and however often a row was written. Every so many batches they are
+written as one snapshot, which later reads start from.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from ledgerloom.functions import parse_event_time, utc_date, valid_amount
-from ledgerloom.functions.exact_sum import part_columns, parts_total, sum_parts
-from ledgerloom.operators.cleaning import dedup_latest, parse_timestamp
+from ledgerloom.functions import valid_amount
+from ledgerloom.operators.cleaning import dedup_latest, derive_date, filter_valid_amounts, parse_timestamp
+from ledgerloom.operators.totals import daily_totals
 from ledgerloom.schemas import FEED_SCHEMA
-from ledgerloom.session import (
-    list_children,
-    make_dirs,
-    path_exists,
-    read_marker,
-    ship_package,
-    unique_name,
-    write_marker,
-)
+from ledgerloom.session import list_children, make_dirs, path_exists, read_marker, unique_name, write_marker
 from ledgerloom.sources import feed
 
-_ROW_FIELDS = ["customer_id", "amount", "timestamp", "merchant"]
-STATE_SCHEMA = "customer_id string, amount float, timestamp timestamp, merchant string"
 PARSED_SCHEMA = ("transaction_id string, customer_id string, amount float, timestamp timestamp, "
                  "merchant string")
-CHANGE_SCHEMA = ("sign int, transaction_id string, customer_id string, amount float, "
-                 "timestamp timestamp, merchant string, amount_missing boolean")
+
+#: Landing files are taken however old they are. Spark otherwise skips files dated more
+#: than a week before the newest one.
+MAX_FILE_AGE = "36500d"
+
+#: Micro-batches after which the current rows are written as a snapshot.
+SNAPSHOT_BATCHES = 20
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
@@ -67,106 +52,33 @@ def stream_source_path(spark: SparkSession, path: str) -> str:
 
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(FEED_SCHEMA)
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(stream_source_path(spark, path))
 
 
-# ---- the best row of a transaction ----------------------------------------------------
-def _rank(row: tuple) -> tuple:
-    """Sort key of (customer_id, amount, timestamp, merchant): smaller is better.
-
-    Latest time first (missing last), larger amount (NaN largest, missing last), then
-    smaller customer and merchant (missing last), text by code point.
-    """
-    customer, amount, ts, merchant = row
-    t = (1, 0.0) if ts is None else (0, -pd.Timestamp(ts).value)
-    if amount is None:
-        a = (2, 0.0)
-    elif math.isnan(amount):
-        a = (0, 0.0)
-    else:
-        a = (1, -amount)
-    c = (1, "") if customer is None else (0, customer)
-    m = (1, "") if merchant is None else (0, merchant)
-    return t, a, c, m
-
-
-def _clean(v):
-    """NULL-like pandas values (None, NaT) to None; timestamps to datetime."""
-    if v is None or v is pd.NaT:
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    return v
-
-
-_OUT_COLUMNS = ["sign", "transaction_id"] + _ROW_FIELDS + ["amount_missing"]
+def _best_row() -> Column:
+    """The row that batch deduplication keeps, as an aggregate: latest time, then larger
+    amount (NaN largest), then smaller customer and merchant, missing values last."""
+    amount = F.col("amount")
+    size = F.when(amount.isNull(), 2).when(F.isnan(amount), 0).otherwise(1)
+    missing_last = [c for name in ("customer_id", "merchant") for c in (F.col(name).isNull(), F.col(name))]
+    return F.min(F.struct(F.col("timestamp").isNull().alias("o1"), (-F.unix_micros("timestamp")).alias("o2"),
+                          size.alias("o3"), F.when(size == 1, -amount).alias("o4"),
+                          *[c.alias(f"o{i}") for i, c in enumerate(missing_last, 5)],
+                          "customer_id", "amount", "timestamp", "merchant"))
 
 
-def _rows(pdf: pd.DataFrame) -> list[tuple]:
-    """Rows as (customer_id, amount, timestamp, merchant) tuples. Arrow turns a NULL
-    float into NaN, so the ``amount_missing`` flag tells a missing amount from NaN."""
-    cols = list(pdf.columns)
-    ci, ai, ti, mi, xi = (cols.index(c) for c in _ROW_FIELDS + ["amount_missing"])
-    return [(_clean(r[ci]), None if r[xi] else float(r[ai]), _clean(r[ti]), _clean(r[mi]))
-            for r in pdf.values.tolist()]
+def latest_rows(parsed: DataFrame, *within: Column) -> DataFrame:
+    """The best row per transaction_id (and group of ``within``), batch or streaming."""
+    best = parsed.groupBy("transaction_id", *within).agg(_best_row().alias("best"))
+    return best.select("transaction_id", *[f"best.{c}" for c in ("customer_id", "amount", "timestamp", "merchant")])
 
 
-def _latest_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the best row of one transaction_id; emit (-1 old, +1 new) when it changes.
-
-    Input rows arrive already shaped as change rows with sign +1, so the common case,
-    the first sighting of an id in a single row, passes its input frame through.
-    """
-    tid = key[0]
-    frames = list(batches)
-    if not state.exists and len(frames) == 1 and len(frames[0]) == 1:
-        state.update(_rows(frames[0])[0])
-        yield frames[0]
-        return
-    candidates: list[tuple] = []
-    for pdf in frames:
-        candidates.extend(_rows(pdf))
-    previous = tuple(state.get) if state.exists else None
-    if previous is not None:
-        candidates.append(previous)
-    best = min(candidates, key=_rank)
-    if previous is not None and _rank(best) == _rank(previous):
-        return
-    rows = ([(-1, tid) + previous] if previous is not None else []) + [(1, tid) + best]
-    state.update(best)
-    out = {name: [r[i] for r in rows] for i, name in enumerate(_OUT_COLUMNS[:-1])}
-    out["amount_missing"] = [r[3] is None for r in rows]
-    yield pd.DataFrame(out)
-
-
-def latest_changes(parsed: DataFrame) -> DataFrame:
-    """Streaming changes of the best row per transaction_id (sign -1 / +1), from rows
-    whose time is already parsed."""
-    ship_package(parsed.sparkSession)
-    shaped = parsed.select(F.lit(1).alias("sign"), "transaction_id", "customer_id", "amount",
-                           "timestamp", "merchant", F.col("amount").isNull().alias("amount_missing"))
-    changes = shaped.groupBy("transaction_id").applyInPandasWithState(
-        _latest_step, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    amount = (F.when(F.col("amount_missing"), F.lit(None).cast("float"))
-              .when(F.col("amount").isNull(), F.lit(float("nan")).cast("float"))
-              .otherwise(F.col("amount")))
-    return changes.select("sign", "transaction_id", "customer_id", amount.alias("amount"),
-                          "timestamp", "merchant")
-
-
-DELTA_SCHEMA = ("customer_id string, transaction_date date, "
-                + ", ".join(f"{c} {'double' if c.endswith('big') else 'bigint'}" for c in part_columns()))
-
-
-def change_deltas(changes: DataFrame) -> DataFrame:
-    """Per (customer, day) contribution of a set of changes to the clean totals, as the
-    parts of an exact sum, so later retractions cancel earlier additions exactly."""
-    valid = changes.where(valid_amount("amount"))
-    return (valid.groupBy("customer_id", utc_date("timestamp").alias("transaction_date"))
-            .agg(*sum_parts("amount", weight=F.col("sign"))))
+def totals_of(latest: DataFrame) -> DataFrame:
+    """Daily totals per customer of rows that are already one per transaction."""
+    return daily_totals(latest.transform(filter_valid_amounts).transform(derive_date))
 
 
 # ---- the jobs ---------------------------------------------------------------------------
@@ -174,11 +86,15 @@ class FeedStreams:
     """The streaming jobs of one landing folder, with their output under ``out_dir``."""
 
     def __init__(self, spark: SparkSession, source: str, out_dir: str,
-                 max_files_per_trigger: int | None = None):
+                 max_files_per_trigger: int | None = None,
+                 before_commit: Callable[[str, int], None] | None = None):
+        """``before_commit(query, batch_id)`` is called between a batch's rows and its marker
+        and may raise to stop the query there."""
         self.spark = spark
         self.source = source
         self.out = out_dir.rstrip("/")
         self.max_files = max_files_per_trigger
+        self.before_commit = before_commit or (lambda query, batch_id: None)
 
     def _path(self, name: str) -> str:
         return f"{self.out}/{name}"
@@ -196,6 +112,7 @@ class FeedStreams:
         attempt = unique_name(f"{query}-{batch_id:012d}")
         for table, df in outputs.items():
             df.write.mode("errorifexists").parquet(self._path(f"{table}/{attempt}"))
+        self.before_commit(query, batch_id)
         write_marker(self.spark, marker, attempt)
 
     def start_intake(self, trigger_once: bool = True):
@@ -222,22 +139,18 @@ class FeedStreams:
         return self._start(stream.writeStream.foreachBatch(handle), "intake", trigger_once)
 
     def start_latest(self, trigger_once: bool = True):
-        """Track the kept row of every transaction_id over the reduced micro-batches, so
-        one state call sees at most one row per id per reduced batch. The reduced folder
-        may also hold attempts of intake batches that were replayed; their rows are
-        the same rows again, which leave the state unchanged."""
+        """Track the kept row of every transaction_id over the reduced micro-batches. The
+        reduced folder may also hold attempts of intake batches that were replayed; their
+        rows are the same rows again, which change nothing."""
         def handle(batch: DataFrame, batch_id: int) -> None:
-            changes = batch.persist()
-            try:
-                self._write_batch("latest", batch_id, {"changes": changes, "deltas": change_deltas(changes)})
-            finally:
-                changes.unpersist()
+            self._write_batch("latest", batch_id, {"latest": batch})
 
         reduced_dir = self._path("reduced")
         make_dirs(self.spark, reduced_dir)
-        reduced = (self.spark.readStream.schema(PARSED_SCHEMA)
+        reduced = (self.spark.readStream.schema(PARSED_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
                    .option("recursiveFileLookup", "true").parquet(reduced_dir))
-        return self._start(latest_changes(reduced).writeStream.foreachBatch(handle), "latest", trigger_once)
+        return self._start(latest_rows(reduced).writeStream.outputMode("update").foreachBatch(handle),
+                           "latest", trigger_once)
 
     def _start(self, writer, name: str, trigger_once: bool):
         writer = writer.option("checkpointLocation", self._path(f"checkpoints/{name}"))
@@ -252,39 +165,52 @@ class FeedStreams:
             query.awaitTermination()
             if query.exception() is not None:
                 raise query.exception()
+        self._snapshot()
 
     # ---- current results -------------------------------------------------------------
-    def _read(self, name: str, schema: str) -> DataFrame:
-        """The committed attempts of one output table, named by the batch markers."""
-        query = "latest" if name in ("changes", "deltas") else "intake"
-        attempts = [read_marker(self.spark, self._path(f"committed/{m}")).strip()
-                    for m in list_children(self.spark, self._path("committed"))
-                    if m.startswith(f"{query}-") and ".pending" not in m]
-        paths = [self._path(f"{name}/{a}") for a in attempts]
+    def _committed(self, query: str) -> list[tuple[int, str]]:
+        """Batch id and marker name of every committed batch, in order."""
+        names = [m for m in list_children(self.spark, self._path("committed"))
+                 if m.startswith(f"{query}-") and ".pending" not in m]
+        return sorted((int(m.rsplit("-", 1)[1]), m) for m in names)
+
+    def _attempts(self, markers: list[tuple[int, str]]) -> list[str]:
+        return [read_marker(self.spark, self._path(f"committed/{m}")).strip() for _, m in markers]
+
+    def _read(self, paths: list[str], schema: str) -> DataFrame:
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*[self._path(p) for p in paths])
+
+    def _intake(self, name: str, schema: str) -> DataFrame:
+        return self._read([f"{name}/{a}" for a in self._attempts(self._committed("intake"))], schema)
+
+    def _since_snapshot(self) -> tuple[list[tuple[int, str]], list[tuple[int, str]]]:
+        """The newest snapshot, if any, and the batches after it."""
+        snapshot = self._committed("snapshot")[-1:]
+        covered = snapshot[0][0] if snapshot else -1
+        return snapshot, [m for m in self._committed("latest") if m[0] > covered]
+
+    def _snapshot(self) -> None:
+        _, later = self._since_snapshot()
+        if len(later) >= SNAPSHOT_BATCHES:
+            self._write_batch("snapshot", later[-1][0], {"snapshot": self.latest_rows()})
 
     def latest_rows(self) -> DataFrame:
         """The current best row of every transaction seen."""
-        changes = self._read("changes", CHANGE_SCHEMA).drop("amount_missing")
-        keys = ["transaction_id"] + _ROW_FIELDS
-        return (changes.groupBy(*keys).agg(F.sum("sign").alias("net"))
-                .where(F.col("net") > 0).select(*keys))
+        snapshot, later = self._since_snapshot()
+        paths = [f"snapshot/{a}" for a in self._attempts(snapshot)] + [f"latest/{a}" for a in self._attempts(later)]
+        return dedup_latest(self._read(paths, PARSED_SCHEMA))
 
     def daily_totals(self) -> DataFrame:
-        deltas = self._read("deltas", DELTA_SCHEMA)
-        folded = (deltas.groupBy("customer_id", "transaction_date")
-                  .agg(*[F.sum(c).alias(c) for c in part_columns()]))
-        return (folded.where(F.col("_s_n") > 0)
-                .select("customer_id", "transaction_date", parts_total().alias("daily_total")))
+        return totals_of(self.latest_rows())
 
     def quarantine(self) -> DataFrame:
-        return self._read("quarantine", "record_id bigint, received_at timestamp, source string, "
+        return self._intake("quarantine", "record_id bigint, received_at timestamp, source string, "
                                         "body string, reason string")
 
     def funnel(self) -> DataFrame:
-        counts = self._read("counts", "records_read bigint, rejected bigint, accepted bigint").agg(
+        counts = self._intake("counts", "records_read bigint, rejected bigint, accepted bigint").agg(
             *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
               for c in ("records_read", "rejected", "accepted")])
         latest = self.latest_rows().agg(
@@ -303,24 +229,13 @@ class FeedStreams:
             (z["deduped"] - z["invalid_removed"]).cast("long").alias("valid_rows"))
 
 
-def watermarked_totals(records: DataFrame, delay: str = "2 days") -> DataFrame:
-    """Streaming daily totals per customer that leave out late records.
+def watermarked_rows(records: DataFrame, delay: str = "2 days") -> DataFrame:
+    """The best row per transaction and day among the records that are not late, for a
+    stream in update mode.
 
-    The watermark trails the largest transaction time seen by ``delay``; a record whose
-    time is older than the watermark when it arrives is dropped, and a day's totals are
-    emitted once the watermark passes the end of that day. Within the watermark, exact
-    redeliveries are dropped, and the latest row of a transaction is kept as in batch
-    cleaning only among rows that arrive together.
+    The watermark trails the largest transaction time seen by ``delay``. A record whose day
+    ended before it is dropped on arrival, and so is the state of that day.
     """
-    accepted = feed.accepted_rows(feed.conform(records))
-    timed = (accepted.select("transaction_id", "customer_id", "amount",
-                             parse_event_time("timestamp").alias("event_time"), "merchant")
-             .where(F.col("event_time").isNotNull())
-             .withWatermark("event_time", delay)
-             .dropDuplicatesWithinWatermark(["transaction_id", "customer_id", "amount", "event_time",
-                                             "merchant"]))
-    valid = timed.where(valid_amount("amount"))
-    return (valid.groupBy(F.window("event_time", "1 day").alias("day"), "customer_id")
-            .agg(*sum_parts("amount"))
-            .select("customer_id", utc_date(F.col("day.start")).alias("transaction_date"),
-                    parts_total().alias("daily_total")))
+    accepted = parse_timestamp(feed.accepted_rows(feed.conform(records)).drop("record_id"))
+    timed = accepted.where(F.col("timestamp").isNotNull()).withWatermark("timestamp", delay)
+    return latest_rows(timed, F.window("timestamp", "1 day"))

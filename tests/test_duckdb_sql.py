@@ -61,7 +61,6 @@ CASES = [
     (reports.customer_day_anomalies, ref.CUSTOMER_DAY_ANOMALIES_SQL),
     (jobs.serving_after_incremental_refresh, ref.REFRESH_SERVING_INCREMENTAL_SQL),
     (jobs.generate_and_load, ref.GENERATE_AND_LOAD_SQL),
-    (streams.watermarked_feed_totals, ref.WATERMARKED_FEED_TOTALS_ONE_BATCH_SQL),
     (reports.quality_gate, ref.QUALITY_GATE_SQL),
 ]
 

@@ -80,6 +80,13 @@ def test_odd_bodies(spark):
         '{"transaction_id": "a", "customer_id": "c", "amount": 1.5}',
         '{"transaction_id": "a", "customer_id": " c ", "amount": "8.90", "timestamp": "", "x": 1}',
         '{"Transaction_ID": "a", "customer_id": "c", "amount": 1, "timestamp": "t"}',
+        '{"transaction_id": "a", "customer_id": "c", "amount": 1, "timestamp": "t"} junk',
+        '{"transaction_id": "a", "customer_id": "c", "amount": 1, "timestamp": "t"}{"x": 1}',
+        '{"transaction_id": "a", "customer_id": "c", "amount": 1, "timestamp": "t"}, {"x": 1}',
+        "{'transaction_id': 'a', 'customer_id': 'c', 'amount': 1, 'timestamp': 't'}",
+        '\n\t {"transaction_id": "a", "customer_id": "c", "amount": 1, "timestamp": "t"}\n',
+        '',
+        'null',
     ]
     now = dt.datetime(2026, 3, 5)
     df = spark.createDataFrame([(i, now, "pos", b) for i, b in enumerate(bodies)], FEED_SCHEMA)
@@ -87,7 +94,8 @@ def test_odd_bodies(spark):
     reasons = [conformed[i].reason for i in range(len(bodies))]
     assert reasons == ["null_body", "malformed_json", "malformed_json", "malformed_json",
                        "missing_transaction_id", "missing_customer_id", "missing_amount", "bad_amount",
-                       "bad_amount", "missing_timestamp", None, "missing_transaction_id"]
+                       "bad_amount", "missing_timestamp", None, "missing_transaction_id",
+                       *["malformed_json"] * 4, None, "malformed_json", "malformed_json"]
     ok = conformed[10]
     assert (ok.customer_id, ok.amount, ok.timestamp, ok.merchant) == (" c ", _float32(8.9), "", None)
 

@@ -4,18 +4,26 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
+import time
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from oracle import normalize
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerloom.operators.cleaning import dedup_latest, parse_timestamp
 from ledgerloom.operators.totals import clean_daily_totals
+from ledgerloom.plans.jobs import RunStopped
+from ledgerloom.plans.streams import watermarked_feed_totals
 from ledgerloom.schemas import FEED_SCHEMA
 from ledgerloom.sources import feed, tables
-from ledgerloom.streaming.feed import FeedStreams, read_feed_stream, watermarked_totals
+from ledgerloom.sources.versioned import VersionedTable
+from ledgerloom.streaming.feed import FeedStreams
+from ledgerloom.streaming.ingest import run_ingest
 
 
 def _land(spark, records, folder, parts, reverse=False):
@@ -58,56 +66,68 @@ def test_stream_with_restart_equals_batch(spark, data_dir, scratch, reverse):
     assert f.rejected == jobs.quarantine().count()
 
 
-def test_restart_resumes_without_double_counting(spark, data_dir, scratch):
-    root = str(data_dir / "sf0.001")
-    records = tables.feed_records(spark, root)
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+@pytest.mark.parametrize("query", ["intake", "latest"])
+def test_restart_between_rows_and_marker(spark, data_dir, scratch, query, zone):
+    records = tables.feed_records(spark, str(data_dir / "sf0.001"))
     landing = f"{scratch}/landing"
     _land(spark, records, landing, 3)
-    out = f"{scratch}/out"
-    source = f"{landing}/arrival-*"
-    FeedStreams(spark, source, out, max_files_per_trigger=1).start_latest().awaitTermination()
-    again = FeedStreams(spark, source, out, max_files_per_trigger=1)
-    again.run_to_end()
-    accepted = feed.conform_schema(records).drop("record_id")
-    expected = Counter(normalize(clean_daily_totals(accepted, ordered=False).collect()))
-    assert Counter(normalize(again.daily_totals().collect())) == expected
 
+    def stop(name, batch_id):
+        if (name, batch_id) == (query, 0):
+            raise RuntimeError("stopped before the marker")
 
-def test_watermark_leaves_out_late_records(spark, scratch):
-    # made-up landing records: the last file carries one record weeks behind the others.
-    # Spark drops input older than the watermark of the previous micro-batch, so the late
-    # record arrives two files after the one that moved the watermark.
-    def body(tid, ts, amount):
-        return json.dumps({"transaction_id": tid, "customer_id": "C1", "amount": amount,
-                           "timestamp": ts, "merchant": "M"})
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        with pytest.raises(StreamingQueryException):
+            FeedStreams(spark, f"{landing}/arrival-*", f"{scratch}/out", 1, before_commit=stop).run_to_end()
+        again = FeedStreams(spark, f"{landing}/arrival-*", f"{scratch}/out", 1)
+        again.run_to_end()
+        accepted = feed.conform_schema(records).drop("record_id")
+        expected = Counter(normalize(clean_daily_totals(accepted, ordered=False).collect()))
+        assert Counter(normalize(again.daily_totals().collect())) == expected
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
 
-    t0 = dt.datetime(2026, 3, 5)
-    early = [(1, t0, "pos", body("a", "2026-03-01T10:00:00Z", 5.0)),
-             (2, t0, "pos", body("b", "2026-03-10T10:00:00Z", 7.0))]
-    middle = [(4, t0, "pos", body("d", "2026-03-20T10:00:00Z", 1.0))]
-    late = [(3, t0, "pos", body("c", "2026-02-01T10:00:00Z", 9.0))]
+
+def _body(tid, ts, amount):
+    """A made-up landing record."""
+    return json.dumps({"transaction_id": tid, "customer_id": "C1", "amount": amount, "timestamp": ts, "merchant": "M"})
+
+
+def test_old_landing_files_count_and_snapshots_keep_results(spark, scratch, monkeypatch):
+    monkeypatch.setattr("ledgerloom.streaming.feed.SNAPSHOT_BATCHES", 2)
     landing = f"{scratch}/landing"
-    spark.createDataFrame(early, FEED_SCHEMA).coalesce(1).write.parquet(f"{landing}/a")
-    spark.createDataFrame(middle, FEED_SCHEMA).coalesce(1).write.parquet(f"{landing}/b")
-    spark.createDataFrame(late, FEED_SCHEMA).coalesce(1).write.parquet(f"{landing}/c")
-    stream = read_feed_stream(spark, f"{landing}/*", max_files_per_trigger=1)
-    query = (watermarked_totals(stream, "2 days").writeStream.format("memory").queryName("wm_totals")
-             .outputMode("append").option("checkpointLocation", f"{scratch}/ckpt")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    days = {r.transaction_date for r in spark.sql("SELECT * FROM wm_totals").collect()}
-    assert dt.date(2026, 2, 1) not in days
-    assert dt.date(2026, 3, 1) in days
+    jobs = FeedStreams(spark, f"{landing}/*", f"{scratch}/out")
+    table = VersionedTable(spark, None, None, f"{scratch}/own")
+    for i in range(3):
+        row = (i, dt.datetime(2026, 3, 5), "pos", _body(f"t{i}", "2026-03-01T10:00:00Z", 1.0 + i))
+        spark.createDataFrame([row], FEED_SCHEMA).coalesce(1).write.parquet(f"{landing}/{i}")
+        for file in (Path(landing) / str(i)).glob("*.parquet") if i else ():
+            old = time.time() - 10 * 86400
+            os.utime(file, (old, old))
+        jobs.run_to_end()
+        run_ingest(spark, f"{landing}/*", table, f"{scratch}/ingest")
+    assert [tuple(r) for r in jobs.daily_totals().collect()] == [("C1", dt.date(2026, 3, 1), 6.0)]
+    assert len(jobs._committed("snapshot")) == 1
+    assert table.view().count() == 3
+
+
+def test_watermark_leaves_out_late_records_and_counts_corrections_once(spark, scratch):
+    t0 = dt.datetime(2026, 3, 5)
+    rows = [_body("a", "2026-03-01T10:00:00Z", 5.0), _body("b", "2026-03-10T10:00:00Z", 7.0),
+            _body("b", "2026-03-10T11:00:00Z", 2.0), _body("d", "2026-03-20T10:00:00Z", 1.0),
+            _body("c", "2026-02-01T10:00:00Z", 9.0)]
+    feed_rows = [(i, t0 + dt.timedelta(hours=i), "pos", body) for i, body in enumerate(rows)]
+    spark.createDataFrame(feed_rows, FEED_SCHEMA).write.parquet(f"{scratch}/feed_records.parquet")
+    result = watermarked_feed_totals(spark, scratch, f"{scratch}/out", arrivals=5).collect()
+    assert {(r.transaction_date, r.daily_total) for r in result} == {
+        (dt.date(2026, 3, 1), 5.0), (dt.date(2026, 3, 10), 2.0), (dt.date(2026, 3, 20), 1.0)}
 
 
 @pytest.mark.parametrize("stop_at", ["quarantined", "rows_written", "committed"])
 def test_ingest_restart_lands_every_record_once(spark, data_dir, scratch, stop_at):
-    from pyspark.errors import StreamingQueryException
-
-    from ledgerloom.plans.jobs import RunStopped
-    from ledgerloom.sources.versioned import VersionedTable
-    from ledgerloom.streaming.ingest import run_ingest
-
     root = str(data_dir / "sf0.001")
     records = tables.feed_records(spark, root)
     landing = f"{scratch}/landing"
