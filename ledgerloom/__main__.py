@@ -30,6 +30,7 @@ def _parser() -> argparse.ArgumentParser:
     r = sub.add_parser("report")
     r.add_argument("name", help="a function of ledgerloom.plans.reports, e.g. clean_daily_totals")
     r.add_argument("--root", required=True)
+    r.add_argument("--work-dir", help="read the tables as the jobs that wrote to this folder left them")
     r.add_argument("--out", help="write the result as Parquet to this new folder instead of showing it")
     r.add_argument("--master", help="Spark master, when not set by spark-submit")
     return p
@@ -42,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     size_shuffle_partitions(spark, f"{args.root.rstrip('/')}/transactions.parquet")
     try:
         if args.command == "etl":
-            result = jobs.etl_run(spark, args.root, args.work_dir)
+            result = jobs.etl_run(spark, args.root, args.work_dir, transactions_dir=args.work_dir)
         elif args.command == "daily-run":
             result = jobs.daily_run(spark, args.root, args.work_dir)
         elif args.command == "ingest":
@@ -54,7 +55,7 @@ def main(argv: list[str] | None = None) -> int:
             if query is None or args.name.startswith("_"):
                 print(f"unknown report {args.name!r}", file=sys.stderr)
                 return 2
-            result = query(spark, args.root)
+            result = query(spark, args.root, **({"work_dir": args.work_dir} if args.work_dir else {}))
             if args.out:
                 result.write.mode("errorifexists").parquet(args.out)
                 return 0

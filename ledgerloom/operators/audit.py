@@ -137,19 +137,13 @@ def rows_of_transactions_matching(view: DataFrame, matching: DataFrame) -> DataF
 
 
 def totals_for_keys(view: DataFrame, keys: DataFrame) -> DataFrame:
-    """Clean daily totals restricted to ``keys`` (customer_id, transaction_date),
-    computed from only the transactions that have a row in those keys."""
-    from ledgerloom.operators.cleaning import derive_date, filter_valid_amounts
+    """Clean daily totals restricted to ``keys`` (customer_id, transaction_date). The view is
+    cleaned first, which leaves one row per transaction inside every input partition
+    before anything is shuffled."""
+    from ledgerloom.operators.cleaning import clean_transactions
     from ledgerloom.operators.totals import daily_totals
 
-    dated = view.select(*RAW_COLUMNS,
-                        utc_date(parse_event_time("timestamp")).alias("transaction_date"))
-    candidates = dated.join(keys, TOTALS_KEY, "left_semi")
-    subset = rows_of_transactions_matching(view, candidates)
-    cleaned = (subset.transform(parse_timestamp).transform(dedup_latest)
-               .transform(filter_valid_amounts).transform(derive_date)
-               .join(keys, TOTALS_KEY, "left_semi"))
-    return daily_totals(cleaned)
+    return daily_totals(clean_transactions(view)).join(keys, TOTALS_KEY, "left_semi")
 
 
 def customer_day_anomalies(totals: DataFrame, threshold: float = 3.5, accuracy: int = 10000) -> DataFrame:

@@ -70,14 +70,9 @@ def min_rows_check(view: DataFrame, min_rows: int = 100) -> DataFrame:
             .withColumn("passed", F.col("rows") >= F.col("min_rows")))
 
 
-def source_check(view_with_files: DataFrame | None) -> DataFrame:
-    """Table presence, current rows and the distinct data files holding them.
-
-    ``view_with_files`` is the current view with a ``file_path`` column, or None when
-    the table cannot be read.
-    """
-    if view_with_files is None:
-        raise ValueError("use missing_source_row for a missing table")
+def source_check(view_with_files: DataFrame) -> DataFrame:
+    """Current rows of an existing table and the distinct data files (``file_path``) holding
+    them."""
     return (view_with_files.agg(F.count(F.lit(1)).cast("long").alias("rows"),
                                 F.count_distinct("file_path").cast("long").alias("files"))
             .select(F.lit(True).alias("table_exists"), "rows", "files",

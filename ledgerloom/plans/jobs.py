@@ -18,7 +18,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import quality, synthetic, totals, versions
+from ledgerloom.operators import audit, quality, synthetic, totals, versions
 from ledgerloom.operators.quality import QualityGateError
 from ledgerloom.plans import reports
 from ledgerloom.schemas import RAW_COLUMNS
@@ -162,7 +162,7 @@ def etl_run(spark: SparkSession, root: str, work_dir: str | None = None, min_row
 
     if not table.exists():
         raise QualityGateError("source check failed: the transaction table does not exist")
-    src = quality.source_check(table.view(with_file=True)).collect()[0]
+    src = quality.source_check(table.source_rows()).collect()[0]
     if not src["passed"]:
         raise QualityGateError("source check failed: the current view has no rows",
                                [src.asDict()])
@@ -177,13 +177,20 @@ def etl_run(spark: SparkSession, root: str, work_dir: str | None = None, min_row
     quality.enforce_gate(staged)
     step("gated")
 
-    serving = _serving(spark, root, work)
-    result = serving.upsert(staged, before_commit=lambda: step("serving_written"), check_keys=False)
+    def verify(written: DataFrame) -> None:
+        _verify(staged, written)
+        step("serving_written")
+
+    result = _serving(spark, root, work).upsert(staged, before_commit=verify, check_keys=False)
     step("committed")
-    check = quality.verify_load(staged, result).collect()[0]
+    return result
+
+
+def _verify(batch: DataFrame, written: DataFrame) -> None:
+    """Stop a load whose written rows do not hold the batch; it is then never committed."""
+    check = quality.verify_load(batch, written).collect()[0]
     if not check["passed"]:
         raise QualityGateError("load verification failed", [check.asDict()])
-    return result
 
 
 def serving_after_etl_run(spark: SparkSession, root: str, work_dir: str | None = None,
@@ -229,18 +236,18 @@ def etl_rerun_after_stop(spark: SparkSession, root: str, work_dir: str | None =
 
 
 def refresh_serving_incremental(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
-    """Cheaper refresh after an append: recompute only the daily totals touched by the
-    newest write, gate them, and upsert them into the serving table. Returns the
+    """Cheaper refresh after an append: gate and upsert only the daily totals that the newest
+    write can have changed, those its corrections moved away from included. Returns the
     serving table after the load; raises like :func:`etl_run` when the gate fails."""
     work = _work(spark, work_dir, "refresh")
-    batch = _stage(spark, reports.incremental_totals_latest_append(spark, root),
+    table = tables.transactions(spark, root)
+    newest = reports.newest_rows(table)
+    changed = audit.rows_of_transactions_matching(table.view(), newest)
+    batch = _stage(spark, audit.totals_for_keys(table.view(), audit.touched_keys(changed)),
                    f"{work}/staging/touched_totals")
     quality.enforce_gate(batch)
-    result = _serving(spark, root, work).upsert(batch, check_keys=False)
-    check = quality.verify_load(batch, result).collect()[0]
-    if not check["passed"]:
-        raise QualityGateError("load verification failed", [check.asDict()])
-    return result
+    return _serving(spark, root, work).upsert(batch, before_commit=lambda written: _verify(batch, written),
+                                              check_keys=False)
 
 
 def serving_after_incremental_refresh(spark: SparkSession, root: str,
@@ -327,7 +334,7 @@ def daily_run(spark: SparkSession, root: str, work_dir: str | None = None, seed:
               anchor=synthetic.DEFAULT_ANCHOR) -> DataFrame:
     """The scheduled daily job: load a fresh dirty batch into the transaction table
     (replace, then append), then run the ETL that refreshes and verifies the serving
-    table. Returns the serving table after the run."""
+    table. Returns the serving table after the run; raises like :func:`etl_run`."""
     work = _work(spark, work_dir, "daily")
     generate_and_load(spark, root, work, seed=seed, anchor=anchor)
-    return serving_after_etl_run(spark, root, work, transactions_dir=work)
+    return etl_run(spark, root, work, transactions_dir=work)

@@ -23,28 +23,32 @@ from ledgerloom.operators.cleaning import (
 )
 from ledgerloom.schemas import TOTALS_KEY
 from ledgerloom.sources import feed, tables
+from ledgerloom.sources.serving import ServingTable
+from ledgerloom.sources.versioned import VersionedTable
 
 DEFAULT_CUSTOMER = "C00000001"
 
 
-def _current(spark: SparkSession, root: str) -> DataFrame:
-    return tables.transactions(spark, root).view()
+def _current(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    return tables.transactions(spark, root, work_dir).view()
 
 
 # ---- scans -------------------------------------------------------------------------
-def scan_latest(spark: SparkSession, root: str) -> DataFrame:
+# ``work_dir`` is the folder that jobs wrote to: with it, a read shows the table as they
+# left it instead of the stored one.
+def scan_latest(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """The current contents: rows of the last replacing write and every later commit."""
-    return _current(spark, root)
+    return _current(spark, root, work_dir)
 
 
-def scan_as_of(spark: SparkSession, root: str, version: int = 5) -> DataFrame:
+def scan_as_of(spark: SparkSession, root: str, version: int = 5, work_dir: str | None = None) -> DataFrame:
     """The table as it stood at ``version``; an unknown version raises."""
-    return tables.transactions(spark, root).view(version)
+    return tables.transactions(spark, root, work_dir).view(version)
 
 
-def load_history(spark: SparkSession, root: str) -> DataFrame:
+def load_history(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Every committed write, newest first, with its parameters as a map."""
-    return (tables.transactions(spark, root).history()
+    return (tables.transactions(spark, root, work_dir).history()
             .select("version", F.col("committed_at").alias("timestamp"), "operation",
                     F.map_from_entries(F.transform(
                         "parameters", lambda p: F.struct(p["name"].alias("key"),
@@ -241,20 +245,22 @@ def view_row_diff(spark: SparkSession, root: str, before: int = 5, after: int =
 def incremental_totals_latest_append(spark: SparkSession, root: str) -> DataFrame:
     """Current totals of only the (customer, day) keys touched by the newest write."""
     table = tables.transactions(spark, root)
-    latest = table.latest_version()
-    newest_rows = table.view(latest, with_version=True).where(F.col("load_version") == latest)
-    keys = audit.touched_keys(newest_rows)
-    return audit.totals_for_keys(table.view(), keys)
+    return audit.totals_for_keys(table.view(), audit.touched_keys(newest_rows(table)))
 
 
-def row_count(spark: SparkSession, root: str, version: int = 5) -> DataFrame:
+def newest_rows(table: VersionedTable) -> DataFrame:
+    """The rows that the newest write stored."""
+    return table.rows_of(table.visible_versions()[-1:])
+
+
+def row_count(spark: SparkSession, root: str, version: int = 5, work_dir: str | None = None) -> DataFrame:
     """Rows of the current view, of the view as of ``version`` and of the serving table."""
-    table = tables.transactions(spark, root)
+    table = tables.transactions(spark, root, work_dir)
     parts = [
         table.view().agg(F.count(F.lit(1)).alias("rows")).select(F.lit("current").alias("target"), "rows"),
         table.view(version).agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(f"as_of_{version}").alias("target"), "rows"),
-        tables.served_totals(spark, root).agg(F.count(F.lit(1)).alias("rows"))
+        serving(spark, root, work_dir).agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit("serving").alias("target"), "rows"),
     ]
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
@@ -273,7 +279,7 @@ def source_check(spark: SparkSession, root: str) -> DataFrame:
     if not table.exists():
         return spark.createDataFrame([(False, 0, 0, False)],
                                      "table_exists boolean, rows bigint, files bigint, passed boolean")
-    return quality.source_check(table.view(with_file=True))
+    return quality.source_check(table.source_rows())
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
@@ -287,16 +293,29 @@ def quality_gate(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---- serving-table reads -----------------------------------------------------------
-def lookup_customer(spark: SparkSession, root: str, customer: str = DEFAULT_CUSTOMER) -> DataFrame:
+def serving(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """The serving table, as jobs left it in ``work_dir`` or as stored."""
+    if not work_dir:
+        return tables.served_totals(spark, root)
+    return ServingTable(spark, f"{work_dir.rstrip('/')}/serving", tables.served_totals_path(root)).read()
+
+
+def preview_serving(spark: SparkSession, root: str, rows: int = 10, work_dir: str | None = None) -> DataFrame:
+    """Any ``rows`` rows of the serving table, as a quick look after a load."""
+    return serving(spark, root, work_dir).limit(rows)
+
+
+def lookup_customer(spark: SparkSession, root: str, customer: str = DEFAULT_CUSTOMER,
+                    work_dir: str | None = None) -> DataFrame:
     """All stored totals of one customer, newest date first."""
-    return (tables.served_totals(spark, root).where(F.col("customer_id") == customer)
+    return (serving(spark, root, work_dir).where(F.col("customer_id") == customer)
             .orderBy(F.desc("transaction_date")))
 
 
 def lookup_customer_since(spark: SparkSession, root: str, customer: str = DEFAULT_CUSTOMER,
-                          since: dt.date = dt.date(2026, 2, 15)) -> DataFrame:
+                          since: dt.date = dt.date(2026, 2, 15), work_dir: str | None = None) -> DataFrame:
     """One customer's stored totals from ``since`` onward (inclusive), newest first."""
-    return (tables.served_totals(spark, root)
+    return (serving(spark, root, work_dir)
             .where((F.col("customer_id") == customer) & (F.col("transaction_date") >= F.lit(since)))
             .orderBy(F.desc("transaction_date")))
 

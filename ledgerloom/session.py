@@ -104,6 +104,12 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex[:12]}"
 
 
+def claim(spark: SparkSession, path: str) -> bool:
+    """Create an empty file that only one caller can create; False for all others."""
+    fs, p = _path(spark, path)
+    return bool(fs.createNewFile(p))
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> bool:
     """Create a small file once (a commit marker). Returns False, and leaves the file as
     it is, when it already exists."""

@@ -90,8 +90,9 @@ class ServingTable:
         self.replace(self.spark.createDataFrame([], SERVING_SCHEMA))
         return True
 
-    def replace(self, rows: DataFrame, before_commit: Callable[[], None] | None = None) -> int:
-        """Write ``rows`` as the next snapshot and commit it; returns its number."""
+    def replace(self, rows: DataFrame, before_commit: Callable[[DataFrame], None] | None = None) -> int:
+        """Write ``rows`` as the next snapshot and commit it; returns its number.
+        ``before_commit`` gets the written rows and may raise to keep them uncommitted."""
         snaps = self.committed_snapshots()
         number = snaps[-1] + 1 if snaps else 0
         laid_out = (rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
@@ -101,12 +102,12 @@ class ServingTable:
         folder = unique_name(f"{number:012d}")
         laid_out.write.mode("errorifexists").parquet(f"{self._snapshots_dir}/{folder}")
         if before_commit is not None:
-            before_commit()
+            before_commit(self.spark.read.schema(SERVING_SCHEMA).parquet(f"{self._snapshots_dir}/{folder}"))
         if not write_marker(self.spark, f"{self._snapshots_dir}/{number:012d}.committed", folder):
             raise RuntimeError(f"snapshot {number} was committed by another writer")
         return number
 
-    def upsert(self, batch: DataFrame, before_commit: Callable[[], None] | None = None,
+    def upsert(self, batch: DataFrame, before_commit: Callable[[DataFrame], None] | None = None,
                check_keys: bool = True) -> DataFrame:
         """Apply :func:`upsert_frame` and store the result as one new snapshot.
 

@@ -30,15 +30,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.schemas import COMMIT_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, VERSION_COLUMN, same_types
-from ledgerloom.session import list_children, path_exists, unique_name
+from ledgerloom.session import claim, list_children, path_exists, unique_name
 
 OVERWRITE = "Overwrite"
 APPEND = "Append"
 
-# Upper bound on commit log rows collected to the driver; a daily writer reaches it
-# after thousands of years.
-MAX_COMMITS = 1_000_000
-
 
 class UnknownVersionError(ValueError):
     """Raised when a requested version has no commit."""
@@ -69,6 +65,11 @@ def mode_of(parameters_col: str = "parameters"):
     return parameter("mode", parameters_col)
 
 
+def _utc(micros: int | None) -> dt.datetime | None:
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return None if micros is None else epoch + dt.timedelta(microseconds=micros)
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, data_path: str | None, log_path: str | None,
                  write_root: str | None = None):
@@ -123,14 +124,12 @@ class VersionedTable:
             if log is None:
                 continue
             rows = (log.select(F.col("version").cast("long").alias("v"),
-                               F.col("committed_at").alias("t"),
+                               F.unix_micros(F.col("committed_at").cast("timestamp")).alias("t"),
                                mode_of().alias("m"), parameter("txnId").alias("x"),
                                parameter("dataPath").alias("p"))
-                    .limit(MAX_COMMITS + 1).collect())
-            if len(rows) > MAX_COMMITS:
-                raise RuntimeError("commit log is larger than expected")
+                    .collect())
             for r in rows:
-                found[int(r.v)] = Commit(int(r.v), r.t, r.m, owner, r.x, r.p)
+                found[int(r.v)] = Commit(int(r.v), _utc(r.t), r.m, owner, r.x, r.p)
         self._commits = [found[v] for v in sorted(found)]
         return self._commits
 
@@ -140,6 +139,10 @@ class VersionedTable:
             raise UnknownVersionError("the table has no committed version")
         return commits[-1].version
 
+    def source_rows(self) -> DataFrame:
+        """The current view with the file of every row; no rows before the first commit."""
+        return self.rows_of(self.visible_versions() if self.commits() else [], with_file=True)
+
     def visible_versions(self, version: int | None = None) -> list[Commit]:
         """The commits whose rows make up the view as of ``version`` (default: latest)."""
         commits = self.commits()
@@ -243,8 +246,10 @@ class VersionedTable:
               extra_params: list[tuple[str, str]] | None = None) -> int:
         """Store ``batch`` as a new version and commit it; returns the new version.
 
-        The rows go to their own folder first (overwritten on retry); the commit row is
-        written only afterwards, so a stop at any point leaves every view unchanged.
+        The writer first claims the next free version number, which no other writer can then
+        get. The rows go to a folder of their own; the commit row is written only afterwards,
+        so a stop at any point leaves every view unchanged and at most a gap in the numbers.
+        Writers that run at the same time take effect in the order of their versions.
         """
         if mode not in (OVERWRITE, APPEND):
             raise ValueError(f"unknown write mode {mode!r}")
@@ -255,18 +260,17 @@ class VersionedTable:
                 f"batch schema {batch.schema.simpleString()} does not match "
                 f"{RAW_SCHEMA.simpleString()}")
         commits = self.commits(refresh=True)
-        last = commits[-1] if commits else None
-        version = last.version + 1 if last else 0
+        version = commits[-1].version + 1 if commits else 0
+        while not claim(self.spark, f"{self.write_root}/claims/{version:020d}"):
+            version += 1
         data_path = unique_name(f"{self._own_data}/v{version:012d}")
         batch.select(*RAW_COLUMNS).write.mode("errorifexists").parquet(data_path)
         if before_commit is not None:
             before_commit()
+        last = commits[-1] if commits else None
         now = dt.datetime.now(dt.timezone.utc)
         if last and last.committed_at is not None:
-            prev = last.committed_at
-            if prev.tzinfo is None:
-                prev = prev.replace(tzinfo=dt.timezone.utc)
-            now = max(now, prev + dt.timedelta(microseconds=1))
+            now = max(now, last.committed_at + dt.timedelta(microseconds=1))
         params = ([("mode", mode), ("partitionBy", "[]"), ("dataPath", data_path)]
                   + ([("txnId", txn)] if txn else []) + list(extra_params or []))
         row = (version, now, "WRITE", params,
