@@ -125,6 +125,8 @@ def best_rows(query: np.ndarray, own_id: int, k: int, ids: np.ndarray, numbers:
     sizes, columns = np.abs(query), {}
     for j in range(int(sizes.max()).bit_length()):
         has = sizes >> j & 1 == 1
+        if not has.any():
+            continue
         planes = np.where((query < 0)[has, None, None], ~slices[has], slices[has])
         for b in range(slices.shape[1]):
             columns.setdefault(j + b, []).append(planes[:, b])
