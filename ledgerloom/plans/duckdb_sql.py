@@ -186,16 +186,22 @@ ROW_COUNT_SQL = _views() + """
 SELECT 'current' AS target, (SELECT count(*) FROM cur)::BIGINT AS rows
 UNION ALL SELECT 'serving', (SELECT count(*) FROM served_totals)::BIGINT"""
 
-INCREMENTAL_TOTALS_LATEST_APPEND_SQL = _views() + """
+_NEWEST = "load_version = (SELECT max(version) FROM loads)"
+
+
+def _totals_touched_by(rows: str) -> str:
+    return _views() + """
 , touched AS (
   SELECT DISTINCT customer_id, CAST(CASE WHEN regexp_full_match(timestamp, '""" + _TIME_REGEX + """')
       THEN try_strptime(timestamp, '%Y-%m-%dT%H:%M:%SZ') END AS DATE) AS transaction_date
-  FROM transactions WHERE load_version = (SELECT max(version) FROM loads)
+  FROM """ + rows + """
 )
 SELECT c.* FROM clean_totals c SEMI JOIN touched t
   ON c.customer_id = t.customer_id AND c.transaction_date = t.transaction_date"""
 
 
+INCREMENTAL_TOTALS_LATEST_APPEND_SQL = _totals_touched_by("transactions WHERE " + _NEWEST)
+
 TOTALS_DIFF_6_11_SQL = (
     "WITH b AS (" + _views("6") + "SELECT * FROM clean_totals), "
     "a AS (" + _views("11") + "SELECT * FROM clean_totals)\n" + """
@@ -427,8 +433,11 @@ SELECT k.customer_id, k.transaction_date, k.daily_total, m.median_total, s.mad,
 FROM known k JOIN med m USING (customer_id) JOIN spread s USING (customer_id)
 WHERE s.mad > 0 AND (k.daily_total - m.median_total) / (1.4826 * s.mad) > 3.5"""
 
+# Also the keys of earlier rows of the transactions in the newest write.
 REFRESH_SERVING_INCREMENTAL_SQL = (
-    "WITH t AS (" + INCREMENTAL_TOTALS_LATEST_APPEND_SQL + """),
+    "WITH t AS (" + _totals_touched_by(
+        "cur SEMI JOIN (SELECT transaction_id AS id FROM transactions WHERE " + _NEWEST
+        + ") ON transaction_id IS NOT DISTINCT FROM id") + """),
 gate AS (
   SELECT count(*) FILTER (WHERE daily_total <= 0 OR isnan(daily_total) OR isinf(daily_total)
                           OR customer_id IS NULL OR transaction_date IS NULL) = 0 AS pass FROM t
