@@ -3,15 +3,16 @@
 A sum of doubles depends on the order of its terms once partial sums grow large (a
 customer-day with billions of rows), so totals are summed in fixed point instead. Each
 finite amount x, widened to double, is split into its integer part and its fraction in
-units of 2^-40; the fraction is split again at 2^20. The three parts are summed as
-64-bit integers (exact and associative, so partial aggregation and any partitioning give
-the same result), and the total in units of 2^-40 is rebuilt per group as a 38-digit
-decimal and rounded to cents with integer arithmetic.
-
-This is exact for every 32-bit amount of magnitude at least 2^-17 (smaller fractions are
-rounded to 2^-40), for fewer than 2^43 rows per group and for totals below 10^15.
-NULL amounts are ignored (all NULL gives NULL), any NaN or both infinities give NaN, an
-infinity gives that infinity.
+units of 2^-40; the fraction is split again at 2^20. These parts are summed as 64-bit
+integers. Integer parts from 2^24 up, which are rare, are summed as decimals, and those
+from 2^63 up as decimals in units of 2^40. All of these sums are associative, so partial
+aggregation and any partitioning give the same result. The total is rebuilt per group
+and rounded to cents with integer arithmetic; from 10^18 up, where a double holds no
+cents, it is the nearest double.
+
+This is exact for 32-bit amounts (fractions are rounded to 2^-40), for fewer than 2^39
+rows per group. NULL amounts are ignored (all NULL gives NULL), any NaN or both infinities
+give NaN, an infinity gives that infinity.
 """
 
 from __future__ import annotations
@@ -21,9 +22,12 @@ from pyspark.sql import functions as F
 
 _FRACTION_BITS = 40
 _LOW_BITS = 20
-_SAFE_INTEGER = float(2 ** 53)
+_BIG = float(2 ** 24)
+_HUGE = float(2 ** 63)
+_HUGE_UNIT = float(2 ** 40)
+_CENTS_BELOW = 10 ** 18
 
-PARTS = ["whole", "frac_hi", "frac_lo", "big", "n", "nan", "pos_inf", "neg_inf"]
+PARTS = ["whole", "frac_hi", "frac_lo", "big", "huge", "n", "nan", "pos_inf", "neg_inf"]
 
 
 def _c(x: Column | str) -> Column:
@@ -39,14 +43,15 @@ def sum_parts(amount: Column | str, prefix: str = "_s_", weight: Column | None =
     x = _c(amount).cast("double")
     w = weight if weight is not None else F.lit(1)
     finite = ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
-    small = finite & (F.abs(x) < F.lit(_SAFE_INTEGER))
+    small, huge = F.abs(x) < F.lit(_BIG), F.abs(x) >= F.lit(_HUGE)
     whole = x.try_cast("long")
     fraction = F.rint((x - whole.cast("double")) * F.lit(float(2 ** _FRACTION_BITS))).try_cast("long")
     return [
         F.sum(F.when(small, whole * w)).alias(prefix + "whole"),
-        F.sum(F.when(small, F.shiftright(fraction, _LOW_BITS) * w)).alias(prefix + "frac_hi"),
-        F.sum(F.when(small, fraction.bitwiseAND(F.lit((1 << _LOW_BITS) - 1)) * w)).alias(prefix + "frac_lo"),
-        F.sum(F.when(finite & ~small, x * w)).alias(prefix + "big"),
+        F.sum(F.when(finite & ~huge, F.shiftright(fraction, _LOW_BITS) * w)).alias(prefix + "frac_hi"),
+        F.sum(F.when(finite & ~huge, fraction.bitwiseAND(F.lit((1 << _LOW_BITS) - 1)) * w)).alias(prefix + "frac_lo"),
+        F.sum(F.when(finite & ~small & ~huge, (whole * w).cast("decimal(28,0)"))).alias(prefix + "big"),
+        F.sum(F.when(finite & huge, (x / F.lit(_HUGE_UNIT) * w).cast("decimal(28,0)"))).alias(prefix + "huge"),
         F.sum(F.when(x.isNotNull(), w)).alias(prefix + "n"),
         F.sum(F.when(F.isnan(x), w)).alias(prefix + "nan"),
         F.sum(F.when(x == F.lit(float("inf")), w)).alias(prefix + "pos_inf"),
@@ -60,7 +65,8 @@ def parts_total(prefix: str = "_s_") -> Column:
         return F.coalesce(F.col(prefix + name), F.lit(0))
 
     dec = "decimal(38,0)"
-    units = (part("whole").cast(dec) * F.lit(2 ** _FRACTION_BITS).cast(dec)
+    whole = part("whole").cast(dec) + part("big").cast(dec)
+    units = (F.when(F.abs(whole) < F.lit(_CENTS_BELOW).cast(dec), whole) * F.lit(2 ** _FRACTION_BITS).cast(dec)
              + part("frac_hi").cast(dec) * F.lit(2 ** _LOW_BITS).cast(dec)
              + part("frac_lo").cast(dec))
     half = F.lit(2 ** (_FRACTION_BITS - 1)).cast(dec)
@@ -68,17 +74,12 @@ def parts_total(prefix: str = "_s_") -> Column:
     # floor((|units| * 100 + half) / scale) by exact integer steps: subtracting the
     # remainder leaves a multiple of scale, so the division has no rounding.
     shifted = F.abs(units) * F.lit(100).cast(dec) + half
-    quotient = ((shifted - F.pmod(shifted, scale)) / scale).cast("long")
-    cents = F.signum(units).cast("long") * quotient
-    exact = cents.cast("double") / F.lit(100.0)
-    total = exact + F.coalesce(F.col(prefix + "big"), F.lit(0.0))
+    cents = F.signum(units) * ((shifted - F.pmod(shifted, scale)) / scale).cast("double")
+    total = (F.coalesce(cents / F.lit(100.0), whole.cast("double"))
+             + part("huge").cast("double") * F.lit(_HUGE_UNIT))
     nan, pos, neg = part("nan"), part("pos_inf"), part("neg_inf")
     return (F.when(part("n") <= 0, F.lit(None).cast("double"))
             .when((nan > 0) | ((pos > 0) & (neg > 0)), F.lit(float("nan")))
             .when(pos > 0, F.lit(float("inf")))
             .when(neg > 0, F.lit(float("-inf")))
             .otherwise(total))
-
-
-def part_columns(prefix: str = "_s_") -> list[str]:
-    return [prefix + p for p in PARTS]

@@ -3,7 +3,7 @@ amounts, late rows, float narrowing and differences between views or versions.""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import parse_event_time, round_cents, to_float32, utc_date, valid_amount
@@ -43,22 +43,21 @@ def timestamp_ties(view: DataFrame) -> DataFrame:
     the kept row. The kept row's amount is the largest among the tied rows, because
     amount is the first tie-breaker.
 
-    Distinct row values are counted first (exact copies collapse inside each input
-    partition), so the per-id window that finds the latest time sees only a few rows
-    per id, however often an id repeats.
+    Every step is an aggregation that starts inside the input partitions: distinct row
+    values, then the rows of one id and time, then the latest time of the id. However
+    often an id occurs, no task holds all of its rows.
     """
     per_value = (view.where(F.col("transaction_id").isNotNull())
                  .select(*RAW_COLUMNS, parse_event_time("timestamp").alias("event_time"))
                  .where(F.col("event_time").isNotNull())
                  .groupBy(*RAW_COLUMNS, "event_time").agg(F.count(F.lit(1)).alias("n")))
-    latest = F.max("event_time").over(Window.partitionBy("transaction_id"))
-    at_latest = per_value.withColumn("_latest", latest).where(F.col("event_time") == F.col("_latest"))
-    return (at_latest.groupBy("transaction_id")
-            .agg(F.sum("n").cast("long").alias("tied_rows"),
-                 F.count(F.lit(1)).cast("long").alias("distinct_rows"),
-                 F.max("amount").alias("winning_amount"))
-            .where(F.col("distinct_rows") >= 2)
-            .select("transaction_id", "tied_rows", "distinct_rows", "winning_amount"))
+    per_time = (per_value.groupBy("transaction_id", "event_time")
+                .agg(F.sum("n").alias("tied_rows"), F.count(F.lit(1)).alias("distinct_rows"),
+                     F.max("amount").alias("winning_amount")))
+    return (per_time.groupBy("transaction_id")
+            .agg(F.max(F.struct("event_time", "tied_rows", "distinct_rows", "winning_amount")).alias("latest"))
+            .select("transaction_id", "latest.tied_rows", "latest.distinct_rows", "latest.winning_amount")
+            .where(F.col("distinct_rows") >= 2))
 
 
 def unparseable_timestamps(view: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Analytics across the versions of the transaction table.
 
-The commit list is small (one entry per write) and known on the driver; it becomes a
-small table that is broadcast, never the data rows. Work that needs the view as of
+The commit list has one entry per write and is known on the driver; it becomes a table
+that the data rows are joined with. Work that needs the view as of
 every version runs as one job whose cost grows with the stored rows: within a segment
 (a replacing write and the appends after it) each view contains the previous one, so
 counts and totals of every view follow from the changes of each transaction's kept row
@@ -10,9 +10,9 @@ and prefix sums over the segment's versions.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerloom.functions import parse_event_time, utc_date, valid_amount
 from ledgerloom.functions.exact_sum import PARTS, parts_total, sum_parts
@@ -20,61 +20,47 @@ from ledgerloom.operators.cleaning import latest_first_order
 from ledgerloom.sources.versioned import OVERWRITE, Commit, VersionedTable
 
 
-def views_containing(commits: list[Commit]) -> dict[int, list[int]]:
-    """For each committed version u, the committed versions v whose view holds u's rows."""
-    out: dict[int, list[int]] = {}
-    for i, c in enumerate(commits):
-        vs = [c.version]
-        for later in commits[i + 1:]:
-            if later.mode == OVERWRITE:
-                break
-            vs.append(later.version)
-        out[c.version] = vs
-    return out
-
-
 def commits_frame(spark: SparkSession, commits: list[Commit]) -> DataFrame:
-    """version, mode, committed_at, previous commit time and the views holding its rows."""
-    holders = views_containing(commits)
-    rows = []
-    for i, c in enumerate(commits):
-        prev = commits[i - 1].committed_at if i > 0 else None
-        rows.append((c.version, c.mode, c.committed_at, prev, holders[c.version]))
-    schema = T.StructType([
-        T.StructField("version", T.LongType(), False),
-        T.StructField("mode", T.StringType(), True),
-        T.StructField("committed_at", T.TimestampType(), True),
-        T.StructField("previous_committed_at", T.TimestampType(), True),
-        T.StructField("in_views", T.ArrayType(T.LongType()), False),
-    ])
-    return spark.createDataFrame(rows, schema)
+    """version, mode, committed_at, previous commit time and segment: the replacing write
+    that starts the version's view. The view of a version is the rows of its segment up
+    to it.
+
+    Built from Arrow data, whose size Spark knows: joins broadcast this table while it is
+    below ``spark.sql.autoBroadcastJoinThreshold`` and sort both sides beyond it.
+    """
+    times = [c.committed_at for c in commits]
+    segments = segment_of(commits)
+    time = pa.timestamp("us", "UTC")
+    return spark.createDataFrame(pa.table({
+        "version": pa.array([c.version for c in commits], pa.int64()),
+        "mode": pa.array([c.mode for c in commits], pa.string()),
+        "committed_at": pa.array(times, time),
+        "previous_committed_at": pa.array([None, *times][:len(times)], time),
+        "segment": pa.array([segments[c.version] for c in commits], pa.int64()),
+    }))
 
 
 def version_row_counts(table: VersionedTable, only: list[int] | None = None) -> DataFrame:
     """Per committed version: its mode, the rows it wrote and the rows visible as of it.
 
-    One aggregation counts the stored rows per version; its result has one row per
-    commit, like the commit log, so the visible counts (sums over each view's
-    versions) are derived from it on the driver. ``only`` limits the report to some
-    versions; then only the versions their views contain are scanned.
+    One aggregation counts the stored rows per version; running sums over each segment
+    give the visible rows. ``only`` limits the report to some versions; then only the
+    segments that hold them are scanned.
     """
     commits = table.commits()
-    holders = views_containing(commits)
-    wanted = set(only) if only is not None else {c.version for c in commits}
-    needed = [c for c in commits if wanted & set(holders[c.version])]
-    counts: dict[int, int] = {}
-    if needed:
-        rows = (table.rows_of(needed, with_version=True).groupBy("load_version")
-                .agg(F.count(F.lit(1)).alias("n")).collect())
-        counts = {int(r.load_version): int(r.n) for r in rows}
-    visible = {c.version: 0 for c in commits}
-    for c in needed:
-        for v in holders[c.version]:
-            visible[v] += counts.get(c.version, 0)
-    out = [(c.version, c.mode, counts.get(c.version, 0), visible[c.version])
-           for c in commits if c.version in wanted]
-    return table.spark.createDataFrame(
-        out, "version bigint, mode string, rows_written bigint, rows_visible bigint")
+    if only is not None:
+        segments = segment_of(commits)
+        wanted = {segments[v] for v in only if v in segments}
+        commits = [c for c in commits if segments[c.version] in wanted]
+    written = (table.rows_of(commits, with_version=True).groupBy(F.col("load_version").alias("version"))
+               .agg(F.count(F.lit(1)).alias("n")))
+    upto = Window.partitionBy("segment").orderBy("version").rowsBetween(Window.unboundedPreceding, 0)
+    counted = (commits_frame(table.spark, commits).join(written, "version", "left")
+               .withColumn("rows_written", F.coalesce("n", F.lit(0)))
+               .withColumn("rows_visible", F.sum("rows_written").over(upto)))
+    if only is not None:
+        counted = counted.where(F.col("version").isin(only))
+    return counted.select("version", "mode", "rows_written", "rows_visible")
 
 
 def _zero_if_null(c: str):
@@ -116,12 +102,9 @@ def kept_row_changes(table: VersionedTable) -> DataFrame:
     many rows sends few of them; a running minimum over the id's versions then follows
     its kept row.
     """
-    spark = table.spark
-    segments = segment_of(table.commits())
-    seg_map = F.broadcast(spark.createDataFrame(
-        [(v, b) for v, b in segments.items()], "_v bigint, segment bigint"))
-    rows = table.committed_rows().withColumn("timestamp", parse_event_time("timestamp"))
-    rows = rows.join(seg_map, rows["load_version"] == seg_map["_v"]).drop("_v")
+    segments = commits_frame(table.spark, table.commits()).select(F.col("version").alias("load_version"), "segment")
+    rows = (table.committed_rows().withColumn("timestamp", parse_event_time("timestamp"))
+            .join(segments, "load_version"))
     per_version = Window.partitionBy("segment", "transaction_id", "load_version").orderBy(*latest_first_order())
     best = (rows.withColumn("_keep_rank", F.row_number().over(per_version))
             .where(F.col("_keep_rank") == 1)
@@ -158,10 +141,6 @@ def funnel_per_version(table: VersionedTable) -> DataFrame:
     +1/-1 events for deduplicated rows, valid rows and (customer, day) groups; and
     prefix sums of the events over the segment's versions give every view's counts.
     """
-    spark = table.spark
-    commits = table.commits()
-    seg_map = spark.createDataFrame([(v, b) for v, b in segment_of(commits).items()],
-                                    "_v bigint, segment bigint")
     running = kept_row_changes(table)
     ok_cur = F.col("cur.ok").cast("int")
     ok_prev = F.coalesce(F.col("prev.ok").cast("int"), F.lit(0))
@@ -177,22 +156,16 @@ def funnel_per_version(table: VersionedTable) -> DataFrame:
     group_events = (present.withColumn("dp", F.col("p") - F.coalesce(F.lag("p").over(by_key), F.lit(0)))
                     .groupBy("segment", "load_version").agg(F.sum("dp").alias("d_groups")))
 
-    info = commits_frame(spark, commits).select("version").join(
-        F.broadcast(seg_map), F.col("version") == F.col("_v")).drop("_v")
-    events = (info.join(id_events, (info["version"] == id_events["load_version"])
-                        & (info["segment"] == id_events["segment"]), "left")
-              .select(info["version"], info["segment"], "d_dedup", "d_valid"))
-    events = (events.join(group_events, (events["version"] == group_events["load_version"])
-                          & (events["segment"] == group_events["segment"]), "left")
-              .select(events["version"], events["segment"], "d_dedup", "d_valid", "d_groups"))
+    events = commits_frame(table.spark, table.commits()).select("version", "segment")
+    for part in (id_events, group_events):
+        events = events.join(part.withColumnRenamed("load_version", "version"), ["segment", "version"], "left")
     upto = Window.partitionBy("segment").orderBy("version").rowsBetween(Window.unboundedPreceding, 0)
     cumulative = events.select(
         "version",
         F.sum(F.coalesce("d_dedup", F.lit(0))).over(upto).alias("deduped"),
         F.sum(F.coalesce("d_valid", F.lit(0))).over(upto).alias("valid_rows"),
         F.sum(F.coalesce("d_groups", F.lit(0))).over(upto).alias("total_groups"))
-    read = version_row_counts(table).select(F.col("version").alias("_rv"), F.col("rows_visible").alias("rows_read"))
-    out = cumulative.join(read, cumulative["version"] == read["_rv"]).drop("_rv")
+    out = cumulative.join(version_row_counts(table).select("version", F.col("rows_visible").alias("rows_read")), "version")
     return out.select(
         F.col("version"),
         _zero_if_null("rows_read").alias("rows_read"),
@@ -227,7 +200,7 @@ def late_rows_per_version(table: VersionedTable) -> DataFrame:
     """Rows of each write (after the first) whose time is before the previous commit."""
     commits = table.commits()
     info = commits_frame(table.spark, commits).where(F.col("previous_committed_at").isNotNull())
-    limits = F.broadcast(info.select(F.col("version").alias("_v"), "previous_committed_at"))
+    limits = info.select(F.col("version").alias("_v"), "previous_committed_at")
     rows = table.committed_rows().select("load_version", parse_event_time("timestamp").alias("ts"))
     late = (rows.join(limits, rows["load_version"] == limits["_v"])
             .where(F.col("ts") < F.col("previous_committed_at"))

@@ -266,14 +266,15 @@ def replay_versions_into_serving(spark: SparkSession, root: str, work_dir: str |
     """Rebuild the serving table by upserting the totals as of every committed version,
     in version order, starting from the stored serving table.
 
-    The totals that change at each version come from one job and are staged once; each
-    upsert then applies one version's changed keys, which leaves the same table as
+    The totals that change at each version come from one job and are staged once, in
+    version order, so that an upsert reads little more than its own version; each upsert then applies one version's changed keys, which leaves the same table as
     applying that version's full totals (unchanged totals rewrite the same value and
     nothing is ever deleted).
     """
     work = _work(spark, work_dir, "replay")
     table = tables.transactions(spark, root)
-    per_view = _stage(spark, versions.totals_changes_per_version(table), f"{work}/staging/totals_changes")
+    changes = versions.totals_changes_per_version(table).repartitionByRange("view_version", "customer_id")
+    per_view = _stage(spark, changes.sortWithinPartitions("view_version"), f"{work}/staging/totals_changes")
     serving = _serving(spark, root, work)
     result = serving.read()
     for commit in table.commits():

@@ -89,3 +89,14 @@ def test_funnel_and_totals_per_version(spark, tmp_path_factory, plan):
     assert replayed.keys() == serving.keys()
     for k, v in serving.items():
         assert (math.isnan(v) and math.isnan(replayed[k])) or replayed[k] == v
+
+
+def test_reports_over_many_appends(spark, scratch):
+    n = 20_000
+    rows = [("t", "C1", 1.0, "2024-01-01T10:00:00Z", "M", v) for v in range(0, n, 4)]
+    root = write_root(spark, f"{scratch}/long", rows, [(0, "Overwrite")] + [(v, "Append") for v in range(1, n)])
+    table = VersionedTable(spark, f"{root}/transactions.parquet", f"{root}/loads.parquet")
+    last = versions.version_row_counts(table).orderBy("version").tail(2)
+    assert [(r.version, r.rows_written, r.rows_visible) for r in last] == [(n - 2, 0, n // 4), (n - 1, 0, n // 4)]
+    assert versions.funnel_per_version(table).where("total_groups = 1 and valid_rows = 1").count() == n
+    assert versions.late_rows_per_version(table).agg({"late_rows": "sum"}).head()[0] == n // 4 - 1
