@@ -10,6 +10,9 @@ from ledgerloom.functions import parse_event_time, round_cents, to_float32, utc_
 from ledgerloom.operators.cleaning import dedup_latest, parse_timestamp
 from ledgerloom.schemas import RAW_COLUMNS, TOTALS_KEY
 
+#: Join keys that rows without a transaction id are spread over.
+NULL_ID_PARTS = 64
+
 
 def duplicate_groups(view: DataFrame) -> DataFrame:
     """Ids with at least two rows: row count, distinct five-column tuples and whether
@@ -130,9 +133,17 @@ def touched_keys(rows: DataFrame) -> DataFrame:
 def rows_of_transactions_matching(view: DataFrame, matching: DataFrame) -> DataFrame:
     """Every row of ``view`` whose transaction_id (NULL matching NULL) occurs in
     ``matching``. Keeping the latest row per id on this subset gives exactly the kept
-    rows of the whole view that lie in ``matching``'s ids."""
-    ids = matching.select(F.col("transaction_id").alias("_id")).distinct()
-    return view.join(ids, view["transaction_id"].eqNullSafe(ids["_id"]), "left_semi")
+    rows of the whole view that lie in ``matching``'s ids.
+
+    Rows without an id all match the same one, so they are spread over ``NULL_ID_PARTS``
+    join keys by their other columns.
+    """
+    ids = (matching.select(F.col("transaction_id").alias("_id")).distinct()
+           .withColumn("_id_part", F.explode(F.when(F.col("_id").isNull(), F.sequence(F.lit(0), F.lit(NULL_ID_PARTS - 1)))
+                                             .otherwise(F.array(F.lit(0))))))
+    others = [c for c in RAW_COLUMNS if c != "transaction_id"]
+    part = F.when(view["transaction_id"].isNull(), F.pmod(F.hash(*others), F.lit(NULL_ID_PARTS))).otherwise(0)
+    return view.join(ids, view["transaction_id"].eqNullSafe(ids["_id"]) & (part == ids["_id_part"]), "left_semi")
 
 
 def totals_for_keys(view: DataFrame, keys: DataFrame) -> DataFrame:

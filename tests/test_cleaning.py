@@ -142,3 +142,11 @@ def test_cleaned_rows_sum_to_the_totals(spark):
     cleaned = clean_transactions(df)
     summed = totals.daily_totals(cleaned)
     assert sorted(map(tuple, summed.collect())) == sorted(EDGE_TOTALS)
+
+
+def test_rows_without_an_id_match_each_other_once(spark):
+    view = raw(spark, [(None, f"C{i}", float(i), None, None) for i in range(200)] + [("a", "C", 1.0, None, None)] * 2)
+    none, named = raw(spark, [(None, "X", 1.0, None, None)] * 2), raw(spark, [("a", "X", 1.0, None, None)] * 2)
+    assert audit.rows_of_transactions_matching(view, none).count() == 200
+    assert audit.rows_of_transactions_matching(view, named).count() == 2
+    assert audit.rows_of_transactions_matching(view, none.union(named)).count() == 202
