@@ -17,7 +17,7 @@ give NaN, an infinity gives that infinity.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 _FRACTION_BITS = 40
@@ -34,11 +34,12 @@ def _c(x: Column | str) -> Column:
     return F.col(x) if isinstance(x, str) else x
 
 
-def sum_parts(amount: Column | str, prefix: str = "_s_", weight: Column | None = None) -> list[Column]:
+def sum_parts(amount: Column | str, prefix: str = "_s_", weight: Column | None = None,
+              window: WindowSpec | None = None) -> list[Column]:
     """Aggregate expressions whose results :func:`parts_total` turns into the total.
 
     ``weight`` (an integer column such as +1/-1) multiplies every term, so retractions
-    cancel earlier additions exactly.
+    cancel earlier additions exactly. With ``window`` they are sums over that window.
     """
     x = _c(amount).cast("double")
     w = weight if weight is not None else F.lit(1)
@@ -46,17 +47,19 @@ def sum_parts(amount: Column | str, prefix: str = "_s_", weight: Column | None =
     small, huge = F.abs(x) < F.lit(_BIG), F.abs(x) >= F.lit(_HUGE)
     whole = x.try_cast("long")
     fraction = F.rint((x - whole.cast("double")) * F.lit(float(2 ** _FRACTION_BITS))).try_cast("long")
-    return [
-        F.sum(F.when(small, whole * w)).alias(prefix + "whole"),
-        F.sum(F.when(finite & ~huge, F.shiftright(fraction, _LOW_BITS) * w)).alias(prefix + "frac_hi"),
-        F.sum(F.when(finite & ~huge, fraction.bitwiseAND(F.lit((1 << _LOW_BITS) - 1)) * w)).alias(prefix + "frac_lo"),
-        F.sum(F.when(finite & ~small & ~huge, (whole * w).cast("decimal(28,0)"))).alias(prefix + "big"),
-        F.sum(F.when(finite & huge, (x / F.lit(_HUGE_UNIT) * w).cast("decimal(28,0)"))).alias(prefix + "huge"),
-        F.sum(F.when(x.isNotNull(), w)).alias(prefix + "n"),
-        F.sum(F.when(F.isnan(x), w)).alias(prefix + "nan"),
-        F.sum(F.when(x == F.lit(float("inf")), w)).alias(prefix + "pos_inf"),
-        F.sum(F.when(x == F.lit(float("-inf")), w)).alias(prefix + "neg_inf"),
-    ]
+    terms = {
+        "whole": F.when(small, whole * w),
+        "frac_hi": F.when(finite & ~huge, F.shiftright(fraction, _LOW_BITS) * w),
+        "frac_lo": F.when(finite & ~huge, fraction.bitwiseAND(F.lit((1 << _LOW_BITS) - 1)) * w),
+        "big": F.when(finite & ~small & ~huge, (whole * w).cast("decimal(28,0)")),
+        "huge": F.when(finite & huge, (x / F.lit(_HUGE_UNIT) * w).cast("decimal(28,0)")),
+        "n": F.when(x.isNotNull(), w),
+        "nan": F.when(F.isnan(x), w),
+        "pos_inf": F.when(x == F.lit(float("inf")), w),
+        "neg_inf": F.when(x == F.lit(float("-inf")), w),
+    }
+    return [(F.sum(term).over(window) if window is not None else F.sum(term)).alias(prefix + name)
+            for name, term in terms.items()]
 
 
 def parts_total(prefix: str = "_s_") -> Column:

@@ -29,7 +29,8 @@ def latest_first_order(time_col: str = "timestamp") -> list[Column]:
             F.asc_nulls_last("customer_id"), F.asc_nulls_last("merchant")]
 
 
-def dedup_latest(df: DataFrame, key: str = "transaction_id", time_col: str = "timestamp") -> DataFrame:
+def dedup_latest(df: DataFrame, key: str = "transaction_id", time_col: str = "timestamp",
+                 then: tuple[str, ...] = ()) -> DataFrame:
     """One row per ``key`` (all NULL keys form one group): the latest row by
     :func:`latest_first_order`.
 
@@ -37,8 +38,11 @@ def dedup_latest(df: DataFrame, key: str = "transaction_id", time_col: str = "ti
     partition before the shuffle (a partial window group limit) and again after it, so
     a key repeated millions of times sends at most one row per input partition across
     the network. Applying it twice changes nothing.
+
+    Rows that are equal in all data columns tie. ``then`` names further columns that pick
+    among them, smallest first and NULL before all others.
     """
-    w = Window.partitionBy(key).orderBy(*latest_first_order(time_col))
+    w = Window.partitionBy(key).orderBy(*latest_first_order(time_col), *[F.asc_nulls_first(c) for c in then])
     return (df.withColumn("_keep_rank", F.row_number().over(w))
             .where(F.col("_keep_rank") == 1)
             .drop("_keep_rank"))

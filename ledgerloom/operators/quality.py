@@ -3,7 +3,7 @@ gate that blocks a load, and the check after a load."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import is_non_finite, to_float32
@@ -20,15 +20,26 @@ class QualityGateError(RuntimeError):
         self.report = report or []
 
 
+def _violations() -> dict[str, Column]:
+    """Per rule, whether a daily total breaks it."""
+    return {
+        "non_finite_total": is_non_finite("daily_total"),
+        "non_positive_total": F.col("daily_total") <= 0,
+        "null_customer_id": F.col("customer_id").isNull(),
+        "null_transaction_date": F.col("transaction_date").isNull(),
+    }
+
+
+def with_failed_rules(totals: DataFrame) -> DataFrame:
+    """The totals with ``failed_rules``, the names of the rules each one breaks."""
+    return totals.withColumn("failed_rules", F.array_compact(F.array(*[
+        F.when(broken, F.lit(rule)) for rule, broken in _violations().items()])))
+
+
 def quality_counts(totals: DataFrame) -> DataFrame:
     """One row: violations of every rule and the rows checked, in one pass."""
-    return totals.agg(
-        F.count_if(F.col("customer_id").isNull()).alias("null_customer_id"),
-        F.count_if(F.col("transaction_date").isNull()).alias("null_transaction_date"),
-        F.count_if(F.col("daily_total") <= 0).alias("non_positive_total"),
-        F.count_if(is_non_finite("daily_total")).alias("non_finite_total"),
-        F.count(F.lit(1)).alias("rows_checked"),
-    )
+    return totals.agg(*[F.count_if(broken).alias(rule) for rule, broken in _violations().items()],
+                      F.count(F.lit(1)).alias("rows_checked"))
 
 
 def quality_report(totals: DataFrame) -> DataFrame:

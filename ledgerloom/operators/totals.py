@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import utc_date, valid_amount
@@ -50,6 +50,21 @@ def clean_daily_totals(view: DataFrame, ordered: bool = True) -> DataFrame:
     return sorted_totals(totals) if ordered else totals
 
 
+def running_spend(totals: DataFrame, days: int = 30) -> DataFrame:
+    """Each total with the customer's spend over the ``days`` calendar days that end with
+    its day, and the number of days with a total among them. Totals without a customer or
+    a day are left out.
+
+    The window of a customer holds one row per day, however many transactions it made.
+    """
+    known = totals.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull())
+    window = (Window.partitionBy("customer_id").orderBy(F.unix_date("transaction_date"))
+              .rangeBetween(1 - days, Window.currentRow))
+    return (known.select(*TOTALS_KEY, "daily_total", *sum_parts("daily_total", window=window),
+                         F.count(F.lit(1)).over(window).alias("active_days"))
+            .select(*TOTALS_KEY, "daily_total", parts_total().alias(f"spend_{days}d"), "active_days"))
+
+
 def preview_totals(totals: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` totals in customer and date order (a top-k, not a full sort)."""
     return sorted_totals(totals).limit(n)

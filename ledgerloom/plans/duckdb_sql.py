@@ -1,6 +1,6 @@
 """Independent statements of what the queries return, in DuckDB SQL over the stored
 tables registered as views under their names (``transactions``, ``loads``,
-``served_totals``, ``feed_records``). For jobs that write, the statement gives the table
+``served_totals``, ``feed_records``, ``ingest_ledger``, ``served_snapshots``). For jobs that write, the statement gives the table
 the job must leave; for streams, the result once the whole feed is consumed. The tests
 run them next to the Spark queries.
 """
@@ -10,9 +10,10 @@ from __future__ import annotations
 _TIME_REGEX = "[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z"
 
 
-def _views(version: str = "NULL") -> str:
-    """CTEs: commits, the view as of ``version`` (NULL = latest), parsed, dedup,
-    cleaned and clean_totals."""
+def _views(version: str = "NULL", added: str = "") -> str:
+    """CTEs: commits, the view as of ``version`` (NULL = latest) plus the rows of the
+    statement ``added``, parsed, dedup, cleaned and clean_totals."""
+    added = f"UNION ALL SELECT * FROM ({added})" if added else ""
     return f"""
 WITH commits AS (
   SELECT version, committed_at, list_filter(parameters, lambda p: p.name = 'mode')[1].value AS mode
@@ -29,6 +30,7 @@ WITH commits AS (
   WHERE t.load_version BETWEEN bounds.b AND bounds.l
     AND t.load_version IN (SELECT version FROM commits)
     AND (SELECT v FROM target) IN (SELECT version FROM commits)
+  {added}
 ), parsed AS (
   SELECT transaction_id, customer_id, amount,
          CASE WHEN regexp_full_match(timestamp, '{_TIME_REGEX}')
@@ -478,3 +480,92 @@ SELECT nf + np + nc + nd = 0 AS passed,
          AS failed_rules,
        n::BIGINT AS rows_checked
 FROM q"""
+
+CUSTOMER_SPEND_30D_SQL = _views() + """
+SELECT t.customer_id, t.transaction_date, t.daily_total, round(sum(w.daily_total), 2) AS spend_30d,
+       count(*)::BIGINT AS active_days
+FROM clean_totals t JOIN clean_totals w
+  ON w.customer_id = t.customer_id AND w.transaction_date BETWEEN t.transaction_date - 29 AND t.transaction_date
+GROUP BY 1, 2, 3"""
+
+_PASSES = "(customer_id IS NOT NULL AND transaction_date IS NOT NULL AND daily_total > 0 AND isfinite(daily_total))"
+
+TRACE_GATE_FAILURES_SQL = _views() + """
+, broken AS (
+  SELECT 'null_customer_id' AS rule, * FROM clean_totals WHERE customer_id IS NULL
+  UNION ALL SELECT 'null_transaction_date', * FROM clean_totals WHERE transaction_date IS NULL
+  UNION ALL SELECT 'non_positive_total', * FROM clean_totals WHERE daily_total <= 0
+  UNION ALL SELECT 'non_finite_total', * FROM clean_totals WHERE NOT isfinite(daily_total)
+), first_stored AS (
+  SELECT transaction_id, customer_id, amount, merchant, min(load_version) AS load_version,
+         CASE WHEN regexp_full_match(timestamp, '""" + _TIME_REGEX + """')
+              THEN try_strptime(timestamp, '%Y-%m-%dT%H:%M:%SZ') END AS t
+  FROM transactions, bounds
+  WHERE load_version BETWEEN b AND l AND load_version IN (SELECT version FROM commits)
+  GROUP BY ALL
+)
+SELECT rule, c.transaction_id, c.customer_id, c.transaction_date, c.amount, f.load_version
+FROM broken x JOIN cleaned c ON x.customer_id IS NOT DISTINCT FROM c.customer_id
+    AND x.transaction_date IS NOT DISTINCT FROM c.transaction_date
+  JOIN first_stored f ON f.transaction_id IS NOT DISTINCT FROM c.transaction_id
+    AND f.customer_id IS NOT DISTINCT FROM c.customer_id AND f.amount IS NOT DISTINCT FROM c.amount
+    AND f.merchant IS NOT DISTINCT FROM c.merchant AND f.t IS NOT DISTINCT FROM c.timestamp
+WHERE rule <> 'non_finite_total' OR NOT isfinite(c.amount)"""
+
+FEED_RECORD_LINEAGE_SQL = (
+    "WITH rec AS (SELECT a.*, v FROM (" + CONFORM_SCHEMA_SQL + """) a LEFT JOIN (
+  SELECT record_id, min(load_version) AS v FROM ingest_ledger WHERE committed_at IS NOT NULL GROUP BY 1) USING (record_id)
+), today AS (
+  SELECT *, NULL AS v, NULL AS record_id FROM (""" + SCAN_LATEST_SQL + """)
+  UNION ALL SELECT transaction_id, customer_id, amount, timestamp, merchant, v, record_id FROM rec WHERE v IS NOT NULL
+), ranked AS (
+  SELECT record_id, row_number() OVER (PARTITION BY transaction_id
+    ORDER BY CASE WHEN regexp_full_match(timestamp, '""" + _TIME_REGEX + """')
+                  THEN try_strptime(timestamp, '%Y-%m-%dT%H:%M:%SZ') END DESC NULLS LAST,
+             amount DESC NULLS LAST, customer_id NULLS LAST, merchant NULLS LAST,
+             v NULLS FIRST, record_id) AS n
+  FROM today
+)
+SELECT record_id, transaction_id, v AS load_version,
+       record_id IN (SELECT record_id FROM ranked WHERE n = 1 AND record_id IS NOT NULL) AS is_kept
+FROM rec""")
+
+SERVING_KEY_HISTORY_SQL = """
+WITH l AS (SELECT load_id, lag(load_id) OVER (ORDER BY load_id) AS prev
+           FROM (SELECT DISTINCT load_id FROM served_snapshots)),
+a AS (SELECT l.load_id, s.customer_id, s.transaction_date, s.daily_total FROM l JOIN served_snapshots s USING (load_id)),
+b AS (SELECT l.load_id, s.customer_id, s.transaction_date, s.daily_total
+      FROM l JOIN served_snapshots s ON s.load_id = l.prev)
+SELECT coalesce(a.customer_id, b.customer_id) AS customer_id,
+       coalesce(a.transaction_date, b.transaction_date) AS transaction_date,
+       coalesce(a.load_id, b.load_id) AS load_id,
+       CASE WHEN b.load_id IS NULL THEN 'added' WHEN a.load_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       b.daily_total AS before_total, a.daily_total AS after_total
+FROM a FULL JOIN b ON a.load_id = b.load_id AND a.customer_id = b.customer_id AND a.transaction_date = b.transaction_date
+WHERE a.load_id IS NULL OR b.load_id IS NULL OR a.daily_total IS DISTINCT FROM b.daily_total"""
+
+# The landing records join the current view; totals that break a rule are not loaded.
+LANDING_TO_SERVING_SQL = _views(added=CONFORM_SCHEMA_ROWS_SQL) + """
+SELECT customer_id, transaction_date,
+       CASE WHEN a.daily_total IS NULL THEN s.daily_total ELSE CAST(a.daily_total AS FLOAT) END AS daily_total,
+       s.updated_at
+FROM served_totals s FULL JOIN (SELECT * FROM clean_totals WHERE """ + _PASSES + """) a
+  USING (customer_id, transaction_date)"""
+
+READS_AFTER_RUN_SQL = (
+    "SELECT 'history' AS target, count(*) + 1 AS rows FROM loads"
+    "\nUNION ALL SELECT 'current', count(*) FROM (" + WRITE_APPEND_FEED_SQL + ")"
+    "\nUNION ALL SELECT 'previous', count(*) FROM (" + SCAN_LATEST_SQL + ")"
+    "\nUNION ALL SELECT 'oldest', count(*) FROM transactions WHERE load_version = (SELECT min(version) FROM loads)"
+    "\nUNION ALL SELECT 'serving', count(*) FROM (" + LANDING_TO_SERVING_SQL + ")"
+    "\nUNION ALL SELECT 'customer', count(*) FROM (" + LANDING_TO_SERVING_SQL + ") WHERE customer_id = 'C00000001'")
+
+BACKFILL_DAYS_SQL = _views() + """
+, fresh AS (SELECT *, """ + _PASSES + """ AS passes FROM clean_totals
+            WHERE transaction_date BETWEEN DATE '2026-02-16' AND DATE '2026-02-22')
+SELECT s.* FROM served_totals s WHERE transaction_date NOT BETWEEN DATE '2026-02-16' AND DATE '2026-02-22'
+UNION ALL
+SELECT s.* FROM served_totals s SEMI JOIN (SELECT * FROM fresh WHERE NOT passes) USING (customer_id, transaction_date)
+UNION ALL
+SELECT f.customer_id, f.transaction_date, CAST(f.daily_total AS FLOAT), s.updated_at
+FROM (SELECT * FROM fresh WHERE passes) f LEFT JOIN served_totals s USING (customer_id, transaction_date)"""

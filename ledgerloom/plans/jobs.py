@@ -10,9 +10,11 @@ commit records only.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import logging
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +23,10 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import audit, quality, synthetic, totals, versions
 from ledgerloom.operators.quality import QualityGateError
 from ledgerloom.plans import reports
-from ledgerloom.schemas import RAW_COLUMNS
+from ledgerloom.schemas import RAW_COLUMNS, TOTALS_KEY
 from ledgerloom.session import new_work_dir, unique_name, write_marker
 from ledgerloom.sources import feed, tables
-from ledgerloom.sources.serving import ServingTable
+from ledgerloom.sources.serving import ServingTable, replace_days_frame
 from ledgerloom.sources.versioned import SchemaMismatchError
 from ledgerloom.streaming.ingest import run_ingest
 
@@ -262,6 +264,81 @@ def serving_after_incremental_refresh(spark: SparkSession, root: str,
         return _serving(spark, root, work).read()
 
 
+def _set_failing_aside(spark: SparkSession, totals_with_rules: DataFrame, work: str) -> DataFrame:
+    """Store the quality report and the totals that break a rule, with the names of the
+    rules, under ``work``; returns the totals that may be loaded."""
+    quality.quality_report(totals_with_rules).write.parquet(unique_name(f"{work}/quality_report/run"))
+    totals_with_rules.where(F.size("failed_rules") > 0).write.parquet(unique_name(f"{work}/set_aside/run"))
+    return totals_with_rules.where(F.size("failed_rules") == 0).drop("failed_rules")
+
+
+def landing_to_serving(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Take the landing feed into the transaction table as a new version and load the
+    resulting totals into the serving table, which is returned.
+
+    Totals that break a quality rule do not block the others: they are stored with the rules
+    they break under ``work_dir``/set_aside, and their keys keep their stored rows. Raises
+    :class:`QualityGateError` before anything is committed to the serving table when the
+    remaining totals fail the gate or the written table does not hold them.
+    """
+    work = _work(spark, work_dir, "landing")
+    view = ingest_feed(spark, root, work)
+    staged = _stage(spark, quality.with_failed_rules(totals.clean_daily_totals(view, ordered=False)),
+                    f"{work}/staging/totals")
+    batch = _set_failing_aside(spark, staged, work)
+    quality.enforce_gate(batch)
+    return _serving(spark, root, work).upsert(batch, before_commit=lambda written: _verify(batch, written),
+                                              check_keys=False)
+
+
+def reads_after_run(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Run :func:`landing_to_serving`, then count what the everyday reads return on the
+    tables it left: the history, the current, previous and oldest view, the serving table
+    and the rows of one customer."""
+    work = _work(spark, work_dir, "reads")
+    landing_to_serving(spark, root, work)
+    versions_now = [c.version for c in tables.transactions(spark, root, work).commits()]
+    reads = {
+        "history": reports.load_history(spark, root, work_dir=work),
+        "current": reports.scan_latest(spark, root, work_dir=work),
+        "previous": reports.scan_as_of(spark, root, versions_now[-2], work_dir=work),
+        "oldest": reports.scan_as_of(spark, root, versions_now[0], work_dir=work),
+        "serving": reports.serving(spark, root, work),
+        "customer": reports.lookup_customer(spark, root, work_dir=work),
+    }
+    return reduce(DataFrame.unionByName, [
+        rows.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(target).alias("target"), "rows")
+        for target, rows in reads.items()])
+
+
+def backfill_days(spark: SparkSession, root: str, first_day: dt.date = dt.date(2026, 2, 16),
+                  last_day: dt.date = dt.date(2026, 2, 22), work_dir: str | None = None) -> DataFrame:
+    """Make the serving table's days from ``first_day`` to ``last_day`` (inclusive) anew from
+    the current transactions; returns the table after the run.
+
+    Unlike an upsert this removes totals that no transaction backs any more; their rows are
+    listed under ``work_dir``/removed. Totals that break a quality rule are set aside as in
+    :func:`landing_to_serving`. The days change as one unit or, when the run fails, not at all.
+    """
+    work = _work(spark, work_dir, "backfill")
+    within = F.col("transaction_date").between(F.lit(first_day), F.lit(last_day))
+    fresh = totals.clean_daily_totals(tables.transactions(spark, root).view(), ordered=False).where(within)
+    staged = _stage(spark, quality.with_failed_rules(fresh), f"{work}/staging/totals")
+    batch = _set_failing_aside(spark, staged, work)
+    serving = _serving(spark, root, work)
+    stored = serving.read()
+    (stored.where(within).join(staged, TOTALS_KEY, "left_anti")
+     .write.parquet(unique_name(f"{work}/removed/run")))
+
+    def verify(written: DataFrame) -> None:
+        check = quality.verify_load(batch, written).collect()[0]
+        if check["missing_keys"] or check["mismatched"]:
+            raise QualityGateError("backfill verification failed", [check.asDict()])
+
+    serving.replace(replace_days_frame(stored, staged, first_day, last_day), before_commit=verify)
+    return serving.read()
+
+
 def replay_versions_into_serving(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """Rebuild the serving table by upserting the totals as of every committed version,
     in version order, starting from the stored serving table.

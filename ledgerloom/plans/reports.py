@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import parse_event_time, to_float32
-from ledgerloom.operators import audit, quality, totals, versions
+from ledgerloom.operators import audit, lineage, quality, totals, versions
 from ledgerloom.operators.cleaning import (
     clean_transactions,
     dedup_latest,
@@ -134,6 +134,11 @@ def customer_day_anomalies(spark: SparkSession, root: str, threshold: float = 3.
                                         threshold)
 
 
+def customer_spend_30d(spark: SparkSession, root: str) -> DataFrame:
+    """Each clean daily total with the customer's spend over the 30 days up to its day."""
+    return totals.running_spend(totals.clean_daily_totals(_current(spark, root), ordered=False))
+
+
 def approx_distinct_customers_per_day(spark: SparkSession, root: str,
                                       relative_error: float = 0.01) -> DataFrame:
     """Distinct customers with a valid transaction per day, by HyperLogLog++ sketches
@@ -292,6 +297,11 @@ def quality_gate(spark: SparkSession, root: str) -> DataFrame:
     return quality.quality_gate(totals.clean_daily_totals(_current(spark, root), ordered=False))
 
 
+def trace_gate_failures(spark: SparkSession, root: str) -> DataFrame:
+    """The transactions behind totals that block a load, and the write that brought each in."""
+    return lineage.gate_failures(tables.transactions(spark, root).view(with_version=True))
+
+
 # ---- serving-table reads -----------------------------------------------------------
 def serving(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
     """The serving table, as jobs left it in ``work_dir`` or as stored."""
@@ -336,6 +346,10 @@ def serving_refresh_diff(spark: SparkSession, root: str) -> DataFrame:
     return j.where(changed).select(*TOTALS_KEY, "stored_total", "new_total")
 
 
+def serving_key_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per serving key, every load that added, changed or removed its total."""
+    return lineage.serving_key_history(tables.served_snapshots(spark, root))
+
 
 # ---- landing feed -------------------------------------------------------------------
 def conform_schema(spark: SparkSession, root: str) -> DataFrame:
@@ -360,6 +374,13 @@ def feed_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     return totals.clean_daily_totals(accepted, ordered=False)
 
 
+def feed_record_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """Per accepted landing record, the write that stored it and whether its row is the one
+    kept for its transaction today."""
+    return lineage.record_lineage(feed.conform_schema(tables.feed_records(spark, root)),
+                                  tables.ingest_ledger(spark, root), _current(spark, root))
+
+
 def feed_lateness_by_source(spark: SparkSession, root: str, late_after_hours: int = 24) -> DataFrame:
     """How late accepted landing records arrive, per source: records with a parsed time,
     how many arrived more than ``late_after_hours`` after their transaction time, how

@@ -59,6 +59,22 @@ FEED_SCHEMA = T.StructType([
     T.StructField("body", T.StringType(), True),
 ])
 
+# Which write of the transaction table took in which landing record; no commit time means
+# that the write never committed.
+INGEST_SCHEMA = T.StructType([
+    T.StructField("record_id", T.LongType(), False),
+    T.StructField("load_version", T.LongType(), False),
+    T.StructField("committed_at", T.TimestampType(), True),
+])
+
+# The whole serving table as each load left it.
+SNAPSHOT_SCHEMA = T.StructType([
+    T.StructField("load_id", T.LongType(), False),
+    T.StructField("customer_id", T.StringType(), False),
+    T.StructField("transaction_date", T.DateType(), False),
+    T.StructField("daily_total", T.FloatType(), True),
+])
+
 
 def same_types(actual: T.StructType, expected: T.StructType) -> bool:
     """True when names and types match in order; nullability is not compared."""

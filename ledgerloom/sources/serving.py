@@ -14,6 +14,7 @@ reads only the files and row groups whose statistics can hold it.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,6 +48,26 @@ def upsert_frame(target: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
+def replace_days_frame(target: DataFrame, totals: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:
+    """The table with the days from ``first_day`` to ``last_day`` (inclusive) made anew.
+
+    ``totals`` holds the fresh totals of those days with their ``failed_rules``. A total
+    that breaks no rule replaces the stored one or is added, a key whose total breaks a rule
+    keeps its stored row, and every other stored key of these days is removed. Only rows of
+    these days take part in the join.
+    """
+    within = F.col("transaction_date").between(F.lit(first_day), F.lit(last_day))
+    fresh = (totals.where(F.col("customer_id").isNotNull() & within)
+             .select(*TOTALS_KEY, to_float32("daily_total").alias("_new_total"),
+                     (F.size("failed_rules") == 0).alias("_loads")))
+    table = target.select(*TOTALS_KEY, "daily_total", "updated_at")
+    days = (table.where(within).withColumn("_stored", F.lit(True)).join(fresh, TOTALS_KEY, "full_outer")
+            .where(F.col("_loads") | (~F.col("_loads") & F.col("_stored")))
+            .select(*TOTALS_KEY, F.when(F.col("_loads"), F.col("_new_total")).otherwise(F.col("daily_total"))
+                    .alias("daily_total"), "updated_at"))
+    return table.where(~within).unionByName(days)
+
+
 class ServingTable:
     def __init__(self, spark: SparkSession, root: str, seed_path: str | None = None):
         self.spark = spark

@@ -2,7 +2,9 @@
 
 ``transactions.parquet`` with ``loads.parquet`` form the versioned transaction table,
 ``feed_records.parquet`` is the landing feed and ``served_totals.parquet`` the serving
-table of daily totals as it stands before the next load.
+table of daily totals as it stands before the next load. ``ingest_ledger.parquet`` tells
+which write took in which landing record, and ``served_snapshots.parquet`` keeps the
+serving table as earlier loads left it.
 """
 
 from __future__ import annotations
@@ -10,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.schemas import FEED_SCHEMA, SERVING_SCHEMA
+from ledgerloom.schemas import FEED_SCHEMA, INGEST_SCHEMA, SERVING_SCHEMA, SNAPSHOT_SCHEMA
 from ledgerloom.sources.versioned import VersionedTable, open_transactions
 
 
@@ -26,6 +28,14 @@ def feed_records(spark: SparkSession, root: str) -> DataFrame:
     return _typed(spark.read.parquet(f"{root.rstrip('/')}/feed_records.parquet"), FEED_SCHEMA)
 
 
+def ingest_ledger(spark: SparkSession, root: str) -> DataFrame:
+    return _typed(spark.read.parquet(f"{root.rstrip('/')}/ingest_ledger.parquet"), INGEST_SCHEMA)
+
+
+def served_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return _typed(spark.read.parquet(f"{root.rstrip('/')}/served_snapshots.parquet"), SNAPSHOT_SCHEMA)
+
+
 def served_totals_path(root: str) -> str:
     return f"{root.rstrip('/')}/served_totals.parquet"
 

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from collections import Counter
 
 import duckdb
 
-TABLES = ["transactions", "loads", "feed_records", "served_totals"]
+TABLES = ["transactions", "loads", "feed_records", "served_totals", "ingest_ledger", "served_snapshots"]
 
 
 def duck_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
+    for t in filter(lambda t: os.path.exists(f"{root}/{t}.parquet"), TABLES):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]

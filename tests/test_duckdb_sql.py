@@ -62,6 +62,13 @@ CASES = [
     (jobs.serving_after_incremental_refresh, ref.REFRESH_SERVING_INCREMENTAL_SQL),
     (jobs.generate_and_load, ref.GENERATE_AND_LOAD_SQL),
     (reports.quality_gate, ref.QUALITY_GATE_SQL),
+    (reports.customer_spend_30d, ref.CUSTOMER_SPEND_30D_SQL),
+    (reports.trace_gate_failures, ref.TRACE_GATE_FAILURES_SQL),
+    (reports.feed_record_lineage, ref.FEED_RECORD_LINEAGE_SQL),
+    (reports.serving_key_history, ref.SERVING_KEY_HISTORY_SQL),
+    (jobs.landing_to_serving, ref.LANDING_TO_SERVING_SQL),
+    (jobs.reads_after_run, ref.READS_AFTER_RUN_SQL),
+    (jobs.backfill_days, ref.BACKFILL_DAYS_SQL),
 ]
 
 ORDERED = [
