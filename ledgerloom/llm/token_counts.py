@@ -51,46 +51,49 @@ class PreTokens:
             part = self.tokenizer.normalizer.normalize_str(part)
         return [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(part)]
 
-    def _cut_word(self, word: str) -> list[str]:
+    def cut(self, word: str) -> list[str]:
+        """The pre-tokens of a word found by :meth:`words`."""
+        if (found := self.known.get(word)) is not None:
+            return found
         core = word.rstrip(".,")
         if self.plain_words and core.isascii() and core.isalpha() and len(core) > len(word) - 2:
-            return [core.lower(), word[-1]] if len(core) < len(word) else [core.lower()]
-        if (found := self.known.get(word)) is None:
+            found = [core.lower(), word[-1]] if len(core) < len(word) else [core.lower()]
+        else:
+            found = self._cut(word)
+        if len(word) <= COMMON_CHARS:
             if len(self.known) >= KNOWN_WORDS:
                 self.known.clear()
-            found = self._cut(word)
-            if len(word) <= COMMON_CHARS:
-                self.known[word] = found
+            self.known[word] = found
         return found
 
-    def count(self, text: str | None) -> tuple[Counter, int]:
-        """Frequencies of the pre-tokens, and the number of special tokens in the text.
+    def words(self, texts: Iterable[str | None]) -> tuple[Counter, int]:
+        """Frequencies of the words of some texts, and the number of special tokens in them.
 
-        Where the tokenizer drops white space, each distinct word is cut once."""
+        A word is what can be cut on its own: text between blanks where the tokenizer drops
+        white space, else all text between special tokens."""
         found: Counter = Counter()
-        parts = self.special.split(text or "") if self.special else [text or ""]
-        for part in parts:
-            if not self.by_word:
-                found.update(self._cut(part))
-                continue
-            for word, n in Counter(part.replace("\n", " ").split(" ")).items():
-                for pretoken in self._cut_word(word):
-                    found[pretoken] += n
-        return found, len(parts) - 1
+        special = 0
+        for text in texts:
+            parts = self.special.split(text or "") if self.special else [text or ""]
+            special += len(parts) - 1
+            for part in parts:
+                found.update(part.replace("\n", " ").split(" ") if self.by_word else [part])
+        return found, special
 
     def pieces(self, pretoken: str) -> int:
         return len(self.tokenizer.model.tokenize(pretoken))
 
 
 def piece_counts(docs: DataFrame, definition: str, text_col: str = "text") -> DataFrame:
-    """``pretoken``, its number of ``pieces`` and how many documents have it, ``n``, for every
-    distinct pre-token of the texts."""
+    """``pretoken``, its number of ``pieces`` and how often it occurs, ``n``, for every distinct
+    pre-token of the texts."""
     def collect(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cutter = PreTokens(definition)
         for batch in batches:
             seen: Counter = Counter()
-            for text in batch.column(0):
-                seen.update(cutter.count(text.as_py())[0].keys())
+            for word, n in cutter.words(text.as_py() for text in batch.column(0))[0].items():
+                for pretoken in cutter.cut(word):
+                    seen[pretoken] += n
             yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())],
                                              ["pretoken", "n"])
 
@@ -118,15 +121,21 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
 
     def sum_common(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cutter = PreTokens(definition)
+        known: dict[str, int] = {}  # pieces of words whose pre-tokens are all common
         for batch in batches:
             rows: list[tuple] = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found, total = cutter.count(text.as_py())
+                found, total = cutter.words([text.as_py()])
                 for word, n in found.items():
-                    if (pieces := common.get(word)) is None:
-                        rows.append((doc, word, n))
-                    else:
-                        total += n * pieces
+                    if (pieces := known.get(word)) is None:
+                        pretokens = cutter.cut(word)
+                        rows.extend((doc, pretoken, n) for pretoken in pretokens if pretoken not in common)
+                        pieces = sum(common.get(pretoken, 0) for pretoken in pretokens)
+                        if len(word) <= COMMON_CHARS and all(pretoken in common for pretoken in pretokens):
+                            if len(known) >= KNOWN_WORDS:
+                                known.clear()
+                            known[word] = pieces
+                    total += n * pieces
                 rows.append((doc, None, total))
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _SCHEMA.types)], schema=_SCHEMA)
 
