@@ -53,17 +53,15 @@ class PreTokens:
 
     def cut(self, word: str) -> list[str]:
         """The pre-tokens of a word found by :meth:`words`."""
-        if (found := self.known.get(word)) is not None:
-            return found
         core = word.rstrip(".,")
         if self.plain_words and core.isascii() and core.isalpha() and len(core) > len(word) - 2:
-            found = [core.lower(), word[-1]] if len(core) < len(word) else [core.lower()]
-        else:
+            return [core.lower(), word[-1]] if len(core) < len(word) else [core.lower()]
+        if (found := self.known.get(word)) is None:
             found = self._cut(word)
-        if len(word) <= COMMON_CHARS:
-            if len(self.known) >= KNOWN_WORDS:
-                self.known.clear()
-            self.known[word] = found
+            if len(word) <= COMMON_CHARS:
+                if len(self.known) >= KNOWN_WORDS:
+                    self.known.clear()
+                self.known[word] = found
         return found
 
     def words(self, texts: Iterable[str | None]) -> tuple[Counter, int]:
