@@ -31,9 +31,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Junk and toxic documents are thinned out until the domains have their target shares."""
+    """Junk and toxic documents are thinned out to their target shares; clean ones stay."""
     labels = mixing.domains(read_table(spark, sf_dir, "labels"))
-    return mixing.mix_documents(docs, labels, mixing.TARGETS).where("mix.copies > 0").drop("mix")
+    return mixing.mix_documents(docs, labels, mixing.TARGETS, whole="clean").where("mix.copies > 0").drop("mix")
 
 
 def deal_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -23,7 +23,9 @@ from ledgerloom.llm.support import read_table, stored
 #: Labelled rows to learn from, at most about this many, and hashed features of the model.
 SAMPLE_ROWS = 20_000
 FEATURES = 1 << 14
-SMOOTHING = 2.0
+
+#: The share of all domains' features that each domain is given besides its own.
+SMOOTHING = 0.01
 
 #: Gradient steps at most, and the error of a domain's total, in shares of its tokens,
 #: that ends them earlier.
@@ -52,11 +54,15 @@ def _constant(values: list[float]) -> Column:
 
 def learn_domains(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
                   text_col: str = "text") -> dict[str, tuple[float, list[float]]]:
-    """Per domain the log prior and the log probability of every feature.
+    """Per domain the log prior and the log probability of every feature, 0 for unseen ones.
 
     ``labels`` names the ``domain`` of documents by id. At most about ``SAMPLE_ROWS`` of its
     rows are used, drawn by a hash of the id before any text is read; so few ids can be
     sent to all tasks. Rows with a null id, text or domain are not used.
+
+    Frequencies are smoothed towards those of all domains together. A rare word then says
+    little about the domain, however few documents a domain has, and a word that no
+    labelled document holds says nothing.
     """
     labels = labels.select(F.col(id_col).alias("id"), "domain").dropna()
     share = min(1.0, SAMPLE_ROWS / max(1, labels.count()))
@@ -68,10 +74,12 @@ def learn_domains(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     for row in features.groupBy("domain", "f").count().collect():
         counts.setdefault(row["domain"], {})[row["f"]] = row["count"]
     seen = sum(c[-1] for c in counts.values())
+    overall = [sum(c.get(f, 0) for c in counts.values()) for f in range(FEATURES)]
     model = {}
     for domain, c in sorted(counts.items()):
-        total = sum(c.values()) - c[-1] + SMOOTHING * FEATURES
-        model[domain] = log(c[-1] / seen), [log((c.get(f, 0) + SMOOTHING) / total) for f in range(FEATURES)]
+        total = sum(c.values()) - c[-1] + SMOOTHING * sum(overall)
+        model[domain] = log(c[-1] / seen), [log((c.get(f, 0) + SMOOTHING * n) / total) if n else 0.0
+                                            for f, n in enumerate(overall)]
     return model
 
 
@@ -98,12 +106,14 @@ def _weighed(values: list[float]) -> Column:
 
 
 def fit_rates(members: DataFrame, shares: list[float], tokens: float | None = None,
-              max_rate: float = 1.0) -> Column:
+              max_rate: float = 1.0, whole: int | None = None) -> Column:
     """The rate of a document as an expression over its posterior ``p``.
 
     ``members`` has ``tokens`` and ``p`` of every document, ``shares`` the target share of
     each domain. ``tokens`` is the size of the mix; by default it is the largest that takes
-    no document more than ``max_rate`` times. Domains without tokens are left out.
+    no document more than ``max_rate`` times. With ``whole``, the number of a domain, it is the
+    size at which that domain is taken in full; others that are too small for their share
+    are then taken in full too. Domains without tokens are left out.
 
     The fit starts from the rates that would be right if every document had one domain.
     Errors are relative to a domain's tokens, and gradients to a document's. The largest
@@ -117,8 +127,9 @@ def fit_rates(members: DataFrame, shares: list[float], tokens: float | None = No
     used = [w if h > 0 else 0.0 for w, h in zip(shares, held)]
     if not sum(used):
         return F.lit(0.0)
-    most = min(max_rate * h / (w / sum(used)) for w, h in zip(used, held) if w)
-    targets = [w / sum(used) * (most if tokens is None else tokens) for w in used]
+    sizes = {d: max_rate * h / (w / sum(used)) for d, (w, h) in enumerate(zip(used, held)) if w}
+    size = sizes.get(whole, min(sizes.values())) if tokens is None else tokens
+    targets = [min(w / sum(used) * size, max_rate * h) for w, h in zip(used, held)]
     rate = F.greatest(F.lit(0.0), F.least(F.lit(max_rate), _weighed([t / h if h > 0 else 0.0
                                                                      for t, h in zip(targets, held)])))
     for _ in range(STEPS):
@@ -131,13 +142,14 @@ def fit_rates(members: DataFrame, shares: list[float], tokens: float | None = No
 
 def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float], id_col: str = "doc_id",
                   text_col: str = "text", keep: list[str] | None = None, tokens: float | None = None,
-                  max_rate: float = 1.0) -> DataFrame:
+                  max_rate: float = 1.0, whole: str | None = None) -> DataFrame:
     """The columns ``keep`` of ``docs`` (default: all) and a struct ``mix``: ``tokens``, the
     posterior ``p`` by domain, the fitted ``rate`` and ``copies``, how often the document is
     taken.
 
     ``labels`` has the ``domain`` of some documents by id; ``targets`` the token share of each
-    domain, 0 for those it does not name. ``copies`` rounds the rate up or down by a
+    domain, 0 for those it does not name. The domain ``whole`` is taken in full and sets the
+    size of the mix, see :func:`fit_rates`. ``copies`` rounds the rate up or down by a
     hash of the id, so sums over many documents follow the rates. A null text has no tokens
     and the prior as its posterior. A column named ``mix`` is replaced. Without labelled
     rows no domain can be told apart, and every document is taken once.
@@ -147,7 +159,7 @@ def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
     model = learn_domains(docs, labels, id_col, text_col) or {"all": (0.0, [0.0] * FEATURES)}
     members = stored(with_posteriors(rows, model).drop("text"), "members")
     shares = [targets.get(d, 0.0) for d in model] if len(model) > 1 else [1.0]
-    rate = fit_rates(members, shares, tokens, max_rate)
+    rate = fit_rates(members, shares, tokens, max_rate, list(model).index(whole) if whole in model else None)
     chance = F.pmod(F.xxhash64(F.lit("mix"), "id"), F.lit(1 << 30)) / F.lit(1 << 30)
     posterior = F.map_from_arrays(F.array(*map(F.lit, model)), "p")
     return members.withColumn("rate", rate).select(

@@ -114,6 +114,26 @@ def test_mix_meets_the_targets(spark):
     assert mixing.mix_documents(docs.limit(0), labels, {"a": 1.0}).count() == 0
 
 
+def test_clean_documents_stay_in_any_language_and_length(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    labels = mixing.domains(spark.read.parquet(f"{sf001}/labels.parquet"))
+    learned = labels.where("doc_id % 2 = 0")
+    mixed = mixing.mix_documents(docs, learned, mixing.TARGETS, whole="clean")
+    groups = defaultdict(list)
+    for r in mixed.join(labels.where("domain = 'clean'"), "doc_id").where("text is not null").collect():
+        groups[r.lang].append(r.mix.rate)
+        groups["long" if r.mix.tokens > 1000 else "short"].append(r.mix.rate)
+    means = {group: np.mean(rates) for group, rates in groups.items() if len(rates) >= 10}
+    assert len(means) >= 5 and min(means.values()) > 0.9, means
+
+
+def test_a_scarce_domain_does_not_shrink_the_one_taken_whole(spark):
+    docs = _docs(spark, ["good calm words here"] * 99 + ["bad noise !! noise"])
+    labels = spark.createDataFrame([(i, "a" if i < 99 else "b") for i in range(100)], "doc_id long, domain string")
+    mixed = mixing.mix_documents(docs, labels, {"a": 0.5, "b": 0.5}, whole="a")
+    assert mixed.where("doc_id < 99 and mix.copies = 1").count() == 99
+
+
 def test_shards_are_equal_and_gapless(spark):
     texts = ["copy " * 20] * 700 + [f"text {i} " * (i % 30) for i in range(1400)] + [None, ""]
     rows = sharding.deal_into_shards(_docs(spark, texts), 8).collect()
