@@ -2,9 +2,10 @@
 
 Elements that repeat from page to page of a site, such as banners, boxes and menus, are
 its template. Every container element is hashed with all it holds, and the hashes are
-counted per host. A subtree that occurs on several pages with different texts is deleted
-from all pages of the host. Copies of one article do not count as different texts, so a
-page that is published often keeps its content.
+counted per host. A subtree that occurs on several pages with different texts, and on a
+fair share of the host's, is deleted from all pages of the host. Copies of one article do
+not count as different texts, so a page that is published often keeps its content. Near
+copies do, so a page also keeps subtrees that are its content rather than a box beside it.
 
 What a page itself marks as something else than text (navigation, footers, forms, adverts
 and the like) is left out in any case, and where a page marks its article, only that is
@@ -26,16 +27,24 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.support import map_batches, read_table, stored
 
-#: Pages with different texts that make a subtree part of the template.
+#: Pages with different texts that make a subtree part of the template, and the share of the
+#: host's different texts that they must be.
 TEMPLATE_PAGES = 5
+TEMPLATE_SHARE = 0.1
+
+#: Beside other text, a repeated subtree of up to this many characters is a box, even where it
+#: is most of the page.
+BOX_CHARS = 100
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|template|svg)\b.*?(?:</\1\s*>|\Z)"
                   r"|<(/?)([a-z][a-z0-9:-]*)((?:[^<>\"']++|\"[^\"<>]*\"|'[^'<>]*'|[\"'])*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
                   re.IGNORECASE | re.DOTALL)
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                     "strong sub sup time tt u var wbr".split())
-_CONTAINERS = frozenset("article aside body button details dialog div dl fieldset figure footer form header iframe main "
-                        "menu nav noscript ol p section select table ul".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_BOXES = frozenset("aside button details dialog div dl fieldset figure footer form header iframe menu nav noscript ol "
+                   "section select table ul".split())
+_CONTAINERS = _BOXES | _HEADINGS | {"article", "main", "body", "p"}
 _NO_TEXT = frozenset("aside button dialog footer form iframe menu nav noscript select".split())
 _MARKED = re.compile(r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|"
                      r"complementary|consent|contentinfo|cookies?|disqus|footer|menu|modal|nav|navbar|navigation|newsletter|"
@@ -86,7 +95,7 @@ def _parse(source: str) -> _Page:
         elif tag in _CONTAINERS:
             if tag == "p" and opened and opened[-1].tag == "p":
                 close(tag, m.start())
-            marked = tag not in ("article", "main", "body") and bool(m[4]) and bool(_MARKED.search(m[4]))
+            marked = tag in _BOXES | {"p"} and bool(m[4]) and bool(_MARKED.search(m[4]))
             page.elements.append(_Element(tag, m.start(), len(page.pieces), tag in _NO_TEXT or marked))
             opened.append(page.elements[-1])
             counts[tag] += 1
@@ -96,6 +105,35 @@ def _parse(source: str) -> _Page:
     return page
 
 
+def _template_boxes(page: _Page, inside: list[_Element], gone: list[_Element], regions: list[tuple[int, int]],
+                    marked: bool, template: frozenset[int]) -> list[_Element]:
+    """The outermost of the containers ``inside`` that are in ``template``, without those that
+    are the page's content.
+
+    In a marked article or main element, all stay if they are most of its text. Elsewhere all
+    stay if only headings would be left, and so does a long one that is most of the text.
+    """
+    boxes: list[_Element] = []
+    for element in inside:
+        if element.tag in _BOXES and (not boxes or element.first >= boxes[-1].last) and _hash(page, element) in template:
+            boxes.append(element)
+    if not boxes:
+        return []
+    shown = [0] * len(page.pieces)
+    for first, last in regions:
+        shown[first:last] = [len("".join(piece.split())) for piece in page.pieces[first:last]]
+    for element in gone:
+        shown[element.first:element.last] = [0] * (element.last - element.first)
+    total, sizes = sum(shown), [sum(shown[e.first:e.last]) for e in boxes]
+    if marked:
+        return boxes if 2 * sum(sizes) <= total else []
+    for element in boxes + [e for e in page.elements if e.tag in _HEADINGS]:
+        shown[element.first:element.last] = [0] * (element.last - element.first)
+    if not any(shown):
+        return []
+    return [e for e, size in zip(boxes, sizes) if size <= BOX_CHARS or 2 * size <= total]
+
+
 def _main_text(page: _Page, template: frozenset[int] = frozenset()) -> tuple[str, list[_Element]]:
     """The text, and the containers inside it that could be template."""
     dropped, articles, mains, kept = 0, [], [], []
@@ -104,8 +142,7 @@ def _main_text(page: _Page, template: frozenset[int] = frozenset()) -> tuple[str
     for element in page.elements:
         if element.first < dropped:
             continue
-        if element.no_text or (element.tag == "header" and element.first >= reach) or (
-                template and element.tag in _CONTAINERS and _hash(page, element) in template):
+        if element.no_text or (element.tag == "header" and element.first >= reach):
             gone.append(element)
             dropped = element.last
             continue
@@ -116,6 +153,10 @@ def _main_text(page: _Page, template: frozenset[int] = frozenset()) -> tuple[str
             reach = max(reach, element.last)
         kept.append(element)
     regions = [(e.first, e.last) for e in articles or mains] or [(0, len(page.pieces))]
+    inside = [e for e in kept if e.tag in _BOXES and any(a <= e.first < b for a, b in regions)]
+    if template:
+        gone = sorted(gone + _template_boxes(page, inside, gone, regions, bool(articles or mains), template),
+                      key=lambda e: e.first)
     text = []
     for first, last in regions:
         for element in gone:
@@ -123,8 +164,6 @@ def _main_text(page: _Page, template: frozenset[int] = frozenset()) -> tuple[str
                 text += page.pieces[first:element.first]
                 first = element.last
         text += page.pieces[first:last]
-    inside = [e for e in kept if e.tag not in ("article", "main", "body", "p")
-              and any(a <= e.first < b for a, b in regions)]
     return " ".join("".join(text).split()), inside
 
 
@@ -149,7 +188,7 @@ def _outlines(pages: DataFrame) -> DataFrame:
                 page = _parse(source.as_py() or "")
                 text, inside = _main_text(page)
                 rows.append((xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) >> 1,
-                             [_hash(page, e) for e in page.elements if e.tag not in ("article", "main", "body", "p")],
+                             [_hash(page, e) for e in page.elements if e.tag in _BOXES],
                              [_hash(page, e) for e in inside]))
             texts, hashes, inside = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
@@ -161,14 +200,17 @@ def _outlines(pages: DataFrame) -> DataFrame:
 
 
 def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                  template_pages: int = TEMPLATE_PAGES) -> DataFrame:
+                  template_pages: int = TEMPLATE_PAGES, template_share: float = TEMPLATE_SHARE) -> DataFrame:
     """One row (id, url, ``text``, ``n_chars``) per page. A null page has an empty text; pages
     without a readable host form a site of their own."""
     host = F.coalesce(F.try_parse_url(F.col(url_col), F.lit("HOST")), F.lit(""))
     outlines = stored(_outlines(pages.select(F.col(id_col).alias("id"), host.alias("host"), F.col(html_col))), "outlines")
     inside = outlines.select("id", "host", F.explode("inside").alias("subtree"))
-    template = stored(outlines.select("host", "text", F.explode("subtrees").alias("subtree")).distinct()
-                      .groupBy("host", "subtree").count().where(F.col("count") >= template_pages)
+    repeated = stored(outlines.select("host", "text", F.explode("subtrees").alias("subtree")).distinct()
+                      .groupBy("host", "subtree").count().where(F.col("count") >= template_pages), "repeated")
+    texts = stored(outlines.select("host", "text").distinct().groupBy("host").agg(F.count("*").alias("texts"))
+                   .where(F.col("texts") >= template_pages), "hosts")
+    template = stored(repeated.join(texts, "host").where(F.col("count") >= template_share * F.col("texts"))
                       .select("host", "subtree"), "template")
     deleted = stored(inside.join(template, ["host", "subtree"]).groupBy("id").agg(F.collect_set("subtree").alias("gone")),
                      "deleted")

@@ -137,3 +137,18 @@ def test_template_of_a_site_goes_and_copies_stay(spark):
         spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert all(found[i] == f"text {i}" and found[10 + i] == "Our shop is open same" for i in range(6))
     assert (found[20], found[21]) == ("", "Our shop is open")
+
+
+def test_content_that_recurs_on_a_site_stays(spark):
+    table, body = "<table><tr><td>Sizes and prices</table>", "<div>The same long report.</div>"
+    pages = [(i, "http://a.example/", f"<article><p>A text of its own, number {i}{table if i < 5 else ''}</article>")
+             for i in range(60)]
+    pages += [(100 + i, "http://b.example/", f"<article><h1>Headline {i}</h1>{body}</article>") for i in range(5)]
+    pages += [(200 + i, "http://c.example/", f"<body><h1>Headline {i}</h1>{body}") for i in range(5)]
+    pages += [(300 + i, "http://d.example/", f"<body><p>By author {i}</p><div>{'word ' * 50}</div>") for i in range(5)]
+    found = {r.page_id: r.text for r in page_text.extract_pages(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    for i in range(5):
+        assert found[i] == f"A text of its own, number {i} Sizes and prices"
+        assert found[100 + i] == found[200 + i] == f"Headline {i} The same long report."
+        assert found[300 + i] == f"By author {i} " + " ".join(["word"] * 50)
