@@ -46,9 +46,17 @@ _BOXES = frozenset("aside button details dialog div dl fieldset figure footer fo
                    "section select table ul".split())
 _CONTAINERS = _BOXES | _HEADINGS | {"article", "main", "body", "p"}
 _NO_TEXT = frozenset("aside button dialog footer form iframe menu nav noscript select".split())
-_MARKED = re.compile(r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|"
-                     r"complementary|consent|contentinfo|cookies?|disqus|footer|menu|modal|nav|navbar|navigation|newsletter|"
-                     r"notice|popup|promo|related|share|sidebar|social|sponsor\w*|subscribe|widget)(?![a-z])", re.IGNORECASE)
+_NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)|'([^']*)|([^\s\"'>]+))", re.IGNORECASE)
+_MARK = re.compile(r"(?:(?:ad|bottom|cookie|main|page|related|site|social|top)[-_])?"
+                   r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
+                   r"footer|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|share|sidebar|social|"
+                   r"sponsor\w*|subscribe|widget)"
+                   r"(?:[-_](?:area|banner|bar|box|buttons?|form|links?|list|menu|posts?|section|\d+))?", re.IGNORECASE)
+
+
+def _is_marked(attributes: str) -> bool:
+    """Whether a class, id or role is, as a whole, a name for something else than text."""
+    return any(_MARK.fullmatch(name) for m in _NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split())
 
 
 @dataclass
@@ -57,6 +65,7 @@ class _Element:
     start: int
     first: int
     no_text: bool
+    marked: bool = False
     end: int = 0
     last: int = 0
 
@@ -95,16 +104,64 @@ def _parse(source: str) -> _Page:
         elif tag in _CONTAINERS:
             if tag == "p" and opened and opened[-1].tag == "p":
                 close(tag, m.start())
-            marked = tag in _BOXES | {"p"} and bool(m[4]) and bool(_MARKED.search(m[4]))
-            page.elements.append(_Element(tag, m.start(), len(page.pieces), tag in _NO_TEXT or marked))
+            marked = tag in _BOXES | {"p"} and bool(m[4]) and tag not in _NO_TEXT and _is_marked(m[4])
+            page.elements.append(_Element(tag, m.start(), len(page.pieces), tag in _NO_TEXT or marked, marked))
             opened.append(page.elements[-1])
             counts[tag] += 1
     page.pieces.append(unescape(source[at:]))
     while opened:
         close(opened[-1].tag, len(source))
+    if any(e.marked for e in page.elements):
+        _keep_wrappers(page)
     return page
 
 
+def _outermost(elements: Iterable[_Element]) -> list[_Element]:
+    found: list[_Element] = []
+    for element in elements:
+        if not found or element.first >= found[-1].last:
+            found.append(element)
+    return found
+
+
+def _keep_wrappers(page: _Page) -> None:
+    """Keep marked containers around the page's main element or article.
+
+    Comments and teasers can be articles too. So one inside a marked container is only the
+    page's if none is outside, and if it is alone and longer than all text outside, or there
+    is no such text.
+    """
+    def outside(dropped: list[_Element], tag: str) -> list[_Element]:
+        found, at = [], 0
+        for element in page.elements:
+            if element.tag == tag:
+                while at < len(dropped) and dropped[at].last <= element.first:
+                    at += 1
+                if at == len(dropped) or element.first < dropped[at].first:
+                    found.append(element)
+        return _outermost(found)
+
+    def unmark(around: _Element) -> None:
+        for element in page.elements:
+            if element.marked and element.first <= around.first and element.last >= around.last:
+                element.no_text = False
+
+    def length(first: int, last: int) -> int:
+        return sum(len(piece.strip()) for piece in page.pieces[first:last])
+
+    never = _outermost(e for e in page.elements if e.no_text and not e.marked)
+    for element in outside(never, "main")[:1]:
+        unmark(element)
+    articles = outside(never, "article")
+    dropped = _outermost(e for e in page.elements if e.no_text)
+    if not articles or outside(dropped, "article"):
+        return
+    rest = length(0, len(page.pieces)) - sum(length(e.first, e.last) for e in dropped)
+    if not rest or (len(articles) == 1 and length(articles[0].first, articles[0].last) > rest):
+        for element in articles:
+            unmark(element)
+
+
 def _template_boxes(page: _Page, inside: list[_Element], gone: list[_Element], regions: list[tuple[int, int]],
                     marked: bool, template: frozenset[int]) -> list[_Element]:
     """The outermost of the containers ``inside`` that are in ``template``, without those that

@@ -128,6 +128,20 @@ def test_main_text():
     assert [page_text.main_text(t) for t in (None, "", "plain &lt;b&gt;", "<p>cut <a href='")] == ["", "", "plain <b>", "cut"]
 
 
+@pytest.mark.parametrize("wrapper", ["class='site has-sidebar'", "class=no-comments", 'class="post share-enabled"',
+                                     "id=widget", "class='page sidebar'", "role=banner"])
+def test_a_wrapper_does_not_take_the_article_along(wrapper):
+    for tag in ("article", "main"):
+        page = f"<body><div>Logo</div><div {wrapper}><{tag}><p>The text of the page.</{tag}><div class='sidebar'>s</div></div>"
+        assert page_text.main_text(page) == "The text of the page."
+
+
+def test_comments_are_not_the_article():
+    comments = "<article>A first comment, rather long</article><article>Another comment</article>"
+    for name in ("comments", "comments-area", "site-footer"):
+        assert page_text.main_text(f"<div>Short story.</div><section class='x {name}'>{comments}</section>") == "Short story."
+
+
 def test_template_of_a_site_goes_and_copies_stay(spark):
     box = "<div>Our shop is open</div>"
     pages = [(i, f"http://a.example/{i}", f"<body>{box}<p>text {i}</p>") for i in range(6)]
