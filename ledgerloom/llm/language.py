@@ -183,11 +183,13 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
 
 def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """The documents, with all their columns, that have a language: null texts and texts
-    without a letter go. However short a text is, it stays."""
+    without a letter go. However short a text is, it stays, also when no language was learned
+    that it could be told to be in."""
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index(text_col)).to_pylist()
-            yield batch.filter(pa.array([name != UNDETERMINED for name, _ in identify(texts, model)], pa.bool_()))
+            yield batch.filter(pa.array([name != UNDETERMINED or any(map(str.isalpha, text or ""))
+                                         for text, (name, _) in zip(texts, identify(texts, model))], pa.bool_()))
 
     return map_batches(docs, docs.schema, work)
 

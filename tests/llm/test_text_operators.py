@@ -37,6 +37,12 @@ def test_languages_of_odd_texts(spark):
     assert language.identify(["the"], language.learn_languages([])) == [("und", 0.0)]
 
 
+def test_documents_stay_when_no_language_is_known(spark):
+    docs = _docs(spark, ODD_TEXTS).withColumn("lang", F.lit(None).cast("string"))
+    kept = language.keep_identified(docs, language.model_of_documents(docs))
+    assert sorted(r.doc_id for r in kept.collect()) == [4, 5, 6]
+
+
 def test_phrases_are_longest_matches():
     text = "abracadabra abacus"
     model = language.learn_languages([("a", text)])
