@@ -21,7 +21,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose fingerprints link up, the one with the smallest id stays."""
+    """Of documents whose fingerprints link up, one with the smallest id stays."""
     return simhash.one_per_group(docs)
 
 

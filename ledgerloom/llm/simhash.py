@@ -161,11 +161,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents, with all their columns, without those that a document with a smaller
-    id is a near duplicate of. Rows without an id stay."""
-    groups = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    extra = stored(groups.where(F.col("component_id") < F.col(id_col)).select(id_col).distinct(), "extra")
-    return docs.join(extra, id_col, "left_anti")
+    """One row, with all its columns, of every group of near duplicates: one with the smallest
+    id, or any if none has an id. Rows that repeat an id are duplicates like others.
+
+    Rows are numbered and stored once, so that equal rows can be told apart.
+    """
+    rows = stored(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "rows")
+    key = F.struct(F.col("doc")[id_col].isNull().alias("unnamed"), F.col("doc")[id_col].alias("id"), "row")
+    groups = near_duplicates(rows.select(key.alias("key"), F.col("doc")[text_col].alias("text")), "key", "text",
+                             shingle_words, max_bits)
+    extra = stored(groups.where(F.col("component_id") < F.col("key")).select("key.row"), "extra")
+    return rows.join(extra, "row", "left_anti").select("doc.*")
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

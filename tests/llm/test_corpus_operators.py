@@ -68,10 +68,18 @@ def test_one_document_of_a_group_stays(spark):
         spark.createDataFrame([(None, "a b c d", "x", 1, 2)], DOCS))
     kept = simhash.one_per_group(docs)
     assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == [0, 1, 3, 5]
-    assert kept.where("doc_id is null").count() == 1 and set(kept.columns) == set(docs.columns)
+    assert kept.where("doc_id is null").count() == 0 and kept.columns == docs.columns
     assert simhash.near_duplicates(_docs(spark, [])).count() == 0
 
 
+def test_repeated_rows_and_ids_are_duplicates(spark):
+    rows = [(1, "a b c d"), (1, "a b c d"), (1, "A b c d"), (2, "a b c d"), (3, "x y z w"), (3, "k l m n"),
+            (None, "p q r s"), (None, "p q r s"), (None, "x y z w")]
+    kept = simhash.one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = sorted((r.doc_id or 0, r.text.lower()) for r in kept.collect())
+    assert found == [(0, "p q r s"), (1, "a b c d"), (3, "k l m n"), (3, "x y z w")]
+
+
 def test_items_in_documents_equal_brute_force(spark):
     rng = random.Random(4)
     words = [f"w{i}" for i in range(40)]
