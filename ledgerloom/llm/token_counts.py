@@ -32,8 +32,6 @@ COMMON_CHARS = 32
 #: Words whose pre-tokens a task remembers.
 KNOWN_WORDS = 200_000
 
-_SCHEMA = pa.schema([("id", pa.int64()), ("pretoken", pa.string()), ("n", pa.int64())])
-
 
 class PreTokens:
     """Cuts texts into pre-tokens, and pre-tokens into pieces, as the tokenizer would."""
@@ -106,13 +104,16 @@ def piece_counts(docs: DataFrame, definition: str, text_col: str = "text") -> Da
     return stored(map_batches(distinct, "pretoken string, n long, pieces long", cut), "pretokens")
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row (id, ``n_tokens``) per document, as the library's tokenizer at
-    ``tokenizer_path`` counts them without adding special tokens. Special strings inside a
-    text are one token each. A null text has no tokens; ids must be distinct integers."""
+def measure_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row (id, ``n_bytes``, ``n_tokens``) per row of ``docs``: the size of the text in UTF-8
+    and its tokens, as the library's tokenizer at ``tokenizer_path`` counts them without adding
+    special tokens. Special strings inside a text are one token each. A null text has no
+    bytes and no tokens. Rows are counted one by one, also when their id is null or repeated."""
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = file.read()
-    docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    n_bytes = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long")
+    docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"),
+                       F.col(id_col).alias("id"), n_bytes.alias("n_bytes"))
     vocabulary = piece_counts(docs, definition)
     common = dict(map(tuple, vocabulary.where(F.length("pretoken") <= COMMON_CHARS).orderBy(F.desc("n"), "pretoken")
                       .limit(COMMON).select("pretoken", "pieces").collect()))
@@ -121,8 +122,9 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
         cutter = PreTokens(definition)
         known: dict[str, int] = {}  # pieces of words whose pre-tokens are all common
         for batch in batches:
-            rows: list[tuple] = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            rows: list[tuple] = []  # index in the batch, pre-token, number
+            whole: list[int | None] = []  # the index again, in the one row that has the id and the size
+            for doc, text in enumerate(batch.column(1)):
                 found, total = cutter.words([text.as_py()])
                 for word, n in found.items():
                     if (pieces := known.get(word)) is None:
@@ -134,14 +136,28 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
                                 known.clear()
                             known[word] = pieces
                     total += n * pieces
+                whole.extend([None] * (len(rows) - len(whole)))
                 rows.append((doc, None, total))
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _SCHEMA.types)], schema=_SCHEMA)
-
-    counted = stored(map_batches(docs, "id long, pretoken string, n long", sum_common), "frequencies")
+                whole.append(doc)
+            owners, pretokens, numbers = zip(*rows) if rows else ((), (), ())
+            once = pa.array(whole, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(owners, pa.int64())), batch.column(2).take(once), batch.column(3).take(once),
+                 pa.array(pretokens, pa.string()), pa.array(numbers, pa.int64())], ["row", "id", "n_bytes", "pretoken", "n"])
+
+    kind = docs.schema["id"].dataType.simpleString()
+    counted = stored(map_batches(docs, f"row long, id {kind}, n_bytes long, pretoken string, n long", sum_common),
+                     "frequencies")
     rare = (counted.where(F.col("pretoken").isNotNull()).join(vocabulary.select("pretoken", "pieces"), "pretoken")
-            .select("id", (F.col("n") * F.col("pieces")).alias("n")))
-    return (counted.where(F.col("pretoken").isNull()).select("id", "n").union(rare)
-            .groupBy(F.col("id").alias(id_col)).agg(F.sum("n").alias("n_tokens")))
+            .select("row", "id", "n_bytes", (F.col("n") * F.col("pieces")).alias("n")))
+    return (counted.where(F.col("pretoken").isNull()).select("row", "id", "n_bytes", "n").union(rare)
+            .groupBy("row").agg(F.max("id").alias(id_col), F.max("n_bytes").alias("n_bytes"), F.sum("n").alias("n_tokens"))
+            .drop("row"))
+
+
+def count_tokens(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The id and ``n_tokens`` of every row, see :func:`measure_texts`."""
+    return measure_texts(docs, tokenizer_path, id_col, text_col).select(id_col, "n_tokens")
 
 
 def document_token_counts(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -149,6 +165,4 @@ def document_token_counts(spark: SparkSession, root: str, tokenizer_dir: str | N
     of every document. The tokenizer's folder defaults to the setting TOKENIZER_DIR."""
     docs = read_table(spark, root, "documents")
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    sizes = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
-    return sizes.join(count_tokens(docs, path), "doc_id").select(
-        "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+    return measure_texts(docs, path).withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)

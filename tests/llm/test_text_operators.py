@@ -127,6 +127,15 @@ def test_token_counts_equal_the_tokenizer(spark, monkeypatch):
         assert found == {i: len(library.encode(t or "", add_special_tokens=False)) for i, t in enumerate(texts)}
 
 
+def test_tokens_of_rows_with_repeated_and_null_ids(spark, monkeypatch):
+    monkeypatch.setattr(token_counts, "COMMON", 1)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.TOKENIZER_FILE)
+    rows = [(1, "the cat sat"), (1, "the cat sat"), (1, "the"), (None, "the cat"), (None, None)]
+    found = token_counts.measure_texts(spark.createDataFrame(rows, "doc_id long, text string"), path).collect()
+    assert sorted((r.doc_id or 0, r.n_bytes, r.n_tokens) for r in found) == [
+        (0, 0, 0), (0, 7, 2), (1, 3, 1), (1, 11, 3), (1, 11, 3)]
+
+
 def test_main_text():
     page = ("<html><head><title>t</title></head><body><nav>n</nav><div class='ad'>x</div><article><h1>A&amp;B</h1><p>one"
             "<b>two</b>\n three<br>four<p>five</article><aside>s</aside><section id=comments><article>no</article></section>")
