@@ -8,7 +8,8 @@ An item with n shingles of which a share t must be present can miss n - t*n of t
 one more than that in its sketch makes sure that a match shares a sketched shingle.
 Items are partitioned by size: a document is only searched for items that are short
 enough to fit in, and the sketch grows with the item. What is found is then verified on
-all shingles of the item, word by word.
+all shingles of the item, word by word. An item too short for a shingle is looked for as a
+run of words of its own length.
 """
 
 from __future__ import annotations
@@ -29,16 +30,20 @@ MIN_CONTAINMENT = 0.8
 #: Items are indexed in blocks of about this many characters; documents pass every block.
 BLOCK_CHARS = 20_000_000
 
-_WORD = re.compile(r"[^\W_]+")
+#: Scripts written without spaces between words: Thai, Lao, Burmese, Khmer, Japanese, Chinese.
+_UNSPACED = ("\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+             "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff")
+_WORD = re.compile(rf"[^\W_{_UNSPACED}]+|(?=[^\W_])[{_UNSPACED}]")
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class ItemIndex:
     """Sketches and shingles of one block of items.
 
-    Words are letters and digits, lower-cased. A text with fewer than ``SHINGLE_WORDS``
-    words is a single shingle that only equals another such text. Items with the same
-    shingles are one item, named by the smallest id; items without words are left out.
+    Words are letters and digits, lower-cased; in scripts without spaces every character is
+    one. An item with fewer than ``SHINGLE_WORDS`` words is held by every text that has these
+    words in a row. Items with the same shingles, or the same few words, are one item, named by
+    the smallest id; items without words are left out.
     """
 
     def __init__(self, items: list[tuple[int, str]], min_containment: float = MIN_CONTAINMENT):
@@ -46,12 +51,19 @@ class ItemIndex:
         self.numbers: dict[str, int] = {}
         for _, text in items:
             for word in _WORD.findall(text.lower()):
-                self.numbers.setdefault(word, len(self.numbers) + 2)
+                self.numbers.setdefault(word, len(self.numbers) + 1)
         found: dict[frozenset, int] = {}
+        self.short: dict[int, dict[tuple, int]] = {}
         for item, text in items:
-            if len(shingles := self._shingles(text)):
-                key = frozenset(map(tuple, shingles.tolist()))
+            words = self._words(text)
+            if len(words) >= SHINGLE_WORDS:
+                key = frozenset(map(tuple, self._runs(words, SHINGLE_WORDS).tolist()))
                 found[key] = min(item, found.get(key, item))
+            elif len(words):
+                same_length = self.short.setdefault(len(words), {})
+                run = tuple(words.tolist())
+                same_length[run] = min(item, same_length.get(run, item))
+        self.short_hashes = {n: np.sort(self._hashes(np.array(list(runs), np.uint64))) for n, runs in self.short.items()}
         self.items = sorted(((item, key) for key, item in found.items()), key=lambda x: (len(x[1]), x[0]))
         sketches: dict[int, list[tuple[int, int]]] = {}
         for i, (_, key) in enumerate(self.items):
@@ -64,15 +76,16 @@ class ItemIndex:
             self.partitions.append((ceil(min_containment * (1 << size_class - 1)),
                                     np.array([h for h, _ in entries], np.uint64), [i for _, i in entries]))
 
-    def _shingles(self, text: str) -> np.ndarray:
-        """Word numbers of the shingles, one row each; those with a word that no item has
-        are left out. 1 fills up the shingle of a short text."""
-        numbers = np.array([self.numbers.get(w, 0) for w in _WORD.findall(text.lower())], np.uint64)
-        if 0 < len(numbers) < SHINGLE_WORDS:
-            numbers = np.append(numbers, np.ones(SHINGLE_WORDS - len(numbers), np.uint64))
-        if not len(numbers):
-            return np.zeros((0, SHINGLE_WORDS), np.uint64)
-        rows = np.lib.stride_tricks.sliding_window_view(numbers, SHINGLE_WORDS)
+    def _words(self, text: str) -> np.ndarray:
+        """The numbers of the words, 0 for those that no item has."""
+        return np.array([self.numbers.get(w, 0) for w in _WORD.findall(text.lower())], np.uint64)
+
+    @staticmethod
+    def _runs(words: np.ndarray, length: int) -> np.ndarray:
+        """All runs of ``length`` words, one row each, without those that have a 0."""
+        if len(words) < length:
+            return np.zeros((0, length), np.uint64)
+        rows = np.lib.stride_tricks.sliding_window_view(words, length)
         return rows[rows.all(axis=1)]
 
     @staticmethod
@@ -85,7 +98,19 @@ class ItemIndex:
 
     def search(self, text: str | None) -> list[tuple[int, float]]:
         """(item id, containment) of every item that the text holds enough of."""
-        shingles = self._shingles(text or "")
+        words = self._words(text or "")
+        return self._search_short(words) + self._search_long(words)
+
+    def _search_short(self, words: np.ndarray) -> list[tuple[int, float]]:
+        found = []
+        for length, items in self.short.items():
+            runs = self._runs(words, length)
+            known = runs[np.isin(self._hashes(runs), self.short_hashes[length])]
+            found += [(items[run], 1.0) for run in set(map(tuple, known.tolist())) if run in items]
+        return sorted(found)
+
+    def _search_long(self, words: np.ndarray) -> list[tuple[int, float]]:
+        shingles = self._runs(words, SHINGLE_WORDS)
         hashes = self._hashes(shingles)
         candidates = set()
         for least, sketched, owners in self.partitions:

@@ -90,23 +90,36 @@ def test_items_in_documents_equal_brute_force(spark):
         held[rng.randrange(len(held))] = rng.choice(words)
         texts.append(" ".join(rng.choices(words, k=200) + held + rng.choices(words, k=50)))
 
-    def shingles(text):
+    def runs(text, length):
         w = (text or "").lower().replace(",", "").replace("!", "").split()
-        return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
+        return {tuple(w[i:i + length]) for i in range(len(w) - length + 1)}
 
     want = {}
     for d, text in enumerate(texts):
-        has = shingles(text)
-        want |= {(d, i): len(s & has) / len(s) for i, item in enumerate(items) if (s := shingles(item))
-                 and len(s & has) / len(s) >= 0.8}
+        for i, item in enumerate(items):
+            length = min(5, len(item.split()))
+            if length and len(runs(item, length) & runs(text, length)) / len(runs(item, length)) >= 0.8:
+                want[d, i] = len(runs(item, length) & runs(text, length)) / len(runs(item, length))
     item_rows = spark.createDataFrame([*enumerate(items), (99, None)], "item_id long, text string")
     found = decontamination.find_items(_docs(spark, texts), item_rows)
     assert {(r.doc_id, r.item_id): r.containment for r in found.collect()} == want and len(want) > 5
     clean = decontamination.without_items(_docs(spark, texts), item_rows)
     assert {r.doc_id for r in clean.collect()} == set(range(len(texts))) - {d for d, _ in want}
+    long = [i for i, item in enumerate(items) if len(item.split()) >= 5]
+    clean = decontamination.without_items(_docs(spark, texts), item_rows.where(F.col("item_id").isin(long)))
+    assert {r.doc_id for r in clean.collect()} == set(range(len(texts))) - {d for d, i in want if i in long}
     assert decontamination.find_items(_docs(spark, texts), item_rows.limit(0)).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces_are_found_inside_texts():
+    items = ["Who wrote Hamlet?", "中国的首都是哪个城市？", "日本で一番高い山は何ですか", "ประเทศไทยมีกี่จังหวัด", "首都"]
+    index = decontamination.ItemIndex(list(enumerate(items)))
+    assert [i for i, _ in index.search("They asked: who wrote Hamlet, and when?")] == [0]
+    for i, item in enumerate(items[1:4], 1):
+        assert i in [found for found, _ in index.search(f"前文很长{item}后文也很长")]
+    assert index.search("Who ever wrote Hamlet? 首先 都") == []
+
+
 def test_mix_meets_the_targets(spark):
     texts = ["good calm words here"] * 60 + ["bad noise !! noise"] * 60 + [None, ""]
     docs = _docs(spark, texts)
