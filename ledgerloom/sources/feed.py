@@ -27,17 +27,21 @@ REJECT_REASONS = [
 _FIELDS = ["transaction_id", "customer_id", "amount", "timestamp", "merchant"]
 _BODY_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) for n in _FIELDS])
 
-# A JSON number as the parser renders it, and a plain decimal held in a string.
-_JSON_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-_PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
-_QUOTED_AMOUNT = r'"amount"\s*:\s*"'
+# Plain decimals are good amounts, quoted or not. With an exponent only a number is.
+_PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
+_WITH_EXPONENT = r"^-?[0-9]+(\.[0-9]+)?[eE][+-]?[0-9]+\z"
 _BYTE_ORDER_MARK = "\ufeff"
 
+#: Only what the JSON standard allows: no single quotes, NaN or Infinity.
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def _reason(body: Column, parsed: Column) -> Column:
     amount = parsed["amount"]
-    quoted = body.rlike(_QUOTED_AMOUNT)
-    good_amount = F.when(quoted, amount.rlike(_PLAIN_DECIMAL)).otherwise(amount.rlike(_JSON_NUMBER))
+    # A quoted text is no double to the parser. This second parse runs for the few amounts
+    # with an exponent alone.
+    unquoted = F.from_json(body, T.StructType([T.StructField("amount", T.DoubleType())]), _STRICT)["amount"]
+    good_amount = F.when(amount.rlike(_WITH_EXPONENT), unquoted.isNotNull()).otherwise(amount.rlike(_PLAIN_DECIMAL))
     malformed = body.startswith(_BYTE_ORDER_MARK) | parsed.isNull() | ~body.rlike(r"^\s*\{")
     return (F.when(body.isNull(), F.lit("null_body"))
             .when(malformed, F.lit("malformed_json"))
@@ -52,10 +56,11 @@ def conform(records: DataFrame) -> DataFrame:
     """Every record with its typed fields and ``reason`` (NULL when accepted)."""
     # Inside brackets the whole body has to parse: anything after the object, or a second
     # object, no longer goes unnoticed.
-    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(_BODY_SCHEMA),
-                         {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
-    staged = records.withColumn("_parsed", F.when(F.size(parsed) == 1, parsed[0]))
-    p = F.col("_parsed")
+    objects = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), T.ArrayType(_BODY_SCHEMA), _STRICT)
+    # As the output of a generator the objects are parsed once, whatever is selected or
+    # filtered later; the optimizer would copy a plain expression into every use.
+    staged = records.select(*records.columns, F.explode(F.array(objects)).alias("_objects"))
+    p = F.when(F.size("_objects") == 1, F.col("_objects")[0])
     return staged.select(
         *records.columns,
         _reason(F.col("body"), p).alias("reason"),

@@ -21,6 +21,10 @@ def _float32(x: float) -> float:
     return struct.unpack("f", struct.pack("f", x))[0]
 
 
+def _no_constant(name):
+    raise ValueError(f"{name} is not JSON")
+
+
 def brute_force(body):
     """(reason, fields) for one record body, by the documented rules."""
     if body is None:
@@ -28,7 +32,7 @@ def brute_force(body):
     if body.startswith("\ufeff") or not body.lstrip().startswith("{"):
         return "malformed_json", None
     try:
-        obj = json.loads(body)
+        obj = json.loads(body, parse_constant=_no_constant)
     except ValueError:
         return "malformed_json", None
     if not isinstance(obj, dict):
@@ -100,6 +104,38 @@ def test_odd_bodies(spark):
     assert (ok.customer_id, ok.amount, ok.timestamp, ok.merchant) == (" c ", _float32(8.9), "", None)
 
 
+def test_amount_types_come_from_the_parsed_json(spark):
+    # made-up landing records
+    record = '{"transaction_id": "a", "customer_id": "c", "amount": %s, "timestamp": "t"}'
+    bodies = {
+        record % "NaN": "malformed_json",
+        record % "-Infinity": "malformed_json",
+        record % '1, "merchant": NaN': "malformed_json",
+        record % "007": "malformed_json",
+        record % '"NaN"': "bad_amount",
+        record % '"5\\n"': "bad_amount",
+        record % '"1e3"': "bad_amount",
+        (record % '"1e3"').replace("amount", "am\\u006funt"): "bad_amount",
+        record % "[5]": "bad_amount",
+        record % "1e3": None,
+        record % "-0.5E-2": None,
+        (record % '"1.5"').replace("amount", "am\\u006funt"): None,
+        # another field that looks like a quoted amount
+        record % '2e1, "note": {"amount": "x"}': None,
+    }
+    now = dt.datetime(2026, 3, 5)
+    df = spark.createDataFrame([(i, now, "pos", b) for i, b in enumerate(bodies)], FEED_SCHEMA)
+    got = {r.body: r.reason for r in feed.conform(df).collect()}
+    assert got == bodies
+    assert got == {b: brute_force(b)[0] for b in bodies}
+
+
+def test_bodies_are_parsed_once(spark, sf0001):
+    for query in (reports.conform_schema, reports.feed_quarantine, reports.feed_daily_totals):
+        plan = query(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("from_json(ArrayType") == 1
+
+
 def test_reject_summary_counts_quarantine(spark, data_dir):
     root = str(data_dir / "sf0.01")
     summary = reports.feed_reject_summary(spark, root)
