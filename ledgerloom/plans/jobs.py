@@ -16,7 +16,6 @@ import logging
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +26,7 @@ from ledgerloom.schemas import RAW_COLUMNS, TOTALS_KEY
 from ledgerloom.session import new_work_dir, unique_name, write_marker
 from ledgerloom.sources import feed, tables
 from ledgerloom.sources.serving import ServingTable, replace_days_frame
-from ledgerloom.sources.versioned import SchemaMismatchError
-from ledgerloom.streaming.ingest import run_ingest
+from ledgerloom.sources.versioned import SchemaMismatchError, parameter
 
 StepHook = Callable[[str], None]
 _log = logging.getLogger("ledgerloom.jobs")
@@ -82,38 +80,53 @@ def restore_version(spark: SparkSession, root: str, version: int = 5,
     return table.view()
 
 
-def ingest_feed(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
-    """Conform the landing feed, keep rejected records in a quarantine table and append
-    the accepted ones as one new version. Returns the view as of the new version."""
+def ingest_feed(spark: SparkSession, root: str, work_dir: str | None = None,
+                on_step: StepHook | None = None) -> DataFrame:
+    """Append the landing records that no earlier run took in as one new version; rejected
+    ones go to a quarantine table. Returns the view as of the new version.
+
+    Landing ids grow with arrival, and every commit notes the largest one it took in. A run
+    takes the records beyond that mark, so one that stopped before its commit is simply
+    repeated: nothing is lost and nothing is added twice. The commit also names the folder
+    that holds the records it rejected.
+    """
     work = _work(spark, work_dir, "ingest")
+    step = on_step or (lambda name: None)
     table = tables.transactions(spark, root, work)
-    conformed = _stage(spark, feed.conform(tables.feed_records(spark, root)), f"{work}/staging/conformed")
-    feed.quarantined_rows(conformed).write.mode("errorifexists").parquet(unique_name(f"{work}/quarantine/run"))
-    version = table.append(feed.accepted_rows(conformed).drop("record_id"))
+    records = tables.feed_records(spark, root)
+    taken = table.history().agg(F.max(parameter("lastRecordId").cast("long"))).first()[0]
+    if taken is not None:
+        records = records.where(F.col("record_id") > taken)
+    conformed = _stage(spark, feed.conform(records), f"{work}/staging/conformed")
+    newest = conformed.agg(F.max("record_id")).first()[0]
+    if newest is None and table.commits():
+        return table.view()
+    quarantine = unique_name(f"{work}/quarantine/run")
+    feed.quarantined_rows(conformed).write.parquet(quarantine)
+    step("quarantined")
+    version = table.append(feed.accepted_rows(conformed).drop("record_id"),
+                           before_commit=lambda: step("rows_written"),
+                           parameters={"lastRecordId": str(newest), "quarantine": quarantine})
+    step("committed")
     return table.view(version)
 
 
 def ingest_feed_resume(spark: SparkSession, root: str, work_dir: str | None = None,
                        stop_at: str = "rows_written") -> DataFrame:
-    """Ingest the landing feed as a restartable stream, stop it at ``stop_at`` of its
-    first batch (by default after the rows are stored but before the commit), start it
-    again from its checkpoint, and return every row the ingest added over all attempts."""
-    work = _work(spark, work_dir, "ingest-stream")
-    table = tables.transactions(spark, root, work)
-    source = f"{root.rstrip('/')}/feed_records.parquet"
-    stopped = []
+    """Run :func:`ingest_feed`, stop it at ``stop_at`` (by default after the rows are stored
+    but before the commit), start it again and return every row that the runs added."""
+    work = _work(spark, work_dir, "ingest-resume")
 
-    def stop(batch_id: int, name: str) -> None:
-        if name == stop_at and not stopped:
-            stopped.append(batch_id)
-            raise RunStopped(f"stopped at {name} of batch {batch_id}")
+    def stop(name: str) -> None:
+        if name == stop_at:
+            raise RunStopped(f"stopped at {name}")
 
     try:
-        run_ingest(spark, source, table, f"{work}/ingest", on_step=stop)
-    except (RunStopped, StreamingQueryException):
+        ingest_feed(spark, root, work, on_step=stop)
+    except RunStopped:
         pass
-    run_ingest(spark, source, table, f"{work}/ingest")
-    return table.rows_written_here()
+    ingest_feed(spark, root, work)
+    return tables.transactions(spark, root, work).rows_written_here()
 
 
 # ---- serving table ------------------------------------------------------------------

@@ -14,15 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.cleaning import dedup_latest
 from ledgerloom.schemas import FEED_SCHEMA
-from ledgerloom.session import (
-    list_children,
-    new_work_dir,
-    path_exists,
-    read_marker,
-    unique_name,
-    write_marker,
-)
-from ledgerloom.streaming.feed import FeedStreams, read_feed_stream, totals_of, watermarked_rows
+from ledgerloom.session import new_work_dir, unique_name
+from ledgerloom.streaming.feed import PARSED_SCHEMA, FeedStreams, read_feed_stream, totals_of, watermarked_rows
 
 
 def _feed_path(root: str) -> str:
@@ -70,25 +63,19 @@ def watermarked_feed_totals(spark: SparkSession, root: str, work_dir: str | None
     records = spark.read.schema(FEED_SCHEMA).parquet(_feed_path(root))
     arrival = F.unix_micros("received_at")
     first, last = records.agg(F.min(arrival), F.max(arrival)).first()
-    schema = "transaction_id string, customer_id string, amount float, timestamp timestamp, merchant string"
     if first is None:
-        return totals_of(spark.createDataFrame([], schema))
+        return totals_of(spark.createDataFrame([], PARSED_SCHEMA))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        marker = f"{work}/committed/{batch_id:012d}"
-        if path_exists(spark, marker):
-            return
-        attempt = unique_name(f"{batch_id:012d}")
-        batch.write.mode("errorifexists").parquet(f"{work}/updates/{attempt}")
-        write_marker(spark, marker, attempt)
+    def add_updates(batch: DataFrame, batch_id: int) -> None:
+        # A batch repeated after a restart adds rows that are there already, which the
+        # choice of the latest row below undoes.
+        batch.write.mode("append").parquet(f"{work}/updates")
 
     part = F.least(F.lit(arrivals - 1), F.floor((arrival - first) * arrivals / (last - first + 1)))
     for i in range(arrivals):
         records.where(part == i).write.parquet(unique_name(f"{work}/landing/{i:04d}"))
         stream = read_feed_stream(spark, f"{work}/landing/*")
-        query = (watermarked_rows(stream, delay).writeStream.outputMode("update").foreachBatch(handle)
+        query = (watermarked_rows(stream, delay).writeStream.outputMode("update").foreachBatch(add_updates)
                  .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
         query.awaitTermination()
-    attempts = [read_marker(spark, f"{work}/committed/{m}").strip()
-                for m in list_children(spark, f"{work}/committed") if ".pending" not in m]
-    return totals_of(dedup_latest(spark.read.schema(schema).parquet(*[f"{work}/updates/{a}" for a in attempts])))
+    return totals_of(dedup_latest(spark.read.schema(PARSED_SCHEMA).parquet(f"{work}/updates")))

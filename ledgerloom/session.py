@@ -104,12 +104,6 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid.uuid4().hex[:12]}"
 
 
-def claim(spark: SparkSession, path: str) -> bool:
-    """Create an empty file that only one caller can create; False for all others."""
-    fs, p = _path(spark, path)
-    return bool(fs.createNewFile(p))
-
-
 def write_marker(spark: SparkSession, path: str, text: str = "") -> bool:
     """Create a small file once (a commit marker). Returns False, and leaves the file as
     it is, when it already exists."""
@@ -150,8 +144,7 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers (needed by the pandas-based
-    streaming state function), as ``--py-files`` would: zip it once per application
+    """Make this package importable by Python workers, which run its Arrow functions, as ``--py-files`` would: zip it once per application
     into the shared folder and register the zip with ``addPyFile``."""
     import io
     import zipfile

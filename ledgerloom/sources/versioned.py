@@ -4,17 +4,17 @@ plus a commit log with one row per committed write.
 Visibility follows the commit log only. The view as of version ``v`` is the rows of the
 last replacing (``Overwrite``) write at or before ``v`` and of every committed write after
 it up to ``v``. Rows whose version has no commit (a write that stopped before committing)
-are never visible, so a failed write needs no cleanup and its retry simply rewrites the
-same folder.
+are never visible, so a failed write needs no cleanup.
 
 A table is opened over an existing data location and commit log (which may be
-read-only) and, optionally, a folder of its own where new versions are written: every
-attempt writes its rows to a fresh folder ``data/vN-<id>/`` and then one commit row to a
-fresh ``commits/N-<id>.parquet`` that names that folder. Nothing is overwritten or
-removed: rows of an attempt that never committed stay in a folder no commit names, and
-rows a failed writer left in the stored table under a version number that is later
-reused never become visible, because each commit is owned by the location that holds
-its rows.
+read-only) and, optionally, a folder of its own where new versions are written in the same
+form: the rows of version N to the partition ``transactions.parquet/load_version=N``, then
+one row to ``loads.parquet``. A number that already has a partition is not used again, so
+nothing is overwritten or removed. A version can exist in the stored table without a commit
+and be written here later; the location that committed it is the one that is read.
+
+One job at a time may write to a table. A writer that finds a commit made since it began
+stops before its own, so a version that was read once never changes.
 
 The commit log is collected to the driver: it has one row per write, not per data row,
 and a reader needs it to know which versions exist, as any table format does.
@@ -23,14 +23,15 @@ and a reader needs it to know which versions exist, as any table format does.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.schemas import COMMIT_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, VERSION_COLUMN, same_types
-from ledgerloom.session import claim, list_children, path_exists, unique_name
+from ledgerloom.schemas import COMMIT_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, STORED_SCHEMA, VERSION_COLUMN, same_types
+from ledgerloom.session import list_children, path_exists
 
 OVERWRITE = "Overwrite"
 APPEND = "Append"
@@ -44,14 +45,16 @@ class SchemaMismatchError(ValueError):
     """Raised when a batch does not have the table's five typed columns."""
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Raised when another writer committed a version during a write."""
+
+
 @dataclass(frozen=True)
 class Commit:
     version: int
     committed_at: dt.datetime
     mode: str
     owner: str  # "base" or "own": which location holds the version's rows
-    txn: str | None = None  # idempotency token of the writer, when it gave one
-    data_path: str | None = None  # folder of the version's rows, for versions written here
 
 
 def parameter(name: str, parameters_col: str = "parameters"):
@@ -82,11 +85,11 @@ class VersionedTable:
     # ---- locations -----------------------------------------------------------------
     @property
     def _own_data(self) -> str:
-        return f"{self.write_root}/data"
+        return f"{self.write_root}/transactions.parquet"
 
     @property
-    def _own_commits(self) -> str:
-        return f"{self.write_root}/commits"
+    def _own_log_path(self) -> str:
+        return f"{self.write_root}/loads.parquet"
 
     def _base_log(self) -> DataFrame | None:
         if self.log_path and path_exists(self.spark, self.log_path):
@@ -94,12 +97,9 @@ class VersionedTable:
         return None
 
     def _own_log(self) -> DataFrame | None:
-        if not self.write_root:
-            return None
-        names = [n for n in list_children(self.spark, self._own_commits) if n.endswith(".parquet")]
-        if not names:
-            return None
-        return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self._own_commits}/*.parquet")
+        if self.write_root and path_exists(self.spark, self._own_log_path):
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self._own_log_path)
+        return None
 
     def exists(self) -> bool:
         base = bool(self.data_path and self.log_path and path_exists(self.spark, self.data_path)
@@ -125,11 +125,10 @@ class VersionedTable:
                 continue
             rows = (log.select(F.col("version").cast("long").alias("v"),
                                F.unix_micros(F.col("committed_at").cast("timestamp")).alias("t"),
-                               mode_of().alias("m"), parameter("txnId").alias("x"),
-                               parameter("dataPath").alias("p"))
+                               mode_of().alias("m"))
                     .collect())
             for r in rows:
-                found[int(r.v)] = Commit(int(r.v), _utc(r.t), r.m, owner, r.x, r.p)
+                found[int(r.v)] = Commit(int(r.v), _utc(r.t), r.m, owner)
         self._commits = [found[v] for v in sorted(found)]
         return self._commits
 
@@ -161,19 +160,11 @@ class VersionedTable:
             return self.spark.read.parquet(self.data_path)
         return None
 
-    def _own_rows(self, commits: list[Commit] | None = None) -> DataFrame | None:
-        """Rows of versions written here, read from the folders their commits name (all
-        own commits by default); the version comes from the folder name."""
-        if not self.write_root:
-            return None
-        chosen = [c for c in (commits if commits is not None else self.commits()) if c.owner == "own"]
-        paths = [c.data_path for c in chosen if c.data_path]
-        if not paths:
-            return None
-        version = F.regexp_extract(F.col("_metadata.file_path"),
-                                   r"/data/v([0-9]{12})-[0-9a-f]{12}/[^/]+$", 1).cast("long")
-        return (self.spark.read.schema(RAW_SCHEMA).parquet(*paths)
-                .select(*RAW_COLUMNS, version.alias(VERSION_COLUMN), F.col("_metadata.file_path").alias("_file")))
+    def _own_rows(self) -> DataFrame | None:
+        """Rows written here; filters on the version prune its partitions."""
+        if self.write_root and path_exists(self.spark, self._own_data):
+            return self.spark.read.schema(STORED_SCHEMA).parquet(self._own_data)
+        return None
 
     @staticmethod
     def _version_filter(versions: list[int]):
@@ -189,21 +180,17 @@ class VersionedTable:
         if with_version:
             cols.append(F.col(VERSION_COLUMN).cast("long").alias(VERSION_COLUMN))
         if with_file:
-            source = F.col("_file") if "_file" in df.columns else F.col("_metadata.file_path")
-            cols.append(source.alias("file_path"))
+            cols.append(F.col("_metadata.file_path").alias("file_path"))
         return df.select(*cols)
 
     def rows_of(self, commits: list[Commit], with_version: bool = False,
                  with_file: bool = False) -> DataFrame:
         parts = []
-        base_versions = [c.version for c in commits if c.owner == "base"]
-        base = self._base_rows() if base_versions else None
-        if base is not None:
-            parts.append(self._select(base.where(self._version_filter(base_versions)),
-                                      with_version, with_file))
-        own = self._own_rows(commits)
-        if own is not None:
-            parts.append(self._select(own, with_version, with_file))
+        for owner, rows in (("base", self._base_rows), ("own", self._own_rows)):
+            versions = [c.version for c in commits if c.owner == owner]
+            stored = rows() if versions else None
+            if stored is not None:
+                parts.append(self._select(stored.where(self._version_filter(versions)), with_version, with_file))
         if not parts:
             empty = self.spark.createDataFrame([], RAW_SCHEMA)
             if with_version:
@@ -219,9 +206,7 @@ class VersionedTable:
         return self.rows_of(self.visible_versions(version), with_version, with_file)
 
     def stored_rows(self) -> DataFrame:
-        """Every stored row with its version: all rows of the stored table, committed or
-        not, and the committed versions written here (an attempt that never committed
-        left a folder no commit names, which is not a stored version of this table)."""
+        """Every stored row with its version, committed or not."""
         parts = [self._select(df, True, False)
                  for df in (self._base_rows(), self._own_rows()) if df is not None]
         if not parts:
@@ -234,58 +219,51 @@ class VersionedTable:
         return self.rows_of(self.commits(), with_version=True)
 
     # ---- writes ----------------------------------------------------------------------
-    def committed_txn(self, txn: str) -> int | None:
-        """The version committed under idempotency token ``txn``, if any."""
-        for c in self.commits(refresh=True):
-            if c.txn == txn:
-                return c.version
-        return None
-
-    def write(self, batch: DataFrame, mode: str, check_schema: bool = True,
-              txn: str | None = None, before_commit=None,
-              extra_params: list[tuple[str, str]] | None = None) -> int:
+    def _next_version(self, commits: list[Commit]) -> int:
+        """The number after the newest version, passing over those of writes that stopped."""
+        stored = [int(name.split("=")[1]) for name in list_children(self.spark, self._own_data)
+                  if name.startswith(f"{VERSION_COLUMN}=")] if self.write_root else []
+        return max([c.version for c in commits] + stored, default=-1) + 1
+
+    def write(self, batch: DataFrame, mode: str, before_commit: Callable[[], None] | None = None,
+              parameters: dict[str, str] | None = None) -> int:
         """Store ``batch`` as a new version and commit it; returns the new version.
 
-        The writer first claims the next free version number, which no other writer can then
-        get. The rows go to a folder of their own; the commit row is written only afterwards,
-        so a stop at any point leaves every view unchanged and at most a gap in the numbers.
-        Writers that run at the same time take effect in the order of their versions.
+        The commit row, which may carry ``parameters`` of the writer, is written after the
+        rows, so a stop at any point leaves every view unchanged. Raises
+        :class:`ConcurrentWriteError` when another version was committed meanwhile.
         """
         if mode not in (OVERWRITE, APPEND):
             raise ValueError(f"unknown write mode {mode!r}")
         if not self.write_root:
             raise RuntimeError("this table was opened without a folder for new versions")
-        if check_schema and not same_types(batch.schema, RAW_SCHEMA):
+        if not same_types(batch.schema, RAW_SCHEMA):
             raise SchemaMismatchError(
                 f"batch schema {batch.schema.simpleString()} does not match "
                 f"{RAW_SCHEMA.simpleString()}")
         commits = self.commits(refresh=True)
-        version = commits[-1].version + 1 if commits else 0
-        while not claim(self.spark, f"{self.write_root}/claims/{version:020d}"):
-            version += 1
-        data_path = unique_name(f"{self._own_data}/v{version:012d}")
-        batch.select(*RAW_COLUMNS).write.mode("errorifexists").parquet(data_path)
+        version = self._next_version(commits)
+        batch.write.parquet(f"{self._own_data}/{VERSION_COLUMN}={version}")
         if before_commit is not None:
             before_commit()
+        if self.commits(refresh=True) != commits:
+            raise ConcurrentWriteError(f"version {version} was not committed: another writer committed since it began")
         last = commits[-1] if commits else None
         now = dt.datetime.now(dt.timezone.utc)
         if last and last.committed_at is not None:
             now = max(now, last.committed_at + dt.timedelta(microseconds=1))
-        params = ([("mode", mode), ("partitionBy", "[]"), ("dataPath", data_path)]
-                  + ([("txnId", txn)] if txn else []) + list(extra_params or []))
-        row = (version, now, "WRITE", params,
+        row = (version, now, "WRITE", [("mode", mode), ("partitionBy", "[]"), *(parameters or {}).items()],
                last.version if last else None, mode == APPEND)
-        (self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1)
-         .write.mode("errorifexists").parquet(unique_name(f"{self._own_commits}/{version:020d}") + ".parquet"))
+        self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._own_log_path)
         self._commits = None
         return version
 
-    def overwrite(self, batch: DataFrame, txn: str | None = None) -> int:
-        return self.write(batch, OVERWRITE, txn=txn)
+    def overwrite(self, batch: DataFrame) -> int:
+        return self.write(batch, OVERWRITE)
 
-    def append(self, batch: DataFrame, txn: str | None = None, before_commit=None,
-               extra_params: list[tuple[str, str]] | None = None) -> int:
-        return self.write(batch, APPEND, txn=txn, before_commit=before_commit, extra_params=extra_params)
+    def append(self, batch: DataFrame, before_commit: Callable[[], None] | None = None,
+               parameters: dict[str, str] | None = None) -> int:
+        return self.write(batch, APPEND, before_commit, parameters)
 
     def rows_written_here(self) -> DataFrame:
         """The rows of every version this table's own folder committed."""

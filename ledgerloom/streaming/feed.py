@@ -1,34 +1,34 @@
 """Structured Streaming jobs over the landing feed.
 
-Two queries run over the landing folder. Each writes a micro-batch's outputs to fresh
-folders and then a create-once marker for that batch id; a batch replayed after a
-restart finds its marker and is skipped, so a restart from the checkpoint neither loses
-nor double-counts a batch, and nothing is overwritten:
+Two queries run over the landing folder:
 
-* the **intake** query conforms every record and writes rejects to a quarantine table,
-  per-batch record counts, and the micro-batch's best row per transaction_id;
-* the **latest** query keeps the best row of every transaction_id in a streaming
-  aggregate and writes the rows of the ids that a micro-batch touched.
+* the **intake** query conforms every record and adds it to a Parquet table, through
+  Spark's file sink, which takes in every micro-batch exactly once;
+* the **latest** query reads that table as a stream, keeps the best row of every
+  transaction_id in a streaming aggregate and adds the rows of the ids that a micro-batch
+  touched to a second table.
 
 The best row can only get better, so the current rows are the best among all written
-ones, in any order and however often a row was written. Every so many batches they are
-written as one snapshot, which later reads start from.
+ones, in any order and however often a row was written: a micro-batch that is repeated
+after a restart changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerloom.functions import valid_amount
 from ledgerloom.operators.cleaning import dedup_latest, derive_date, filter_valid_amounts, parse_timestamp
 from ledgerloom.operators.totals import daily_totals
 from ledgerloom.schemas import FEED_SCHEMA
-from ledgerloom.session import list_children, make_dirs, path_exists, read_marker, unique_name, write_marker
+from ledgerloom.session import make_dirs
 from ledgerloom.sources import feed
 
+CONFORMED_SCHEMA = ("record_id bigint, received_at timestamp, source string, body string, reason string, "
+                    "transaction_id string, customer_id string, amount float, timestamp string, merchant string")
+
 PARSED_SCHEMA = ("transaction_id string, customer_id string, amount float, timestamp timestamp, "
                  "merchant string")
 
@@ -36,9 +36,6 @@ PARSED_SCHEMA = ("transaction_id string, customer_id string, amount float, times
 #: than a week before the newest one.
 MAX_FILE_AGE = "36500d"
 
-#: Micro-batches after which the current rows are written as a snapshot.
-SNAPSHOT_BATCHES = 20
-
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
     """A path a file stream source accepts: folders as they are, and a single file as a
@@ -85,148 +82,74 @@ def totals_of(latest: DataFrame) -> DataFrame:
 class FeedStreams:
     """The streaming jobs of one landing folder, with their output under ``out_dir``."""
 
-    def __init__(self, spark: SparkSession, source: str, out_dir: str,
-                 max_files_per_trigger: int | None = None,
-                 before_commit: Callable[[str, int], None] | None = None):
-        """``before_commit(query, batch_id)`` is called between a batch's rows and its marker
-        and may raise to stop the query there."""
+    def __init__(self, spark: SparkSession, source: str, out_dir: str, max_files_per_trigger: int | None = None):
         self.spark = spark
         self.source = source
         self.out = out_dir.rstrip("/")
         self.max_files = max_files_per_trigger
-        self.before_commit = before_commit or (lambda query, batch_id: None)
-
-    def _path(self, name: str) -> str:
-        return f"{self.out}/{name}"
-
-    def _marker(self, query: str, batch_id: int) -> str:
-        return self._path(f"committed/{query}-{batch_id:012d}")
-
-    def _write_batch(self, query: str, batch_id: int, outputs: dict[str, DataFrame]) -> None:
-        """Write one micro-batch's outputs to fresh attempt folders, then create the
-        batch marker naming the attempt. A batch whose marker exists was done before
-        (a replay after a restart) and is skipped; nothing is overwritten."""
-        marker = self._marker(query, batch_id)
-        if path_exists(self.spark, marker):
-            return
-        attempt = unique_name(f"{query}-{batch_id:012d}")
-        for table, df in outputs.items():
-            df.write.mode("errorifexists").parquet(self._path(f"{table}/{attempt}"))
-        self.before_commit(query, batch_id)
-        write_marker(self.spark, marker, attempt)
-
-    def start_intake(self, trigger_once: bool = True):
-        """Conform each micro-batch; write rejects, counts and the micro-batch's best row
-        per transaction_id (a top-1 window, reduced inside each partition before the
-        shuffle), which is what the stateful query reads."""
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            conformed = feed.conform(batch).persist()
-            try:
-                counts = conformed.agg(
-                    F.count(F.lit(1)).cast("long").alias("records_read"),
-                    F.count_if(F.col("reason").isNotNull()).cast("long").alias("rejected"),
-                    F.count_if(F.col("reason").isNull()).cast("long").alias("accepted"))
-                accepted = feed.accepted_rows(conformed).drop("record_id")
-                self._write_batch("intake", batch_id, {
-                    "quarantine": feed.quarantined_rows(conformed),
-                    "counts": counts,
-                    "reduced": dedup_latest(parse_timestamp(accepted)),
-                })
-            finally:
-                conformed.unpersist()
-
-        stream = read_feed_stream(self.spark, self.source, self.max_files)
-        return self._start(stream.writeStream.foreachBatch(handle), "intake", trigger_once)
-
-    def start_latest(self, trigger_once: bool = True):
-        """Track the kept row of every transaction_id over the reduced micro-batches. The
-        reduced folder may also hold attempts of intake batches that were replayed; their
-        rows are the same rows again, which change nothing."""
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            self._write_batch("latest", batch_id, {"latest": batch})
-
-        reduced_dir = self._path("reduced")
-        make_dirs(self.spark, reduced_dir)
-        reduced = (self.spark.readStream.schema(PARSED_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
-                   .option("recursiveFileLookup", "true").parquet(reduced_dir))
-        return self._start(latest_rows(reduced).writeStream.outputMode("update").foreachBatch(handle),
-                           "latest", trigger_once)
-
-    def _start(self, writer, name: str, trigger_once: bool):
-        writer = writer.option("checkpointLocation", self._path(f"checkpoints/{name}"))
+
+    def _table(self, name: str) -> str:
+        path = f"{self.out}/{name}"
+        make_dirs(self.spark, path)
+        return path
+
+    def start_intake(self, trigger_once: bool = True) -> StreamingQuery:
+        """Conform the records as they arrive; the body is kept of rejected ones only."""
+        conformed = feed.conform(read_feed_stream(self.spark, self.source, self.max_files))
+        rows = conformed.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
+        return self._start(rows.writeStream.format("parquet").option("path", self._table("conformed")),
+                           "intake", trigger_once)
+
+    def start_latest(self, trigger_once: bool = True) -> StreamingQuery:
+        """Track the kept row of every transaction_id over the accepted records."""
+        conformed = (self.spark.readStream.schema(CONFORMED_SCHEMA).option("maxFileAge", MAX_FILE_AGE)
+                     .parquet(self._table("conformed")))
+        latest = latest_rows(parse_timestamp(feed.accepted_rows(conformed).drop("record_id")))
+        return self._start(latest.writeStream.outputMode("update").foreachBatch(self._add_latest), "latest", trigger_once)
+
+    def _add_latest(self, batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(self._table("latest"))
+
+    def _start(self, writer: DataStreamWriter, name: str, trigger_once: bool) -> StreamingQuery:
+        writer = writer.option("checkpointLocation", f"{self.out}/checkpoints/{name}")
         writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="10 seconds")
         return writer.start()
 
     def run_to_end(self) -> None:
         """Process everything currently in the landing folder: the intake query first,
-        then the stateful query over what the intake reduced."""
+        then the stateful query over what the intake accepted."""
         for start in (self.start_intake, self.start_latest):
-            query = start()
-            query.awaitTermination()
-            if query.exception() is not None:
-                raise query.exception()
-        self._snapshot()
+            start().awaitTermination()
 
     # ---- current results -------------------------------------------------------------
-    def _committed(self, query: str) -> list[tuple[int, str]]:
-        """Batch id and marker name of every committed batch, in order."""
-        names = [m for m in list_children(self.spark, self._path("committed"))
-                 if m.startswith(f"{query}-") and ".pending" not in m]
-        return sorted((int(m.rsplit("-", 1)[1]), m) for m in names)
-
-    def _attempts(self, markers: list[tuple[int, str]]) -> list[str]:
-        return [read_marker(self.spark, self._path(f"committed/{m}")).strip() for _, m in markers]
-
-    def _read(self, paths: list[str], schema: str) -> DataFrame:
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*[self._path(p) for p in paths])
-
-    def _intake(self, name: str, schema: str) -> DataFrame:
-        return self._read([f"{name}/{a}" for a in self._attempts(self._committed("intake"))], schema)
-
-    def _since_snapshot(self) -> tuple[list[tuple[int, str]], list[tuple[int, str]]]:
-        """The newest snapshot, if any, and the batches after it."""
-        snapshot = self._committed("snapshot")[-1:]
-        covered = snapshot[0][0] if snapshot else -1
-        return snapshot, [m for m in self._committed("latest") if m[0] > covered]
-
-    def _snapshot(self) -> None:
-        _, later = self._since_snapshot()
-        if len(later) >= SNAPSHOT_BATCHES:
-            self._write_batch("snapshot", later[-1][0], {"snapshot": self.latest_rows()})
+    def _conformed(self) -> DataFrame:
+        return self.spark.read.schema(CONFORMED_SCHEMA).parquet(self._table("conformed"))
 
     def latest_rows(self) -> DataFrame:
         """The current best row of every transaction seen."""
-        snapshot, later = self._since_snapshot()
-        paths = [f"snapshot/{a}" for a in self._attempts(snapshot)] + [f"latest/{a}" for a in self._attempts(later)]
-        return dedup_latest(self._read(paths, PARSED_SCHEMA))
+        return dedup_latest(self.spark.read.schema(PARSED_SCHEMA).parquet(self._table("latest")))
 
     def daily_totals(self) -> DataFrame:
         return totals_of(self.latest_rows())
 
     def quarantine(self) -> DataFrame:
-        return self._intake("quarantine", "record_id bigint, received_at timestamp, source string, "
-                                        "body string, reason string")
+        return feed.quarantined_rows(self._conformed())
 
     def funnel(self) -> DataFrame:
-        counts = self._intake("counts", "records_read bigint, rejected bigint, accepted bigint").agg(
-            *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c)
-              for c in ("records_read", "rejected", "accepted")])
+        """One row of counts: what was read, rejected and accepted, and what became of it."""
+        records = self._conformed().agg(
+            F.count(F.lit(1)).alias("records_read"),
+            F.count("reason").alias("rejected"))
         latest = self.latest_rows().agg(
-            F.count(F.lit(1)).cast("long").alias("deduped"),
-            F.count_if(~valid_amount("amount")).cast("long").alias("invalid_removed"))
-        merged = counts.unionByName(latest, allowMissingColumns=True)
-        cols = ["records_read", "rejected", "accepted", "deduped", "invalid_removed"]
-        row = merged.agg(*[F.max(c).alias(c) for c in cols])
-        z = {c: F.coalesce(F.col(c), F.lit(0)) for c in cols}
+            F.count(F.lit(1)).alias("deduped"),
+            F.count_if(~valid_amount("amount")).alias("invalid_removed"))
+        counts = ["records_read", "rejected", "deduped", "invalid_removed"]
+        row = records.unionByName(latest, allowMissingColumns=True).agg(*[F.max(c).alias(c) for c in counts])
+        accepted = F.col("records_read") - F.col("rejected")
         return row.select(
-            z["records_read"].cast("long").alias("records_read"),
-            z["rejected"].cast("long").alias("rejected"),
-            z["accepted"].cast("long").alias("accepted"),
-            (z["accepted"] - z["deduped"]).cast("long").alias("duplicates_removed"),
-            z["invalid_removed"].cast("long").alias("invalid_removed"),
-            (z["deduped"] - z["invalid_removed"]).cast("long").alias("valid_rows"))
+            "records_read", "rejected", accepted.alias("accepted"),
+            (accepted - F.col("deduped")).alias("duplicates_removed"), "invalid_removed",
+            (F.col("deduped") - F.col("invalid_removed")).alias("valid_rows"))
 
 
 def watermarked_rows(records: DataFrame, delay: str = "2 days") -> DataFrame:

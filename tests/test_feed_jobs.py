@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 from collections import Counter
 
+import pytest
 from oracle import normalize
 from test_feed import brute_force
 from test_properties import brute_totals
 
 from ledgerloom.plans import jobs, reports
+from ledgerloom.schemas import FEED_SCHEMA
 from ledgerloom.sources import tables
 
 
@@ -34,6 +37,35 @@ def test_ingest_and_append_add_exactly_the_accepted_rows(spark, sf0001, scratch)
     assert Counter(normalize(table.view(11).collect())) == current
 
 
+@pytest.mark.parametrize("stop_at", ["quarantined", "rows_written", "committed"])
+def test_ingest_restarts_and_takes_only_new_records(spark, scratch, stop_at):
+    # made-up landing records, a third of them without a customer
+    def land(ids):
+        rows = [(i, dt.datetime(2026, 3, 5), "pos", json.dumps({
+            "transaction_id": f"t{i}", "customer_id": f"C{i}" if i % 3 else None, "amount": i,
+            "timestamp": "2026-03-01T10:00:00Z"})) for i in ids]
+        spark.createDataFrame(rows, FEED_SCHEMA).write.mode("append").parquet(f"{scratch}/in/feed_records.parquet")
+
+    def stop(name):
+        if name == stop_at:
+            raise jobs.RunStopped(name)
+
+    land(range(10))
+    with pytest.raises(jobs.RunStopped):
+        jobs.ingest_feed(spark, f"{scratch}/in", f"{scratch}/work", on_step=stop)
+    last = 9
+    for ids in (range(0), range(10, 16), range(0)):
+        if ids:
+            land(ids)
+        view = jobs.ingest_feed(spark, f"{scratch}/in", f"{scratch}/work")
+        last = ids[-1] if ids else last
+        assert sorted(r.amount for r in view.collect()) == [i for i in range(last + 1) if i % 3]
+    history = tables.transactions(spark, f"{scratch}/in", f"{scratch}/work").history()
+    folders = [dict(map(tuple, r.parameters))["quarantine"] for r in history.collect()]
+    assert len(folders) == 2
+    assert spark.read.parquet(*folders).count() == 6
+
+
 def test_feed_daily_totals_match_plain_python(spark, sf001):
     expected, _ = brute_totals(_accepted(spark, sf001))
     got = {(r.customer_id, r.transaction_date): r.daily_total

@@ -17,13 +17,10 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.cleaning import dedup_latest, parse_timestamp
 from ledgerloom.operators.totals import clean_daily_totals
-from ledgerloom.plans.jobs import RunStopped
 from ledgerloom.plans.streams import watermarked_feed_totals
 from ledgerloom.schemas import FEED_SCHEMA
 from ledgerloom.sources import feed, tables
-from ledgerloom.sources.versioned import VersionedTable
 from ledgerloom.streaming.feed import FeedStreams
-from ledgerloom.streaming.ingest import run_ingest
 
 
 def _land(spark, records, folder, parts, reverse=False):
@@ -67,26 +64,31 @@ def test_stream_with_restart_equals_batch(spark, data_dir, scratch, reverse):
 
 
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
-@pytest.mark.parametrize("query", ["intake", "latest"])
-def test_restart_between_rows_and_marker(spark, data_dir, scratch, query, zone):
+def test_restart_after_rows_were_written(spark, data_dir, scratch, zone, monkeypatch):
+    """The stateful query stops once its rows are stored, before Spark notes the batch as
+    done, so the next start runs that batch again."""
     records = tables.feed_records(spark, str(data_dir / "sf0.001"))
     landing = f"{scratch}/landing"
     _land(spark, records, landing, 3)
+    jobs = FeedStreams(spark, f"{landing}/arrival-*", f"{scratch}/out", 1)
+    add = jobs._add_latest
 
-    def stop(name, batch_id):
-        if (name, batch_id) == (query, 0):
-            raise RuntimeError("stopped before the marker")
+    def add_and_stop(batch, batch_id):
+        add(batch, batch_id)
+        raise RuntimeError("stopped after the rows")
 
     before = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", zone)
     try:
+        monkeypatch.setattr(jobs, "_add_latest", add_and_stop)
         with pytest.raises(StreamingQueryException):
-            FeedStreams(spark, f"{landing}/arrival-*", f"{scratch}/out", 1, before_commit=stop).run_to_end()
+            jobs.run_to_end()
         again = FeedStreams(spark, f"{landing}/arrival-*", f"{scratch}/out", 1)
         again.run_to_end()
         accepted = feed.conform_schema(records).drop("record_id")
         expected = Counter(normalize(clean_daily_totals(accepted, ordered=False).collect()))
         assert Counter(normalize(again.daily_totals().collect())) == expected
+        assert again.funnel().first().records_read == records.count()
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
 
@@ -96,11 +98,9 @@ def _body(tid, ts, amount):
     return json.dumps({"transaction_id": tid, "customer_id": "C1", "amount": amount, "timestamp": ts, "merchant": "M"})
 
 
-def test_old_landing_files_count_and_snapshots_keep_results(spark, scratch, monkeypatch):
-    monkeypatch.setattr("ledgerloom.streaming.feed.SNAPSHOT_BATCHES", 2)
+def test_old_landing_files_count(spark, scratch):
     landing = f"{scratch}/landing"
     jobs = FeedStreams(spark, f"{landing}/*", f"{scratch}/out")
-    table = VersionedTable(spark, None, None, f"{scratch}/own")
     for i in range(3):
         row = (i, dt.datetime(2026, 3, 5), "pos", _body(f"t{i}", "2026-03-01T10:00:00Z", 1.0 + i))
         spark.createDataFrame([row], FEED_SCHEMA).coalesce(1).write.parquet(f"{landing}/{i}")
@@ -108,10 +108,7 @@ def test_old_landing_files_count_and_snapshots_keep_results(spark, scratch, monk
             old = time.time() - 10 * 86400
             os.utime(file, (old, old))
         jobs.run_to_end()
-        run_ingest(spark, f"{landing}/*", table, f"{scratch}/ingest")
     assert [tuple(r) for r in jobs.daily_totals().collect()] == [("C1", dt.date(2026, 3, 1), 6.0)]
-    assert len(jobs._committed("snapshot")) == 1
-    assert table.view().count() == 3
 
 
 def test_watermark_leaves_out_late_records_and_counts_corrections_once(spark, scratch):
@@ -124,28 +121,3 @@ def test_watermark_leaves_out_late_records_and_counts_corrections_once(spark, sc
     result = watermarked_feed_totals(spark, scratch, f"{scratch}/out", arrivals=5).collect()
     assert {(r.transaction_date, r.daily_total) for r in result} == {
         (dt.date(2026, 3, 1), 5.0), (dt.date(2026, 3, 10), 2.0), (dt.date(2026, 3, 20), 1.0)}
-
-
-@pytest.mark.parametrize("stop_at", ["quarantined", "rows_written", "committed"])
-def test_ingest_restart_lands_every_record_once(spark, data_dir, scratch, stop_at):
-    root = str(data_dir / "sf0.001")
-    records = tables.feed_records(spark, root)
-    landing = f"{scratch}/landing"
-    _land(spark, records, landing, 3)
-    table = VersionedTable(spark, f"{root}/transactions.parquet", f"{root}/loads.parquet", f"{scratch}/own")
-    before = table.view().count()
-
-    def stop(batch_id, name):
-        if batch_id == 1 and name == stop_at:
-            raise RunStopped(name)
-
-    with pytest.raises((RunStopped, StreamingQueryException)):
-        run_ingest(spark, f"{landing}/arrival-*", table, f"{scratch}/ingest", 1, on_step=stop)
-    run_ingest(spark, f"{landing}/arrival-*", table, f"{scratch}/ingest", 1)
-
-    added = Counter(normalize(table.rows_written_here().collect()))
-    expected = Counter(normalize(feed.conform_schema(records).drop("record_id").collect()))
-    assert added == expected
-    assert table.view().count() == before + sum(expected.values())
-    own = [c for c in table.commits(refresh=True) if c.owner == "own"]
-    assert len(own) == 3 and len({c.txn for c in own}) == 3
