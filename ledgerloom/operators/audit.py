@@ -141,7 +141,7 @@ def rows_of_transactions_matching(view: DataFrame, matching: DataFrame) -> DataF
     ids = (matching.select(F.col("transaction_id").alias("_id")).distinct()
            .withColumn("_id_part", F.explode(F.when(F.col("_id").isNull(), F.sequence(F.lit(0), F.lit(NULL_ID_PARTS - 1)))
                                              .otherwise(F.array(F.lit(0))))))
-    others = [c for c in RAW_COLUMNS if c != "transaction_id"]
+    others = [c for c in view.columns if c != "transaction_id"]
     part = F.when(view["transaction_id"].isNull(), F.pmod(F.hash(*others), F.lit(NULL_ID_PARTS))).otherwise(0)
     return view.join(ids, view["transaction_id"].eqNullSafe(ids["_id"]) & (part == ids["_id_part"]), "left_semi")
 

@@ -257,7 +257,8 @@ def refresh_serving_incremental(spark: SparkSession, root: str, work_dir: str |
     work = _work(spark, work_dir, "refresh")
     table = tables.transactions(spark, root)
     newest = reports.newest_rows(table)
-    changed = audit.rows_of_transactions_matching(table.view(), newest)
+    keys = table.view().select("transaction_id", "customer_id", "timestamp")
+    changed = audit.rows_of_transactions_matching(keys, newest)
     batch = _stage(spark, audit.totals_for_keys(table.view(), audit.touched_keys(changed)),
                    f"{work}/staging/touched_totals")
     quality.enforce_gate(batch)

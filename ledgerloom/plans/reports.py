@@ -220,13 +220,11 @@ def customer_totals_as_of_version(spark: SparkSession, root: str, version: int =
                                   customer: str = DEFAULT_CUSTOMER) -> DataFrame:
     """One customer's totals as of ``version``, newest date first.
 
-    Only transactions with a row of this customer can end up in its totals, so the
-    latest-row rule runs on those transactions alone.
+    The whole view is cleaned first, because the kept row of a transaction can be another
+    customer's; that costs one shuffle, and only this customer's rows go on.
     """
-    view = tables.transactions(spark, root).view(version)
-    subset = audit.rows_of_transactions_matching(view, view.where(F.col("customer_id") == customer))
-    t = totals.clean_daily_totals(subset, ordered=False).where(F.col("customer_id") == customer)
-    return t.orderBy(F.desc_nulls_last("transaction_date"))
+    kept = clean_transactions(tables.transactions(spark, root).view(version)).where(F.col("customer_id") == customer)
+    return totals.daily_totals(kept).orderBy(F.desc_nulls_last("transaction_date"))
 
 
 def totals_diff_between_versions(spark: SparkSession, root: str, before: int = 6,
