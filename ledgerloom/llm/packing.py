@@ -88,9 +88,10 @@ class Encoder:
         alone = pc.match_substring_regex(words, r"^\x00|^$|[\s\v\x{85}\p{Z}]$")
         after_blank = pc.binary_join_element_wise(" ", words, "")
         marked = pc.if_else(alone, "", pc.if_else(pc.starts_with(words, "\n"), words, after_blank))
-        joined = "".join(marked.to_pylist())
+        word_ends = np.cumsum(pc.binary_length(marked).to_numpy(), dtype=np.int64)
+        joined = marked.buffers()[2].slice(0, word_ends[-1]).to_pybytes().decode() if len(words) else ""
         ids = self.encoding.encode_to_numpy(joined).astype(np.uint16)
-        ends = np.searchsorted(np.cumsum(self.sizes[ids]), np.cumsum(pc.binary_length(marked).to_numpy()), "right")
+        ends = np.searchsorted(np.cumsum(self.sizes[ids]), word_ends, "right")
         counts = np.diff(ends, prepend=0)
         others = np.flatnonzero(alone.to_numpy(zero_copy_only=False))
         found = [self._plain(w[1:] if w[:1] == "\0" else w if w[:1] == "\n" else " " + w)
