@@ -296,9 +296,9 @@ def pack(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: str
                 [owners.take(pa.array(doc, pa.int64())), *[pa.array(x, pa.int64()) for x in numbers]],
                 [id_col, "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
 
-    order = ["near", "next_near", "id", "n", "rest"]
+    order = ["near", "next_near", "row"]
     shards = max(1, round((left or 0) / 2 / SHARD_TOKENS))
-    dealt = (documents.select("id", "n", "windows", "rest", "near", "next_near").repartitionByRange(shards, *order)
+    dealt = (documents.withColumn("row", F.monotonically_increasing_id()).repartitionByRange(shards, *order)
              .sortWithinPartitions(*order).select("id", "n", "windows", "rest", F.spark_partition_id().alias("partition")))
     return map_batches(dealt, f"`{id_col}` {kind}, start long, length long, ids_crc32 long, doc_tokens long, "
                               "sequence_id long, offset long", work)
