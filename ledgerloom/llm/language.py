@@ -18,16 +18,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.support import class_sample, id_remainder, map_batches, pieces, read_table
 
 UNDETERMINED = "und"
 
-#: Labelled rows per language, and characters of each, that a model is built from.
-SAMPLE_ROWS = 96
-SAMPLE_CHARS = 400
+#: A model is built from whole labelled texts: up to this many per language, as many as have
+#: this many characters together. Its memory grows with the characters.
+SAMPLE_ROWS = 200
+SAMPLE_CHARS = 40_000
 
 #: Letters with a class of their own; rarer ones share classes by code point.
 OWN_LETTERS = 120
@@ -181,24 +182,36 @@ def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
     return map_batches(docs.select(id_col, text_col), f"`{id_col}` {kind}, lang_pred string, score double", work)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+def keep_identified(docs: DataFrame, model: LanguageModel, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """The documents, with all their columns, that have a language: null texts and texts
-    without a letter go. However short a text is, it stays, also when no language was learned
-    that it could be told to be in."""
+    without a letter go. However short a text is, it stays. ``lang_col``, which must be one of
+    the columns, then names the language that the text was found to be in. When no
+    language was learned, it keeps its values."""
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(batch.schema.get_field_index(text_col)).to_pylist()
+            texts, place = batch.column(text_col).to_pylist(), batch.schema.get_field_index(lang_col)
+            found = [name for name, _ in identify(texts, model)]
+            if model.languages:
+                batch = batch.set_column(place, batch.schema.field(place), pa.array(found, batch.schema.field(place).type))
             yield batch.filter(pa.array([name != UNDETERMINED or any(map(str.isalpha, text or ""))
-                                         for text, (name, _) in zip(texts, identify(texts, model))], pa.bool_()))
+                                         for text, name in zip(texts, found)], pa.bool_()))
 
     return map_batches(docs, docs.schema, work)
 
 
 def model_of_documents(docs: DataFrame) -> LanguageModel:
     """Learn from a bounded sample of the documents with a known language, leaving out
-    the fifth of all ids that is held out for measuring accuracy."""
-    known = docs.where(id_remainder("doc_id", 5) != 0)
-    return learn_languages(class_sample(known, known, "doc_id", "text", "lang", SAMPLE_ROWS, SAMPLE_CHARS))
+    the fifth of all ids that is held out for measuring accuracy.
+
+    The texts are taken whole. Those with over a quarter of the characters that a language
+    may have are not drawn, so that each is learned from several."""
+    size = F.length("text")
+    known = docs.where(id_remainder("doc_id", 5) != 0).where(size <= SAMPLE_CHARS // 4)
+    sample = class_sample(known.select("doc_id", "lang", size.alias("size")), "doc_id", "lang", SAMPLE_ROWS)
+    so_far = F.sum("size").over(Window.partitionBy("lang").orderBy("draw", "doc_id"))
+    ids = [row["doc_id"] for row in sample.withColumn("so_far", so_far).where(F.col("so_far") <= SAMPLE_CHARS).collect()]
+    texts = known.where(F.col("doc_id").isin(ids)).select("lang", "text", "doc_id").dropna().dropDuplicates(["doc_id"])
+    return learn_languages([(row["lang"], row["text"]) for row in texts.orderBy("doc_id").collect()])
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Text quality by naive Bayes support vectors.
 
-A text is described by which character n-grams it has, and by how often it says a word
-twice in a row. Each n-gram is scaled by its class
-log-count ratio, the naive Bayes evidence for good or bad texts, and a linear model with
+A text is described by which n-grams it has: of its bytes, and of marks that tell for every
+word whether it repeats the word before. Each is scaled by its class log-count ratio, the naive Bayes evidence for good or bad texts, and a linear model with
 hinge loss is fitted on the scaled indicators by dual coordinate descent. The margin then
 becomes a probability by a logistic curve fitted on labelled rows that the model did not
 see.
@@ -21,13 +20,16 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.support import class_sample, id_remainder, map_batches, pieces, read_table
 
-#: Labelled rows per class, and characters of each, to learn from.
+#: Labelled rows per class to learn from. Their texts are read whole, by the tasks, and only
+#: the numbers of their features reach the driver.
 SAMPLE_ROWS = 1500
-SAMPLE_CHARS = 20_000
 
-#: Longest n-gram in bytes, and hashed features.
+#: Longest n-gram in bytes, and the numbers that these are hashed to. The n-grams of
+#: ``MARKS`` repetition marks have the numbers after them.
 NGRAM = 3
-FEATURES = 1 << 16
+HASHED = 1 << 16
+MARKS = 4
+FEATURES = HASHED + (1 << MARKS)
 
 SMOOTHING = 1.0
 PENALTY = 1.0
@@ -52,10 +54,8 @@ class QualityModel:
 
 
 def _ngrams(text: str | None) -> np.ndarray:
-    """Sorted feature numbers of the n-grams of 1 to ``NGRAM`` bytes that a text has, and of
-    the size, in powers of two, of its number of doubled words."""
+    """Sorted feature numbers of the n-grams that a text has."""
     has = np.zeros(FEATURES, bool)
-    doubled = 0
     for _, (part,) in pieces([text], _PIECE, 1):
         data = np.frombuffer(part.encode("utf-8", "surrogatepass"), np.uint8).astype(np.uint32)
         gram = np.zeros(len(data), np.uint32)
@@ -63,8 +63,9 @@ def _ngrams(text: str | None) -> np.ndarray:
             gram = gram[:len(data) - n] * np.uint32(257) + data[n:] + np.uint32(1)
             has[(gram * np.uint32(2654435761)) >> np.uint32(16)] = True
         words = part.split()
-        doubled += sum(map(eq, words, words[1:]))
-    has[:doubled.bit_length()] = True
+        marks = np.fromiter(map(eq, words, words[1:]), np.int64, max(len(words) - 1, 0))
+        if len(marks) >= MARKS:
+            has[HASHED + np.convolve(marks, 1 << np.arange(MARKS), "valid")] = True
     return np.flatnonzero(has)
 
 
@@ -103,7 +104,13 @@ def _fit_curve(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
 
 
 def learn_quality(samples: list[tuple[int, str]], good_share: float | None = None) -> QualityModel | None:
-    """Fit on (label 0 or 1, text) pairs; None unless both labels occur at least twice.
+    """:func:`learn_from_features` on (label 0 or 1, text) pairs."""
+    return learn_from_features([(label, _ngrams(text)) for label, text in samples], good_share)
+
+
+def learn_from_features(samples: list[tuple[int, np.ndarray]], good_share: float | None = None) -> QualityModel | None:
+    """Fit on pairs of a label, 0 or 1, and the feature numbers of a text; None unless both
+    labels occur at least twice.
 
     Every fourth pair is left out of the fit and sets the logistic curve. ``good_share`` is
     the share of label 1 that scores should reflect, by default that of the pairs.
@@ -111,7 +118,7 @@ def learn_quality(samples: list[tuple[int, str]], good_share: float | None = Non
     good = np.array([label == 1 for label, _ in samples], bool)
     if min(good.sum(), (~good).sum()) < 2:
         return None
-    rows = [_ngrams(text) for _, text in samples]
+    rows = [features for _, features in samples]
     turn = np.where(good, np.cumsum(good), np.cumsum(~good))
     fit = np.flatnonzero(turn % 4 != 0)
     counts = np.full((2, FEATURES), SMOOTHING)
@@ -149,13 +156,29 @@ def score_documents(docs: DataFrame, model: QualityModel | None, id_col: str = "
     return map_batches(docs.select(id_col, text_col), f"`{id_col}` {kind}, score double", work)
 
 
+def sampled_features(docs: DataFrame, labels: DataFrame) -> list[tuple[int, np.ndarray]]:
+    """Label and feature numbers of up to ``SAMPLE_ROWS`` documents per ``quality`` label."""
+    label_of = {row["doc_id"]: row["quality"] for row in class_sample(labels, "doc_id", "quality", SAMPLE_ROWS).collect()}
+
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features = [_ngrams(text.as_py()).astype(np.int32) for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(features, pa.list_(pa.int32()))],
+                                             ["doc_id", "features"])
+
+    texts = docs.select("doc_id", "text").where(F.col("doc_id").isin(list(label_of))).dropna()
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    found = {row["doc_id"]: row["features"]
+             for row in map_batches(texts, f"doc_id {kind}, features array<int>", work).collect()}
+    return [(label_of[doc], np.array(found[doc], np.int64)) for doc in sorted(found)]
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """``doc_id``, ``held_out`` (its label is never learned from), ``score`` and ``predicted``
     (1 from a score of ``PASS_SCORE``) of every document."""
     docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
     known = labels.where(id_remainder("doc_id", 4) != 2).where(F.col("quality").isin(0, 1))
-    samples = class_sample(docs, known, "doc_id", "text", "quality", SAMPLE_ROWS, SAMPLE_CHARS)
-    model = learn_quality(samples, known.agg(F.avg("quality")).first()[0])
+    model = learn_from_features(sampled_features(docs, known), known.agg(F.avg("quality")).first()[0])
     return score_documents(docs, model).select(
         "doc_id", (id_remainder("doc_id", 4) == 2).alias("held_out"), "score",
         (F.col("score") >= PASS_SCORE).cast("int").alias("predicted"))

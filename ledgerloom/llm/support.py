@@ -29,24 +29,20 @@ def id_remainder(id_col: str, divisor: int) -> Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % divisor
 
 
-def class_sample(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str,
-                 per_class: int, chars: int) -> list[tuple]:
-    """(label, text) pairs to learn from: up to ``per_class`` rows of every label, picked
-    by a hash of their id, with up to ``chars`` characters of each text.
-
-    This is what bounds the memory of learning. The ids are picked from ``labels`` before
-    any text is read. Rows with a null id, text or label are not used, and rows that repeat
-    an id count once.
+def class_sample(labelled: DataFrame, id_col: str, label_col: str, per_class: int) -> DataFrame:
+    """Up to ``per_class`` rows of every label to learn from, picked by a hash of their id;
+    the smallest hashes come first in ``draw``. Rows with a null id or label are not used.
+
+    Only about twice as many rows as wanted pass a threshold on the hash and are ranked, so
+    no task sees a whole label, however many partitions the table has.
     """
-    labels = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).dropna()
-    rank = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("id"), "id"))
-    picked = dict(map(tuple, labels.withColumn("rank", rank).where(F.col("rank") <= per_class)
-                      .select("id", "label").collect()))
-    if not picked:
-        return []
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.col("id").isin(list(picked)))
-    texts = texts.dropna().groupBy("id").agg(F.min(F.substring("text", 1, chars)).alias("text"))
-    return [(picked[row["id"]], row["text"]) for row in texts.orderBy("id").collect()]
+    rows = labelled.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
+    counts = rows.groupBy(F.col(label_col).alias("label")).agg(F.count("*").alias("rows"))
+    draw = F.pmod(F.xxhash64(id_col), F.lit(1 << 40))
+    thinned = (rows.withColumn("draw", draw).join(counts, F.col(label_col) == F.col("label")).drop("label")
+               .where(F.col("draw") * F.col("rows") < 2 * per_class * float(1 << 40)))
+    rank = F.row_number().over(Window.partitionBy(label_col).orderBy("draw", id_col))
+    return thinned.withColumn("rank", rank).where(F.col("rank") <= per_class).drop("rank", "rows")
 
 
 def map_batches(df: DataFrame, schema: str,

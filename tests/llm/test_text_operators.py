@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import language, page_text, personal_data, quality, token_counts
+from ledgerloom.llm.support import class_sample
 
-DOCS = "doc_id long, text string, score string, lang_pred int"  # with clashing extra columns
+DOCS = "doc_id long, text string, score string, lang_pred int, lang string"  # with clashing extra columns
 ODD_TEXTS = [None, "", " \n\t", "7!? 8", "the cat", "the cat", "ab" * 60_000]
 
 SAMPLES = [("en", "the house and the garden were quiet that morning when they came home"),
@@ -20,7 +21,7 @@ SAMPLES = [("en", "the house and the garden were quiet that morning when they ca
 
 
 def _docs(spark, texts):
-    return spark.createDataFrame([(i, t, "x", 1) for i, t in enumerate(texts)], DOCS)
+    return spark.createDataFrame([(i, t, "x", 1, None) for i, t in enumerate(texts)], DOCS)
 
 
 def test_languages_of_odd_texts(spark):
@@ -31,8 +32,9 @@ def test_languages_of_odd_texts(spark):
     assert [r.lang_pred for r in rows][:4] == ["und"] * 4
     assert [r.lang_pred for r in rows][-2:] == ["en", "de"]
     assert rows[4].lang_pred == rows[5].lang_pred == "en" and all(0 <= r.score <= 1 for r in rows)
-    assert language.keep_identified(_docs(spark, texts), model).columns == _docs(spark, []).columns
-    assert language.keep_identified(_docs(spark, texts), model).count() == len(texts) - 4
+    kept = language.keep_identified(_docs(spark, texts), model)
+    assert kept.columns == _docs(spark, []).columns
+    assert [r.lang for r in sorted(kept.collect())] == [r.lang_pred for r in rows[4:]]
     assert language.predict_languages(_docs(spark, []), model).count() == 0
     assert language.identify(["the"], language.learn_languages([])) == [("und", 0.0)]
 
@@ -181,3 +183,11 @@ def test_content_that_recurs_on_a_site_stays(spark):
         assert found[i] == f"A text of its own, number {i} Sizes and prices"
         assert found[100 + i] == found[200 + i] == f"Headline {i} The same long report."
         assert found[300 + i] == f"By author {i} " + " ".join(["word"] * 50)
+
+
+def test_samples_are_bounded_whole_and_alike_for_any_partitioning(spark):
+    rows = [(i, "a" if i % 50 else "b", "word " * 50) for i in range(5000)] + [(None, "a", "x"), (1, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    samples = [{(r.doc_id, r.lang) for r in class_sample(docs.repartition(n), "doc_id", "lang", 60).collect()} for n in (1, 40)]
+    assert samples[0] == samples[1]
+    assert [sum(label == x for _, label in samples[0]) for x in "ab"] == [60, 60]
