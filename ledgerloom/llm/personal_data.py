@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 import unicodedata
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -35,12 +36,17 @@ _LOOKALIKES = dict(zip("авекмнорстухіјѕԁһԛԝАВЕКМНОРС
                        "abekmhopctyxijsdhqwABEKMHOPCTYXIJSABEZHIKMNOPTYXovi"))
 _DIGITS = {word: str(i) for i, word in enumerate("zero one two three four five six seven eight nine".split())}
 
+_SPELLED = rf"(?:{'|'.join(_DIGITS)})\b"
+
+#: Blanks between spelled digits belong to the digit before them and vanish with it. White space
+#: is only read from its start on, so that long runs of it take linear time.
 _DISGUISE = re.compile(
-    r"(?P<at>\s*[\[({<]\s*at\s*[\])}>]\s*|(?<=[a-z0-9_-])\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+[a-z0-9-]+)+))"
-    r"|(?P<dot>\s*[\[({<]\s*dot\s*[\])}>]\s*|(?<=[a-z0-9_-])\s+dot\s+(?=[a-z0-9-]))"
-    rf"|(?P<digit>\b(?:{'|'.join(_DIGITS)})\b)"
+    r"(?P<at>(?:(?<!\s)\s++)?[\[({<]\s*+at\s*+[\])}>]\s*+"
+    r"|(?<=[a-z0-9_-])\s++at\s++(?=[a-z0-9-]++(?:\s++dot\s++[a-z0-9-]++)))"
+    r"|(?P<dot>(?:(?<!\s)\s++)?[\[({<]\s*+dot\s*+[\])}>]\s*+|(?<=[a-z0-9_-])\s++dot\s++(?=[a-z0-9-]))"
+    rf"|(?P<digit>\b{_SPELLED})(?:(?<!\s)\s++(?={_SPELLED}))?"
     r"|(?P<letter>[^\x00-ɏ])", re.IGNORECASE)
-_HINT = re.compile(rf"\bdot\b|[\[({{<]\s*(?:at|dot)\b|\b(?:{'|'.join(_DIGITS)})\b|[^\x00-ɏ]", re.IGNORECASE)
+_HINT = re.compile(rf"\bdot\b|[\[({{<]\s*+(?:at|dot)\b|\b{_SPELLED}|[^\x00-ɏ]", re.IGNORECASE)
 
 
 def _luhn(digits: str) -> bool:
@@ -102,7 +108,8 @@ def undo_disguises(text: str) -> tuple[str, list[int], list[int], list[int]]:
 
     at = 0
     for m in _DISGUISE.finditer(text):
-        kind, found = m.lastgroup, m[0]
+        kind = m.lastgroup
+        found = m[kind]
         new = {"at": "@", "dot": "."}.get(kind) or (_DIGITS[found.lower()] if kind == "digit" else _latin(found))
         copy(at, m.start())
         at = m.end()
@@ -111,7 +118,7 @@ def undo_disguises(text: str) -> tuple[str, list[int], list[int], list[int]]:
         elif new:
             plain.append(new)
             starts.append(m.start())
-            ends.append(at)
+            ends.append(m.end(kind))
             rewritten.append(rewritten[-1] + 1)
         else:
             rewritten[-1] += 1
@@ -120,12 +127,33 @@ def undo_disguises(text: str) -> tuple[str, list[int], list[int], list[int]]:
 
 
 def find_disguised(text: str, plain_spans: list[Span]) -> list[Span]:
-    """Spans that only appear once disguises are undone and that overlap no plain span."""
+    """Spans that only appear once disguises are undone. One that meets plain spans counts if
+    it covers them and is longer, as where only part of an address is disguised."""
     if not _HINT.search(text):
         return []
     plain, starts, ends, rewritten = undo_disguises(text)
     found = [(starts[a], kind, ends[b - 1]) for a, kind, b in find_plain(plain) if rewritten[b] > rewritten[a]]
-    return [s for s in found if not any(s[0] < b and a < s[2] for a, _, b in plain_spans)]
+    covered = _union(plain_spans)
+    begins = [a for a, _ in covered]
+    kept = []
+    for span in found:
+        first, last = bisect_right(begins, span[0]) - 1, bisect_left(begins, span[2]) - 1
+        before = first >= 0 and covered[first][1] > span[0] and covered[first][0] < span[0]
+        inside = last >= 0 and (covered[last][1] > span[2] or covered[last] == (span[0], span[2]))
+        if not before and not inside:
+            kept.append(span)
+    return kept
+
+
+def _union(spans: list[Span]) -> list[tuple[int, int]]:
+    """Sorted stretches that the spans cover together."""
+    joined: list[tuple[int, int]] = []
+    for start, _, end in sorted(spans):
+        if joined and start < joined[-1][1]:
+            joined[-1] = joined[-1][0], max(end, joined[-1][1])
+        else:
+            joined.append((start, end))
+    return joined
 
 
 def _written(spans: list[Span]) -> str:
@@ -136,7 +164,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """One row per document: its id, the number of spans of every kind (``n_email`` and so
     on), ``base_sha256`` (a hash of the plain spans) and ``spans``: all spans as
     ``kind:start:end``, by start, in code points with the end exclusive. A null text counts
-    as empty."""
+    as empty. The time for a text grows in proportion to its length."""
     names = [id_col, *[f"n_{kind}" for kind in KINDS], "base_sha256", "spans"]
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -104,13 +105,30 @@ def test_plain_personal_data_equals_regular_expressions():
 
 @pytest.mark.parametrize("text, kind", [  # all made up
     ("john [at] example [dot] com", 0), ("john dot doe at mail dot example dot org", 0), ("аnna@exаmple.com", 0),
-    ("192 dot 168 dot 0 dot 1", 1), ("４５３９１４８８０３４３６４６７", 2), ("+one two three four five six seven eight nine zero", 3)])
+    ("192 dot 168 dot 0 dot 1", 1), ("one nine two dot one six eight dot zero dot one", 1), ("４５３９１４８８０３４３６４６７", 2), ("+one two three four five six seven eight nine zero", 3)])
 def test_disguised_personal_data_maps_to_the_source(text, kind):
     source = f"ñ write {text} today"
     base = personal_data.find_plain(source)
     assert personal_data.find_disguised(source, base) == [(8, kind, 8 + len(text))]
 
 
+@pytest.mark.parametrize("text, plain", [  # all made up
+    ("jоhn@example.com", (2, 0, 16)), ("john dot doe@example.com", (9, 0, 24))])
+def test_partly_disguised_addresses_are_found_whole(text, plain):
+    assert personal_data.find_plain(text) == [plain]
+    assert personal_data.find_disguised(text, [plain]) == [(0, 0, len(text))]
+
+
+def test_long_texts_take_linear_time():
+    blanks, n = " " * 1_000_000, 100_000
+    texts = ["“" + blanks + "(" + blanks + "at", "one " * n, "a dot " * n, "x at " * n, "(at) " * n, "é a@b.cd " * n, "+1 " * n,
+             "jоhn@example.com " * n]
+    for text in texts:
+        began = time.time()
+        personal_data.find_disguised(text, personal_data.find_plain(text))
+        assert time.time() - began < 10, text[:20]
+
+
 def test_personal_data_of_odd_texts(spark):
     rows = sorted(personal_data.find_personal_data(_docs(spark, [*ODD_TEXTS, "a@b.c 1.2.3.4"])).collect())
     assert {r.spans for r in rows[:-1]} == {""} and rows[-1].spans == "email:0:5,ip:6:13"
