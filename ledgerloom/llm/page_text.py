@@ -5,7 +5,8 @@ its template. Every container element is hashed with all it holds, and the hashe
 counted per host. A subtree that occurs on several pages with different texts, and on a
 fair share of the host's, is deleted from all pages of the host. Copies of one article do
 not count as different texts, so a page that is published often keeps its content. Near
-copies do, so a page also keeps subtrees that are its content rather than a box beside it.
+copies do, so a subtree that is most of a page only goes if it recurs so widely that the
+pages' own texts together outweigh it.
 
 What a page itself marks as something else than text (navigation, footers, forms, adverts
 and the like) is left out in any case, and where a page marks its article, only that is
@@ -15,8 +16,9 @@ taken.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -32,12 +34,8 @@ from ledgerloom.llm.support import map_batches, read_table, stored
 TEMPLATE_PAGES = 5
 TEMPLATE_SHARE = 0.1
 
-#: Beside other text, a repeated subtree of up to this many characters is a box, even where it
-#: is most of the page.
-BOX_CHARS = 100
-
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|template|svg)\b.*?(?:</\1\s*>|\Z)"
-                  r"|<(/?)([a-z][a-z0-9:-]*)((?:[^<>\"']++|\"[^\"<>]*\"|'[^'<>]*'|[\"'])*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
+                  r"|<(/?)([a-z][a-z0-9:-]*)((?:[^<>\"'=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?+|[\"'])*+)(?:>|\Z)|<[!?][^>]*(?:>|\Z)",
                   re.IGNORECASE | re.DOTALL)
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
                     "strong sub sup time tt u var wbr".split())
@@ -54,9 +52,21 @@ _MARK = re.compile(r"(?:(?:ad|bottom|cookie|main|page|related|site|social|top)[-
                    r"(?:[-_](?:area|banner|bar|box|buttons?|form|links?|list|menu|posts?|section|\d+))?", re.IGNORECASE)
 
 
+#: Words that name a block of reader comments wherever they stand in a name, and words that
+#: turn such a name into a property of the page.
+_COMMENTS = frozenset("comment comments commentlist discussion disqus replies reply respond responses".split())
+_PROPERTY = frozenset("closed disabled has hide no off open show with without".split())
+
+
 def _is_marked(attributes: str) -> bool:
-    """Whether a class, id or role is, as a whole, a name for something else than text."""
-    return any(_MARK.fullmatch(name) for m in _NAMES.finditer(attributes) for name in (m[1] or m[2] or m[3] or "").split())
+    """Whether a class, id or role is, as a whole, a name for something else than text, or has
+    a word for reader comments."""
+    for m in _NAMES.finditer(attributes):
+        for name in (m[1] or m[2] or m[3] or "").split():
+            words = set(re.split(r"[-_]+", name.lower()))
+            if _MARK.fullmatch(name) or words & _COMMENTS and not words & _PROPERTY:
+                return True
+    return False
 
 
 @dataclass
@@ -141,34 +151,35 @@ def _keep_wrappers(page: _Page) -> None:
                     found.append(element)
         return _outermost(found)
 
-    def unmark(around: _Element) -> None:
+    def unmark(around: list[_Element]) -> None:
+        starts = [e.first for e in around]
         for element in page.elements:
-            if element.marked and element.first <= around.first and element.last >= around.last:
+            next_one = bisect_left(starts, element.first)
+            if element.marked and next_one < len(around) and element.last >= around[next_one].last:
                 element.no_text = False
 
     def length(first: int, last: int) -> int:
         return sum(len(piece.strip()) for piece in page.pieces[first:last])
 
     never = _outermost(e for e in page.elements if e.no_text and not e.marked)
-    for element in outside(never, "main")[:1]:
-        unmark(element)
+    unmark(outside(never, "main")[:1])
     articles = outside(never, "article")
     dropped = _outermost(e for e in page.elements if e.no_text)
     if not articles or outside(dropped, "article"):
         return
     rest = length(0, len(page.pieces)) - sum(length(e.first, e.last) for e in dropped)
     if not rest or (len(articles) == 1 and length(articles[0].first, articles[0].last) > rest):
-        for element in articles:
-            unmark(element)
+        unmark(articles)
 
 
 def _template_boxes(page: _Page, inside: list[_Element], gone: list[_Element], regions: list[tuple[int, int]],
-                    marked: bool, template: frozenset[int]) -> list[_Element]:
+                    marked: bool, template: Mapping[int, int]) -> list[_Element]:
     """The outermost of the containers ``inside`` that are in ``template``, without those that
     are the page's content.
 
     In a marked article or main element, all stay if they are most of its text. Elsewhere all
-    stay if only headings would be left, and so does a long one that is most of the text.
+    stay if only headings would be left, and so does one that is longer than the text beside
+    it on all pages together that have it, if they have as much as this one.
     """
     boxes: list[_Element] = []
     for element in inside:
@@ -188,10 +199,10 @@ def _template_boxes(page: _Page, inside: list[_Element], gone: list[_Element], r
         shown[element.first:element.last] = [0] * (element.last - element.first)
     if not any(shown):
         return []
-    return [e for e, size in zip(boxes, sizes) if size <= BOX_CHARS or 2 * size <= total]
+    return [e for e, size in zip(boxes, sizes) if size <= (total - size) * template[_hash(page, e)]]
 
 
-def _main_text(page: _Page, template: frozenset[int] = frozenset()) -> tuple[str, list[_Element]]:
+def _main_text(page: _Page, template: Mapping[int, int]) -> tuple[str, list[_Element]]:
     """The text, and the containers inside it that could be template."""
     dropped, articles, mains, kept = 0, [], [], []
     reach = 0
@@ -210,16 +221,17 @@ def _main_text(page: _Page, template: frozenset[int] = frozenset()) -> tuple[str
             reach = max(reach, element.last)
         kept.append(element)
     regions = [(e.first, e.last) for e in articles or mains] or [(0, len(page.pieces))]
-    inside = [e for e in kept if e.tag in _BOXES and any(a <= e.first < b for a, b in regions)]
+    starts = [first for first, _ in regions]
+    inside = [e for e in kept if e.tag in _BOXES and starts[0] <= e.first < regions[bisect_right(starts, e.first) - 1][1]]
     if template:
         gone = sorted(gone + _template_boxes(page, inside, gone, regions, bool(articles or mains), template),
                       key=lambda e: e.first)
     text = []
+    starts = [e.first for e in gone]
     for first, last in regions:
-        for element in gone:
-            if first <= element.first < last:
-                text += page.pieces[first:element.first]
-                first = element.last
+        for element in gone[bisect_left(starts, first):bisect_left(starts, last)]:
+            text += page.pieces[first:element.first]
+            first = element.last
         text += page.pieces[first:last]
     return " ".join("".join(text).split()), inside
 
@@ -229,10 +241,10 @@ def _hash(page: _Page, element: _Element) -> int:
     return digest - (1 << 64) if digest >> 63 else digest
 
 
-def main_text(source: str | None, template: Iterable[int] = ()) -> str:
-    """The main text of a page, leaving out subtrees whose hash is in ``template``. White
-    space becomes single spaces, also between blocks; character references are decoded."""
-    return _main_text(_parse(source or ""), frozenset(template))[0]
+def main_text(source: str | None, template: Mapping[int, int] | None = None) -> str:
+    """The main text of a page, leaving out subtrees whose hash is in ``template``, which tells
+    on how many pages each occurs. White space becomes single spaces, also between blocks; character references are decoded."""
+    return _main_text(_parse(source or ""), template or {})[0]
 
 
 def _outlines(pages: DataFrame) -> DataFrame:
@@ -243,7 +255,7 @@ def _outlines(pages: DataFrame) -> DataFrame:
             rows = []
             for source in batch.column(2):
                 page = _parse(source.as_py() or "")
-                text, inside = _main_text(page)
+                text, inside = _main_text(page, {})
                 rows.append((xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) >> 1,
                              [_hash(page, e) for e in page.elements if e.tag in _BOXES],
                              [_hash(page, e) for e in inside]))
@@ -259,28 +271,33 @@ def _outlines(pages: DataFrame) -> DataFrame:
 def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
                   template_pages: int = TEMPLATE_PAGES, template_share: float = TEMPLATE_SHARE) -> DataFrame:
     """One row (id, url, ``text``, ``n_chars``) per page. A null page has an empty text; pages
-    without a readable host form a site of their own."""
+    without a readable host form a site of their own. Ids play no part, so they may repeat
+    or be null."""
     host = F.coalesce(F.try_parse_url(F.col(url_col), F.lit("HOST")), F.lit(""))
-    outlines = stored(_outlines(pages.select(F.col(id_col).alias("id"), host.alias("host"), F.col(html_col))), "outlines")
+    # Pages of a host with the same source lose the same subtrees, so this is what they are told apart by.
+    source = F.md5(F.concat_ws("\0", host, F.col(html_col)))
+    outlines = stored(_outlines(pages.select(source.alias("id"), host.alias("host"), F.col(html_col))), "outlines")
     inside = outlines.select("id", "host", F.explode("inside").alias("subtree"))
     repeated = stored(outlines.select("host", "text", F.explode("subtrees").alias("subtree")).distinct()
                       .groupBy("host", "subtree").count().where(F.col("count") >= template_pages), "repeated")
     texts = stored(outlines.select("host", "text").distinct().groupBy("host").agg(F.count("*").alias("texts"))
                    .where(F.col("texts") >= template_pages), "hosts")
     template = stored(repeated.join(texts, "host").where(F.col("count") >= template_share * F.col("texts"))
-                      .select("host", "subtree"), "template")
-    deleted = stored(inside.join(template, ["host", "subtree"]).groupBy("id").agg(F.collect_set("subtree").alias("gone")),
-                     "deleted")
+                      .select("host", "subtree", "count"), "template")
+    deleted = stored(inside.join(template, ["host", "subtree"]).groupBy("id")
+                     .agg(F.collect_set(F.struct("subtree", "count")).alias("gone")), "deleted")
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(source.as_py(), gone.as_py() or ()) for source, gone in zip(batch.column(2), batch.column(3))]
+            texts = [main_text(html.as_py(), {box["subtree"]: box["count"] for box in gone.as_py() or ()})
+                     for html, gone in zip(batch.column(2), batch.column(3))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()),
                                               pa.array(map(len, texts), pa.int64())], [id_col, url_col, "text", "n_chars"])
 
-    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"))
+    rows = pages.select(source.alias("id"), F.col(id_col).alias("page"), F.col(url_col).alias("url"),
+                        F.col(html_col).alias("html"))
     kind = pages.schema[id_col].dataType.simpleString()
-    return map_batches(rows.join(deleted, "id", "left").select("id", "url", "html", "gone"),
+    return map_batches(rows.join(deleted, "id", "left").select("page", "url", "html", "gone"),
                        f"`{id_col}` {kind}, `{url_col}` string, text string, n_chars long", work)
 
 

@@ -209,3 +209,36 @@ def test_samples_are_bounded_whole_and_alike_for_any_partitioning(spark):
     samples = [{(r.doc_id, r.lang) for r in class_sample(docs.repartition(n), "doc_id", "lang", 60).collect()} for n in (1, 40)]
     assert samples[0] == samples[1]
     assert [sum(label == x for _, label in samples[0]) for x in "ab"] == [60, 60]
+
+
+@pytest.mark.parametrize("name", ["class='user-comments'", "class='comment-thread dark'", "id=respond"])
+def test_comments_inside_the_article_go(name):
+    page = f"<article><p>The story.</p><div {name}><div>Nice!</div><div>I agree</div></div></article>"
+    assert page_text.main_text(page) == "The story."
+
+
+def test_signs_inside_quoted_attributes_are_markup():
+    assert page_text.main_text('<p>See <img alt="a > b" src=\'<x>\'> here, it\'s <b it\'s>good</b>') == "See here, it's good"
+
+
+def test_many_articles_in_a_comment_block_take_linear_time():
+    page = "<div class=comments>" + "<div class=comment><article>a</article></div>" * 20_000 + "</div>"
+    began = time.time()
+    page_text.main_text(page)
+    assert time.time() - began < 10
+
+
+def test_template_counts_equal_brute_force(spark):
+    """Boxes on random pages of one site: those on at least five pages and a tenth of them go,
+    also from rows that repeat an id or have none."""
+    rng = random.Random(6)
+    boxes = [f"<div>Box {chr(65 + b)} {'x' * b * 9}</div>" for b in range(12)]
+    held = [{b for b in range(12) if rng.random() < b / 20} for _ in range(80)]
+    texts = [f"Page {i} tells a story of its own, which is longer than any box." for i in range(80)]
+    pages = [(i // 2 if i % 3 else None, "http://a.example/", f"<body><p>{texts[i]}</p>{''.join(boxes[b] for b in sorted(held[i]))}")
+             for i in range(80)]
+    count = [sum(b in h for h in held) for b in range(12)]
+    want = sorted(" ".join([texts[i], *[re.sub("<.*?>", "", boxes[b]).strip() for b in sorted(held[i]) if count[b] < 8]])
+                  for i in range(80))
+    found = page_text.extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    assert sorted(r.text for r in found.collect()) == want
