@@ -21,6 +21,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_type
 
 from ledgerloom.llm.support import map_batches, read_table
 
@@ -42,29 +43,27 @@ class ItemIndex:
 
     Words are letters and digits, lower-cased; in scripts without spaces every character is
     one. An item with fewer than ``SHINGLE_WORDS`` words is held by every text that has these
-    words in a row. Items with the same shingles, or the same few words, are one item, named by
-    the smallest id; items without words are left out.
+    words in a row. Items with the same shingles, or the same few words, are searched for once
+    and all reported. Items with fewer than ``min_words`` words are left out.
     """
 
-    def __init__(self, items: list[tuple[int, str]], min_containment: float = MIN_CONTAINMENT):
+    def __init__(self, items: list[tuple[object, str]], min_containment: float = MIN_CONTAINMENT, min_words: int = 1):
         self.min_containment = min_containment
         self.numbers: dict[str, int] = {}
         for _, text in items:
             for word in _WORD.findall(text.lower()):
                 self.numbers.setdefault(word, len(self.numbers) + 1)
-        found: dict[frozenset, int] = {}
-        self.short: dict[int, dict[tuple, int]] = {}
+        found: dict[frozenset, list] = {}
+        self.short: dict[int, dict[tuple, list]] = {}
         for item, text in items:
             words = self._words(text)
             if len(words) >= SHINGLE_WORDS:
                 key = frozenset(map(tuple, self._runs(words, SHINGLE_WORDS).tolist()))
-                found[key] = min(item, found.get(key, item))
-            elif len(words):
-                same_length = self.short.setdefault(len(words), {})
-                run = tuple(words.tolist())
-                same_length[run] = min(item, same_length.get(run, item))
+                found.setdefault(key, []).append(item)
+            elif len(words) >= max(min_words, 1):
+                self.short.setdefault(len(words), {}).setdefault(tuple(words.tolist()), []).append(item)
         self.short_hashes = {n: np.sort(self._hashes(np.array(list(runs), np.uint64))) for n, runs in self.short.items()}
-        self.items = sorted(((item, key) for key, item in found.items()), key=lambda x: (len(x[1]), x[0]))
+        self.items = sorted(((items, key) for key, items in found.items()), key=lambda x: len(x[1]))
         sketches: dict[int, list[tuple[int, int]]] = {}
         for i, (_, key) in enumerate(self.items):
             spare = len(key) - ceil(min_containment * len(key))
@@ -96,20 +95,20 @@ class ItemIndex:
             value ^= value >> np.uint64(29)
         return value
 
-    def search(self, text: str | None) -> list[tuple[int, float]]:
+    def search(self, text: str | None) -> list[tuple[object, float]]:
         """(item id, containment) of every item that the text holds enough of."""
         words = self._words(text or "")
         return self._search_short(words) + self._search_long(words)
 
-    def _search_short(self, words: np.ndarray) -> list[tuple[int, float]]:
+    def _search_short(self, words: np.ndarray) -> list[tuple[object, float]]:
         found = []
         for length, items in self.short.items():
             runs = self._runs(words, length)
             known = runs[np.isin(self._hashes(runs), self.short_hashes[length])]
-            found += [(items[run], 1.0) for run in set(map(tuple, known.tolist())) if run in items]
-        return sorted(found)
+            found += [(item, 1.0) for run in set(map(tuple, known.tolist())) for item in items.get(run, ())]
+        return found
 
-    def _search_long(self, words: np.ndarray) -> list[tuple[int, float]]:
+    def _search_long(self, words: np.ndarray) -> list[tuple[object, float]]:
         shingles = self._runs(words, SHINGLE_WORDS)
         hashes = self._hashes(shingles)
         candidates = set()
@@ -124,23 +123,26 @@ class ItemIndex:
             return []
         present = set(map(tuple, shingles.tolist()))
         shares = ((self.items[i][0], len(self.items[i][1] & present) / len(self.items[i][1])) for i in sorted(candidates))
-        return [(item, share) for item, share in shares if share >= self.min_containment]
+        return [(item, share) for items, share in shares if share >= self.min_containment for item in items]
 
 
 def item_blocks(items: DataFrame, id_col: str, text_col: str, min_containment: float = MIN_CONTAINMENT,
-                block_chars: int = BLOCK_CHARS) -> Iterator[ItemIndex]:
+                min_words: int = 1) -> Iterator[ItemIndex]:
     """Index the items block by block, so that neither the driver nor a task ever holds
-    more than one block's worth of new texts. Rows with a null id or text are left out."""
-    block: list[tuple[int, str]] = []
+    more than one block's worth of new texts. Rows with a null id or text are left out.
+
+    The documents are read once per block. That suits benchmarks, which are small next to
+    a corpus, not the search for one corpus in another."""
+    block: list[tuple[object, str]] = []
     size = 0
     for item, text in items.select(id_col, text_col).dropna().toLocalIterator():
         block.append((item, text))
         size += len(text)
-        if size >= block_chars:
-            yield ItemIndex(block, min_containment)
+        if size >= BLOCK_CHARS:
+            yield ItemIndex(block, min_containment, min_words)
             block, size = [], 0
     if block:
-        yield ItemIndex(block, min_containment)
+        yield ItemIndex(block, min_containment, min_words)
 
 
 def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -149,6 +151,7 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     """One row (id, item id, ``containment``) for every document and item it holds."""
     kinds = [f"`{c}` {df.schema[c].dataType.simpleString()}" for df, c in ((docs, id_col), (items, item_col))]
     schema = f"{', '.join(kinds)}, containment double"
+    item_type = to_arrow_type(items.schema[item_col].dataType)
 
     def search_with(index: ItemIndex):
         def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,7 +159,7 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
                 found = [(i, *hit) for i, text in enumerate(batch.column(1)) for hit in index.search(text.as_py())]
                 rows, ids, shares = zip(*found) if found else ((), (), ())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(ids, pa.int64()),
+                    [batch.column(0).take(pa.array(rows, pa.int64())), pa.array(ids, item_type),
                      pa.array(shares, pa.float64())], [id_col, item_col, "containment"])
         return work
 
@@ -167,8 +170,10 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
 
 
 def without_items(docs: DataFrame, items: DataFrame, text_col: str = "text", item_col: str = "item_id",
-                  item_text_col: str = "text", min_containment: float = MIN_CONTAINMENT) -> DataFrame:
-    """The documents, with all their columns, that hold none of the items."""
+                  item_text_col: str = "text", min_containment: float = MIN_CONTAINMENT,
+                  min_words: int = 1) -> DataFrame:
+    """The documents, with all their columns, that hold none of the items of ``min_words`` or
+    more words. Fewer words than three occur in texts that have nothing to do with an item."""
     def drop_with(index: ItemIndex):
         def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -176,7 +181,7 @@ def without_items(docs: DataFrame, items: DataFrame, text_col: str = "text", ite
                 yield batch.filter(pa.array([not index.search(t.as_py()) for t in texts], pa.bool_()))
         return work
 
-    for index in item_blocks(items, item_col, item_text_col, min_containment):
+    for index in item_blocks(items, item_col, item_text_col, min_containment, min_words):
         docs = map_batches(docs, docs.schema, drop_with(index))
     return docs
 

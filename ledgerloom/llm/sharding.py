@@ -2,16 +2,16 @@
 
 Documents are ordered by a hash of their text, which keeps equal texts together. A sample
 in which a document's chance grows with its size gives quantiles of that order, the
-splitters, and so many small ranges of about equal bytes. A range that turns out overfull,
-as where one text is repeated very often, is divided further by document. The ranges are
+splitters, and so many small ranges of about equal bytes. Where one text is repeated so
+often that it overfills a range alone, its documents are divided further. The ranges are
 then measured exactly and handed to the shards in order.
 
-Everything runs as DataFrame expressions; the driver sees a bounded number of ranges.
+Everything runs as DataFrame expressions; the driver sees a few numbers per range.
 """
 
 from __future__ import annotations
 
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from math import isqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,8 +21,10 @@ from ledgerloom.llm.support import read_table, stored
 
 SHARDS = 40
 
-#: Ranges per shard, and sampled documents per range.
+#: Ranges per shard at least, bytes per range at most, and sampled documents per range. The
+#: place in a shard is worked out range by range, so this bounds the memory of a task.
 RANGES = 96
+RANGE_BYTES = 256_000_000
 SAMPLE = 24
 
 #: What a document takes besides the bytes of its text.
@@ -47,23 +49,30 @@ def _lookup(values: list[int], index: str) -> Column:
     return F.get(_constant(values), F.col(index).cast("int")).cast("long")
 
 
-def deal_into_shards(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id",
-                     text_col: str = "text") -> DataFrame:
-    """``docs`` with ``size`` (UTF-8 bytes of the text plus ``OVERHEAD_BYTES``), ``shard``
+def deal_into_shards(docs: DataFrame, shards: int = SHARDS,
+                     text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """The columns ``keep`` of ``docs`` (default: all) with ``size`` (UTF-8 bytes of the text plus ``OVERHEAD_BYTES``), ``shard``
     (from 0) and ``slot`` (the place in the shard, from 0 without gaps).
 
     Shards differ in bytes by about a hundredth, or by the size of single documents where
-    these are large. Null texts count as empty; rows with equal ids and texts stay apart.
-    Columns with these names, and ``range`` and ``cell``, are replaced. A table without
-    rows stays without rows.
+    these are large. Equal texts share a shard, unless they overfill a range by
+    themselves and are larger, all together, than the largest document. Null texts count as empty. Rows are numbered and
+    stored once, so that equal rows can be told apart. Columns with the new names are
+    replaced. A table without rows stays without rows.
     """
     size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long") + OVERHEAD_BYTES
     key = F.shiftrightunsigned(F.xxhash64(F.coalesce(text_col, F.lit(""))), 12).cast("double")
-    spread = F.pmod(F.xxhash64(F.lit("shard"), id_col), F.lit(1 << 30))
-    measured = stored(docs.select(size.alias("size"), key.alias("key"), spread.alias("spread")), "sizes")
-    total = measured.agg(F.sum("size")).first()[0] or 1
-
-    ranges = shards * RANGES
+    own = [c for c in keep or docs.columns if c not in ("size", "shard", "slot")]
+    rows = stored(docs.select(F.struct(*own).alias("doc"), size.alias("size"), key.alias("key"),
+                              F.monotonically_increasing_id().alias("row")), "rows")
+    spread = F.pmod(F.xxhash64(F.lit("shard"), "row"), F.lit(1 << 30))
+    measured = stored(rows.select("size", "key", spread.alias("spread")), "sizes")
+    total, largest = measured.agg(F.sum("size"), F.max("size")).first()
+    total = total or 1
+    # Copies of a text stay together up to this size: as single documents do, whatever theirs.
+    together = max(largest or 0, total / shards / 32)
+
+    ranges = max(shards * RANGES, total // RANGE_BYTES)
     drawn = F.floor(F.col("size") * (ranges * SAMPLE / total) + F.col("spread") / (1 << 30)).cast("long")
     sample = measured.select("key", F.explode(F.array_repeat(F.lit(1), drawn.cast("int"))))
     quantile = F.ntile(ranges).over(Window.orderBy("key"))
@@ -71,26 +80,34 @@ def deal_into_shards(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_i
     splitters = sorted(set(row["key"] for row in starts.where("quantile > 1").collect()))
 
     measured = measured.withColumn("range", _below(splitters, F.col("key")))
-    parts = [1] * (len(splitters) + 1)
-    for row in measured.groupBy("range").agg(F.sum("size").alias("bytes")).collect():
-        parts[row["range"]] = max(1, round(row["bytes"] * ranges / total))
+    parts, heaviest = [1] * (len(splitters) + 1), [-1.0] * (len(splitters) + 1)
+    by_text = measured.groupBy("range", "key").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > 1.5 * total / ranges)
+    for row in by_text.groupBy("range").agg(F.max("bytes").alias("bytes"), F.max_by("key", "bytes").alias("key")).collect():
+        parts[row["range"]], heaviest[row["range"]] = round(row["bytes"] * ranges / total), row["key"]
     first_cell = [0, *accumulate(parts)]
 
     def cell(spread: Column) -> Column:
-        return _lookup(first_cell, "range") + F.pmod(spread, _lookup(parts, "range"))
+        part = F.when(F.col("key") == F.get(_constant(heaviest), F.col("range")), F.pmod(spread, _lookup(parts, "range")))
+        return _lookup(first_cell, "range") + F.coalesce(part, F.lit(0))
 
     shard_of, slot_of, before, filled = [0] * first_cell[-1], [0] * first_cell[-1], 0, [0] * shards
     sums = measured.groupBy(cell(F.col("spread")).alias("cell")).agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
-    for row in sorted(sums.collect()):
-        shard = min(shards - 1, int((before + row["bytes"] / 2) * shards / total))
-        shard_of[row["cell"]], slot_of[row["cell"]] = shard, filled[shard]
-        before += row["bytes"]
-        filled[shard] += row["rows"]
-
-    own = [c for c in docs.columns if c not in ("size", "range", "cell", "shard", "slot")]
-    placed = docs.select(*own, size.alias("size"), _below(splitters, key).alias("range")).withColumn("cell", cell(spread))
-    place = F.row_number().over(Window.partitionBy("cell").orderBy(key, id_col)) - 1
-    return placed.select(*own, "size", _lookup(shard_of, "cell").cast("int").alias("shard"),
+    held = {row["cell"]: row for row in sums.collect()}
+    for start, end in pairwise(first_cell):
+        cells = [held[c] for c in range(start, end) if c in held]
+        whole = sum(row["bytes"] for row in cells)
+        for row in cells:
+            middle = before + (whole if whole <= together else row["bytes"]) / 2
+            shard_of[row["cell"]] = min(shards - 1, int(middle * shards / total))
+            before += row["bytes"] if whole > together else 0
+        before += whole if whole <= together else 0
+        for row in cells:
+            slot_of[row["cell"]] = filled[shard_of[row["cell"]]]
+            filled[shard_of[row["cell"]]] += row["rows"]
+
+    placed = rows.withColumn("range", _below(splitters, F.col("key"))).withColumn("cell", cell(spread))
+    place = F.row_number().over(Window.partitionBy("cell").orderBy("key", "row")) - 1
+    return placed.select(*[F.col("doc")[c].alias(c) for c in own], "size", _lookup(shard_of, "cell").cast("int").alias("shard"),
                          (_lookup(slot_of, "cell") + place).alias("slot"))
 
 
@@ -100,6 +117,6 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     ``grown_shard`` (null: under this law one more shard moves documents between others)."""
     docs = read_table(spark, root, "documents")
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary"))
-    dealt = deal_into_shards(docs.select("doc_id", "text", checksum.alias("text_crc32")))
+    dealt = deal_into_shards(docs.select("doc_id", "text", checksum.alias("text_crc32")), keep=["doc_id", "text_crc32"])
     return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                         F.lit(None).cast("int").alias("grown_shard"))

@@ -191,3 +191,47 @@ def test_pipeline_keeps_columns_and_ends_in_shards(spark, sf0001):
     documents = spark.read.parquet(f"{sf0001}/documents.parquet")
     assert result.columns == [*documents.columns, "size", "shard", "slot"]
     assert 0.5 * documents.count() < result.count() < documents.count()
+
+
+def test_pipeline_carries_columns_with_any_name(spark, sf0001, scratch):
+    import corpus_pipeline
+
+    names = ["mix", "range", "cell", "size", "lang_pred", "others", "key", "row", "doc", "fp", "id", "a.b"]
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    docs.withColumns({name: F.concat(F.lit(f"{name} "), "doc_id") for name in names}).write.parquet(
+        f"{scratch}/in/documents.parquet")
+    for table in ("benchmark", "labels"):
+        spark.read.parquet(f"{sf0001}/{table}.parquet").write.parquet(f"{scratch}/in/{table}.parquet")
+    result = corpus_pipeline.run(spark, f"{scratch}/in")
+    assert result.columns == [*docs.columns, *[n for n in names if n != "size"], "size", "shard", "slot"]
+    rows = result.collect()
+    assert len(rows) > 100 and all(r[name] == f"{name} {r.doc_id}" for r in rows for name in names if name != "size")
+    assert {r["lang"] for r in rows} <= {r["lang"] for r in docs.select("lang").distinct().collect()} - {None}
+
+
+def test_items_with_equal_texts_are_all_found(spark, monkeypatch):
+    items = [("q1", "one two three four five six"), ("q2", "One, two three four five six!"), ("q3", "two three"),
+             ("q4", "two three"), ("q5", "six")]
+    docs = _docs(spark, ["so one two three four five six it is", "six", "nothing"])
+    for size in (decontamination.BLOCK_CHARS, 10):
+        monkeypatch.setattr(decontamination, "BLOCK_CHARS", size)
+        for kind, ids in (("string", [i for i, _ in items]), ("int", range(5)), ("long", range(5))):
+            table = spark.createDataFrame([(i, text) for i, (_, text) in zip(ids, items)], f"item_id {kind}, text string")
+            found = {(r.doc_id, r.item_id) for r in decontamination.find_items(docs, table).collect()}
+            assert found == {(0, i) for i in ids} | {(1, ids[4])}
+        assert [r.doc_id for r in decontamination.without_items(docs, table, min_words=3).collect()] == [1, 2]
+
+
+def test_equal_rows_without_an_id_fill_all_shards(spark):
+    docs = spark.createDataFrame([(None, "the same text")] * 4000, "doc_id long, text string")
+    sizes = [r["count"] for r in sharding.deal_into_shards(docs, 8).groupBy("shard").count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.1 * min(sizes)
+
+
+def test_equal_texts_share_a_shard(spark, sf001):
+    dealt = sharding.document_shards(spark, sf001)
+    split = dealt.groupBy("text_crc32").agg(F.count_distinct("shard").alias("n"), F.sum("size").alias("bytes"))
+    found = split.where("n > 1").collect()
+    largest = dealt.agg(F.max("size")).first()[0]
+    assert all(r["bytes"] > largest for r in found)
+    assert set(dealt.columns) == {"doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"}
