@@ -104,6 +104,18 @@ def piece_counts(docs: DataFrame, definition: str, text_col: str = "text") -> Da
     return stored(map_batches(distinct, "pretoken string, n long, pieces long", cut), "pretokens")
 
 
+def common_pretokens(vocabulary: DataFrame) -> dict[str, int]:
+    """The pieces of the most frequent pre-tokens, at most about ``COMMON``. A quantile of
+    the frequencies comes first, so that only these reach the driver, however many partitions
+    hold others."""
+    short = vocabulary.where(F.length("pretoken") <= COMMON_CHARS)
+    distinct = short.count()
+    least = 0
+    if distinct > COMMON:
+        least = short.agg(F.percentile_approx("n", 1 - COMMON / distinct, 100_000)).first()[0]
+    return dict(map(tuple, short.where(F.col("n") > least).select("pretoken", "pieces").collect()))
+
+
 def measure_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row (id, ``n_bytes``, ``n_tokens``) per row of ``docs``: the size of the text in UTF-8
     and its tokens, as the library's tokenizer at ``tokenizer_path`` counts them without adding
@@ -115,8 +127,7 @@ def measure_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
     docs = docs.select(F.monotonically_increasing_id().alias("row"), F.col(text_col).alias("text"),
                        F.col(id_col).alias("id"), n_bytes.alias("n_bytes"))
     vocabulary = piece_counts(docs, definition)
-    common = dict(map(tuple, vocabulary.where(F.length("pretoken") <= COMMON_CHARS).orderBy(F.desc("n"), "pretoken")
-                      .limit(COMMON).select("pretoken", "pieces").collect()))
+    common = common_pretokens(vocabulary)
 
     def sum_common(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cutter = PreTokens(definition)

@@ -146,8 +146,9 @@ def top_k(index: DataFrame, queries: DataFrame, k: int = TOP) -> DataFrame:
     query (``id``, ``v``) among vectors of its length, without those of the same id. Equal
     scores go to the smaller id.
 
-    Queries reach the driver in blocks, and each block is matched with the whole index; a
-    block of the index returns its ``k`` best rows per query.
+    Queries reach the driver in blocks of ``BLOCK_QUERIES``, one at a time. Each is matched with
+    the whole index, and the ``k`` best rows of every block of the index are stored, so the
+    driver never holds more than one block, however many queries there are.
     """
     schema = "query_id long, vec_id long, score long"
 
@@ -171,9 +172,9 @@ def top_k(index: DataFrame, queries: DataFrame, k: int = TOP) -> DataFrame:
     for row in queries.toLocalIterator():
         block.append((row["id"], np.array(row["v"], np.int64)))
         if len(block) == BLOCK_QUERIES:
-            matches, block = matches.union(search(block)), []
+            matches, block = matches.union(stored(search(block), "matches")), []
     if block:
-        matches = matches.union(search(block))
+        matches = matches.union(stored(search(block), "matches"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (matches.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
