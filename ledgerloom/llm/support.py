@@ -34,12 +34,13 @@ def class_sample(labelled: DataFrame, id_col: str, label_col: str, per_class: in
     the smallest hashes come first in ``draw``. Rows with a null id or label are not used.
 
     Only about twice as many rows as wanted pass a threshold on the hash and are ranked, so
-    no task sees a whole label, however many partitions the table has.
+    no task sees a whole label, however many partitions the table has. The labels are classes
+    of a model and so few that their counts are sent to every task.
     """
     rows = labelled.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
     counts = rows.groupBy(F.col(label_col).alias("label")).agg(F.count("*").alias("rows"))
     draw = F.pmod(F.xxhash64(id_col), F.lit(1 << 40))
-    thinned = (rows.withColumn("draw", draw).join(counts, F.col(label_col) == F.col("label")).drop("label")
+    thinned = (rows.withColumn("draw", draw).join(F.broadcast(counts), F.col(label_col) == F.col("label")).drop("label")
                .where(F.col("draw") * F.col("rows") < 2 * per_class * float(1 << 40)))
     rank = F.row_number().over(Window.partitionBy(label_col).orderBy("draw", id_col))
     return thinned.withColumn("rank", rank).where(F.col("rank") <= per_class).drop("rank", "rows")

@@ -13,6 +13,8 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import compress, repeat
+from operator import is_
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,10 @@ COMMON_CHARS = 32
 KNOWN_WORDS = 200_000
 
 
+#: Letters whose lower case and composed form are single letters too, and a sign after them.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,]?)")
+
+
 class PreTokens:
     """Cuts texts into pre-tokens, and pre-tokens into pieces, as the tokenizer would."""
 
@@ -42,7 +48,9 @@ class PreTokens:
         self.special = re.compile("|".join(map(re.escape, sorted(special, key=len, reverse=True)))) if special else None
         self.known: dict[str, list[str]] = {}
         self.by_word = self._cut("a b") == self._cut("a") + self._cut("b")
-        self.plain_words = self.by_word and self._cut("Ab.") == ["ab", "."] and self._cut("ab,") == ["ab", ","]
+        self.letters = {ord(c): "".join(self._cut(c)) for c in "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"}
+        self.plain_words = (self.by_word and self._cut("Ab.") == ["ab", "."]
+                            and self._cut("ÉßAb,") == ["éßab".translate(self.letters), ","])
 
     def _cut(self, part: str) -> list[str]:
         if self.tokenizer.normalizer:
@@ -51,9 +59,10 @@ class PreTokens:
 
     def cut(self, word: str) -> list[str]:
         """The pre-tokens of a word found by :meth:`words`."""
-        core = word.rstrip(".,")
-        if self.plain_words and core.isascii() and core.isalpha() and len(core) > len(word) - 2:
-            return [core.lower(), word[-1]] if len(core) < len(word) else [core.lower()]
+        if self.plain_words and (plain := _PLAIN_WORD.fullmatch(word)):
+            core = plain[1].lower()
+            core = core if core.isascii() else core.translate(self.letters)
+            return [core, plain[2]] if plain[2] else [core]
         if (found := self.known.get(word)) is None:
             found = self._cut(word)
             if len(word) <= COMMON_CHARS:
@@ -62,19 +71,15 @@ class PreTokens:
                 self.known[word] = found
         return found
 
-    def words(self, texts: Iterable[str | None]) -> tuple[Counter, int]:
-        """Frequencies of the words of some texts, and the number of special tokens in them.
+    def words(self, text: str | None) -> tuple[list[str], int]:
+        """The words of a text, and the number of special tokens in it.
 
         A word is what can be cut on its own: text between blanks where the tokenizer drops
         white space, else all text between special tokens."""
-        found: Counter = Counter()
-        special = 0
-        for text in texts:
-            parts = self.special.split(text or "") if self.special else [text or ""]
-            special += len(parts) - 1
-            for part in parts:
-                found.update(part.replace("\n", " ").split(" ") if self.by_word else [part])
-        return found, special
+        parts = self.special.split(text or "") if self.special else [text or ""]
+        if not self.by_word:
+            return parts, len(parts) - 1
+        return " ".join(parts).replace("\n", " ").split(" "), len(parts) - 1
 
     def pieces(self, pretoken: str) -> int:
         return len(self.tokenizer.model.tokenize(pretoken))
@@ -87,7 +92,10 @@ def piece_counts(docs: DataFrame, definition: str, text_col: str = "text") -> Da
         cutter = PreTokens(definition)
         for batch in batches:
             seen: Counter = Counter()
-            for word, n in cutter.words(text.as_py() for text in batch.column(0))[0].items():
+            words: Counter = Counter()
+            for text in batch.column(0):
+                words.update(cutter.words(text.as_py())[0])
+            for word, n in words.items():
                 for pretoken in cutter.cut(word):
                     seen[pretoken] += n
             yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())],
@@ -136,16 +144,18 @@ def measure_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
             rows: list[tuple] = []  # index in the batch, pre-token, number
             whole: list[int | None] = []  # the index again, in the one row that has the id and the size
             for doc, text in enumerate(batch.column(1)):
-                found, total = cutter.words([text.as_py()])
-                for word, n in found.items():
-                    if (pieces := known.get(word)) is None:
-                        pretokens = cutter.cut(word)
-                        rows.extend((doc, pretoken, n) for pretoken in pretokens if pretoken not in common)
-                        pieces = sum(common.get(pretoken, 0) for pretoken in pretokens)
-                        if len(word) <= COMMON_CHARS and all(pretoken in common for pretoken in pretokens):
-                            if len(known) >= KNOWN_WORDS:
-                                known.clear()
-                            known[word] = pieces
+                words, total = cutter.words(text.as_py())
+                found = list(map(known.get, words))
+                total += sum(filter(None, found))
+                for word, n in Counter(compress(words, map(is_, found, repeat(None)))).items():
+                    pretokens = cutter.cut(word)
+                    pieces = sum(common.get(pretoken, 0) for pretoken in pretokens)
+                    rare = [(doc, pretoken, n) for pretoken in pretokens if pretoken not in common]
+                    rows += rare
+                    if not rare and len(word) <= COMMON_CHARS:
+                        if len(known) >= KNOWN_WORDS:
+                            known.clear()
+                        known[word] = pieces
                     total += n * pieces
                 whole.extend([None] * (len(rows) - len(whole)))
                 rows.append((doc, None, total))
