@@ -481,6 +481,31 @@ SELECT nf + np + nc + nd = 0 AS passed,
        n::BIGINT AS rows_checked
 FROM q"""
 
+_CODE = "translate(trim({}), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')"
+
+DOUBLE_CHARGES_24H_SQL = _views() + f"""
+, series AS (
+  SELECT *, lag(transaction_id) OVER w AS repeats_id, epoch(timestamp) - epoch(lag(timestamp) OVER w) AS apart
+  FROM cleaned
+  WHERE transaction_id IS NOT NULL AND customer_id IS NOT NULL AND merchant IS NOT NULL AND timestamp IS NOT NULL
+    AND NOT isnan(amount)
+  WINDOW w AS (PARTITION BY {_CODE.format('customer_id')}, {_CODE.format('merchant')}, amount
+               ORDER BY timestamp, transaction_id)
+)
+SELECT transaction_id, customer_id, merchant, amount, timestamp, repeats_id, apart::BIGINT AS seconds_apart
+FROM series WHERE apart <= 86400"""
+
+MERCHANT_REPORT_SQL = _views() + f"""
+, s AS (
+  SELECT date_trunc('week', transaction_date)::DATE AS week_start, {_CODE.format('merchant')} AS merchant,
+         {_CODE.format('customer_id')} AS customer, amount::DOUBLE AS amount
+  FROM cleaned WHERE transaction_date IS NOT NULL AND isfinite(amount)
+)
+SELECT CASE grouping(week_start, merchant) WHEN 0 THEN 'merchant_week' WHEN 1 THEN 'week' WHEN 2 THEN 'merchant'
+       ELSE 'total' END AS level, week_start, merchant, count(*) AS transactions, count(DISTINCT customer) AS customers,
+       round(sum(amount), 2) AS sales
+FROM s GROUP BY GROUPING SETS ((week_start, merchant), (week_start), (merchant), ())"""
+
 CUSTOMER_SPEND_30D_SQL = _views() + """
 SELECT t.customer_id, t.transaction_date, t.daily_total, round(sum(w.daily_total), 2) AS spend_30d,
        count(*)::BIGINT AS active_days

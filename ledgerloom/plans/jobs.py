@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators import audit, quality, synthetic, totals, versions
 from ledgerloom.operators.quality import QualityGateError
+from ledgerloom.operators.repair import repair_transactions
 from ledgerloom.plans import reports
 from ledgerloom.schemas import RAW_COLUMNS, TOTALS_KEY
 from ledgerloom.session import new_work_dir, unique_name, write_marker
@@ -296,13 +297,32 @@ def landing_to_serving(spark: SparkSession, root: str, work_dir: str | None = No
     remaining totals fail the gate or the written table does not hold them.
     """
     work = _work(spark, work_dir, "landing")
-    view = ingest_feed(spark, root, work)
+    return _load_passing(spark, root, ingest_feed(spark, root, work), work)
+
+
+def _load_passing(spark: SparkSession, root: str, view: DataFrame, work: str) -> DataFrame:
+    """Upsert the totals of ``view`` that pass every rule and set the others aside; returns the
+    serving table. A failed check is recorded and raised, and leaves the table as it was."""
     staged = _stage(spark, quality.with_failed_rules(totals.clean_daily_totals(view, ordered=False)),
                     f"{work}/staging/totals")
     batch = _set_failing_aside(spark, staged, work)
-    quality.enforce_gate(batch)
-    return _serving(spark, root, work).upsert(batch, before_commit=lambda written: _verify(batch, written),
-                                              check_keys=False)
+    try:
+        quality.enforce_gate(batch)
+        return _serving(spark, root, work).upsert(batch, before_commit=lambda written: _verify(batch, written),
+                                                  check_keys=False)
+    except QualityGateError as failure:
+        _record_failure(spark, work, failure)
+        raise
+
+
+def repair_and_load(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Mend the times and customer ids that have one clear reading, store the mended rows as a
+    new replacing version, and load its totals as :func:`landing_to_serving` does. Returns the
+    serving table."""
+    work = _work(spark, work_dir, "repair")
+    table = tables.transactions(spark, root, work)
+    version = table.overwrite(repair_transactions(table.view()))
+    return _load_passing(spark, root, table.view(version), work)
 
 
 def reads_after_run(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import parse_event_time, to_float32
-from ledgerloom.operators import audit, lineage, quality, totals, versions
+from ledgerloom.operators import audit, lineage, quality, sales, totals, versions
 from ledgerloom.operators.cleaning import (
     clean_transactions,
     dedup_latest,
@@ -127,6 +127,16 @@ def float_narrowing_loss(spark: SparkSession, root: str) -> DataFrame:
     return audit.float_narrowing_loss(totals.clean_daily_totals(_current(spark, root), ordered=False))
 
 
+def double_charges(spark: SparkSession, root: str, hours: int = 24) -> DataFrame:
+    """Purchases that seem to be charged twice under different transaction ids."""
+    return sales.double_charges(clean_transactions(_current(spark, root)), hours)
+
+
+def merchant_report(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly transactions, customers and sales per merchant, with subtotals."""
+    return sales.merchant_report(clean_transactions(_current(spark, root)))
+
+
 def customer_day_anomalies(spark: SparkSession, root: str, threshold: float = 3.5) -> DataFrame:
     """Clean daily totals far above the customer's usual day (robust z-score over the
     customer's own days), for review before a load."""

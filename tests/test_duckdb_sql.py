@@ -63,6 +63,8 @@ CASES = [
     (jobs.generate_and_load, ref.GENERATE_AND_LOAD_SQL),
     (reports.quality_gate, ref.QUALITY_GATE_SQL),
     (reports.customer_spend_30d, ref.CUSTOMER_SPEND_30D_SQL),
+    (reports.double_charges, ref.DOUBLE_CHARGES_24H_SQL),
+    (reports.merchant_report, ref.MERCHANT_REPORT_SQL),
     (reports.trace_gate_failures, ref.TRACE_GATE_FAILURES_SQL),
     (reports.feed_record_lineage, ref.FEED_RECORD_LINEAGE_SQL),
     (reports.serving_key_history, ref.SERVING_KEY_HISTORY_SQL),
