@@ -209,3 +209,41 @@ def late_rows_per_version(table: VersionedTable) -> DataFrame:
     out = info.select("version").join(late, info["version"] == late["load_version"], "left")
     return out.select("version", F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"),
                       "earliest")
+
+
+def transaction_history(table: VersionedTable) -> DataFrame:
+    """Which state of every transaction the table held, and from which version to which.
+
+    A state is the kept row of a ``transaction_id``. It lasts over successive versions whose
+    views keep an equal row (NULL equals NULL, NaN equals NaN), also where a replacing write
+    sends that row again. ``to_version`` is NULL for a state that the newest version holds.
+    Rows without an id have no history.
+
+    The changes of a kept row end at the next change of its segment or at the segment's last
+    version; equal states that touch across segments are then joined. An id has at most one
+    row per version by then, so no window grows with the rows of an id.
+    """
+    order = [c.version for c in table.commits()]
+    segments = segment_of(table.commits())
+    last_of = {segments[v]: v for v in order}
+    places = table.spark.createDataFrame(pa.table({
+        "load_version": pa.array(order, pa.int64()),
+        "version_before": pa.array([None, *order][:len(order)], pa.int64()),
+        "segment_end": pa.array([last_of[segments[v]] for v in order], pa.int64())}))
+
+    in_segment = Window.partitionBy("segment", "transaction_id").orderBy("load_version")
+    held = (kept_row_changes(table).where(F.col("transaction_id").isNotNull())
+            .join(places, "load_version")
+            .withColumn("until", F.coalesce(F.lead("version_before").over(in_segment), "segment_end")))
+    by_id = Window.partitionBy("transaction_id").orderBy("load_version")
+    goes_on = (F.lag("until").over(by_id) == F.col("version_before")) & (F.lag("cur").over(by_id) == F.col("cur"))
+    runs = (held.withColumn("starts", F.when(goes_on, 0).otherwise(1))
+            .withColumn("run", F.sum("starts").over(by_id))
+            .groupBy("transaction_id", "run")
+            .agg(F.min("load_version").alias("from_version"), F.max("until").alias("until"),
+                 F.min("cur").alias("cur")))
+    newest = order[-1] if order else None
+    return runs.select(
+        "transaction_id", "from_version", F.when(F.col("until") != F.lit(newest), F.col("until")).alias("to_version"),
+        F.col("cur.c").alias("customer_id"), F.col("cur.amount").alias("amount"),
+        F.timestamp_micros(-F.col("cur.t")).alias("timestamp"), F.col("cur.m").alias("merchant"))

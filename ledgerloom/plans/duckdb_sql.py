@@ -594,3 +594,41 @@ SELECT s.* FROM served_totals s SEMI JOIN (SELECT * FROM fresh WHERE NOT passes)
 UNION ALL
 SELECT f.customer_id, f.transaction_date, CAST(f.daily_total AS FLOAT), s.updated_at
 FROM (SELECT * FROM fresh WHERE passes) f LEFT JOIN served_totals s USING (customer_id, transaction_date)"""
+
+# The kept row of every id in every version's view, then its runs over successive versions.
+TRANSACTION_HISTORY_SQL = f"""
+WITH commits AS (
+  SELECT version, row_number() OVER (ORDER BY version) AS place,
+         coalesce(max(version) FILTER (WHERE list_filter(parameters, lambda p: p.name = 'mode')[1].value = 'Overwrite')
+                    OVER (ORDER BY version), min(version) OVER ()) AS base
+  FROM loads
+), parsed AS (
+  SELECT transaction_id, customer_id, amount, merchant, load_version,
+         CASE WHEN regexp_full_match(timestamp, '{_TIME_REGEX}')
+              THEN try_strptime(timestamp, '%Y-%m-%dT%H:%M:%SZ') END AS timestamp
+  FROM transactions WHERE transaction_id IS NOT NULL AND load_version IN (SELECT version FROM commits)
+), kept AS (
+  SELECT v.place, v.version, t.* FROM commits v JOIN parsed t ON t.load_version BETWEEN v.base AND v.version
+  QUALIFY row_number() OVER (PARTITION BY v.version, transaction_id
+    ORDER BY timestamp DESC NULLS LAST, amount DESC NULLS LAST, customer_id ASC NULLS LAST, merchant ASC NULLS LAST) = 1
+), runs AS (
+  SELECT *, place - row_number() OVER (PARTITION BY transaction_id, customer_id, amount, timestamp, merchant
+                                       ORDER BY place) AS run FROM kept
+)
+SELECT transaction_id, min(version) AS from_version,
+       nullif(max(version), (SELECT max(version) FROM commits)) AS to_version,
+       customer_id, amount, timestamp, merchant
+FROM runs GROUP BY transaction_id, customer_id, amount, timestamp, merchant, run"""
+
+_ERASED = "coalesce(translate(trim(customer_id, ' '), 'C', 'c') = 'c00000001', false)"
+
+ERASE_CUSTOMER_SQL = f"""
+SELECT 'feed_records' AS table_name, count(*) AS rows_before,
+       count(*) FILTER (WHERE regexp_matches(body, '(^|[^A-Za-z0-9])[Cc]00000001($|[^A-Za-z0-9])')) AS rows_removed
+FROM feed_records
+UNION ALL
+SELECT 'transactions', count(*), count(*) FILTER (WHERE {_ERASED} OR customer_id IS NULL AND transaction_id IN (
+         SELECT transaction_id FROM transactions WHERE transaction_id IS NOT NULL AND {_ERASED}))
+FROM transactions
+UNION ALL SELECT 'served_totals', count(*), count(*) FILTER (WHERE {_ERASED}) FROM served_totals
+UNION ALL SELECT 'served_snapshots', count(*), count(*) FILTER (WHERE {_ERASED}) FROM served_snapshots"""

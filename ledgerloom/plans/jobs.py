@@ -13,18 +13,18 @@ from __future__ import annotations
 import datetime as dt
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import audit, quality, synthetic, totals, versions
+from ledgerloom.operators import audit, erasure, quality, synthetic, totals, versions
 from ledgerloom.operators.quality import QualityGateError
 from ledgerloom.operators.repair import repair_transactions
 from ledgerloom.plans import reports
 from ledgerloom.schemas import RAW_COLUMNS, TOTALS_KEY
-from ledgerloom.session import new_work_dir, unique_name, write_marker
+from ledgerloom.session import new_work_dir, path_exists, unique_name, write_marker
 from ledgerloom.sources import feed, tables
 from ledgerloom.sources.serving import ServingTable, replace_days_frame
 from ledgerloom.sources.versioned import SchemaMismatchError, parameter
@@ -394,6 +394,68 @@ def replay_versions_into_serving(spark: SparkSession, root: str, work_dir: str |
     return result
 
 
+# ---- erasure ------------------------------------------------------------------------
+def tables_after_erasure(spark: SparkSession, root: str, work_dir: str) -> str:
+    """The folder of the tables as the last complete erasure in ``work_dir`` left them;
+    ``root`` when there was none."""
+    log = f"{work_dir.rstrip('/')}/erasures"
+    if not path_exists(spark, log):
+        return root.rstrip("/")
+    return spark.read.parquet(log).agg(F.max_by("folder", "erased_at")).first()[0]
+
+
+def erase_customer(spark: SparkSession, root: str, customers: Sequence[str] = (reports.DEFAULT_CUSTOMER,),
+                   work_dir: str | None = None, on_step: StepHook | None = None) -> DataFrame:
+    """Erase all rows of ``customers`` from the landing feed, every version of the transactions
+    (committed or not), the serving table and its snapshots. Returns per table the rows
+    before the run and those removed.
+
+    The tables are written without these rows to a new folder, see
+    :func:`tables_after_erasure`, together with the commit log and the ingest ledger, so every
+    report and job can run on it. It counts once it was checked and logged: a run that stopped
+    is simply repeated, and one that finds nothing to erase writes no tables. One pass rewrites
+    all rows, so collect requests and erase several customers at once.
+
+    Nothing is deleted here: remove the old folder once all readers use the new one, and with
+    it side tables that other jobs made, such as quarantined records.
+    """
+    work = _work(spark, work_dir, "erase")
+    step = on_step or (lambda name: None)
+    source = tables_after_erasure(spark, root, work)
+    target = unique_name(f"{work}/tables")
+
+    def read(folder: str, name: str) -> DataFrame:
+        return spark.read.parquet(f"{folder}/{name}.parquet")
+
+    def split(folder: str, name: str) -> tuple[DataFrame, DataFrame]:
+        rows = read(folder, name)
+        if name == "transactions":
+            return erasure.split_transactions(rows, customers, known=read(source, name))
+        theirs = (erasure.names_customer if name == "feed_records" else erasure.is_customer)(customers)
+        return rows.where(~theirs), rows.where(theirs)
+
+    names = ["feed_records", "transactions", "served_totals", "served_snapshots"]
+    found = {n: (read(source, n).count(), split(source, n)[1].count()) for n in names}
+    report = spark.createDataFrame([(n, *found[n]) for n in names],
+                                   "table_name string, rows_before long, rows_removed long")
+    if not any(removed for _, removed in found.values()):
+        return report
+    for name in names:
+        split(source, name)[0].write.parquet(f"{target}/{name}.parquet")
+        step(name)
+    for name in ("loads", "ingest_ledger"):
+        if path_exists(spark, f"{source}/{name}.parquet"):
+            read(source, name).write.parquet(f"{target}/{name}.parquet")
+    for name, (before, removed) in found.items():
+        kept, left = read(target, name).count(), split(target, name)[1].count()
+        if left or kept != before - removed:
+            raise RuntimeError(f"erasure check failed: {name} has {kept} of {before - removed} rows, {left} to erase")
+    step("checked")
+    (report.select(F.current_timestamp().alias("erased_at"), F.lit(target).alias("folder"), "*")
+     .coalesce(1).write.mode("append").parquet(f"{work}/erasures"))
+    return report
+
+
 # ---- synthetic batches --------------------------------------------------------------
 def _check_raw_schema(spark: SparkSession, root: str) -> None:
     """The batch fills the stored table's five data columns (no rows are read)."""

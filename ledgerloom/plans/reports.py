@@ -216,6 +216,11 @@ def version_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return versions.version_row_counts(tables.transactions(spark, root))
 
 
+def transaction_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every state each transaction was in, and the versions that held it."""
+    return versions.transaction_history(tables.transactions(spark, root))
+
+
 def funnel_per_version(spark: SparkSession, root: str) -> DataFrame:
     """The cleaning funnel of the view as of every committed version."""
     return versions.funnel_per_version(tables.transactions(spark, root))

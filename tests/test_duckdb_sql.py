@@ -71,6 +71,8 @@ CASES = [
     (jobs.landing_to_serving, ref.LANDING_TO_SERVING_SQL),
     (jobs.reads_after_run, ref.READS_AFTER_RUN_SQL),
     (jobs.backfill_days, ref.BACKFILL_DAYS_SQL),
+    (reports.transaction_history, ref.TRANSACTION_HISTORY_SQL),
+    (jobs.erase_customer, ref.ERASE_CUSTOMER_SQL),
 ]
 
 ORDERED = [

@@ -40,6 +40,14 @@ def _clean(view):
     return len(view), len(groups), len(valid), out
 
 
+def _states(view):
+    groups = {}
+    for r in view:
+        groups.setdefault(r[0], []).append((r[0], r[1], _f32(r[2]), _parse(r[3]), r[4]))
+    kept = {tid: min(rs, key=_key) for tid, rs in groups.items() if tid is not None}
+    return {tid: (k[1], k[4]) for tid, k in kept.items()}
+
+
 ids = st.sampled_from(["a", "b", "c", None])
 row = st.tuples(ids, st.sampled_from(["C1", "C2", None]),
                 st.sampled_from([1.25, 2.5, -1.0, 0.0, None, 10.125]),
@@ -67,12 +75,16 @@ def test_funnel_and_totals_per_version(spark, tmp_path_factory, plan):
     funnel = {r.version: r for r in versions.funnel_per_version(table).collect()}
     assert sorted(funnel) == [c for c, _ in commits]
     changes = versions.totals_changes_per_version(table).collect()
+    history = versions.transaction_history(table).collect()
     serving = {}
     for v, _ in commits:
         read, deduped, valid, totals = _clean(_view(rows, commits, v))
         f = funnel[v]
         assert (f.rows_read, f.duplicates_removed, f.invalid_removed, f.valid_rows, f.total_groups) == (
             read, read - deduped, deduped - valid, valid, len(totals)), v
+        states = {r.transaction_id: (r.customer_id, r.merchant) for r in history
+                  if r.from_version <= v and (r.to_version is None or r.to_version >= v)}
+        assert states == _states(_view(rows, commits, v)), v
         for key, total in totals.items():
             if key[0] is not None and key[1] is not None:
                 serving[key] = total
