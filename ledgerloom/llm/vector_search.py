@@ -24,10 +24,12 @@ from ledgerloom.llm.support import map_batches, read_table, stored
 SCALE = 1024
 TOP = 10
 
-#: Rows of a block of the index, slices kept per dimension, and queries handled at once.
+#: Rows of a block of the index, slices kept per dimension, queries of a block, and slots that
+#: the index is dealt over.
 BLOCK_ROWS = 16_384
 SLICES = 7
-BLOCK_QUERIES = 4_096
+BLOCK_QUERIES = 1_024
+SLOTS_PER_CORE = 4
 
 _INDEX = "dims int, low long, drop int, bits int, ids binary, numbers binary, slices binary"
 
@@ -141,40 +143,53 @@ def best_rows(query: np.ndarray, own_id: int, k: int, ids: np.ndarray, numbers:
     return [(int(scores[i]), int(ids[rows[i]])) for i in order]
 
 
+def query_blocks(queries: DataFrame) -> DataFrame:
+    """Queries (``id``, ``v``) of one length packed into rows of up to ``BLOCK_QUERIES``."""
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, vectors = batch.column(0).to_numpy(), batch.column(1)
+            sizes, flat = vectors.value_lengths().to_numpy(), vectors.flatten().to_numpy()
+            owner = np.repeat(sizes, sizes)
+            for dims in np.unique(sizes):
+                numbers, of_size = flat[owner == dims].reshape(-1, dims), ids[sizes == dims]
+                for start in range(0, len(of_size), BLOCK_QUERIES):
+                    part = slice(start, start + BLOCK_QUERIES)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([int(dims)], pa.int32()), pa.array([of_size[part].tobytes()], pa.binary()),
+                         pa.array([numbers[part].tobytes()], pa.binary())], ["dims", "query_ids", "queries"])
+
+    return map_batches(queries, "dims int, query_ids binary, queries binary", work)
+
+
 def top_k(index: DataFrame, queries: DataFrame, k: int = TOP) -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of the ``k`` best rows for every
     query (``id``, ``v``) among vectors of its length, without those of the same id. Equal
     scores go to the smaller id.
 
-    Queries reach the driver in blocks of ``BLOCK_QUERIES``, one at a time. Each is matched with
-    the whole index, and the ``k`` best rows of every block of the index are stored, so the
-    driver never holds more than one block, however many queries there are.
+    The blocks of the index are dealt over slots and every block of queries is sent to each
+    slot, where it meets the index blocks one by one. A block of the index is moved once, and
+    neither the driver nor a task holds more than a few blocks, however many there are.
     """
-    schema = "query_id long, vec_id long, score long"
-
-    def search(block: list[tuple[int, np.ndarray]]) -> DataFrame:
-        def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row in batch.to_pylist():
-                    ids = np.frombuffer(row["ids"], np.int64)
-                    numbers = np.frombuffer(row["numbers"], np.int64).reshape(-1, row["dims"])
-                    slices = np.frombuffer(row["slices"], np.uint64).reshape(row["dims"], row["bits"], -1)
-                    found = [(q, i, s) for q, v in block if len(v) == row["dims"]
-                             for s, i in best_rows(v, q, k, ids, numbers, slices, row["drop"])]
-                    if found:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)],
-                                                         ["query_id", "vec_id", "score"])
-
-        return map_batches(index, schema, work)
-
-    matches = index.sparkSession.createDataFrame([], schema)
-    block: list[tuple[int, np.ndarray]] = []
-    for row in queries.toLocalIterator():
-        block.append((row["id"], np.array(row["v"], np.int64)))
-        if len(block) == BLOCK_QUERIES:
-            matches, block = matches.union(stored(search(block), "matches")), []
-    if block:
-        matches = matches.union(stored(search(block), "matches"))
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for n in range(len(batch)):
+                row = batch.slice(n, 1).to_pylist()[0]
+                ids = np.frombuffer(row["ids"], np.int64)
+                numbers = np.frombuffer(row["numbers"], np.int64).reshape(-1, row["dims"])
+                slices = np.frombuffer(row["slices"], np.uint64).reshape(row["dims"], row["bits"], -1)
+                asked = zip(np.frombuffer(row["query_ids"], np.int64).tolist(),
+                            np.frombuffer(row["queries"], np.int64).reshape(-1, row["dims"]))
+                found = [(q, i, s) for q, v in asked for s, i in best_rows(v, q, k, ids, numbers, slices, row["drop"])]
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)],
+                                                     ["query_id", "vec_id", "score"])
+
+    slots = max(1, min(index.count(), SLOTS_PER_CORE * index.sparkSession.sparkContext.defaultParallelism))
+    dealt = index.withColumn("slot", F.pmod(F.xxhash64("ids"), F.lit(slots)))
+    asked = (stored(query_blocks(queries), "queries")
+             .withColumn("slot", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(slots - 1).cast("long")))))
+    matches = stored(map_batches(dealt.join(asked, ["dims", "slot"]), "query_id long, vec_id long, score long", work),
+                     "matches")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (matches.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
