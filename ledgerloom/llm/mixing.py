@@ -150,17 +150,19 @@ def mix_documents(docs: DataFrame, labels: DataFrame, targets: dict[str, float],
     ``labels`` has the ``domain`` of some documents by id; ``targets`` the token share of each
     domain, 0 for those it does not name. The domain ``whole`` is taken in full and sets the
     size of the mix, see :func:`fit_rates`. ``copies`` rounds the rate up or down by a
-    hash of the id, so sums over many documents follow the rates. A null text has no tokens
+    hash of the id, or of the row's place where it has none, so sums over many documents
+    follow the rates. A null text has no tokens
     and the prior as its posterior. A column named ``mix`` is replaced. Without labelled
     rows no domain can be told apart, and every document is taken once.
     """
     columns = [F.col(c).alias(f"doc_{c}") for c in keep or docs.columns if c != "mix"]
-    rows = docs.select(*columns, F.col(text_col).alias("text"), F.col(id_col).alias("id"))
+    own = F.coalesce(F.col(id_col).cast("string"), F.concat(F.lit("row "), F.monotonically_increasing_id()))
+    rows = docs.select(*columns, F.col(text_col).alias("text"), F.xxhash64(F.lit("mix"), own).alias("draw"))
     model = learn_domains(docs, labels, id_col, text_col) or {"all": (0.0, [0.0] * FEATURES)}
     members = stored(with_posteriors(rows, model).drop("text"), "members")
     shares = [targets.get(d, 0.0) for d in model] if len(model) > 1 else [1.0]
     rate = fit_rates(members, shares, tokens, max_rate, list(model).index(whole) if whole in model else None)
-    chance = F.pmod(F.xxhash64(F.lit("mix"), "id"), F.lit(1 << 30)) / F.lit(1 << 30)
+    chance = F.pmod("draw", F.lit(1 << 30)) / F.lit(1 << 30)
     posterior = F.map_from_arrays(F.array(*map(F.lit, model)), "p")
     return members.withColumn("rate", rate).select(
         *[F.col(f"doc_{c}").alias(c) for c in keep or docs.columns if c != "mix"],
