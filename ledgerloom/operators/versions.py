History (transaction_history): deal the kept rows out by id once

Symptom: transaction_history shuffled 521 MB for 77 MB of stored transactions and took 509 CPU seconds a GB.
Evidence: of its three shuffles of all kept rows, the first was per id and version, the second per id and segment, the third per id; the last two carried the rank of each row as a struct of twelve fields.
Fix: the best row of each version is dealt out by id alone, as plain columns, and the windows within a segment and across segments read it in one sort order. Rows of one id and version are still reduced before the first shuffle, so an id with many rows stays cheap.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 597 -> 531 s, shuffle 5.32 -> 3.09 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 369 -> 503 MB; at 6 GB of input CPU 2857 -> 2317 s, shuffle 32.21 -> 18.70 GB, spill 0.00 -> 0.00 GB, read 4.65 -> 4.65 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 716 -> 554 s, shuffle 5.88 -> 3.41 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 604 -> 671 MB.

@@ -97,19 +97,22 @@ def kept_row_changes(table: VersionedTable) -> DataFrame:
     Columns: segment, transaction_id, load_version, cur (the kept row as of that
     version) and prev (the kept row before it, NULL at the id's first version). Within
     a segment the view of a later version holds every row of an earlier one, so the kept
-    row can change only at versions where the id has rows. The best row per (segment,
-    id, version) comes from a top-1 window, partial before the shuffle, so an id with
-    many rows sends few of them; a running minimum over the id's versions then follows
-    its kept row.
+    row can change only at versions where the id has rows. The best row per (id, version)
+    comes from a top-1 window, partial before the shuffle, so an id with many rows sends
+    few of them; a running minimum over the id's versions then follows its kept row.
+
+    The best rows are dealt out by id alone, as plain columns. Windows and groups per id
+    that follow, within a segment or across them, need no further shuffle.
     """
     segments = commits_frame(table.spark, table.commits()).select(F.col("version").alias("load_version"), "segment")
-    rows = (table.committed_rows().withColumn("timestamp", parse_event_time("timestamp"))
-            .join(segments, "load_version"))
-    per_version = Window.partitionBy("segment", "transaction_id", "load_version").orderBy(*latest_first_order())
-    best = (rows.withColumn("_keep_rank", F.row_number().over(per_version))
-            .where(F.col("_keep_rank") == 1)
+    per_version = Window.partitionBy("transaction_id", "load_version").orderBy(*latest_first_order())
+    best = (table.committed_rows().withColumn("timestamp", parse_event_time("timestamp"))
+            .withColumn("_keep_rank", F.row_number().over(per_version))
+            .where(F.col("_keep_rank") == 1).drop("_keep_rank")
+            .join(segments, "load_version")
+            .repartition("transaction_id")
             .select("segment", "transaction_id", "load_version", _rank_struct().alias("r")))
-    by_id = Window.partitionBy("segment", "transaction_id").orderBy("load_version")
+    by_id = Window.partitionBy("transaction_id", "segment").orderBy("load_version")
     return (best.withColumn("cur", F.min("r").over(by_id.rowsBetween(Window.unboundedPreceding, 0)))
             .withColumn("prev", F.lag("cur").over(by_id))
             .where(F.col("prev").isNull() | (F.col("prev") != F.col("cur")))
@@ -221,7 +224,8 @@ def transaction_history(table: VersionedTable) -> DataFrame:
 
     The changes of a kept row end at the next change of its segment or at the segment's last
     version; equal states that touch across segments are then joined. An id has at most one
-    row per version by then, so no window grows with the rows of an id.
+    row per version by then, so no window grows with the rows of an id. Segments follow
+    one another in version order, so every window reads the rows in one and the same order.
     """
     order = [c.version for c in table.commits()]
     segments = segment_of(table.commits())
@@ -231,11 +235,11 @@ def transaction_history(table: VersionedTable) -> DataFrame:
         "version_before": pa.array([None, *order][:len(order)], pa.int64()),
         "segment_end": pa.array([last_of[segments[v]] for v in order], pa.int64())}))
 
-    in_segment = Window.partitionBy("segment", "transaction_id").orderBy("load_version")
+    in_segment = Window.partitionBy("transaction_id", "segment").orderBy("load_version")
     held = (kept_row_changes(table).where(F.col("transaction_id").isNotNull())
             .join(places, "load_version")
             .withColumn("until", F.coalesce(F.lead("version_before").over(in_segment), "segment_end")))
-    by_id = Window.partitionBy("transaction_id").orderBy("load_version")
+    by_id = Window.partitionBy("transaction_id").orderBy("segment", "load_version")
     goes_on = (F.lag("until").over(by_id) == F.col("version_before")) & (F.lag("cur").over(by_id) == F.col("cur"))
     runs = (held.withColumn("starts", F.when(goes_on, 0).otherwise(1))
             .withColumn("run", F.sum("starts").over(by_id))

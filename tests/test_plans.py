@@ -36,3 +36,10 @@ def test_lookup_pushes_the_customer_filter_to_the_scan(spark, sf0001):
 def test_totals_aggregate_partially_before_the_shuffle(spark, sf0001):
     text = _formatted(reports.daily_totals(spark, sf0001))
     assert "partial_sum" in text
+
+
+def test_history_deals_out_the_kept_rows_once(spark, sf0001):
+    text = _formatted(reports.transaction_history(spark, sf0001))
+    dealt = [line for line in text.splitlines() if "Arguments: hashpartitioning(" in line]
+    assert len(dealt) == 2, "one shuffle for the kept row of each version, one for everything per id"
+    assert "WindowGroupLimit" in text and "Partial" in text

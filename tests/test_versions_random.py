@@ -103,6 +103,22 @@ def test_funnel_and_totals_per_version(spark, tmp_path_factory, plan):
         assert (math.isnan(v) and math.isnan(replayed[k])) or replayed[k] == v
 
 
+def test_history_of_odd_rows(spark, scratch):
+    at, later = "2024-01-01T10:00:00Z", "2024-01-02T10:00:00Z"
+    rows = [  # made up for the test
+        ("same", None, float("nan"), at, None, 0), ("same", None, float("nan"), at, None, 0),
+        ("same", None, float("nan"), at, None, 2), ("moved", "C1", 1.0, "bad", "A", 0), ("moved", "C2", 1.0, at, "A", 1),
+        ("moved", "C1", 1.0, "bad", "A", 3), ("", "", -1.0, later, "", 1), ("", "", None, None, "", 1),
+        (None, "C1", 1.0, at, "A", 0), (None, "C1", 2.0, later, "A", 2)]
+    root = write_root(spark, f"{scratch}/odd", rows, [(0, "Overwrite"), (1, "Append"), (2, "Overwrite"), (3, "Append")])
+    table = VersionedTable(spark, f"{root}/transactions.parquet", f"{root}/loads.parquet")
+    states = {(r.transaction_id, r.from_version, r.to_version, r.customer_id, str(r.amount), r.merchant)
+              for r in versions.transaction_history(table).collect()}
+    assert states == {("same", 0, None, None, "nan", None), ("moved", 0, 0, "C1", "1.0", "A"),
+                      ("moved", 1, 1, "C2", "1.0", "A"), ("moved", 3, None, "C1", "1.0", "A"),
+                      ("", 1, 1, "", "-1.0", "")}
+
+
 def test_reports_over_many_appends(spark, scratch):
     n = 20_000
     rows = [("t", "C1", 1.0, "2024-01-01T10:00:00Z", "M", v) for v in range(0, n, 4)]
