@@ -120,16 +120,18 @@ def kept_row_changes(table: VersionedTable) -> DataFrame:
 
 
 def _key_events(changes: DataFrame) -> DataFrame:
-    """Per change, the -1 of the old kept row's (customer, day) and the +1 of the new
-    one, for valid rows only: columns segment, load_version, c, d, delta, amount."""
-    def side(row: str, sign: int):
+    """Per change, the old kept row's (customer, day) with delta -1 and the new one's with
+    +1: columns segment, load_version, c, d, delta, new_id, amount. The delta of an invalid
+    row is 0; such a row counts only where new_id is 1, at its id's first kept row."""
+    def side(row: str, sign: int, new_id: Column):
         return F.struct(F.col(f"{row}.c").alias("c"), F.col(f"{row}.d").alias("d"),
                         F.when(F.col(f"{row}.ok"), F.lit(sign)).otherwise(F.lit(0)).alias("delta"),
-                        F.col(f"{row}.amount").cast("double").alias("amount"))
+                        new_id.alias("new_id"), F.col(f"{row}.amount").cast("double").alias("amount"))
 
-    return (changes.select("segment", "load_version", F.explode(F.array(side("prev", -1), side("cur", 1))).alias("e"))
-            .where(F.col("e.delta") != 0)
-            .select("segment", "load_version", "e.c", "e.d", "e.delta", "e.amount"))
+    sides = F.array(side("prev", -1, F.lit(0)), side("cur", 1, F.col("prev").isNull().cast("int")))
+    return (changes.select("segment", "load_version", F.explode(sides).alias("e"))
+            .where((F.col("e.delta") != 0) | (F.col("e.new_id") != 0))
+            .select("segment", "load_version", "e.c", "e.d", "e.delta", "e.new_id", "e.amount"))
 
 
 def funnel_per_version(table: VersionedTable) -> DataFrame:
@@ -138,30 +140,23 @@ def funnel_per_version(table: VersionedTable) -> DataFrame:
 
     Within a segment (a replacing write and the appends after it) the view of a later
     version holds every row of an earlier one, so a transaction's kept row can change
-    only at versions where it has rows. Per (segment, id, version) the best row is kept
-    (a top-1 window, partial before the shuffle); a running minimum over the id's
-    versions gives its kept row as of each of them; every change of kept row becomes
-    +1/-1 events for deduplicated rows, valid rows and (customer, day) groups; and
-    prefix sums of the events over the segment's versions give every view's counts.
+    only at versions where it has rows. Per (id, version) the best row is kept (a top-1
+    window, partial before the shuffle); a running minimum over the id's versions gives its
+    kept row as of each of them. Every change of kept row becomes events of its (customer,
+    day) groups, which also carry the counts of new ids and valid rows, so the changes are
+    worked out once; prefix sums over the segment's versions give every view's counts.
     """
-    running = kept_row_changes(table)
-    ok_cur = F.col("cur.ok").cast("int")
-    ok_prev = F.coalesce(F.col("prev.ok").cast("int"), F.lit(0))
-    id_events = (running.groupBy("segment", "load_version")
-                 .agg(F.count_if(F.col("prev").isNull()).alias("d_dedup"),
-                      F.sum(ok_cur - ok_prev).alias("d_valid")))
-
-    per_key = (_key_events(running).groupBy("segment", "c", "d", "load_version")
-               .agg(F.sum("delta").alias("delta")))
+    per_key = (_key_events(kept_row_changes(table)).groupBy("segment", "c", "d", "load_version")
+               .agg(F.sum("delta").alias("delta"), F.sum("new_id").alias("new_ids")))
     by_key = Window.partitionBy("segment", "c", "d").orderBy("load_version")
     present = (per_key.withColumn("n", F.sum("delta").over(by_key.rowsBetween(Window.unboundedPreceding, 0)))
                .withColumn("p", (F.col("n") > 0).cast("int")))
-    group_events = (present.withColumn("dp", F.col("p") - F.coalesce(F.lag("p").over(by_key), F.lit(0)))
-                    .groupBy("segment", "load_version").agg(F.sum("dp").alias("d_groups")))
+    per_version = (present.withColumn("dp", F.col("p") - F.coalesce(F.lag("p").over(by_key), F.lit(0)))
+                   .groupBy("segment", F.col("load_version").alias("version"))
+                   .agg(F.sum("new_ids").alias("d_dedup"), F.sum("delta").alias("d_valid"), F.sum("dp").alias("d_groups")))
 
-    events = commits_frame(table.spark, table.commits()).select("version", "segment")
-    for part in (id_events, group_events):
-        events = events.join(part.withColumnRenamed("load_version", "version"), ["segment", "version"], "left")
+    events = (commits_frame(table.spark, table.commits()).select("version", "segment")
+              .join(per_version, ["segment", "version"], "left"))
     upto = Window.partitionBy("segment").orderBy("version").rowsBetween(Window.unboundedPreceding, 0)
     cumulative = events.select(
         "version",
@@ -187,7 +182,7 @@ def totals_changes_per_version(table: VersionedTable) -> DataFrame:
 
     Columns: view_version, customer_id, transaction_date, daily_total.
     """
-    events = _key_events(kept_row_changes(table))
+    events = _key_events(kept_row_changes(table)).where(F.col("delta") != 0)
     per_key = (events.groupBy("segment", "c", "d", "load_version")
                .agg(*sum_parts("amount", prefix="_d_", weight=F.col("delta"))))
     by_key = Window.partitionBy("segment", "c", "d").orderBy("load_version").rowsBetween(

@@ -43,3 +43,10 @@ def test_history_deals_out_the_kept_rows_once(spark, sf0001):
     dealt = [line for line in text.splitlines() if "Arguments: hashpartitioning(" in line]
     assert len(dealt) == 2, "one shuffle for the kept row of each version, one for everything per id"
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_funnel_of_all_versions_follows_the_kept_rows_once(spark, sf0001):
+    text = _formatted(reports.funnel_per_version(spark, sf0001))
+    scans = [line for line in text.splitlines() if "ReadSchema" in line]
+    assert len([line for line in scans if "transaction_id" in line]) == 1
+    assert "WindowGroupLimit" in text and "Partial" in text

@@ -103,7 +103,7 @@ def test_funnel_and_totals_per_version(spark, tmp_path_factory, plan):
         assert (math.isnan(v) and math.isnan(replayed[k])) or replayed[k] == v
 
 
-def test_history_of_odd_rows(spark, scratch):
+def test_history_and_funnel_of_odd_rows(spark, scratch):
     at, later = "2024-01-01T10:00:00Z", "2024-01-02T10:00:00Z"
     rows = [  # made up for the test
         ("same", None, float("nan"), at, None, 0), ("same", None, float("nan"), at, None, 0),
@@ -117,6 +117,8 @@ def test_history_of_odd_rows(spark, scratch):
     assert states == {("same", 0, None, None, "nan", None), ("moved", 0, 0, "C1", "1.0", "A"),
                       ("moved", 1, 1, "C2", "1.0", "A"), ("moved", 3, None, "C1", "1.0", "A"),
                       ("", 1, 1, "", "-1.0", "")}
+    funnel = {tuple(r) for r in versions.funnel_per_version(table).collect()}
+    assert funnel == {(0, 4, 1, 0, 3, 3), (1, 7, 3, 1, 3, 3), (2, 2, 0, 0, 2, 2), (3, 3, 0, 0, 3, 3)}
 
 
 def test_reports_over_many_appends(spark, scratch):
