@@ -63,26 +63,30 @@ def sum_parts(amount: Column | str, prefix: str = "_s_", weight: Column | None =
 
 
 def parts_total(prefix: str = "_s_") -> Column:
-    """The exact total of the summed parts, rounded half away from zero to cents."""
+    """The exact total of the summed parts, rounded half away from zero to cents.
+
+    A filter on the total repeats this expression, and the JVM interprets a generated method
+    that grows beyond 8000 bytes instead of compiling it. So the fractions are rounded with
+    64-bit steps, and only the integer part, which can be larger, is a decimal.
+    """
     def part(name: str) -> Column:
         return F.coalesce(F.col(prefix + name), F.lit(0))
 
-    dec = "decimal(38,0)"
-    whole = part("whole").cast(dec) + part("big").cast(dec)
-    units = (F.when(F.abs(whole) < F.lit(_CENTS_BELOW).cast(dec), whole) * F.lit(2 ** _FRACTION_BITS).cast(dec)
-             + part("frac_hi").cast(dec) * F.lit(2 ** _LOW_BITS).cast(dec)
-             + part("frac_lo").cast(dec))
-    half = F.lit(2 ** (_FRACTION_BITS - 1)).cast(dec)
-    scale = F.lit(2 ** _FRACTION_BITS).cast(dec)
-    # floor((|units| * 100 + half) / scale) by exact integer steps: subtracting the
-    # remainder leaves a multiple of scale, so the division has no rounding.
-    shifted = F.abs(units) * F.lit(100).cast(dec) + half
-    cents = F.signum(units) * ((shifted - F.pmod(shifted, scale)) / scale).cast("double")
-    total = (F.coalesce(cents / F.lit(100.0), whole.cast("double"))
+    low_mask = F.lit((1 << _LOW_BITS) - 1)
+    whole = part("whole") + part("big")
+    # The fractions as whole units to carry and a rest of 0 to 1 in units of 2^-40.
+    high = part("frac_hi") + F.shiftright(part("frac_lo"), _LOW_BITS)
+    rest = F.shiftleft(high.bitwiseAND(low_mask), _LOW_BITS) + part("frac_lo").bitwiseAND(low_mask)
+    floor = whole + F.shiftright(high, _FRACTION_BITS - _LOW_BITS)
+    # Half a cent goes up from zero on and down below it.
+    half = F.lit(2 ** (_FRACTION_BITS - 1)) - (floor < 0).cast("long")
+    cents = floor * F.lit(100) + F.shiftright(rest * F.lit(100) + half, _FRACTION_BITS)
+    total = (F.when(F.abs(whole) < F.lit(_CENTS_BELOW), cents.cast("double") / F.lit(100.0))
+             .otherwise(whole.cast("double"))
              + part("huge").cast("double") * F.lit(_HUGE_UNIT))
-    nan, pos, neg = part("nan"), part("pos_inf"), part("neg_inf")
-    return (F.when(part("n") <= 0, F.lit(None).cast("double"))
-            .when((nan > 0) | ((pos > 0) & (neg > 0)), F.lit(float("nan")))
-            .when(pos > 0, F.lit(float("inf")))
-            .when(neg > 0, F.lit(float("-inf")))
-            .otherwise(total))
+    nan, pos, neg = (F.col(prefix + name) > 0 for name in ("nan", "pos_inf", "neg_inf"))
+    return F.when(F.col(prefix + "n") > 0,
+                  F.when(nan | (pos & neg), F.lit(float("nan")))
+                  .when(pos, F.lit(float("inf")))
+                  .when(neg, F.lit(float("-inf")))
+                  .otherwise(total))

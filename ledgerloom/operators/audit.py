@@ -80,10 +80,10 @@ def rejected_amount_rows(deduped: DataFrame) -> DataFrame:
 
 
 def float_narrowing_loss(totals: DataFrame) -> DataFrame:
-    """Totals that lose cents when stored as a 32-bit float (NaN totals left out)."""
+    """Totals that lose cents when stored as a 32-bit float. A NaN total stays NaN, which
+    equals itself here, so it is left out like every other total that loses nothing."""
     stored = to_float32("daily_total")
-    return (totals.where(~F.isnan("daily_total"))
-            .withColumn("stored_total", stored)
+    return (totals.withColumn("stored_total", stored)
             .where(round_cents(F.col("stored_total").cast("double")) != F.col("daily_total"))
             .select("customer_id", "transaction_date", "daily_total", "stored_total"))
 

@@ -150,3 +150,13 @@ def test_rows_without_an_id_match_each_other_once(spark):
     assert audit.rows_of_transactions_matching(view, none).count() == 200
     assert audit.rows_of_transactions_matching(view, named).count() == 2
     assert audit.rows_of_transactions_matching(view, none.union(named)).count() == 202
+
+
+def test_totals_that_a_32_bit_float_cannot_hold(spark):
+    day = dt.date(2024, 1, 1)
+    rows = [("C1", day, 262144.01), ("C2", day, 0.1), (None, None, 16777217.25), ("C4", day, float("nan")),
+            ("C5", day, None), ("C6", day, float("inf")), ("", day, -262144.01)]
+    found = audit.float_narrowing_loss(spark.createDataFrame(
+        rows, "customer_id string, transaction_date date, daily_total double")).collect()
+    assert {(r.customer_id, r.transaction_date, r.daily_total, r.stored_total) for r in found} == {
+        ("C1", day, 262144.01, 262144.0), (None, None, 16777217.25, 16777218.0), ("", day, -262144.01, -262144.0)}

@@ -16,6 +16,11 @@ BIG = float(2 ** 53)
     ([0.125, 0.25], 0.38),
     ([1.0, -0.125], 0.88),
     ([-1.0, 0.125], -0.88),
+    ([-1.0, -0.125], -1.13),
+    ([0.75] * 7, 5.25),
+    ([-0.75] * 7, -5.25),
+    ([-0.00390625], 0.0),
+    ([2.0 ** 58, -0.25], 2.0 ** 58),
     ([2.0 ** 53 + 2.0 ** 31] * 20, 20 * (2.0 ** 53 + 2.0 ** 31)),
     ([BIG * 2, 1.0, -BIG * 2, 0.5], 1.5),
     ([2.0 ** 30 + 128, 0.25], 2.0 ** 30 + 128.25),

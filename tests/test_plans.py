@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from ledgerloom.plans import reports
 
 
-def _formatted(df) -> str:
+def _formatted(df, mode: str = "formatted") -> str:
     buffer = io.StringIO()
     with contextlib.redirect_stdout(buffer):
-        df.explain("formatted")
+        df.explain(mode)
     return buffer.getvalue()
 
 
@@ -50,3 +51,14 @@ def test_funnel_of_all_versions_follows_the_kept_rows_once(spark, sf0001):
     scans = [line for line in text.splitlines() if "ReadSchema" in line]
     assert len([line for line in scans if "transaction_id" in line]) == 1
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_a_filter_on_totals_stays_small_enough_to_be_compiled(spark, sf0001):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # only then does the plan show its generated code
+    try:
+        text = _formatted(reports.float_narrowing_loss(spark, sf0001), "codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", text)]
+    assert sizes and max(sizes) < 8000, "the JVM interprets larger methods"
